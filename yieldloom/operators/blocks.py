@@ -1,0 +1,46 @@
+"""Block ranges: the unit by which snapshot tables are laid out, split and skipped."""
+
+from pyspark.sql import DataFrame
+
+from yieldloom.sources.schemas import SnapshotTable, Table, TableReader
+
+BLOCKS_PER_BUCKET = 10_000_000
+MAX_LISTED_BLOCKS = 5_000
+
+
+def block_bucket(block: str) -> str:
+    """SQL for the number of the fixed-width range that holds ``block``."""
+    return f"(({block} - pmod({block}, {BLOCKS_PER_BUCKET})) DIV {BLOCKS_PER_BUCKET})"
+
+
+class BlockScope:
+    """The blocks of a frame as a literal condition, which Parquet scans can skip data with.
+
+    Up to ``MAX_LISTED_BLOCKS`` blocks are listed one by one. More are described by their range,
+    so the condition may admit further blocks but never misses one. An empty scope is falsy.
+    """
+
+    def __init__(self, rows: DataFrame):
+        blocks = rows.selectExpr("block")
+        listed = sorted(row.block for row in blocks.distinct().take(MAX_LISTED_BLOCKS + 1))
+        self._test = f"IN ({', '.join(f'{block}L' for block in listed)})" if listed else None
+        if len(listed) > MAX_LISTED_BLOCKS:
+            lowest, highest = blocks.selectExpr("min(block)", "max(block)").first()
+            self._test = f"BETWEEN {lowest}L AND {highest}L"
+
+    def __bool__(self) -> bool:
+        return self._test is not None
+
+    def condition(self, column: str = "block") -> str:
+        """SQL that is true wherever ``column`` holds one of the blocks."""
+        return f"{column} {self._test}" if self else "false"
+
+    def narrow(self, read: TableReader) -> TableReader:
+        """A reader like ``read`` that skips snapshots outside the scope."""
+
+        def read_in_scope(table: Table) -> DataFrame:
+            if isinstance(table, SnapshotTable):
+                return read(table).where(self.condition(table.block))
+            return read(table)
+
+        return read_in_scope
