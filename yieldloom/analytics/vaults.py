@@ -1,5 +1,7 @@
 """Analyses of single vaults and of the collateral behind their debt."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from yieldloom.sources.scratch import stage
 # 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
+_LINKS_PER_STAGE = 5
+
 
 def latest_vaults(vaults: DataFrame) -> DataFrame:
     """Each vault's newest snapshot and its oldest block. Works on a stream as well."""
@@ -73,27 +77,33 @@ def collateral_chain_depth(vaults: DataFrame, assets: DataFrame) -> DataFrame:
     """Every token that backs a coin's current vault debt, directly or through other vaults.
 
     A breadth-first search from all coins at once, one join per link, until no new token appears.
-    Each level is stored, so neither lineage nor a lost executor costs more than that level.
+    Every token also has a move that stays in place, which carries earlier finds along in the same
+    join. The search is stored every few links, which bounds its lineage.
     """
-    links = stage(
+    links = (
         latest_vaults(vaults)
         .where("total_borrowed > 0 AND debt_token IS NOT NULL AND collateral_token IS NOT NULL")
-        .selectExpr("lower(debt_token) AS via", "lower(collateral_token) AS token")
-        .distinct()
+        .selectExpr("lower(debt_token) AS debt", "lower(collateral_token) AS pledge")
+    )
+    moves = stage(
+        links.selectExpr(
+            """stack(3, debt, pledge, 1, debt, debt, 0, pledge, pledge, 0)
+               AS (token, target, length)"""
+        ).distinct()
     )
     reached = assets.selectExpr(
         "symbol AS coin", "lower(addr) AS token", "0 AS depth", "string(NULL) AS via"
     )
-    frontier, depth = reached, 0
-    while not frontier.isEmpty():
-        depth += 1
-        steps = frontier.selectExpr("coin", "token AS via", f"{depth} AS depth").join(links, "via")
-        nearest = aggregate(
-            reached.unionByName(steps), ["coin", "token"], "min(struct(depth, via)) AS path"
-        )
-        reached = stage(nearest.selectExpr("coin", "token", "path.*"))
-        frontier = reached.where(f"depth = {depth}")
-    return reached.where("depth > 0")
+    for frontier in count():
+        reached = aggregate(
+            reached.join(moves, "token").where(f"length = 0 OR depth = {frontier}"),
+            ["coin", "target"],
+            "min(struct(depth + length AS depth, IF(length = 0, via, token) AS via)) AS path",
+        ).selectExpr("coin", "target AS token", "path.*")
+        if (frontier + 1) % _LINKS_PER_STAGE == 0:
+            reached = stage(reached)
+            if reached.where(f"depth > {frontier}").isEmpty():
+                return reached.where("depth > 0")
 
 
 def approx_rate_quantiles(vaults: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -194,6 +194,22 @@ def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
     )
 
 
+def fluid_block_rates(read: TableReader) -> DataFrame:
+    """Fluid's two sides once per lending token and block, on the timeline or not."""
+    vaults = stablecoin_vaults(read(schemas.FLUID_VAULT_RAW), read(schemas.ASSETS)).distinct()
+    tokens = read(schemas.FLUID_FTOKEN_RAW).distinct()
+    return join_supply_borrow(tokens, vault_borrow_rollup(vaults)).selectExpr(
+        "underlying",
+        "block",
+        "market_name",
+        "vaults",
+        f"{scale_fixed_point('total_supply', 'decimals')} AS total_supply_f",
+        "supply_rate_f",
+        "total_borrow_f",
+        "borrow_rate_f",
+    )
+
+
 def normalize_fluid(
     tokens: DataFrame, debts: DataFrame, supply_column: str = "total_supply"
 ) -> DataFrame:

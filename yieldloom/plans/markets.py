@@ -71,6 +71,11 @@ def chart_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return downsampling.downsample_rates(history(spark, data_dir))
 
 
+def latest_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vault's newest snapshot and the block at which it was first seen."""
+    return vaults.latest_vaults(reader(spark, data_dir)(FLUID_VAULT_RAW))
+
+
 def collateral_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collateral behind vault and silo debt at each day's close."""
     read = reader(spark, data_dir)

@@ -47,6 +47,11 @@ def vault_borrow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.vault_borrow_rollup(rates.stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)))
 
 
+def fluid_block_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fluid's rates and vault count at every captured block, with repeated rows counted once."""
+    return rates.fluid_block_rates(reader(spark, data_dir))
+
+
 def compound_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilisation, kink position and rewards behind compound's net rates."""
     return rates.compound_incentives(reader(spark, data_dir)(COMPOUND_RAW))

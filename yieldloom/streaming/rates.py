@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldloom.analytics.indexes import hourly_rate_index
 from yieldloom.analytics.vaults import latest_vaults
 from yieldloom.frames import union_all
-from yieldloom.functions.units import scale_fixed_point
 from yieldloom.functions.weighting import INDEX_NAMES
 from yieldloom.operators.blocks import BlockScope
 from yieldloom.operators.history import market_history
-from yieldloom.operators.rates import join_supply_borrow, stablecoin_vaults, vault_borrow_rollup
+from yieldloom.operators.rates import fluid_block_rates
 from yieldloom.sources.schemas import (
-    ASSETS,
     FLUID_FTOKEN_RAW,
     FLUID_VAULT_RAW,
     SNAPSHOT_TABLES,
@@ -77,15 +75,8 @@ def stream_rate_index(store: Store, landing: Landing) -> StreamingQuery:
 
 def stream_fluid_rates(store: Store, landing: Landing) -> StreamingQuery:
     """Keep ``LIVE_FLUID_RATES`` current, whether a block's tokens or its vaults come first."""
-
-    def rates(read: TableReader) -> DataFrame:
-        vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)).distinct()
-        matched = join_supply_borrow(read(FLUID_FTOKEN_RAW).distinct(), vault_borrow_rollup(vaults))
-        supply = scale_fixed_point("total_supply", "decimals")
-        return matched.selectExpr("*", f"{supply} AS total_supply_f")
-
     feeds = (FLUID_FTOKEN_RAW, FLUID_VAULT_RAW)
-    return _maintain_by_block(store, landing, feeds, LIVE_FLUID_RATES, rates)
+    return _maintain_by_block(store, landing, feeds, LIVE_FLUID_RATES, fluid_block_rates)
 
 
 def stream_latest_vaults(store: Store, landing: Landing) -> StreamingQuery:
