@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,10 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(result, expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

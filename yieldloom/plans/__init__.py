@@ -1,6 +1,6 @@
-"""Named queries: each takes a session and a folder of tables and returns a DataFrame.
+"""Named queries. Each is called as ``query(spark, data_dir, output_dir=None)``.
 
-Queries that write leave the input folder untouched. They write to ``output_dir``, by default a new
-folder under ``spark.checkpoint.dir``; running again with the same ``output_dir`` carries on from
-what is stored there.
+``data_dir`` holds the input tables and is never written to. Jobs write to ``output_dir``, by
+default a new folder under ``spark.checkpoint.dir``. Any query that is given the same
+``output_dir`` sees what they wrote and carries on from there.
 """

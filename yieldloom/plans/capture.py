@@ -16,9 +16,12 @@ from yieldloom.sources.schemas import BLOCK_HEADERS
 from yieldloom.sources.store import Store
 
 
-def hourly_first_block(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_first_block(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole timeline rebuilt from block headers, with each hour's wait for its block."""
-    return timeline.hourly_first_block(reader(spark, data_dir)(BLOCK_HEADERS))
+    read = reader(spark, data_dir, output_dir)
+    return timeline.hourly_first_block(read(BLOCK_HEADERS))
 
 
 def extend_hourly_blocks(
@@ -28,35 +31,39 @@ def extend_hourly_blocks(
     return extend_timeline(Store.working_copy(spark, data_dir, output_dir), clock)
 
 
-def missing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each protocol's queue of sampled blocks without a snapshot, newest first."""
-    return backlog.backfill_order(backlog.missing_blocks(reader(spark, data_dir)))
+    return backlog.backfill_order(backlog.missing_blocks(reader(spark, data_dir, output_dir)))
 
 
-def pending_market_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_market_blocks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every live market that lacks a snapshot at a sampled block."""
-    return backlog.pending_market_blocks(reader(spark, data_dir))
+    return backlog.pending_market_blocks(reader(spark, data_dir, output_dir))
 
 
-def batch_markets_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_markets_by_block(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One work item per pending compound or silo block, with the addresses to read."""
-    work = backlog.pending_work(reader(spark, data_dir), [COMPOUND, SILO])
+    work = backlog.pending_work(reader(spark, data_dir, output_dir), [COMPOUND, SILO])
     return backlog.batch_markets_by_block(work)
 
 
-def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How completely and how recently each registered market has been captured."""
-    return backlog.market_coverage(reader(spark, data_dir))
+    return backlog.market_coverage(reader(spark, data_dir, output_dir))
 
 
-def plan_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distinct contract reads that the pending blocks need first."""
-    return calls.plan_calls(backlog.pending_work(reader(spark, data_dir)), PROTOCOLS)
+    return calls.plan_calls(backlog.pending_work(reader(spark, data_dir, output_dir)), PROTOCOLS)
 
 
-def dependent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependent_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compound's rate reads, whose argument is the utilisation read before them."""
-    store, protocols = Store(spark, data_dir), [COMPOUND]
+    store, protocols = Store(spark, data_dir, output_dir), [COMPOUND]
     needed = calls.prerequisites_condition(protocols)
     reads = calls.plan_calls(backlog.pending_work(store.read, protocols), protocols).where(needed)
     answers = recorded_node(store).fetch(reads, needed)

@@ -13,9 +13,11 @@ from yieldloom.sources.schemas import ASSETS, HOURLY_BLOCKS
 from yieldloom.sources.store import Store
 
 
-def hourly_rate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rate_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The volume-weighted supply and borrow indexes of every hour."""
-    return indexes.hourly_rate_index(history(spark, data_dir))
+    return indexes.hourly_rate_index(history(spark, data_dir, output_dir))
 
 
 def rate_breakdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,70 +26,96 @@ def rate_breakdown(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_breakdown(store, market_history(store.read))
 
 
-def gap_filled_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_filled_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hourly index with each market's last snapshot carried forward for up to a day."""
-    read = cache(reader(spark, data_dir))
+    read = cache(reader(spark, data_dir, output_dir))
     return indexes.gap_filled_index(market_history(read), read(HOURLY_BLOCKS))
 
 
-def restated_coin_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_coin_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Daily supply indexes as published, and with silos under USDC.e and fluid at asset value."""
-    read = cache(reader(spark, data_dir))
+    read = cache(reader(spark, data_dir, output_dir))
     rates = normalize(read, distinct_lookups=True, fluid_supply="total_assets", silo_coin="USDC.e")
     restated = to_history(rates, read(HOURLY_BLOCKS), read(ASSETS))
     return indexes.restated_coin_index(market_history(read), restated)
 
 
-def index_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_change_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each hourly move of the supply index split into rates, weights, entries and exits."""
-    return indexes.index_change_attribution(history(spark, data_dir))
+    return indexes.index_change_attribution(history(spark, data_dir, output_dir))
 
 
-def capped_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_weight_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The hourly supply index with no market above three times the equal weight."""
-    return robust.capped_weight_index(history(spark, data_dir))
+    return robust.capped_weight_index(history(spark, data_dir, output_dir))
 
 
-def weighted_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_rate_percentiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The debt-weighted median borrow rate of each hour, with outer percentiles."""
-    return robust.weighted_rate_percentiles(history(spark, data_dir))
+    return robust.weighted_rate_percentiles(history(spark, data_dir, output_dir))
 
 
-def supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_concentration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """How much each hour's deposits in a coin depend on a few markets."""
-    return robust.supply_concentration(history(spark, data_dir))
+    return robust.supply_concentration(history(spark, data_dir, output_dir))
 
 
-def index_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_moving_averages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Trailing averages of each coin's indexes over one, seven and thirty days."""
-    return trends.index_moving_averages(history(spark, data_dir))
+    return trends.index_moving_averages(history(spark, data_dir, output_dir))
 
 
-def index_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_daily_candles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Daily open, high, low and close of every index."""
-    return trends.index_daily_candles(history(spark, data_dir))
+    return trends.index_daily_candles(history(spark, data_dir, output_dir))
 
 
-def index_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_total_return(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The growth of one unit lent or borrowed at the net index, compounded hourly."""
-    return trends.index_total_return(history(spark, data_dir))
+    return trends.index_total_return(history(spark, data_dir, output_dir))
 
 
-def protocol_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def protocol_lead_lag(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Correlations between protocols' borrow rates at lags of up to six hours."""
-    return trends.protocol_lead_lag(history(spark, data_dir))
+    return trends.protocol_lead_lag(history(spark, data_dir, output_dir))
 
 
-def protocol_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def protocol_rate_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The five protocols' daily net rates side by side."""
-    return comparison.protocol_rate_matrix(history(spark, data_dir))
+    return comparison.protocol_rate_matrix(history(spark, data_dir, output_dir))
 
 
-def protocol_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def protocol_market_share(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each protocol's daily share of a coin's deposits and debt."""
-    return comparison.protocol_market_share(history(spark, data_dir))
+    return comparison.protocol_market_share(history(spark, data_dir, output_dir))
 
 
-def daily_interest_and_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_interest_and_rewards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interest paid and earned and rewards handed out, per day, protocol and coin."""
-    return comparison.daily_interest_and_rewards(history(spark, data_dir))
+    return comparison.daily_interest_and_rewards(history(spark, data_dir, output_dir))

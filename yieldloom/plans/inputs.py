@@ -8,14 +8,14 @@ from yieldloom.sources.schemas import CALL_RESULTS, TableReader
 from yieldloom.sources.store import Store
 
 
-def reader(spark: SparkSession, data_dir: str) -> TableReader:
+def reader(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> TableReader:
     """Reads the folder's tables under their declared schemas."""
-    return Store(spark, data_dir).read
+    return Store(spark, data_dir, output_dir).read
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The market history, derived from the folder's raw tables."""
-    return market_history(reader(spark, data_dir))
+    return market_history(reader(spark, data_dir, output_dir))
 
 
 def recorded_node(store: Store) -> RecordedNode:

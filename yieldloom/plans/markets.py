@@ -10,89 +10,116 @@ from yieldloom.sources.schemas import ASSETS, FLUID_VAULT_RAW, HOURLY_BLOCKS, MA
 from yieldloom.sources.store import Store
 
 
-def latest_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_market_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every market's newest balances and rates, their age, and the rate a day earlier."""
-    return markets.latest_market_rates(history(spark, data_dir))
+    return markets.latest_market_rates(history(spark, data_dir, output_dir))
 
 
-def best_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three best sizeable markets to lend in and to borrow from, per hour and coin."""
-    return comparison.best_markets(history(spark, data_dir))
+    return comparison.best_markets(history(spark, data_dir, output_dir))
 
 
-def cross_protocol_carry(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_protocol_carry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hours in which a coin could be borrowed in one protocol and lent for more in another."""
-    return comparison.cross_protocol_carry(history(spark, data_dir))
+    return comparison.cross_protocol_carry(history(spark, data_dir, output_dir))
 
 
-def market_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_risk_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each market's rate volatility, beta to the index and deepest fall in deposits."""
-    return markets.market_risk_profile(history(spark, data_dir))
+    return markets.market_risk_profile(history(spark, data_dir, output_dir))
 
 
-def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Market-hours with a borrow rate above three times the previous day's median."""
-    return markets.rate_spikes(history(spark, data_dir))
+    return markets.rate_spikes(history(spark, data_dir, output_dir))
 
 
-def high_utilization_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_utilization_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stretches in which a market was at least 95% lent out."""
-    return markets.high_utilization_episodes(history(spark, data_dir))
+    return markets.high_utilization_episodes(history(spark, data_dir, output_dir))
 
 
-def silo_utilization_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def silo_utilization_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every past silo alert, opened at 95% utilisation and closed below 90%."""
-    return alerts.utilization_alerts(alerts.silo_utilization(reader(spark, data_dir)(SILO_RAW)))
+    read = reader(spark, data_dir, output_dir)
+    return alerts.utilization_alerts(alerts.silo_utilization(read(SILO_RAW)))
 
 
-def daily_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_net_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily deposit inflows and outflows per protocol and coin."""
-    return markets.daily_net_flows(history(spark, data_dir))
+    return markets.daily_net_flows(history(spark, data_dir, output_dir))
 
 
-def realized_vs_quoted_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_vs_quoted_yield(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The weekly yield that lenders accrued beside the rate that was quoted."""
-    with_accrual_index = market_history(reader(spark, data_dir), [AAVE, DOLOMITE, FLUID])
+    with_accrual_index = market_history(reader(spark, data_dir, output_dir), [AAVE, DOLOMITE, FLUID])
     return markets.realized_vs_quoted_yield(with_accrual_index)
 
 
-def utilization_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_rate_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Observed rates against utilisation, per protocol and coin."""
-    return markets.utilization_rate_curve(history(spark, data_dir))
+    return markets.utilization_rate_curve(history(spark, data_dir, output_dir))
 
 
-def smoothed_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_market_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each market's borrow rate smoothed with a twelve-hour half-life."""
-    return markets.smoothed_market_rates(history(spark, data_dir))
+    return markets.smoothed_market_rates(history(spark, data_dir, output_dir))
 
 
-def chart_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_downsampling(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The fewest points that draw each market's borrow rate within half a percentage point."""
-    return downsampling.downsample_rates(history(spark, data_dir))
+    return downsampling.downsample_rates(history(spark, data_dir, output_dir))
 
 
-def latest_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_vaults(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every vault's newest snapshot and the block at which it was first seen."""
-    return vaults.latest_vaults(reader(spark, data_dir)(FLUID_VAULT_RAW))
+    read = reader(spark, data_dir, output_dir)
+    return vaults.latest_vaults(read(FLUID_VAULT_RAW))
 
 
-def collateral_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_exposure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The collateral behind vault and silo debt at each day's close."""
-    read = reader(spark, data_dir)
+    read = reader(spark, data_dir, output_dir)
     return vaults.collateral_exposure(
         read(FLUID_VAULT_RAW), read(SILO_RAW), read(MARKETS), read(ASSETS), read(HOURLY_BLOCKS)
     )
 
 
-def collateral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_chain_depth(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The tokens that back each coin's vault debt, however indirectly."""
-    read = reader(spark, data_dir)
+    read = reader(spark, data_dir, output_dir)
     return vaults.collateral_chain_depth(read(FLUID_VAULT_RAW), read(ASSETS))
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approximate quantiles of vault borrow rates per debt token."""
-    return vaults.approx_rate_quantiles(reader(spark, data_dir)(FLUID_VAULT_RAW))
+    read = reader(spark, data_dir, output_dir)
+    return vaults.approx_rate_quantiles(read(FLUID_VAULT_RAW))
 
 
 def approx_active_vaults(

@@ -11,14 +11,18 @@ from yieldloom.sources.scratch import stage
 from yieldloom.sources.store import Store
 
 
-def flatten_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_json_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every field of every accepted document as a named, typed value."""
-    return documents.flatten_json_snapshot(_parsed(spark, data_dir))
+    return documents.flatten_json_snapshot(_parsed(spark, data_dir, output_dir))
 
 
-def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_schema_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """When each field was first and last seen with each type."""
-    return documents.schema_drift(_parsed(spark, data_dir))
+    return documents.schema_drift(_parsed(spark, data_dir, output_dir))
 
 
 def api_poll_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,17 +35,20 @@ def api_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return wide_table.plain_columns(_ingested(Store.working_copy(spark, data_dir, output_dir)))
 
 
-def api_chain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_chain_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The debt that each poll reports for a vault against the vault's latest snapshot."""
-    read = reader(spark, data_dir)
-    polled = documents.poll_documents(_parsed(spark, data_dir))
+    read = reader(spark, data_dir, output_dir)
+    polled = documents.poll_documents(_parsed(spark, data_dir, output_dir))
     return reconciliation.api_chain_reconciliation(
         stage(wide_table.vault_fields(polled)), read(FLUID_VAULT_RAW), read(HOURLY_BLOCKS)
     )
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.parse_polls(reader(spark, data_dir)(API_POLLS))
+def _parsed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    read = reader(spark, data_dir, output_dir)
+    return documents.parse_polls(read(API_POLLS))
 
 
 def _ingested(store: Store) -> DataFrame:

@@ -40,33 +40,45 @@ def compact_snapshots(
     return before.selectExpr(*bucket, "row_count AS rows_before").join(after, bucket)
 
 
-def timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def timeline_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stored timeline rows that contradict each other or the block headers."""
-    read = reader(spark, data_dir)
+    read = reader(spark, data_dir, output_dir)
     return continuity.timeline_audit(read(schemas.HOURLY_BLOCKS), read(schemas.BLOCK_HEADERS))
 
 
-def capture_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_gap_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The holes in each market's history, and how much of each was a protocol-wide outage."""
-    return continuity.capture_gap_runs(history(spark, data_dir))
+    return continuity.capture_gap_runs(history(spark, data_dir, output_dir))
 
 
-def frozen_market_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_market_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Markets with debt whose balances and rate stood still for six hours or more."""
-    return continuity.frozen_market_runs(history(spark, data_dir))
+    return continuity.frozen_market_runs(history(spark, data_dir, output_dir))
 
 
-def accrual_index_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def accrual_index_regressions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Snapshots in which an interest index, which should only grow, has fallen."""
-    read = reader(spark, data_dir)
+    read = reader(spark, data_dir, output_dir)
     return snapshots.accrual_index_regressions(read(schemas.AAVE_RAW), read(schemas.DOLOMITE_RAW))
 
 
-def call_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_failure_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The node's daily failures, retries and commonest error for each kind of read."""
-    return node.call_failure_report(reader(spark, data_dir)(schemas.CALL_RESULTS))
+    read = reader(spark, data_dir, output_dir)
+    return node.call_failure_report(read(schemas.CALL_RESULTS))
 
 
-def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_call_latency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Approximate latency percentiles for each kind of read."""
-    return node.approx_call_latency(reader(spark, data_dir)(schemas.CALL_RESULTS))
+    read = reader(spark, data_dir, output_dir)
+    return node.approx_call_latency(read(schemas.CALL_RESULTS))

@@ -11,55 +11,62 @@ from yieldloom.sources.schemas import ASSETS, COMPOUND_RAW, FLUID_VAULT_RAW
 from yieldloom.sources.store import Store
 
 
-def aave_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def aave_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balances and annual rates of aave's stablecoin reserves."""
-    return rates.market_rates(reader(spark, data_dir), [AAVE])
+    return rates.market_rates(reader(spark, data_dir, output_dir), [AAVE])
 
 
-def compound_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balances and annual rates of compound's markets, before and after rewards."""
-    return rates.market_rates(reader(spark, data_dir), [COMPOUND])
+    return rates.market_rates(reader(spark, data_dir, output_dir), [COMPOUND])
 
 
-def dolomite_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dolomite_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balances and annual rates of dolomite's stablecoin markets."""
-    return rates.market_rates(reader(spark, data_dir), [DOLOMITE])
+    return rates.market_rates(reader(spark, data_dir, output_dir), [DOLOMITE])
 
 
-def fluid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fluid_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fluid's lending tokens together with the vault debt in the same coin."""
-    return rates.market_rates(reader(spark, data_dir), [FLUID])
+    return rates.market_rates(reader(spark, data_dir, output_dir), [FLUID])
 
 
-def silo_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def silo_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balances and annual rates of every silo."""
-    return rates.market_rates(reader(spark, data_dir), [SILO])
+    return rates.market_rates(reader(spark, data_dir, output_dir), [SILO])
 
 
-def all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows of all five protocols in one table."""
-    return rates.market_rates(reader(spark, data_dir))
+    return rates.market_rates(reader(spark, data_dir, output_dir))
 
 
-def vault_borrow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def vault_borrow_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Vault debt and its weighted borrow rate per block, for USDC and USDT."""
-    read = reader(spark, data_dir)
+    read = reader(spark, data_dir, output_dir)
     return rates.vault_borrow_rollup(rates.stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)))
 
 
-def fluid_block_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fluid_block_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fluid's rates and vault count at every captured block, with repeated rows counted once."""
-    return rates.fluid_block_rates(reader(spark, data_dir))
+    return rates.fluid_block_rates(reader(spark, data_dir, output_dir))
 
 
-def compound_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
+def compound_incentives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Utilisation, kink position and rewards behind compound's net rates."""
-    return rates.compound_incentives(reader(spark, data_dir)(COMPOUND_RAW))
+    read = reader(spark, data_dir, output_dir)
+    return rates.compound_incentives(read(COMPOUND_RAW))
 
 
-def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the six rate views for SQL users and report how fresh each is."""
-    publishing.register_views(reader(spark, data_dir))
+    publishing.register_views(reader(spark, data_dir, output_dir))
     return publishing.view_freshness(spark)
 
 

@@ -4,17 +4,18 @@ They favour the most literal formulation over speed. ``<name>.sql`` may select f
 statements by name, which it lists on a first line of the form ``-- uses: a, b``.
 """
 
+from collections.abc import Collection
 from importlib.resources import files
 
 _USES = "-- uses:"
 
 
-def statement(name: str) -> str:
-    """A self-contained query for ``name`` over views named after the input tables."""
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """A query for ``name`` over the input tables and the ``given`` intermediate results."""
     bodies: dict[str, str] = {}
 
     def include(part: str) -> None:
-        if part in bodies:
+        if part in bodies or part in given:
             return
         text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         first_line = text.partition("\n")[0]
