@@ -4,14 +4,15 @@ from datetime import datetime
 
 from tests.building import hour_row, make_store, timeline
 from tests.comparing import assert_rows, plan_of
-from yieldloom.operators import backlog, blocks, calls
-from yieldloom.operators.blocks import BlockScope
+from yieldloom.operators import backlog, calls
 from yieldloom.protocols import PROTOCOLS, SILO
+from yieldloom.sources import blocks
+from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import SILO_RAW
 
 
-def market(protocol, name, block_live=None, **columns):
-    return {"market": name, "protocol": protocol, "contract": "0xC", "block_live": block_live} | columns
+def market(protocol, name, block_live=None):
+    return {"market": name, "protocol": protocol, "contract": "0xC", "block_live": block_live}
 
 
 def test_history_floor_is_exclusive_for_fluid_only(spark, tmp_path):
@@ -84,8 +85,8 @@ def test_one_protocols_grid_is_spread_over_tasks(spark, tmp_path):
 def test_block_scope_reaches_the_scan_and_widens_to_a_range(spark, tmp_path, monkeypatch):
     store = make_store(spark, tmp_path, silo_raw=[{"block": block} for block in range(10)])
     wanted = store.read(SILO_RAW).where("block IN (2, 4, 7)")
-    listed = BlockScope(wanted).narrow(store.read)(SILO_RAW)
+    listed = store.read(SILO_RAW, BlockScope(wanted))
     assert "In(block" in plan_of(listed) and listed.count() == 3
     monkeypatch.setattr(blocks, "MAX_LISTED_BLOCKS", 2)
-    assert BlockScope(wanted).narrow(store.read)(SILO_RAW).count() == 6
+    assert store.read(SILO_RAW, BlockScope(wanted)).count() == 6
     assert not BlockScope(wanted.where("block > 7"))

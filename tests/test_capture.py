@@ -158,7 +158,8 @@ def test_backfill_settles_each_block_in_the_first_run_that_can(spark, data_dir,
         # Renumbered so that the statements, which allow four attempts, see this run's attempts.
         database.execute(f"""
             CREATE OR REPLACE TABLE call_results AS
-            SELECT * REPLACE (1 AS attempt, dense_rank() OVER (ORDER BY attempt, call_id) AS call_id)
+            SELECT * REPLACE (1 AS attempt,
+                              dense_rank() OVER (ORDER BY attempt, call_id) AS call_id)
             FROM whole_log WHERE whole_log.attempt <= {4 * run}""")
         for protocol, block, verdict, rows in database.sql(f"""
             SELECT protocol, b.block, verdict, coalesce(sum(rows_added), 0)

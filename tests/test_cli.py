@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.building import at, land, write_tables
+from tests.building import at, frame, land, timeline, write_tables
 from tests.comparing import assert_rows
 from yieldloom import cli
 from yieldloom.plans.catalog import QUERIES
@@ -25,6 +25,19 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_new_deployment_plans_every_known_market(spark, tmp_path):
+    silos = tmp_path / "silos.csv"
+    silos.write_text('silo_address,silo_name,asset_symbol,block_live\n0xS,"One, two",ETH,5\n')
+    cli.main(["init", "--data", str(tmp_path / "input"), "--silos", str(silos)])
+
+    folders = str(tmp_path / "input"), str(tmp_path / "output")
+    Store(spark, *folders).append(HOURLY_BLOCKS, frame(spark, HOURLY_BLOCKS, timeline(10**9)))
+    assert_rows(
+        QUERIES["plan_calls"](spark, *folders).groupBy("protocol").count(),
+        [("aave", 15), ("compound", 27), ("dolomite", 16), ("fluid", 2), ("silo", 4)],
+    )
+
+
 def test_refresh_from_nothing_through_a_client_then_query_the_result(spark, tmp_path, capsys):
     data = write_tables(
         tmp_path / "input",

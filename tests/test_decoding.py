@@ -20,12 +20,13 @@ VAULT = ['0x"V\\', 0, {"a": None}, [*[0] * 8, ["é"], ["12"]], 0, [*[1.5] * 9, 5
 def decoded(spark, protocol, method, results):
     rows = [{"protocol": protocol, "method": method, "result": result} for result in results]
     answers = decode_answers(frame(spark, ANSWERS, rows), PROTOCOLS)
-    return {row.result: row.records for row in answers.collect()}
+    return {row.result: row.records if row.usable else None for row in answers.collect()}
 
 
 def test_single_integers_keep_every_digit(spark):
     good = {"0": "0", WIDEST: WIDEST, " 12\n": "12"}
-    bad = ["1" + "0" * 38, "-1", "1.0", "1e3", '"5"', "007", "0x", "null", "[5]", "", "1 2", "١", None]
+    bad = ["1" + "0" * 38, "-1", "1.0", "1e3", '"5"', "007", "0x", "null", "[5]", "1 2", "١"]
+    bad += ["", None]
     assert decoded(spark, "silo", "borrowAPY", [*good, *bad]) == {
         **{result: [[digits]] for result, digits in good.items()},
         **dict.fromkeys(bad),

@@ -1,13 +1,13 @@
 """Validating and compacting the snapshot tables."""
 
 import json
+import re
 
 from tests.building import frame, make_store, timeline
-from tests.comparing import assert_rows
-from yieldloom.jobs.capture import append_new
-from yieldloom.jobs.maintenance import compact, validate_snapshots
-from yieldloom.operators.blocks import BLOCKS_PER_BUCKET
+from tests.comparing import assert_rows, plan_of
+from yieldloom.jobs.maintenance import append_new, compact, validate_snapshots
 from yieldloom.quality.snapshots import accrual_index_regressions
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET, BlockScope
 from yieldloom.sources.schemas import AAVE_RAW, DOLOMITE_RAW, SILO_RAW
 
 WIDEST = 10**38 - 1
@@ -35,19 +35,23 @@ def test_compacted_table_takes_only_new_snapshots(spark, tmp_path):
     later, new = SOUND | {"block": BLOCKS_PER_BUCKET}, SOUND | {"silo_address": "b"}
     store = make_store(spark, tmp_path, silo_raw=[SOUND, SOUND, later])
     compact(store, SILO_RAW)
-    append_new(store, SILO_RAW, frame(spark, SILO_RAW, [SOUND, later, new]))
+    append_new(store, SILO_RAW, frame(spark, SILO_RAW, [SOUND, later, new, new]))
 
     assert_rows(store.read(SILO_RAW), [row.values() for row in (SOUND, later, new)])
     buckets = {path.name for path in tmp_path.glob("output/silo_raw/*/block_bucket=*")}
     assert buckets == {"block_bucket=0", "block_bucket=1"}
 
+    narrowed = store.read(SILO_RAW, BlockScope(frame(spark, SILO_RAW, [later])))
+    assert_rows(narrowed, [later.values()])
+    assert re.search(r"PartitionFilters: .*block_bucket#\d+ = 1", plan_of(narrowed))
+
 
 def test_index_peak_carries_across_block_ranges_to_the_last_digit(spark):
     step = BLOCKS_PER_BUCKET // 2
     values = [5, WIDEST, WIDEST, None, None, None, WIDEST - 1, WIDEST, 0]
-    reserves = [{"name": "r", "block": n * step, "liquidity_index": v} for n, v in enumerate(values)]
+    rows = [{"name": "r", "block": n * step, "liquidity_index": v} for n, v in enumerate(values)]
     result = accrual_index_regressions(
-        frame(spark, AAVE_RAW, reserves * 2), frame(spark, DOLOMITE_RAW, [])
+        frame(spark, AAVE_RAW, rows * 2), frame(spark, DOLOMITE_RAW, [])
     )
     assert_rows(
         result.select("block", "index_value", "earlier_peak", "peak_block"),

@@ -111,7 +111,8 @@ def test_forecast_covers_every_example_after_the_cutoff(sample_history, store, d
         FROM h a JOIN h b USING (protocol, market_id)
         WHERE b.hour = a.hour + INTERVAL 24 HOUR AND a.borrow_rate_f + b.borrow_rate_f IS NOT NULL
           AND a.hour > (SELECT max(hour) FROM h) - INTERVAL 72 HOUR""")
-    assert_rows(backtest_forecast(store, sample_history).drop("predicted_rate"), expected.fetchall())
+    predictions = backtest_forecast(store, sample_history)
+    assert_rows(predictions.drop("predicted_rate"), expected.fetchall())
 
 
 def test_stress_model_ranks_held_out_hours(sample_history, store, database):
@@ -135,7 +136,8 @@ def test_stress_model_ranks_held_out_hours(sample_history, store, database):
 @pytest.mark.parametrize("hours", [10, 120])
 def test_stress_model_without_stressed_examples_is_constant(spark, store, hours):
     rows = market("calm", utilization=np.linspace(0.1, 0.5, hours))
-    (probability,) = {r.probability for r in backtest_stress(store, frame(spark, HISTORY, rows)).collect()}
+    scored = backtest_stress(store, frame(spark, HISTORY, rows))
+    (probability,) = {row.probability for row in scored.collect()}
     assert 0 <= probability <= 0.5
 
 

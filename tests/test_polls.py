@@ -81,8 +81,9 @@ def test_table_follows_new_fields_and_changed_types(spark, tmp_path):
     ingest_polls(store, frame(spark, API_POLLS, [first, second]))
 
     stored = stored_documents(store)
+    plain = wide_table.plain_columns(stored)
     assert_rows(
-        wide_table.plain_columns(stored).select("id", "totalBorrow", "fee", "old", "limits_minimum"),
+        plain.select("id", "totalBorrow", "fee", "old", "limits_minimum"),
         [("1", "5", 1.0, True, None), ("x", str(10**30), 0.5, None, 3)],
     )
     assert_rows(
@@ -125,12 +126,12 @@ def test_reconciliation_is_exact_at_the_one_percent_edge(spark):
         ("0xab", str(edge + 1), "mismatch"),
         ("0xab", "0", "mismatch"),
         ("0xab", "12\n", "no_value"),
-        ("0xLater", "1", "no_snapshot"),
+        ("0xCd", "1", "no_snapshot"),
         (None, "1", "no_snapshot"),
     ]
     body = [{"address": address, "totalBorrow": amount} for address, amount, _ in cases]
     polled = parsed(spark, poll(1, body, seconds=hour_row(at(3), None)["timestamp"] - 1))
-    snapshots = [("0xab", 1, 5), ("0xAb", 2, chain), ("0xab", 2, 5), ("0xab", 4, 5), ("0xLater", 4, 1)]
+    snapshots = [("0xab", 1, 5), ("0xAb", 2, chain), ("0xab", 2, 5), ("0xab", 4, 5), ("0xCd", 4, 1)]
     vaults = [dict(zip(("vault", "block", "total_borrowed"), row)) for row in snapshots]
     result = api_chain_reconciliation(
         wide_table.vault_fields(documents.poll_documents(polled)),

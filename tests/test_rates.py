@@ -155,8 +155,9 @@ def test_zero_supply_nulls_only_the_rates_that_divide_by_it(spark, tmp_path):
         compound_raw=[COMET | {"total_supply": 0}],
         dolomite_raw=[MARGIN_MARKET | {"supply_par": 0}],
     )
+    result = rates.market_rates(store.read)
     assert_rows(
-        rates.market_rates(store.read).select("supply_rate_f", "net_supply_rate_f", "borrow_rate_f"),
+        result.select("supply_rate_f", "net_supply_rate_f", "borrow_rate_f"),
         [(0.047304, None, 0.063072), (None, None, 0.094608)],
     )
 

@@ -10,10 +10,10 @@ from tests.building import USDC, at, attempt, frame, land, make_store, stop_befo
 from tests.comparing import assert_rows
 from yieldloom.analytics.alerts import silo_utilization, utilization_alerts
 from yieldloom.jobs.polls import API_LEDGER, stored_documents
-from yieldloom.operators.blocks import BLOCKS_PER_BUCKET
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.protocols import SILO
 from yieldloom.sources import schemas
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET
 from yieldloom.streaming import alerts, ingest, rates
 from yieldloom.streaming.landing import Landing
 

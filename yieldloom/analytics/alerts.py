@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from yieldloom.analytics.markets import TIGHT_UTILIZATION
 from yieldloom.frames import aggregate
 from yieldloom.functions.units import utilization
-from yieldloom.operators.blocks import block_bucket
 from yieldloom.operators.ordered import EARLIER_ROWS
+from yieldloom.sources.blocks import block_bucket
 
 RECOVERED_UTILIZATION = 0.90
 

@@ -6,7 +6,13 @@ from yieldloom.frames import aggregate
 from yieldloom.functions.clock import HOURS_PER_YEAR, first_day, hours_between
 from yieldloom.functions.statistics import array_median, slope
 from yieldloom.functions.weighting import BORROW_INDEX
-from yieldloom.operators.history import MARKET, consecutive_runs, market_series, over_market
+from yieldloom.operators.history import (
+    BY_MARKET,
+    MARKET,
+    consecutive_runs,
+    market_series,
+    over_market,
+)
 from yieldloom.operators.rates import MEASURES
 from yieldloom.sources.scratch import stage
 
@@ -18,8 +24,8 @@ _HALF_LIVES_PER_ERA = 600
 
 def latest_market_rates(history: DataFrame) -> DataFrame:
     """Each market's newest row, its age, and its net supply rate at least a day before that."""
-    rate_a_day_ago = """last_value(net_supply_rate_f) OVER (
-        PARTITION BY protocol, market_id ORDER BY hour_number
+    rate_a_day_ago = f"""last_value(net_supply_rate_f) OVER (
+        {BY_MARKET} ORDER BY hour_number
         RANGE BETWEEN UNBOUNDED PRECEDING AND 24 PRECEDING)"""
     latest = stage(
         market_series(history, "market_name", "coin", *MEASURES)
@@ -109,7 +115,7 @@ def daily_net_flows(history: DataFrame) -> DataFrame:
         [*MARKET, "date(hour) AS day"],
         "max_by(struct(coin, total_supply_f AS supply), hour) AS close",
     )
-    by_day = "OVER (PARTITION BY protocol, market_id ORDER BY day)"
+    by_day = f"OVER ({BY_MARKET} ORDER BY day)"
     flows = closes.selectExpr(
         "day",
         "protocol",
@@ -178,11 +184,11 @@ def smoothed_market_rates(history: DataFrame, half_life_hours: int = 12) -> Data
 
     def era_sum(eras_back: int) -> str:
         return f"""coalesce(sum(term) OVER (
-            PARTITION BY protocol, market_id ORDER BY era
+            {BY_MARKET} ORDER BY era
             RANGE BETWEEN {eras_back} PRECEDING AND {eras_back} PRECEDING), 0)"""
 
     fade = f"pow(0.5D, {_HALF_LIVES_PER_ERA})"
-    so_far = "sum(term) OVER (PARTITION BY protocol, market_id, era ORDER BY hour_number)"
+    so_far = f"sum(term) OVER ({BY_MARKET}, era ORDER BY hour_number)"
     smoothed = f"({so_far} + ({era_sum(1)} + {era_sum(2)} * {fade}) * {fade}) / {growth}"
     return terms.selectExpr(
         *MARKET,

@@ -22,9 +22,9 @@ def weighted_rate_percentiles(
     """Exact debt-weighted percentiles of the borrow rate per hour, by coin and over all coins."""
     group = ["hour", "coin"]
     debts = history.where("borrow_rate_f IS NOT NULL AND total_borrow_f > 0").selectExpr(
-        "hour", and_all("coin"), "borrow_rate_f AS rate", "total_borrow_f"
+        "hour", and_all("coin"), "borrow_rate_f AS rate", "total_borrow_f AS debt"
     )
-    levels = aggregate(debts, [*group, "rate"], "count(*) AS markets", "sum(total_borrow_f) AS debt")
+    levels = aggregate(debts, [*group, "rate"], "count(*) AS markets", "sum(debt) AS debt")
     reached = f"(debt_before + debt) / debt_total + {_SUMMATION_SLACK}"
     return aggregate(
         running_totals(levels, group, ["rate"], ["debt"]),
@@ -51,10 +51,13 @@ def capped_weight_index(history: DataFrame, cap_multiple: float = 3.0) -> DataFr
         "sum(total_supply_f) AS supply",
         "sum(supply_rate_f) AS rates",
     )
-    clipped_total = "markets_total - markets_before + supply_before / size"
+    at_least_as_large = "(markets_total - markets_before)"
+    # In units of this market's supply: what the smaller ones hold, and what they would need to hold
+    # for it to be exactly at the cap.
+    held = "supply_before / size"
+    needed = f"(markets_total - {cap_multiple}D * {at_least_as_large}) / {cap_multiple}D"
     flagged = running_totals(sizes, ["hour"], ["size"], ["markets", "supply"]).selectExpr(
-        "*",
-        f"{cap_multiple}D * ({clipped_total}) < markets_total * (1 - {_SUMMATION_SLACK}) AS capped",
+        "*", f"{held} < {needed} * (1 - {_SUMMATION_SLACK}) AS capped"
     )
     hours = aggregate(
         flagged,

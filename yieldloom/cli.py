@@ -10,6 +10,8 @@ from yieldloom.jobs.refresh import refresh
 from yieldloom.plans.catalog import QUERIES
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.session import build_session
+from yieldloom.sources.csv_files import read_csv
+from yieldloom.sources.known_markets import SILO_LIST_SCHEMA, known_assets, known_markets
 from yieldloom.sources.node import LiveNode, Node
 from yieldloom.sources.store import Store
 from yieldloom.streaming import alerts, ingest, rates
@@ -38,6 +40,13 @@ def _list_queries(_options: argparse.Namespace) -> None:
         print(f"{name:<{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _initialize(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    silos = read_csv(spark, options.silos, SILO_LIST_SCHEMA) if options.silos else None
+    known_markets(spark, silos).write.parquet(f"{options.data}/markets.parquet")
+    known_assets(spark).write.parquet(f"{options.data}/assets.parquet")
+
+
 def _run_query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(options.master), options.data, options.output)
     if options.save:
@@ -71,6 +80,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list_queries)
 
+    init = commands.add_parser("init", help="write the starting lists of assets and markets")
+    init.set_defaults(command=_initialize)
+    init.add_argument("--data", required=True, help="folder of input tables, without these two")
+    init.add_argument("--silos", help=f"CSV file with a header and the columns: {SILO_LIST_SCHEMA}")
+    _add_master_option(init)
+
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -100,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_store_options(parser: argparse.ArgumentParser, needs_output: bool) -> None:
     parser.add_argument("--data", required=True, help="folder of input tables; never written to")
     parser.add_argument("--output", required=needs_output, help="folder for what jobs write")
+    _add_master_option(parser)
+
+
+def _add_master_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
 
 

@@ -14,7 +14,7 @@ def correlation(x: str, y: str) -> str:
 
 
 def slope(y: str, x: str) -> str:
-    """Aggregate: the least-squares slope of ``y`` on ``x``, which must be null wherever ``y`` is."""
+    """Aggregate: the least-squares slope of ``y`` on ``x``, which must be null where ``y`` is."""
     return f"IF({_varies(x)}, try_divide(covar_pop({x}, {y}), var_pop({x})), NULL)"
 
 

@@ -1,9 +1,8 @@
 """Capturing snapshots: find the gaps, ask the node, check the answers, append whole blocks.
 
-A run leaves three tables that describe it: ``capture_work`` (the markets and blocks it tried),
-``call_answers`` (with ``dependent_call_answers`` for a second phase) and ``withheld_blocks``.
-Answers are stored before anything is derived from them, so a lost executor cannot make two tables
-disagree about what the node said.
+Answers are published as ``call_answers`` (and ``dependent_call_answers`` for a second phase) before
+anything is derived from them, so a lost executor cannot make two tables disagree about what the
+node said. ``withheld_blocks`` tells which blocks the latest run left pending, and why.
 """
 
 from collections.abc import Sequence
@@ -13,45 +12,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate, empty_frame, side_by_side, union_all
-from yieldloom.operators import calls
-from yieldloom.operators.backlog import (
-    MARKET_BLOCK,
-    PROTOCOL_BLOCK,
-    pending_market_work,
-    pending_work,
-    stored_snapshots,
-)
-from yieldloom.operators.blocks import BlockScope
+from yieldloom.operators import backlog, calls
+from yieldloom.operators.backlog import MARKET_BLOCK, PROTOCOL_BLOCK
 from yieldloom.operators.snapshots import build_snapshots
 from yieldloom.protocols import PROTOCOLS, REGISTERED_PROTOCOLS, Protocol
+from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.node import Node
 from yieldloom.sources.schemas import SnapshotTable, TableReader
+from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 
-@dataclass(frozen=True)
-class Fetched:
-    """Stored work rows, their blocks, and the node's decoded answers to their reads."""
-
-    work: DataFrame
-    blocks: BlockScope
-    answers: DataFrame
-
-
 @dataclass(frozen=True)
 class CaptureRun:
-    """What one run heard from the node, and the rows it appended to each table."""
+    """One run's decoded answers, the blocks it withheld, and the rows it appended per table."""
 
     answers: DataFrame
+    withheld: DataFrame
     appended: dict[SnapshotTable, DataFrame]
 
 
-def fetch_work(store: Store, node: Node, work: DataFrame, protocols: Sequence[Protocol]) -> Fetched:
-    """Make every read that ``work`` needs, in up to two phases, and store the answers."""
-    work = store.publish("capture_work", work)
-    blocks = BlockScope(work)
+def fetch_answers(
+    store: Store, node: Node, work: DataFrame, blocks: BlockScope, protocols: Sequence[Protocol]
+) -> DataFrame:
+    """Make every read that ``work`` needs at its ``blocks``; store and return decoded answers."""
     if not blocks:
-        return Fetched(work, blocks, empty_frame(store.spark, calls.DECODED_COLUMNS))
+        return empty_frame(store.spark, calls.DECODED_COLUMNS)
 
     def ask(name: str, reads: DataFrame, methods: str) -> DataFrame:
         answers = node.fetch(reads, f"{methods} AND {blocks.condition()}")
@@ -62,60 +48,52 @@ def fetch_work(store: Store, node: Node, work: DataFrame, protocols: Sequence[Pr
     if second_phase := calls.phase_condition(protocols, dependent=True):
         reads = calls.dependent_calls(answers, protocols)
         answers = answers.unionByName(ask("dependent_call_answers", reads, second_phase))
-    return Fetched(work, blocks, answers)
-
-
-def append_new(
-    store: Store, table: SnapshotTable, rows: DataFrame, blocks: BlockScope | None = None
-) -> DataFrame:
-    """Append the rows whose market and block are not stored yet, and return them.
-
-    ``blocks``, if known, limits how much of the stored table has to be read.
-    """
-    stored = store.read(table)
-    if blocks is not None:
-        stored = stored.where(blocks.condition(table.block))
-    stored_keys = stored.selectExpr(*table.key).distinct()
-    return store.append(table, rows.join(stored_keys, list(table.key), "left_anti"))
+    return answers
 
 
 def capture(
     store: Store,
     node: Node,
     protocols: Sequence[Protocol] = PROTOCOLS,
-    read: TableReader | None = None,
+    blocks: DataFrame | None = None,
 ) -> CaptureRun:
-    """Capture every missing block of the given protocols.
+    """Capture the protocols' missing blocks, or just ``blocks`` (protocol, block) among them.
 
     A block is all or nothing for a protocol: one bad read withholds it, and it stays pending for
-    the next run. ``read`` replaces ``store.read`` for finding the gaps.
+    the next run.
     """
-    fetched = fetch_work(store, node, pending_work(read or store.read, protocols), protocols)
-    if not fetched.blocks:
-        tables = [table for protocol in protocols for table in protocol.tables]
-        return CaptureRun(
-            fetched.answers, {table: empty_frame(store.spark, table.columns) for table in tables}
+    with staged(backlog.pending_work(store.read, protocols, blocks)) as work:
+        scope = BlockScope(work)
+        answers = fetch_answers(store, node, work, scope, protocols)
+        withheld = calls.withheld_blocks(answers)
+        if not scope:
+            tables = [table for protocol in protocols for table in protocol.tables]
+            nothing = {table: empty_frame(store.spark, table.columns) for table in tables}
+            return CaptureRun(answers, withheld, nothing)
+
+        withheld = store.publish("withheld_blocks", withheld)
+        accepted = [rows.join(withheld, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers)]
+        written = side_by_side(
+            store.spark,
+            [partial(_append_blocks, store, protocol, *accepted, scope) for protocol in protocols],
         )
-    withheld = store.publish("withheld_blocks", calls.failed_reads(fetched.answers))
-    blocked = withheld.selectExpr(*PROTOCOL_BLOCK).distinct()
-    accepted = fetched.answers.join(blocked, PROTOCOL_BLOCK, "left_anti")
-
-    def write(protocol: Protocol) -> dict[SnapshotTable, DataFrame]:
-        appended = {}
-        for table in protocol.tables:
-            rows = build_snapshots(protocol, table, fetched.work, accepted)
-            # A pending block has no rows in the last table, but a stopped run may have left some
-            # in an earlier one.
-            if table is protocol.table:
-                appended[table] = store.append(table, rows)
-            else:
-                appended[table] = append_new(store, table, rows, fetched.blocks)
-        return appended
-
-    written = side_by_side(store.spark, [partial(write, protocol) for protocol in protocols])
-    return CaptureRun(
-        fetched.answers, {table: rows for tables in written for table, rows in tables.items()}
-    )
+    appended = {table: rows for tables in written for table, rows in tables.items()}
+    return CaptureRun(answers, withheld, appended)
+
+
+def _append_blocks(
+    store: Store, protocol: Protocol, work: DataFrame, answers: DataFrame, scope: BlockScope
+) -> dict[SnapshotTable, DataFrame]:
+    appended = {}
+    for table in protocol.tables:
+        rows = build_snapshots(protocol, table, work, answers)
+        # A pending block has no rows in the last table, but a stopped run may have left some in an
+        # earlier one.
+        if table is not protocol.table:
+            left_behind = store.read(table, scope).selectExpr(*table.key).distinct()
+            rows = rows.join(left_behind, list(table.key), "left_anti")
+        appended[table] = store.append(table, rows)
+    return appended
 
 
 def backfill_markets(store: Store, node: Node, protocol: Protocol) -> DataFrame:
@@ -126,12 +104,12 @@ def backfill_markets(store: Store, node: Node, protocol: Protocol) -> DataFrame:
     """
     if protocol not in REGISTERED_PROTOCOLS:
         raise ValueError(f"{protocol.name} markets are not listed in the registry")
-    fetched = fetch_work(store, node, pending_market_work(store.read, [protocol]), [protocol])
-    rows = build_snapshots(protocol, protocol.table, fetched.work, fetched.answers)
-    appended = store.append(protocol.table, rows)
-    filled = stored_snapshots(lambda _: appended, [protocol])
-    still_pending = fetched.work.selectExpr(*MARKET_BLOCK).join(filled, MARKET_BLOCK, "left_anti")
-    store.publish("pending_market_blocks", still_pending)
+    with staged(backlog.pending_market_work(store.read, [protocol])) as work:
+        answers = fetch_answers(store, node, work, BlockScope(work), [protocol])
+        rows = build_snapshots(protocol, protocol.table, work, answers)
+        appended = store.append(protocol.table, rows)
+        pending = work.join(backlog.snapshot_keys(appended, protocol), MARKET_BLOCK, "left_anti")
+        store.publish("pending_market_blocks", pending.selectExpr(*MARKET_BLOCK))
     return appended
 
 

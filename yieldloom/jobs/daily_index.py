@@ -1,10 +1,12 @@
 """A stored daily index per protocol that absorbs late snapshots without a rebuild."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from yieldloom.analytics.indexes import daily_protocol_index
-from yieldloom.operators.blocks import BlockScope
 from yieldloom.operators.history import market_history
+from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import HOURLY_BLOCKS, Table
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
@@ -42,7 +44,7 @@ def merge_daily_index(store: Store, new_blocks: DataFrame) -> DataFrame:
     )
     with staged(new_blocks.join(days, "block").selectExpr(*key).distinct()) as touched:
         scope = BlockScope(days.join(touched, "day", "left_semi"))
-        recomputed = daily_protocol_index(market_history(scope.narrow(store.read)))
+        recomputed = daily_protocol_index(market_history(partial(store.read, blocks=scope)))
         merged = store.upsert(DAILY_INDEX, recomputed.join(touched, key, "left_semi"))
 
     changed = merged.join(before.selectExpr(*key, "true AS existed"), key, "left").selectExpr(

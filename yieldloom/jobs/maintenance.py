@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate, side_by_side, union_all
-from yieldloom.operators.blocks import block_bucket
 from yieldloom.quality.snapshots import rule_violations, violation_counts
+from yieldloom.sources.blocks import BUCKET_COLUMN, block_bucket
 from yieldloom.sources.schemas import (
     HOURLY_BLOCKS,
     MARKETS,
@@ -14,6 +14,7 @@ from yieldloom.sources.schemas import (
     SnapshotTable,
     TableReader,
 )
+from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 
@@ -38,7 +39,20 @@ def compact(store: Store, table: SnapshotTable) -> None:
     Rows are sorted by block within files, so that scans for a few blocks skip the rest.
     """
     rows = store.read(table).distinct().selectExpr("*", _bucket_of(table))
-    store.publish(table.name, rows, partition_by=["block_bucket"], sort_by=[table.block])
+    store.publish(table.name, rows, partition_by=[BUCKET_COLUMN], sort_by=[table.block])
+
+
+def append_new(store: Store, table: SnapshotTable, rows: DataFrame) -> None:
+    """Append, once each, the snapshots whose market and block are not stored yet.
+
+    Only keys are compared, so offering rows that are stored already never shuffles their values.
+    """
+    offered = rows.selectExpr(*table.key, "false AS stored")
+    stored = store.read(table).selectExpr(*table.key, "true AS stored")
+    keys = aggregate(offered.unionByName(stored), table.key, "bool_or(stored) AS stored")
+    with staged(keys.where("NOT stored")) as new_keys:
+        if not new_keys.isEmpty():
+            store.append(table, rows.join(new_keys, list(table.key), "left_semi").distinct())
 
 
 def bucket_summary(read: TableReader) -> DataFrame:
@@ -51,7 +65,7 @@ def bucket_summary(read: TableReader) -> DataFrame:
     )
     return aggregate(
         blocks,
-        ["table_name", "block_bucket"],
+        ["table_name", BUCKET_COLUMN],
         "count(*) AS row_count",
         "count(DISTINCT block) AS blocks",
         "min(block) AS min_block",
@@ -60,4 +74,4 @@ def bucket_summary(read: TableReader) -> DataFrame:
 
 
 def _bucket_of(table: SnapshotTable) -> str:
-    return f"{block_bucket(table.block)} AS block_bucket"
+    return f"{block_bucket(table.block)} AS {BUCKET_COLUMN}"

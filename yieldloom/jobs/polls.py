@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import empty_frame, side_by_side
-from yieldloom.operators.documents import STORED, parse_polls, poll_documents
+from yieldloom.operators.documents import parse_polls
+from yieldloom.operators.flattening import STORED
 from yieldloom.operators.wide_table import STAMP_COLUMNS, widen
 from yieldloom.sources.schemas import API_POLLS, Table
 from yieldloom.sources.scratch import staged
@@ -54,7 +55,7 @@ def _unseen(polls: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _append_documents(store: Store, parsed: DataFrame) -> None:
     stored = stored_documents(store)
-    rows = widen(poll_documents(_unseen(parsed, stored)), stored.columns)
+    rows = widen(_unseen(parsed, stored), stored.columns)
     store.append(Table(API_DOCUMENTS, dict(rows.dtypes), key=("poll_id", "position")), rows)
 
 
@@ -64,11 +65,11 @@ def _quarantine(store: Store, parsed: DataFrame) -> None:
 
 
 def _ledger_rows(parsed: DataFrame) -> DataFrame:
-    filled = "fields -> map_keys(map_filter(fields, (name, field) -> field.value IS NOT NULL))"
+    filled = "filter(shape, field -> field.kind != 'null').name"
     return parsed.selectExpr(
         "poll_id",
         "ingest_timestamp",
         "outcome",
-        f"bigint(size(array_distinct(flatten(transform(documents, {filled}))))) AS filled_columns",
-        "bigint(size(documents)) AS documents",
+        "document_count AS documents",
+        f"bigint(size(array_distinct({filled}))) AS filled_columns",
     )

@@ -9,7 +9,6 @@ from yieldloom.frames import aggregate, side_by_side
 from yieldloom.functions.literals import quote_all
 from yieldloom.jobs.capture import CaptureRun, capture, rows_by_block
 from yieldloom.jobs.timeline import extend_timeline
-from yieldloom.operators.calls import complete_blocks
 from yieldloom.operators.history import market_history
 from yieldloom.operators.rates import market_rates
 from yieldloom.protocols import PROTOCOL_NAMES
@@ -49,9 +48,5 @@ def run_report(run: CaptureRun) -> DataFrame:
         "count(DISTINCT block) AS appended_blocks",
         "sum(rows_added) AS appended_rows",
     )
-    withheld = aggregate(
-        complete_blocks(run.answers),
-        ["protocol"],
-        "count_if(verdict != 'complete') AS withheld_blocks",
-    )
+    withheld = aggregate(run.withheld, ["protocol"], "count(*) AS withheld_blocks")
     return protocols.join(appended, "protocol", "left").join(withheld, "protocol", "left").fillna(0)

@@ -14,39 +14,42 @@ from yieldloom.sources.store import Store
 def backfill_until_settled(store: Store, log: DataFrame) -> DataFrame:
     """Capture repeatedly, each run seeing four more attempts of ``log``.
 
-    Returns, for every block that was pending, the run that captured it and the rows it gained.
-    Blocks that never settle are published as ``unsettled_blocks``.
+    A later run retries only the pending blocks for which it has a new answer, since the others
+    would fail as before. Returns, for every block that was pending, the run that captured it and
+    the rows it gained. Blocks that never settle are published as ``unsettled_blocks``.
     """
-    outcomes = []
-    run_number = 1
-    while run_number is not None:
-        run = capture(store, RecordedNode(log, run_number * ATTEMPTS_PER_RUN))
-        outcomes.append(stage(_block_outcomes(run, run_number)))
-        pending = outcomes[-1].where("verdict != 'complete'")
-        run_number = _next_useful_run(log, pending, run_number)
-
-    blocks = aggregate(
-        union_all(outcomes),
-        PROTOCOL_BLOCK,
-        "min(IF(verdict = 'complete', run, NULL)) AS captured_in_run",
-        "coalesce(sum(rows_added), 0) AS rows_added",
-    )
-    store.publish("unsettled_blocks", pending.selectExpr(*PROTOCOL_BLOCK, "verdict"))
-    return blocks
-
-
-def _block_outcomes(run: CaptureRun, run_number: int) -> DataFrame:
-    added = rows_by_block(run.appended.get)
+    runs = {1: capture(store, RecordedNode(log))}
+    retries = stage(_retries(log, runs[1].withheld))
+    while number := retries.selectExpr("min(run)").first()[0]:
+        due = retries.where(f"run = {number}")
+        runs[number] = capture(store, RecordedNode(log, number * ATTEMPTS_PER_RUN), blocks=due)
+        settled = due.join(runs[number].withheld, PROTOCOL_BLOCK, "left_anti")
+        retries = stage(retries.where(f"run > {number}").join(settled, PROTOCOL_BLOCK, "left_anti"))
+
+    report = store.publish("backfill_report", _report(runs))
+    unsettled = report.where("captured_in_run IS NULL").selectExpr(*PROTOCOL_BLOCK)
+    store.publish("unsettled_blocks", unsettled)
+    return report
+
+
+def _retries(log: DataFrame, withheld: DataFrame) -> DataFrame:
+    """The later runs that bring a new answer for each withheld block."""
     return (
-        complete_blocks(run.answers)
-        .join(added, PROTOCOL_BLOCK, "left")
-        .selectExpr(*PROTOCOL_BLOCK, f"{run_number} AS run", "verdict", "rows_added")
+        log.where(f"attempt > {ATTEMPTS_PER_RUN} AND ok AND result IS NOT NULL")
+        .selectExpr(*PROTOCOL_BLOCK, f"ceil(attempt / {ATTEMPTS_PER_RUN}) AS run")
+        .distinct()
+        .join(withheld, PROTOCOL_BLOCK, "left_semi")
     )
 
 
-def _next_useful_run(log: DataFrame, pending: DataFrame, finished: int) -> int | None:
-    """The next run with a new answer at a pending block. The runs before it would store nothing."""
-    later_answers = log.where(
-        f"attempt > {finished * ATTEMPTS_PER_RUN} AND ok AND result IS NOT NULL"
-    ).join(pending, PROTOCOL_BLOCK, "left_semi")
-    return later_answers.selectExpr(f"ceil(min(attempt) / {ATTEMPTS_PER_RUN})").first()[0]
+def _report(runs: dict[int, CaptureRun]) -> DataFrame:
+    verdicts = union_all(
+        complete_blocks(run.answers).selectExpr("*", f"{number} AS run")
+        for number, run in runs.items()
+    )
+    captured = aggregate(
+        verdicts, PROTOCOL_BLOCK, "min(IF(verdict = 'complete', run, NULL)) AS captured_in_run"
+    )
+    added = rows_by_block(lambda table: union_all(run.appended[table] for run in runs.values()))
+    totals = aggregate(added, PROTOCOL_BLOCK, "sum(rows_added) AS rows_added")
+    return captured.join(totals, PROTOCOL_BLOCK, "left").fillna({"rows_added": 0})

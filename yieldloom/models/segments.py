@@ -33,7 +33,7 @@ def market_traits(history: DataFrame, min_hours: int = 24) -> DataFrame:
 def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
     """Add each market's ``segment``, by k-means on the standardised traits."""
     scales = traits.selectExpr(*(f"array(avg({t}), stddev_pop({t}))" for t in TRAITS)).first()
-    if scales[0][0] is None:
+    if all((deviation or 0) <= FLAT_SPAN for _, deviation in scales):
         return traits.selectExpr("*", "0 AS segment")
     standardised = ", ".join(
         f"({trait} - {mean!r}D) / {deviation!r}D" if deviation > FLAT_SPAN else "0D"
@@ -61,5 +61,6 @@ def segment_markets(store: Store, history: DataFrame) -> DataFrame:
     """Assign the segments and publish their sizes and centres as ``segment_centres``."""
     assigned = assign_segments(stage(market_traits(history)))
     means = (f"avg({trait}) AS {trait}" for trait in TRAITS)
-    store.publish("segment_centres", aggregate(assigned, ["segment"], "count(*) AS markets", *means))
+    centres = aggregate(assigned, ["segment"], "count(*) AS markets", *means)
+    store.publish("segment_centres", centres)
     return assigned

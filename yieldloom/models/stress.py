@@ -18,7 +18,7 @@ _SCORE_BINS = 100_000
 
 
 def stress_examples(history: DataFrame) -> DataFrame:
-    """Each market-hour with ``signals`` from its past and whether it was ``stressed`` soon after."""
+    """Each market-hour with ``signals`` from its past and whether it soon was ``stressed``."""
     past_day = over_market(-23)
     signals = (
         "used",
@@ -65,7 +65,7 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
         "coalesce(sum(positives), 0) AS stressed",
         "coalesce(sum(negatives), 0) AS calm",
         "sum(squared_error) / sum(positives + negatives) AS brier_score",
-        "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS roc_auc",
+        "try_divide(sum(positives * outranked), 1D * sum(positives) * sum(negatives)) AS roc_auc",
     )
 
 

@@ -27,18 +27,20 @@ def sampled_blocks(timeline: DataFrame, protocols: Sequence[Protocol]) -> DataFr
     return aggregate(hours, PROTOCOL_BLOCK, "max(hour) AS hour")
 
 
-def stored_snapshots(read: TableReader, protocols: Sequence[Protocol]) -> DataFrame:
-    """Protocol, market and block of every stored snapshot, repeats included."""
-    return union_all(
-        read(protocol.table).selectExpr(
-            f"'{protocol.name}' AS protocol",
-            f"string({protocol.table.market}) AS market",
-            f"{protocol.table.block} AS block",
-        )
-        for protocol in protocols
+def snapshot_keys(snapshots: DataFrame, protocol: Protocol) -> DataFrame:
+    """Protocol, market and block of each row of a protocol's snapshot table."""
+    return snapshots.selectExpr(
+        f"'{protocol.name}' AS protocol",
+        f"string({protocol.table.market}) AS market",
+        f"{protocol.table.block} AS block",
     )
 
 
+def stored_snapshots(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
+    """The :func:`snapshot_keys` of everything stored, repeats included."""
+    return union_all(snapshot_keys(read(protocol.table), protocol) for protocol in protocols)
+
+
 def captured_blocks(stored: DataFrame) -> DataFrame:
     """The blocks at which a protocol has any snapshot."""
     return stored.selectExpr(*PROTOCOL_BLOCK).distinct()
@@ -61,34 +63,35 @@ def _launched(protocols: Sequence[Protocol]) -> str:
     return " OR ".join(f"(protocol = '{p.name}' AND {p.live})" for p in protocols)
 
 
-def live_market_grid(
-    markets: DataFrame, blocks: DataFrame, protocols: Sequence[Protocol]
-) -> DataFrame:
-    """One row, with the registry's columns, per market and given block at which it is live.
+def _for_every_market(registry: DataFrame, per_protocol: DataFrame) -> DataFrame:
+    """Give each market its protocol's rows of a frame that is no longer than the timeline.
 
-    Joining on the protocol alone would leave a protocol's whole grid to one task. Markets are
-    therefore hashed into slices, and the blocks, at most one per hour, go to every slice.
+    Joining on the protocol alone would leave all of a protocol's output to one task. Markets are
+    therefore hashed into slices, and the short frame goes to every slice.
     """
-    tasks = shuffle_partitions(markets.sparkSession)
+    tasks = shuffle_partitions(registry.sparkSession)
     slices = tasks * _SLICES_PER_TASK
-    key = ["protocol", "slice"]
-    sliced_markets = market_registry(markets, protocols).selectExpr(
-        "*", f"pmod(hash(market), {slices}) AS slice"
-    )
-    sliced_blocks = blocks.selectExpr(
-        *PROTOCOL_BLOCK, f"explode(sequence(0, {slices - 1})) AS slice"
-    )
-    return (
-        sliced_markets.repartition(tasks, *key)
-        .join(sliced_blocks.repartition(tasks, *key), key)
-        .where(_launched(protocols))
-        .drop("slice")
-    )
+    key = ["slice", "protocol"]
+    markets = registry.selectExpr("*", f"pmod(hash(market), {slices}) AS slice")
+    copies = per_protocol.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice")
+    return markets.repartition(tasks, *key).join(copies.repartition(tasks, *key), key).drop("slice")
+
+
+def live_market_grid(
+    markets: DataFrame, blocks: DataFrame, protocols: Sequence[Protocol]
+) -> DataFrame:
+    """One row, with the registry's columns, per market and given block at which it is live."""
+    registry = market_registry(markets, protocols)
+    grid = _for_every_market(registry, blocks.selectExpr(*PROTOCOL_BLOCK))
+    return grid.where(_launched(protocols))
 
 
-def pending_work(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
-    """The live markets at every missing block: what a capture run has to read."""
-    return live_market_grid(read(MARKETS), missing_blocks(read, protocols), protocols)
+def pending_work(
+    read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS, missing: DataFrame | None = None
+) -> DataFrame:
+    """What a capture has to read: the live markets at ``missing``, by default all such blocks."""
+    blocks = missing_blocks(read, protocols) if missing is None else missing
+    return live_market_grid(read(MARKETS), blocks, protocols)
 
 
 def batch_markets_by_block(work: DataFrame) -> DataFrame:
@@ -105,13 +108,40 @@ def batch_markets_by_block(work: DataFrame) -> DataFrame:
     )
 
 
+def expected_snapshots(read: TableReader, protocols: Sequence[Protocol]) -> DataFrame:
+    """The live grid over all sampled blocks, with ``stored`` telling whether the snapshot exists.
+
+    Sampled blocks are numbered and taken 64 to a word. Snapshots collapse into one bit mask per
+    market and word before any shuffle, and the grid is unpacked only after it has met the masks.
+    """
+    number = "(row_number() OVER (PARTITION BY protocol ORDER BY block) - 1)"
+    numbered = sampled_blocks(read(HOURLY_BLOCKS), protocols).selectExpr(
+        "*", f"{number} DIV 64 AS word", f"{number} % 64 AS bit"
+    )
+    words = aggregate(
+        numbered, ["protocol", "word"], "collect_list(struct(bit, block, hour)) AS samples"
+    )
+    market_word = ["market", "protocol", "word"]
+    masks = aggregate(
+        stored_snapshots(read, protocols).join(numbered, PROTOCOL_BLOCK),
+        market_word,
+        "bit_or(shiftleft(1L, bit)) AS mask",
+    )
+    return (
+        _for_every_market(market_registry(read(MARKETS), protocols), words.drop("samples"))
+        .join(masks, market_word, "left")
+        .join(words, ["protocol", "word"])
+        .selectExpr(*MARKETS.columns, "coalesce(mask, 0) AS mask", "inline(samples)")
+        .where(_launched(protocols))
+        .selectExpr(*MARKETS.columns, "block", "hour", "bit_get(mask, bit) = 1 AS stored")
+    )
+
+
 def pending_market_work(
     read: TableReader, protocols: Sequence[Protocol] = REGISTERED_PROTOCOLS
 ) -> DataFrame:
     """Like :func:`pending_work`, but including markets that a captured block lacks."""
-    sampled = sampled_blocks(read(HOURLY_BLOCKS), protocols)
-    expected = live_market_grid(read(MARKETS), sampled, protocols)
-    return expected.join(stored_snapshots(read, protocols).distinct(), MARKET_BLOCK, "left_anti")
+    return expected_snapshots(read, protocols).where("NOT stored").drop("hour", "stored")
 
 
 def pending_market_blocks(
@@ -130,31 +160,24 @@ def market_coverage(
     read: TableReader, protocols: Sequence[Protocol] = REGISTERED_PROTOCOLS
 ) -> DataFrame:
     """The registry with each market's share of captured blocks and its lag behind the timeline."""
-    timeline, markets = read(HOURLY_BLOCKS), read(MARKETS)
-    registry = market_registry(markets, protocols)
-    sampled = sampled_blocks(timeline, protocols)
     market = ["protocol", "market"]
-
-    grid = live_market_grid(markets, sampled, protocols)
-    expected = aggregate(grid, market, "count(*) AS expected")
-    live_snapshots = (
-        stored_snapshots(read, protocols)
-        .distinct()
-        .join(sampled, PROTOCOL_BLOCK)
-        .join(registry, market)
-        .where(_launched(protocols))
+    counts = aggregate(
+        expected_snapshots(read, protocols),
+        market,
+        "count(*) AS expected",
+        "count_if(stored) AS stored",
+        "max(IF(stored, hour, NULL)) AS last_hour",
     )
-    stored = aggregate(live_snapshots, market, "count(*) AS stored", "max(hour) AS last_hour")
     return (
-        registry.join(expected, market, "left")
-        .join(stored, market, "left")
-        .withColumn("timeline_end", timeline.selectExpr("max(hour)").scalar())
+        market_registry(read(MARKETS), protocols)
+        .join(counts, market, "left")
+        .withColumn("timeline_end", read(HOURLY_BLOCKS).selectExpr("max(hour)").scalar())
         .selectExpr(
             *market,
             "market_name",
             "coalesce(expected, 0) AS expected_blocks",
             "coalesce(stored, 0) AS stored_blocks",
-            "coalesce(stored, 0) / expected AS coverage",
+            "stored / expected AS coverage",
             "last_hour",
             f"{hours_between('last_hour', 'timeline_end')} AS hours_behind",
         )

@@ -12,7 +12,7 @@ from yieldloom.operators.backlog import PROTOCOL_BLOCK
 from yieldloom.protocols import WHOLE_RESULT, Protocol, Read
 from yieldloom.sources.node import ANSWER_COLUMNS, READ_KEY
 
-DECODED_COLUMNS = ANSWER_COLUMNS | {"records": "array<array<string>>"}
+DECODED_COLUMNS = ANSWER_COLUMNS | {"records": "array<array<string>>", "usable": "boolean"}
 
 
 def market_reads(work: DataFrame, protocols: Sequence[Protocol], *keep: str) -> DataFrame:
@@ -52,7 +52,7 @@ def dependent_calls(decoded: DataFrame, protocols: Sequence[Protocol]) -> DataFr
         for read in protocol.reads
         if read.after
     )
-    return decoded.where("records IS NOT NULL").selectExpr(
+    return decoded.where("usable").selectExpr(
         *PROTOCOL_BLOCK,
         "contract",
         f"explode(array_compact(CAST(array({followers}) AS ARRAY<STRING>))) AS method",
@@ -103,8 +103,8 @@ def _records(protocol: Protocol, read: Read) -> str:
 def decode_answers(answers: DataFrame, protocols: Sequence[Protocol]) -> DataFrame:
     """Add ``records``: the values a snapshot needs, as text, in the order of the read's fields.
 
-    A list result has one record per element, any other exactly one. ``records`` is null if the
-    read is unanswered or any needed value is unusable. Other positions may hold anything.
+    A list result has one record per element, any other exactly one. An answer is ``usable`` if
+    every needed value is there and fits its column. Other positions may hold anything.
     """
     reads_by_shape = defaultdict(list)
     for protocol in protocols:
@@ -114,19 +114,30 @@ def decode_answers(answers: DataFrame, protocols: Sequence[Protocol]) -> DataFra
         f"WHEN concat(protocol, '.', method) IN ({quote_all(names)}) THEN {records}"
         for records, names in reads_by_shape.items()
     )
-    usable = "found -> forall(flatten(found), value -> value IS NOT NULL)"
     return answers.selectExpr(
-        "*", f"get(filter(array(CASE {branches} END), {usable}), 0) AS records"
+        "*", f"CASE WHEN result IS NULL THEN NULL {branches} END AS records"
+    ).selectExpr(
+        "*", "coalesce(forall(flatten(records), value -> value IS NOT NULL), false) AS usable"
     )
 
 
 def failed_reads(decoded: DataFrame) -> DataFrame:
     """The reads that hold a snapshot back, with a ``reason``: failed, absent or invalid."""
-    return decoded.where("records IS NULL").selectExpr(
+    return decoded.where("NOT usable").selectExpr(
         *READ_KEY, "IF(status = 'answered', 'invalid', status) AS reason", "error", "result"
     )
 
 
+def withheld_blocks(decoded: DataFrame) -> DataFrame:
+    """Each block that has :func:`failed_reads`, with their number and one of them as the reason."""
+    return aggregate(
+        failed_reads(decoded),
+        PROTOCOL_BLOCK,
+        "count(*) AS bad_reads",
+        "max(struct(reason, contract, method, args, error)) AS example",
+    ).selectExpr(*PROTOCOL_BLOCK, "bad_reads", "example.*")
+
+
 def complete_blocks(decoded: DataFrame) -> DataFrame:
     """Each block's reads counted by status, and whether the block can be stored whole."""
     return aggregate(
@@ -135,6 +146,6 @@ def complete_blocks(decoded: DataFrame) -> DataFrame:
         "count(*) AS planned",
         *(f"count_if(status = '{name}') AS {name}" for name in ("answered", "failed", "absent")),
         """CASE WHEN bool_or(status != 'answered') THEN 'unanswered'
-                WHEN bool_or(records IS NULL) THEN 'invalid'
+                WHEN bool_or(NOT usable) THEN 'invalid'
                 ELSE 'complete' END AS verdict""",
     )

@@ -1,120 +1,29 @@
-"""Polled web responses as flat, named values, with no list of fields known in advance.
+"""Polled web responses as flat, named values, with no list of fields known in advance."""
 
-Walking JSON of unknown depth is the one step here that runs in Python, once per response.
-"""
-
-import json
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
+from yieldloom.operators.flattening import FLATTENED_SCHEMA, flatten_batches
+from yieldloom.sources.schemas import API_POLLS
 from yieldloom.sources.scratch import stage
 
-STORED = "stored"
-
-_PARSED_SCHEMA = """
-    poll_id bigint, market string, ingest_timestamp bigint, http_status int, body string,
-    outcome string, documents array<map<string, struct<json_type: string, value: string>>>"""
-_FIELD = pa.struct([("json_type", pa.string()), ("value", pa.string())])
-_DOCUMENTS = pa.list_(pa.map_(pa.string(), _FIELD))
-_POLLS_PER_BATCH = 32
-
-# Tasks get this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class _Number(str):
-    """A JSON number exactly as written."""
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _storable(text: str) -> str:
-    """JSON may escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode("utf-8", "replace").decode()
-
-
-def _compact(value: object) -> str:
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    return _storable(json.dumps(value, ensure_ascii=False))
-
-
-def _typed(value: object) -> tuple[str, str | None]:
-    match value:
-        case _Number():
-            return "number", value
-        case str():
-            return "string", _storable(value)
-        case bool():
-            return "boolean", "true" if value else "false"
-        case list():
-            return "array", _compact(value)
-    return "null", None
-
-
-def _leaves(node: dict, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], object]]:
-    for key, value in node.items():
-        if isinstance(value, dict):
-            yield from _leaves(value, (*path, key))
-        else:
-            yield (*path, key), value
-
-
-def _flatten_response(status: int | None, body: str | None) -> tuple[str, list]:
-    """A response's outcome and, if it is stored, the named fields of each of its documents."""
-    if status is None or status >= 400:
-        return "http_error", []
-    try:
-        elements = json.loads(
-            body or "", parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant
-        )
-        if not isinstance(elements, list) or not all(isinstance(e, dict) for e in elements):
-            return "bad_body", []
-        leaves = [[(path, _typed(value)) for path, value in _leaves(e)] for e in elements]
-    except (ValueError, RecursionError):
-        return "bad_body", []
-    paths = {path for document in leaves for path, _ in document}
-    names = {path: _storable("_".join(path)) for path in paths}
-    if len(set(names.values())) < len(names):
-        return "name_clash", []
-    return STORED, [[(names[path], field) for path, field in document] for document in leaves]
-
-
-def _parse_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        schema = pa.schema([*chunk.schema, ("outcome", pa.string()), ("documents", _DOCUMENTS)])
-        for offset in range(0, chunk.num_rows, _POLLS_PER_BATCH):
-            polls = chunk.slice(offset, _POLLS_PER_BATCH).to_pylist()
-            for poll in polls:
-                outcome, documents = _flatten_response(poll["http_status"], poll["body"])
-                poll.update(outcome=outcome, documents=documents)
-                if outcome == STORED:
-                    poll["body"] = None
-            yield pa.RecordBatch.from_pylist(polls, schema)
+_JSON_TYPE = "IF(kind IN ('integer', 'digits', 'float'), 'number', kind) AS json_type"
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Each poll once, with its ``outcome`` and its flattened ``documents``.
 
     The outcome is ``http_error``, ``bad_body`` (not a JSON array of objects), ``name_clash`` (two
-    paths flatten to one name) or ``stored``. A document maps each path, joined by underscores, to
-    its JSON type and text; inner arrays stay whole. Only rejected polls keep their ``body``.
+    paths flatten to one name) or ``stored``. Only rejected polls keep their ``body``.
+
+    A document maps each path, joined by underscores, to its ``value`` as text and its ``kind``:
+    string, integer, digits (an integer beyond 64 bits), float, boolean, array (kept whole) or null.
+    ``shape`` counts the poll's documents per name and kind.
     """
     return (
-        polls.selectExpr("poll_id", "market", "ingest_timestamp", "http_status", "body")
+        polls.selectExpr(*API_POLLS.columns)
         .dropDuplicates(["poll_id"])
-        .mapInArrow(_parse_partition, _PARSED_SCHEMA)
+        .mapInArrow(flatten_batches, f"{API_POLLS.ddl}, {FLATTENED_SCHEMA}")
     )
 
 
@@ -130,32 +39,22 @@ def flatten_json_snapshot(parsed: DataFrame) -> DataFrame:
     return (
         poll_documents(parsed)
         .selectExpr("poll_id", "position", "explode(fields) AS (column_name, field)")
-        .where("field.value IS NOT NULL")
-        .selectExpr("poll_id", "position", "column_name", "field.*")
+        .selectExpr("*", "field.*")
+        .where("value IS NOT NULL")
+        .selectExpr("poll_id", "position", "column_name", _JSON_TYPE, "value")
     )
 
 
 def schema_drift(parsed: DataFrame) -> DataFrame:
     """When and how often each field was seen with each type."""
-    # A poll's documents lie together, so this shrinks them to a few rows before any shuffle. Every
-    # document has exactly one leading row, even if it has no fields.
-    per_poll = stage(
-        aggregate(
-            poll_documents(parsed).selectExpr(
-                "poll_id", "ingest_timestamp", "posexplode_outer(fields) AS (number, name, field)"
-            ),
-            ["poll_id", "ingest_timestamp", "name AS column_name", "field.json_type AS json_type"],
-            "count(field.value) AS documents",
-            "count_if(coalesce(number, 0) = 0) AS firsts",
-        )
-    )
+    shapes = stage(parsed.selectExpr("poll_id", "ingest_timestamp", "document_count", "shape"))
     seen = aggregate(
-        per_poll.where("documents > 0"),
-        ["column_name", "json_type"],
+        shapes.selectExpr("poll_id", "ingest_timestamp", "inline(shape)").where("kind != 'null'"),
+        ["name AS column_name", _JSON_TYPE],
         "sum(documents) AS documents",
-        "count(*) AS polls",
+        "count(DISTINCT poll_id) AS polls",
         "min(ingest_timestamp) AS first_seen",
         "max(ingest_timestamp) AS last_seen",
     )
-    all_documents = per_poll.selectExpr("sum(firsts)").scalar()
+    all_documents = shapes.selectExpr("sum(document_count)").scalar()
     return seen.withColumn("fill_rate", seen["documents"] / all_documents)

@@ -20,7 +20,8 @@ from yieldloom.sources.schemas import ASSETS, HOURLY_BLOCKS, TableReader
 MARKET = ("protocol", "market_id")
 HISTORY_COLUMNS = (*MARKET, "hour", "block_number", "market_name", "coin", *MEASURES, "utilization")
 
-_BY_MARKET = "PARTITION BY protocol, market_id ORDER BY hour_number"
+# The id leads because sorts compare their first key fastest.
+BY_MARKET = "PARTITION BY market_id, protocol"
 
 
 def to_history(rates: DataFrame, timeline: DataFrame, assets: DataFrame) -> DataFrame:
@@ -63,9 +64,8 @@ def over_market(first: int | None = None, last: int = 0) -> str:
     The frame spans the clock hours from ``first`` to ``last`` relative to the row, negative being
     earlier. Without arguments it is the whole past, which also suits ``lag`` and ``lead``.
     """
-    if first is None:
-        return f"OVER ({_BY_MARKET})"
-    return f"OVER ({_BY_MARKET} RANGE BETWEEN {_frame_edge(first)} AND {_frame_edge(last)})"
+    frame = "" if first is None else f"RANGE BETWEEN {_frame_edge(first)} AND {_frame_edge(last)}"
+    return f"OVER ({BY_MARKET} ORDER BY hour_number {frame})"
 
 
 def consecutive_runs(series: DataFrame, constant: Sequence[str], *measures: str) -> DataFrame:
@@ -73,7 +73,7 @@ def consecutive_runs(series: DataFrame, constant: Sequence[str], *measures: str)
 
     Within such a run, the hour minus the row's position stays the same, and so names the run.
     """
-    alike = [*MARKET, *constant]
+    alike = [*constant, *MARKET]
     position = f"row_number() OVER (PARTITION BY {', '.join(alike)} ORDER BY hour_number)"
     return aggregate(
         series.selectExpr("*", f"hour_number - {position} AS run"),

@@ -15,8 +15,14 @@ from yieldloom.functions import units
 from yieldloom.functions.literals import quote_all
 from yieldloom.functions.units import scale_fixed_point
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, PROTOCOLS, SILO, Protocol
-from yieldloom.sources import schemas
-from yieldloom.sources.schemas import TableReader
+from yieldloom.sources.schemas import (
+    ASSETS,
+    FLUID_FTOKEN_RAW,
+    FLUID_VAULT_RAW,
+    HOURLY_BLOCKS,
+    MARKETS,
+    TableReader,
+)
 
 MEASURES = (
     "total_supply_f",
@@ -89,9 +95,8 @@ def normalize_aave(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def normalize_compound(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
-    """Registered markets, with per-second rates annualised and reward yields netted in."""
-    listed = markets.where(f"protocol = '{COMPOUND.name}'")
+def normalize_compound(snapshots: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``listed`` markets, with per-second rates annualised and reward yields netted in."""
     supply, borrow = scale_fixed_point("total_supply", 6), scale_fixed_point("total_borrow", 6)
     return to_canonical(
         snapshots.join(listed, "market"),
@@ -196,8 +201,8 @@ def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
 
 def fluid_block_rates(read: TableReader) -> DataFrame:
     """Fluid's two sides once per lending token and block, on the timeline or not."""
-    vaults = stablecoin_vaults(read(schemas.FLUID_VAULT_RAW), read(schemas.ASSETS)).distinct()
-    tokens = read(schemas.FLUID_FTOKEN_RAW).distinct()
+    vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)).distinct()
+    tokens = read(FLUID_FTOKEN_RAW).distinct()
     return join_supply_borrow(tokens, vault_borrow_rollup(vaults)).selectExpr(
         "underlying",
         "block",
@@ -232,10 +237,9 @@ def normalize_fluid(
 
 
 def normalize_silo(
-    snapshots: DataFrame, markets: DataFrame, assets: DataFrame, coin: str = SILO_COIN
+    snapshots: DataFrame, listed: DataFrame, assets: DataFrame, coin: str = SILO_COIN
 ) -> DataFrame:
-    """Every silo, named if it is registered, and reported under the address of ``coin``."""
-    listed = markets.where(f"protocol = '{SILO.name}'")
+    """Every silo, named if it is ``listed``, and reported under the address of ``coin``."""
     address = stablecoin_filter(assets, "symbol", [coin]).selectExpr("addr").scalar()
     named = snapshots.join(listed, F.expr("silo_address = market"), "left")
     return to_canonical(
@@ -263,26 +267,23 @@ def normalize(
     With ``distinct_lookups``, repeated registry and vault rows count once, so that all output rows
     of one market and block are copies.
     """
+    read = cache(read)
 
-    @cache
-    def assets() -> DataFrame:
-        return read(schemas.ASSETS)
-
-    @cache
-    def markets() -> DataFrame:
-        listed = read(schemas.MARKETS).selectExpr("market", "protocol", "market_name", "underlying")
-        return listed.distinct() if distinct_lookups else listed
+    def markets(protocol: Protocol) -> DataFrame:
+        listed = read(MARKETS).where(f"protocol = '{protocol.name}'")
+        # With one row per key, Spark drops a left join whose columns nobody asks for.
+        return listed.dropDuplicates(["market"]) if distinct_lookups else listed
 
     def debts() -> DataFrame:
-        vaults = stablecoin_vaults(read(schemas.FLUID_VAULT_RAW), assets())
+        vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS))
         return vault_borrow_rollup(vaults.distinct() if distinct_lookups else vaults)
 
     views = {
         AAVE: normalize_aave,
-        COMPOUND: lambda snapshots: normalize_compound(snapshots, markets()),
-        DOLOMITE: lambda snapshots: normalize_dolomite(snapshots, assets()),
+        COMPOUND: lambda snapshots: normalize_compound(snapshots, markets(COMPOUND)),
+        DOLOMITE: lambda snapshots: normalize_dolomite(snapshots, read(ASSETS)),
         FLUID: lambda snapshots: normalize_fluid(snapshots, debts(), fluid_supply),
-        SILO: lambda snapshots: normalize_silo(snapshots, markets(), assets(), silo_coin),
+        SILO: lambda snapshots: normalize_silo(snapshots, markets(SILO), read(ASSETS), silo_coin),
     }
     return union_all(views[protocol](read(protocol.tables[0])) for protocol in protocols)
 
@@ -299,5 +300,5 @@ def attach_hour(
 
 def market_rates(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
     """The eleven-column rate table, exactly as captured: nothing is removed or merged."""
-    labelled = attach_hour(normalize(read, protocols), read(schemas.HOURLY_BLOCKS))
+    labelled = attach_hour(normalize(read, protocols), read(HOURLY_BLOCKS))
     return labelled.selectExpr(*RATE_COLUMNS)

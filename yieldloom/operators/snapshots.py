@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from yieldloom.frames import aggregate
 from yieldloom.operators.calls import market_reads, phase_condition
 from yieldloom.protocols import Protocol, Read
-from yieldloom.sources.node import READ_KEY
+from yieldloom.sources.node import HASHED_READ_KEY, with_read_hash
 from yieldloom.sources.schemas import SnapshotTable
 
 
@@ -13,7 +13,7 @@ def build_snapshots(
     protocol: Protocol, table: SnapshotTable, work: DataFrame, decoded: DataFrame
 ) -> DataFrame:
     """The rows of ``table`` for which every needed answer is present and usable."""
-    usable = decoded.where(f"protocol = '{protocol.name}' AND records IS NOT NULL")
+    usable = decoded.where(f"protocol = '{protocol.name}' AND usable")
     for read in protocol.reads:
         if read.lists is table:
             return _listed_rows(protocol, read, usable)
@@ -44,10 +44,11 @@ def _market_rows(protocol: Protocol, work: DataFrame, usable: DataFrame) -> Data
     # A dependent read is made once per contract and block, so it matches without its argument.
     dependent = phase_condition([protocol], dependent=True) or "false"
     answers = usable.selectExpr(
-        *READ_KEY[:-1], f"IF({dependent}, '', args) AS args", "records[0] AS record"
+        "* EXCEPT (args)", f"IF({dependent}, '', args) AS args", "records[0] AS record"
     )
+    reads = market_reads(work, [protocol], *labels)
     pivoted = aggregate(
-        market_reads(work, [protocol], *labels).join(answers, READ_KEY),
+        with_read_hash(reads).join(with_read_hash(answers), HASHED_READ_KEY),
         [*protocol.labels, f"block AS {protocol.table.block}"],
         "count(*) AS answered",
         *(

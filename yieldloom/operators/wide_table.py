@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldloom.frames import aggregate
+from yieldloom.operators.documents import poll_documents
 
 STAMP_COLUMNS = {"poll_id": "bigint", "position": "int", "ingest_timestamp": "bigint"}
 MAX_COLUMNS = 10_000
@@ -39,17 +40,8 @@ _VAULT_FIELDS = (
 )
 
 
-def _kind(field: str) -> str:
-    """SQL for the kind of a flattened field; null if it is absent or null."""
-    return f"""CASE WHEN {field}.value IS NULL THEN NULL
-                    WHEN {field}.json_type != 'number' THEN {field}.json_type
-                    WHEN {field}.value RLIKE '[.eE]' THEN 'float'
-                    WHEN try_cast({field}.value AS BIGINT) IS NULL THEN 'digits'
-                    ELSE 'integer' END"""
-
-
 def _value_of_kind(field: str, kind: str) -> str:
-    return f"IF({_kind(field)} = '{kind}', try_cast({field}.value AS {_KIND_TYPES[kind]}), NULL)"
+    return f"IF({field}.kind = '{kind}', try_cast({field}.value AS {_KIND_TYPES[kind]}), NULL)"
 
 
 def _escaped(field: str) -> str:
@@ -72,20 +64,20 @@ def column_names(fields: Iterable[str], stored: Sequence[str] = ()) -> dict[str,
     return names
 
 
-def _kinds_by_field(documents: DataFrame) -> dict[str, list[str]]:
+def _kinds_by_field(parsed: DataFrame) -> dict[str, list[str]]:
     kinds = aggregate(
-        documents.selectExpr("explode(fields) AS (name, field)"),
+        parsed.selectExpr("inline(shape)"),
         ["name"],
-        f"sort_array(collect_set({_kind('field')})) AS kinds",
+        "sort_array(collect_set(nullif(kind, 'null'))) AS kinds",
     ).take(MAX_COLUMNS + 1)
     if len(kinds) > MAX_COLUMNS:
         raise ValueError(f"documents have over {MAX_COLUMNS} fields; keep them in the long form")
     return {name: seen or ["string"] for name, seen in kinds}
 
 
-def widen(documents: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
-    """The storage form of ``poll_documents``. Only the schema is brought out of the cluster."""
-    kinds = _kinds_by_field(documents)
+def widen(parsed: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
+    """Parsed polls' documents in storage form. Only the schema is brought out of the cluster."""
+    kinds = _kinds_by_field(parsed)
     names = column_names(kinds, stored_columns)
 
     def typed(field: str) -> str:
@@ -94,7 +86,7 @@ def widen(documents: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame
         return f"named_struct({members}) AS {column}"
 
     fields = F.col("fields")
-    picked = documents.select(
+    picked = poll_documents(parsed).select(
         *STAMP_COLUMNS, *(fields[field].alias(column) for field, column in names.items())
     )
     return picked.selectExpr(*STAMP_COLUMNS, *map(typed, names))
@@ -109,7 +101,7 @@ def _stored_kinds(stored: DataFrame) -> dict[str, list[str]]:
 
 
 def plain_columns(stored: DataFrame) -> DataFrame:
-    """The stored table with ordinary columns. Mixed numbers read as doubles, other mixes as text."""
+    """The table with ordinary columns. Mixed numbers read as doubles, other mixes as text."""
 
     def plain(column: str, kinds: list[str]) -> str:
         types = {_KIND_TYPES[kind] for kind in kinds}

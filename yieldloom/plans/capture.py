@@ -5,14 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.jobs import settle
-from yieldloom.jobs.capture import backfill_markets, capture, fetch_work, rows_by_block
+from yieldloom.jobs.capture import backfill_markets, capture, fetch_answers, rows_by_block
 from yieldloom.jobs.daily_index import build_daily_index, merge_daily_index
 from yieldloom.jobs.refresh import refresh
 from yieldloom.jobs.timeline import extend_timeline
-from yieldloom.operators import backlog, calls, timeline
+from yieldloom.operators import backlog, calls, registry, timeline
 from yieldloom.plans.inputs import reader, recorded_node
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, PROTOCOLS, SILO, Protocol
-from yieldloom.sources.schemas import BLOCK_HEADERS
+from yieldloom.sources.blocks import BlockScope
+from yieldloom.sources.node import READ_KEY
+from yieldloom.sources.schemas import BLOCK_HEADERS, MARKETS
+from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 
@@ -31,6 +34,17 @@ def extend_hourly_blocks(
     return extend_timeline(Store.working_copy(spark, data_dir, output_dir), clock)
 
 
+def market_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each market that the capture reads, once."""
+    read = reader(spark, data_dir, output_dir)
+    return registry.market_registry(read(MARKETS), PROTOCOLS)
+
+
+def captured_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The blocks that count as done for each protocol, on the timeline or not."""
+    return backlog.captured_blocks(backlog.stored_snapshots(reader(spark, data_dir, output_dir)))
+
+
 def missing_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each protocol's queue of sampled blocks without a snapshot, newest first."""
     return backlog.backfill_order(backlog.missing_blocks(reader(spark, data_dir, output_dir)))
@@ -72,16 +86,15 @@ def dependent_calls(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fetch_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer and store every read of the pending blocks, with failures as rows."""
-    return _pending_answers(Store.working_copy(spark, data_dir, output_dir)).drop(
-        "error", "records"
-    )
+    answers = _pending_answers(Store.working_copy(spark, data_dir, output_dir))
+    return answers.selectExpr(*READ_KEY, "status", "attempts", "result")
 
 
 def complete_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide which pending blocks can be stored whole, and write what holds the others back."""
     store = Store.working_copy(spark, data_dir, output_dir)
     answers = _pending_answers(store)
-    store.publish("withheld_blocks", calls.failed_reads(answers))
+    store.publish("failed_reads", calls.failed_reads(answers))
     return calls.complete_blocks(answers)
 
 
@@ -149,8 +162,8 @@ def incremental_index_merge(
 
 
 def _pending_answers(store: Store) -> DataFrame:
-    work = backlog.pending_work(store.read)
-    return fetch_work(store, recorded_node(store), work, PROTOCOLS).answers
+    with staged(backlog.pending_work(store.read)) as work:
+        return fetch_answers(store, recorded_node(store), work, BlockScope(work), PROTOCOLS)
 
 
 def _captured(store: Store, protocol: Protocol) -> DataFrame:

@@ -65,7 +65,8 @@ def realized_vs_quoted_yield(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The weekly yield that lenders accrued beside the rate that was quoted."""
-    with_accrual_index = market_history(reader(spark, data_dir, output_dir), [AAVE, DOLOMITE, FLUID])
+    read = reader(spark, data_dir, output_dir)
+    with_accrual_index = market_history(read, [AAVE, DOLOMITE, FLUID])
     return markets.realized_vs_quoted_yield(with_accrual_index)
 
 

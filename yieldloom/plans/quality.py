@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.frames import side_by_side
 from yieldloom.jobs import maintenance
-from yieldloom.jobs.capture import append_new
 from yieldloom.plans.inputs import history, reader
 from yieldloom.quality import continuity, node, snapshots
 from yieldloom.sources import schemas
@@ -32,7 +31,7 @@ def compact_snapshots(
 
     def rewrite(table: schemas.SnapshotTable) -> None:
         maintenance.compact(store, table)
-        append_new(store, table, store.read_input(table))
+        maintenance.append_new(store, table, store.read_input(table))
 
     side_by_side(spark, [partial(rewrite, table) for table in schemas.SNAPSHOT_TABLES])
     bucket = ["table_name", "block_bucket"]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, union_all
 from yieldloom.functions.literals import quote_all
-from yieldloom.operators.blocks import block_bucket
 from yieldloom.operators.ordered import EARLIER_ROWS
+from yieldloom.operators.registry import market_registry
 from yieldloom.protocols import AAVE, DOLOMITE, REGISTERED_PROTOCOLS, Protocol
+from yieldloom.sources.blocks import block_bucket
 from yieldloom.sources.schemas import SNAPSHOT_TABLES, SnapshotTable, TableReader
 
 _REGISTERED_BY = {protocol.table: protocol for protocol in REGISTERED_PROTOCOLS}
@@ -34,9 +35,8 @@ def rule_violations(
         sampled, F.expr(f"{table.block} = sampled_block"), "left"
     )
     if protocol := _REGISTERED_BY.get(table):
-        listed = markets.where(f"protocol = '{protocol.name}'").selectExpr("market AS listed_market")
-        is_listed = F.expr(f"string({table.market}) = listed_market")
-        rows = rows.join(listed.distinct(), is_listed, "left")
+        listed = market_registry(markets, [protocol]).selectExpr("market AS listed_market")
+        rows = rows.join(listed, F.expr(f"string({table.market}) = listed_market"), "left")
     rules = _rules(table)
     broken = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in rules.items())
     return rows.where(" OR ".join(rules.values())).selectExpr(
@@ -96,7 +96,7 @@ def accrual_index_regressions(aave: DataFrame, dolomite: DataFrame) -> DataFrame
         )
         .where("index_value IS NOT NULL")
     )
-    series = ["protocol", "market_id", "side"]
+    series = ["market_id", "protocol", "side"]
     by_series = f"PARTITION BY {', '.join(series)}"
     peak = "max(named_struct('value', index_value, 'seniority', -block))"
     carried = aggregate(values, [*series, "bucket"], f"{peak} AS peak").selectExpr(
@@ -108,7 +108,9 @@ def accrual_index_regressions(aave: DataFrame, dolomite: DataFrame) -> DataFrame
         .selectExpr("*", f"greatest(carried, {local}) AS peak")
         .where("index_value < peak.value")
         .selectExpr(
-            *series,
+            "protocol",
+            "market_id",
+            "side",
             "block",
             "index_value",
             "peak.value AS earlier_peak",

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from yieldloom.sources.schemas import SnapshotTable, Table, TableReader
-
+BUCKET_COLUMN = "block_bucket"
 BLOCKS_PER_BUCKET = 10_000_000
 MAX_LISTED_BLOCKS = 5_000
 
@@ -22,25 +21,24 @@ class BlockScope:
 
     def __init__(self, rows: DataFrame):
         blocks = rows.selectExpr("block")
-        listed = sorted(row.block for row in blocks.distinct().take(MAX_LISTED_BLOCKS + 1))
-        self._test = f"IN ({', '.join(f'{block}L' for block in listed)})" if listed else None
-        if len(listed) > MAX_LISTED_BLOCKS:
-            lowest, highest = blocks.selectExpr("min(block)", "max(block)").first()
-            self._test = f"BETWEEN {lowest}L AND {highest}L"
+        self._blocks = sorted(row.block for row in blocks.distinct().take(MAX_LISTED_BLOCKS + 1))
+        self._is_range = len(self._blocks) > MAX_LISTED_BLOCKS
+        if self._is_range:
+            self._blocks = list(blocks.selectExpr("min(block)", "max(block)").first())
 
     def __bool__(self) -> bool:
-        return self._test is not None
+        return bool(self._blocks)
 
     def condition(self, column: str = "block") -> str:
         """SQL that is true wherever ``column`` holds one of the blocks."""
-        return f"{column} {self._test}" if self else "false"
-
-    def narrow(self, read: TableReader) -> TableReader:
-        """A reader like ``read`` that skips snapshots outside the scope."""
+        return self._matching(column, self._blocks)
 
-        def read_in_scope(table: Table) -> DataFrame:
-            if isinstance(table, SnapshotTable):
-                return read(table).where(self.condition(table.block))
-            return read(table)
+    def bucket_condition(self) -> str:
+        """SQL that is true for the ``BUCKET_COLUMN`` partitions that hold the blocks."""
+        buckets = sorted({block // BLOCKS_PER_BUCKET for block in self._blocks})
+        return self._matching(BUCKET_COLUMN, buckets)
 
-        return read_in_scope
+    def _matching(self, column: str, values: list[int]) -> str:
+        if self._is_range:
+            return f"{column} BETWEEN {values[0]} AND {values[-1]}"
+        return f"{column} IN ({', '.join(map(str, values))})" if values else "false"

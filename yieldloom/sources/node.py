@@ -16,10 +16,12 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
 
 READ_KEY = ["protocol", "block", "contract", "method", "args"]
+HASHED_READ_KEY = ["read_hash", *READ_KEY]
 ANSWER_COLUMNS = {
     "protocol": "string",
     "block": "bigint",
@@ -37,6 +39,14 @@ ATTEMPTS_PER_RUN = 4
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def with_read_hash(reads: DataFrame) -> DataFrame:
+    """Add the lead column of ``HASHED_READ_KEY``.
+
+    Sorts compare their first key fastest, and no single part of a read tells many reads apart.
+    """
+    return reads.selectExpr("*", f"xxhash64({', '.join(READ_KEY)}) AS read_hash")
+
+
 class Node(typing.Protocol):
     """Anything that can answer contract reads."""
 
@@ -54,13 +64,15 @@ class RecordedNode:
     def fetch(self, reads: DataFrame, scope: str = "true") -> DataFrame:
         """Reduce the part of the log within ``scope`` to one row per read, and join it."""
         attempts = self.log.where(f"attempt BETWEEN 1 AND {self.max_attempts} AND ({scope})")
+        keyed = attempts.selectExpr("* EXCEPT (args)", "array_join(args, ',', '') AS args")
         outcomes = aggregate(
-            attempts,
-            ["protocol", "block", "contract", "method", "array_join(args, ',', '') AS args"],
+            with_read_hash(keyed),
+            HASHED_READ_KEY,
             "min(IF(ok AND result IS NOT NULL, struct(attempt, call_id, result), NULL)) AS answer",
             "max(struct(attempt, call_id, error)) AS latest",
         )
-        return reads.join(outcomes, READ_KEY, "left").selectExpr(
+        wanted = with_read_hash(reads).distinct()
+        return wanted.join(outcomes, HASHED_READ_KEY, "left").selectExpr(
             *READ_KEY,
             """CASE WHEN answer IS NOT NULL THEN 'answered'
                     WHEN latest IS NOT NULL THEN 'failed'
@@ -104,12 +116,16 @@ class LiveNode:
     retry_delay: float = 3.0
 
     def fetch(self, reads: DataFrame, scope: str = "true") -> DataFrame:
-        """Spread the reads evenly over the clients. Store the result before using it twice."""
+        """Give each client an equal run of the reads, newest block first.
+
+        Computing the result calls the node, so store it before using it twice.
+        """
+        order = [F.desc("block"), "protocol", "contract", "args", "method"]
         schema = ", ".join(f"{name} {kind}" for name, kind in ANSWER_COLUMNS.items())
         return (
             reads.select(*READ_KEY)
-            .repartition(self.concurrency, *READ_KEY)
-            .sortWithinPartitions("block", ascending=False)
+            .repartitionByRange(self.concurrency, *order)
+            .sortWithinPartitions(order[0])
             .mapInArrow(self._answer_partition, schema)
         )
 

@@ -28,7 +28,7 @@ class Table:
 
 
 class SnapshotTable(Table):
-    """An append-only table keyed by (market, block)."""
+    """An append-only table whose key begins with a market and a block."""
 
     @property
     def market(self) -> str:

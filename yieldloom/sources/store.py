@@ -14,9 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yieldloom.frames import empty_frame, union_all
+from yieldloom.frames import empty_frame
+from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope
 from yieldloom.sources.folder import Folder
-from yieldloom.sources.schemas import Table
+from yieldloom.sources.schemas import SnapshotTable, Table
 from yieldloom.sources.scratch import scratch_path
 
 FOLD_AFTER_UPSERTS = 32
@@ -59,24 +60,21 @@ class Store:
         """An unused path under ``name`` for output that is not a table. Newer paths sort later."""
         return self.output_path(f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows under its declared schema."""
+    def read(self, table: Table, blocks: BlockScope | None = None) -> DataFrame:
+        """The table's current rows under its declared schema.
+
+        With ``blocks``, a snapshot table is read only there, skipping other buckets and files.
+        """
         batches = self._current_batches(table.name)
         full, appends, upserts = (_paths(batches, kind) for kind in (_FULL, _APPEND, _UPSERT))
-        parts = [self._scan(table, full) if full else self.read_input(table)]
+        rows = self._scan(table, full or self._input_paths(table), blocks)
         if appends:
-            parts.append(self._scan(table, appends))
-        rows = union_all(parts)
+            rows = rows.unionByName(self._scan(table, appends, blocks))
         return self._revised(table, rows, upserts) if upserts else rows
 
     def read_input(self, table: Table) -> DataFrame:
         """The table as the input folder holds it, without later writes."""
-        entry = _input_entry(table)
-        if self._input.exists(entry):
-            return self._scan(table, [self._input / entry])
-        if table.required or not self._input.exists():
-            raise FileNotFoundError(f"table {table.name} not found at {self._input / entry}")
-        return empty_frame(self.spark, table.columns)
+        return self._scan(table, self._input_paths(table))
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows appended to the table since it was last written in full."""
@@ -92,12 +90,10 @@ class Store:
 
     def check_columns(self, table: Table) -> None:
         """Stop if the input table lacks a declared column, which would silently read as null."""
-        entry = _input_entry(table)
-        if not self._input.exists(entry):
-            return
-        stored = {name.lower() for name in self.spark.read.parquet(self._input / entry).columns}
-        if missing := [name for name in table.columns if name not in stored]:
-            raise SchemaMismatch(f"table {table.name} lacks columns: {', '.join(missing)}")
+        for path in self._input_paths(table):
+            stored = {name.lower() for name in self.spark.read.parquet(path).columns}
+            if missing := [name for name in table.columns if name not in stored]:
+                raise SchemaMismatch(f"table {table.name} lacks columns: {', '.join(missing)}")
 
     def publish(
         self,
@@ -138,6 +134,14 @@ class Store:
             self.publish(table.name, self.read(table))
         return written
 
+    def _input_paths(self, table: Table) -> list[str]:
+        entry = f"{table.name}.parquet"
+        if self._input.exists(entry):
+            return [self._input / entry]
+        if table.required or not self._input.exists():
+            raise FileNotFoundError(f"table {table.name} not found at {self._input / entry}")
+        return []
+
     def _current_batches(self, name: str) -> list[_Batch]:
         """The finished writes of a table, from its newest full copy on."""
         batches: list[_Batch] = []
@@ -170,10 +174,16 @@ class Store:
     def _parquet(self, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+    def _scan(
+        self, table: Table, paths: Sequence[str], blocks: BlockScope | None = None
+    ) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, table.columns)
         rows = self._parquet(table.ddl, paths)
+        if blocks is not None and isinstance(table, SnapshotTable):
+            rows = rows.where(blocks.condition(table.block))
+            if BUCKET_COLUMN in rows.columns:
+                rows = rows.where(blocks.bucket_condition())
         # Partition discovery may add a column, or move one to the end.
         return rows if rows.columns == list(table.columns) else rows.selectExpr(*_quoted(table))
 
@@ -188,10 +198,6 @@ class Store:
         return newest.unionByName(rows.join(revisions, list(table.key), "left_anti"))
 
 
-def _input_entry(table: Table) -> str:
-    return f"{table.name}.parquet"
-
-
 def _quoted(table: Table) -> list[str]:
     return [f"`{name}`" for name in table.columns]
 

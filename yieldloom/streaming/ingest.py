@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yieldloom.jobs.capture import capture
 from yieldloom.jobs.polls import ingest_polls
+from yieldloom.operators.backlog import missing_blocks
 from yieldloom.operators.timeline import next_hour_number, timeline_rows
 from yieldloom.protocols import PROTOCOLS, Protocol
 from yieldloom.sources.node import Node
@@ -49,7 +50,7 @@ def stream_capture(
 
     def capture_seen(hours: DataFrame) -> None:
         store.append(SEEN_HOURS, hours)
-        capture(store, node, protocols, read)
+        capture(store, node, protocols, missing_blocks(read, protocols))
 
     return landing.start(store, "capture", landing.stream(store.spark, HOURLY_BLOCKS), capture_seen)
 

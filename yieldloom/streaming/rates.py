@@ -9,9 +9,9 @@ from yieldloom.analytics.indexes import hourly_rate_index
 from yieldloom.analytics.vaults import latest_vaults
 from yieldloom.frames import union_all
 from yieldloom.functions.weighting import INDEX_NAMES
-from yieldloom.operators.blocks import BlockScope
 from yieldloom.operators.history import market_history
 from yieldloom.operators.rates import fluid_block_rates
+from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import (
     FLUID_FTOKEN_RAW,
     FLUID_VAULT_RAW,
@@ -91,6 +91,16 @@ def stream_latest_vaults(store: Store, landing: Landing) -> StreamingQuery:
     )
 
 
+def journal_of(target: Table, feeds: Sequence[SnapshotTable]) -> SnapshotTable:
+    """The table in which the stream behind ``target`` keeps its snapshots, a column to a feed.
+
+    While the stream is stopped it can be compacted like any other snapshot table.
+    """
+    payloads = {feed.name: f"struct<{feed.ddl}>" for feed in feeds}
+    columns = {"feed": "string", "market": "string", "block": "bigint", **payloads}
+    return SnapshotTable(f"{target.name}_journal", columns, key=("market", "block", "feed"))
+
+
 def _maintain_by_block(
     store: Store,
     landing: Landing,
@@ -103,16 +113,13 @@ def _maintain_by_block(
     All feeds are appended to one journal, in one atomic write per batch. ``compute``, an ordinary
     batch query that must ignore repeated rows, then runs over the touched blocks only.
     """
-    journal = Table(
-        f"{target.name}_journal",
-        {"feed": "string", "block": "bigint", **{f.name: f"struct<{f.ddl}>" for f in feeds}},
-        key=(),
-    )
+    journal = journal_of(target, feeds)
 
     def entries(feed: SnapshotTable) -> DataFrame:
         others = (other.name for other in feeds if other is not feed)
         return landing.stream(store.spark, feed).selectExpr(
             f"'{feed.name}' AS feed",
+            f"string({feed.market}) AS market",
             f"{feed.block} AS block",
             f"struct(*) AS {feed.name}",
             *(f"CAST(NULL AS {journal.columns[name]}) AS {name}" for name in others),
@@ -120,7 +127,7 @@ def _maintain_by_block(
 
     def revise(batch: DataFrame) -> None:
         touched = BlockScope(store.append(journal, batch.sortWithinPartitions("block")))
-        seen = store.read(journal).where(touched.condition())
+        seen = store.read(journal, touched)
 
         def read(table: Table) -> DataFrame:
             if table in feeds:
