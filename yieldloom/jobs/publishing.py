@@ -69,5 +69,7 @@ def export_rates(read: TableReader, path: str) -> DataFrame:
     Taken in name order, the files hold the rows newest first.
     """
     with staged(market_rates(read)) as rates:
-        write_csv(newest_first(rates), path)
+        # A row's place in its file tells even exact copies apart, and is the same on a task retry.
+        placed = rates.selectExpr("*", "_metadata.row_index AS place")
+        write_csv(newest_first(placed, tie_breaker="place"), path)
     return read_csv(rates.sparkSession, path, EXPORT_SCHEMA)

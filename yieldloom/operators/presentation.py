@@ -16,27 +16,23 @@ def fill_defaults(rates: DataFrame) -> DataFrame:
     return rates.selectExpr(
         *(
             f"coalesce({name}, {_DEFAULTS[name]}) AS {name}" if name in _DEFAULTS else name
-            for name in RATE_COLUMNS
+            for name in rates.columns
         )
     )
 
 
-def newest_first(rates: DataFrame) -> DataFrame:
+def newest_first(rates: DataFrame, tie_breaker: str = "block_number") -> DataFrame:
     """Rates with defaults, sorted by hour descending and then name, with their ``sort_rank``.
 
-    Ranks come from running totals of the tie groups' sizes. The final sort also orders tied rows,
-    by a hash, so that a large tie group is cut across several tasks.
+    Ranks come from running totals of the tie groups' sizes. The final sort orders tied rows by the
+    ``tie_breaker`` column, so that a large tie group is cut across several tasks.
     """
     tie = ["age", "market_name"]
     rows = fill_defaults(rates).selectExpr("*", f"-{epoch_seconds('hour')} AS age")
     ranks = running_totals(aggregate(rows, tie, "count(*) AS tied"), [], tie, ["tied"])
     return (
         rows.join(ranks, tie)
-        .selectExpr(
-            "tied_before + 1 AS sort_rank",
-            *RATE_COLUMNS,
-            f"xxhash64({', '.join(RATE_COLUMNS)}) AS tie_breaker",
-        )
+        .selectExpr("tied_before + 1 AS sort_rank", *RATE_COLUMNS, f"{tie_breaker} AS tie_breaker")
         .orderBy("sort_rank", "tie_breaker")
         .drop("tie_breaker")
     )

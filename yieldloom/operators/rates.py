@@ -240,7 +240,7 @@ def normalize_silo(
     snapshots: DataFrame, listed: DataFrame, assets: DataFrame, coin: str = SILO_COIN
 ) -> DataFrame:
     """Every silo, named if it is ``listed``, and reported under the address of ``coin``."""
-    address = stablecoin_filter(assets, "symbol", [coin]).selectExpr("addr").scalar()
+    address = stablecoin_filter(assets, "symbol", [coin]).selectExpr("max(addr)").scalar()
     named = snapshots.join(listed, F.expr("silo_address = market"), "left")
     return to_canonical(
         named.withColumn("coin_address", address),

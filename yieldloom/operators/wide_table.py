@@ -7,11 +7,11 @@ type from one poll to the next without a rewrite, and every value stays natively
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from yieldloom.frames import aggregate
 from yieldloom.operators.documents import poll_documents
@@ -21,12 +21,12 @@ MAX_COLUMNS = 10_000
 
 # Kinds of value and their stored types. Integers beyond 64 bits keep their digits as text.
 _KIND_TYPES = {
-    "string": "string",
-    "integer": "bigint",
-    "digits": "string",
-    "float": "double",
-    "boolean": "boolean",
-    "array": "string",
+    "string": StringType(),
+    "integer": LongType(),
+    "digits": StringType(),
+    "float": DoubleType(),
+    "boolean": BooleanType(),
+    "array": StringType(),
 }
 
 # The fields of a vault document that analyses rely on: output column, field, kind.
@@ -40,8 +40,8 @@ _VAULT_FIELDS = (
 )
 
 
-def _value_of_kind(field: str, kind: str) -> str:
-    return f"IF({field}.kind = '{kind}', try_cast({field}.value AS {_KIND_TYPES[kind]}), NULL)"
+def _sql_type(kind: str) -> str:
+    return _KIND_TYPES[kind].simpleString()
 
 
 def _escaped(field: str) -> str:
@@ -79,17 +79,18 @@ def widen(parsed: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
     """Parsed polls' documents in storage form. Only the schema is brought out of the cluster."""
     kinds = _kinds_by_field(parsed)
     names = column_names(kinds, stored_columns)
-
-    def typed(field: str) -> str:
-        column = f"`{names[field]}`"
-        members = ", ".join(f"'{kind}', {_value_of_kind(column, kind)}" for kind in kinds[field])
-        return f"named_struct({members}) AS {column}"
-
-    fields = F.col("fields")
-    picked = poll_documents(parsed).select(
-        *STAMP_COLUMNS, *(fields[field].alias(column) for field, column in names.items())
+    as_text, as_stored = StructType(), StructType()
+    for field, column in names.items():
+        as_text.add(field, StructType([StructField(kind, StringType()) for kind in kinds[field]]))
+        as_stored.add(column, StructType([StructField(k, _KIND_TYPES[k]) for k in kinds[field]]))
+    # Going through JSON places each field in one step. A map lookup per column would search every
+    # document once for every column, in generated code too long for the JVM to compile.
+    by_kind = "to_json(transform_values(fields, (name, field) -> map(field.kind, field.value)))"
+    return (
+        poll_documents(parsed)
+        .withColumn("fields", F.from_json(F.expr(by_kind), as_text).cast(as_stored))
+        .selectExpr(*STAMP_COLUMNS, "fields.*")
     )
-    return picked.selectExpr(*STAMP_COLUMNS, *map(typed, names))
 
 
 def _stored_kinds(stored: DataFrame) -> dict[str, list[str]]:
@@ -104,7 +105,7 @@ def plain_columns(stored: DataFrame) -> DataFrame:
     """The table with ordinary columns. Mixed numbers read as doubles, other mixes as text."""
 
     def plain(column: str, kinds: list[str]) -> str:
-        types = {_KIND_TYPES[kind] for kind in kinds}
+        types = set(map(_sql_type, kinds))
         mixed = "double" if types == {"bigint", "double"} else "string"
         common = types.pop() if len(types) == 1 else mixed
         values = ", ".join(f"CAST(`{column}`.`{kind}` AS {common})" for kind in kinds)
@@ -122,18 +123,21 @@ def vault_documents(stored: DataFrame) -> DataFrame:
         column = column_names([field], stored.columns)[field]
         if kind in kinds.get(column, ()):
             return f"`{column}`.`{kind}`"
-        return f"CAST(NULL AS {_KIND_TYPES[kind]})"
+        return f"CAST(NULL AS {_sql_type(kind)})"
 
-    return stored.selectExpr(
-        *STAMP_COLUMNS, *(f"{value(field, kind)} AS {name}" for name, field, kind in _VAULT_FIELDS)
-    )
+    return _select_vault_fields(stored, value)
 
 
 def vault_fields(documents: DataFrame) -> DataFrame:
     """The columns of :func:`vault_documents`, straight from ``poll_documents``."""
-    values = {
-        name: _value_of_kind(f"fields['{field}']", kind) for name, field, kind in _VAULT_FIELDS
-    }
-    return documents.selectExpr(
-        *STAMP_COLUMNS, *(f"{value} AS {name}" for name, value in values.items())
-    )
+
+    def value(field: str, kind: str) -> str:
+        entry = f"fields['{field}']"
+        return f"CAST(IF({entry}.kind = '{kind}', {entry}.value, NULL) AS {_sql_type(kind)})"
+
+    return _select_vault_fields(documents, value)
+
+
+def _select_vault_fields(rows: DataFrame, value: Callable[[str, str], str]) -> DataFrame:
+    values = (f"{value(field, kind)} AS {name}" for name, field, kind in _VAULT_FIELDS)
+    return rows.selectExpr(*STAMP_COLUMNS, *values)

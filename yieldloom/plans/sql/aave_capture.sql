@@ -14,7 +14,8 @@ found AS (
     WHERE w.protocol = 'aave')
 SELECT underlying AS underlying_asset, market AS name, market_name AS symbol, decimals,
        parts[1] AS liquidity_index, parts[3] AS variable_borrow_index, parts[2] AS liquidity_rate,
-       parts[4] AS variable_borrow_rate, deposits AS total_supply, debt AS total_variable_debt, block
+       parts[4] AS variable_borrow_rate, deposits AS total_supply, debt AS total_variable_debt,
+       block
 FROM found
 QUALIFY bool_and(coalesce(list_count(parts), 0) + list_count([deposits, debt]) = 6)
     OVER (PARTITION BY block)

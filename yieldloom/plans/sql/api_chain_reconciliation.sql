@@ -4,7 +4,8 @@ WITH snapshots AS (
     FROM fluid_vault_raw JOIN hourly_blocks ON block = first_block
     QUALIFY row_number() OVER (PARTITION BY lower(vault), hour ORDER BY vault) = 1)
 SELECT poll_id, position, lower(address) AS vault, hour AS snapshot_hour,
-       if(total_borrow SIMILAR TO '[0-9]{1,38}', total_borrow, NULL)::DECIMAL(38, 0) AS api_borrowed,
+       if(total_borrow SIMILAR TO '[0-9]{1,38}', total_borrow, NULL)::DECIMAL(38, 0)
+           AS api_borrowed,
        total_borrowed AS chain_borrowed,
        CASE WHEN hour IS NULL THEN 'no_snapshot'
             WHEN api_borrowed IS NULL OR chain_borrowed IS NULL THEN 'no_value'

@@ -1,6 +1,7 @@
 -- uses: fetch_calls
 WITH heard AS (
-    SELECT * FROM node_outcomes SEMI JOIN fetch_calls USING (protocol, block, contract, method, args))
+    SELECT * FROM node_outcomes
+    SEMI JOIN fetch_calls USING (protocol, block, contract, method, args))
 SELECT market,
        max(amount) FILTER (method = 'totalBorrow') AS total_borrow,
        max(amount) FILTER (method = 'totalSupply') AS total_supply,

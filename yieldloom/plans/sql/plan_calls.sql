@@ -13,6 +13,7 @@ FROM (
         WHEN 'fluid' THEN [[contract, 'getFTokensEntireData'],
                            [vault_contract, 'getVaultsEntireData']]
         WHEN 'silo' THEN [[contract, m, concat(market, ',', underlying)] FOR m IN [
-            'borrowAPY', 'depositAPY', 'totalBorrowAmountWithInterest', 'totalDepositsWithInterest']]
+            'borrowAPY', 'depositAPY',
+            'totalBorrowAmountWithInterest', 'totalDepositsWithInterest']]
         END) AS call
     FROM pending_work)

@@ -13,6 +13,7 @@ nodes AS (
 SELECT poll_id, position, path, array_to_string(path, '_') AS column_name,
        CASE coalesce(json_type(node), 'NULL')
            WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array'
-           WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS json_type,
+           WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+           ELSE 'number' END AS json_type,
        node ->> '$' AS value
 FROM nodes

@@ -14,8 +14,9 @@ vaults AS (
 silo AS (SELECT false AS clean, * FROM silo_raw UNION ALL SELECT DISTINCT true, * FROM silo_raw),
 listed AS (SELECT false AS clean, * FROM markets UNION ALL SELECT DISTINCT true, * FROM markets),
 debts AS (
-    SELECT clean, block, symbol, count(*) AS vaults, sum(total_borrowed)::DOUBLE AS debt,
-           sum(total_borrowed::HUGEINT * borrow_rate::HUGEINT)::DOUBLE AS interest
+    SELECT clean, block, symbol, count(*) AS vaults,
+           sum(total_borrowed::DOUBLE ORDER BY vault) AS debt,
+           sum(total_borrowed::DOUBLE * borrow_rate ORDER BY vault) AS interest
     FROM vaults JOIN assets ON debt_token = addr
     GROUP BY ALL),
 gross AS (

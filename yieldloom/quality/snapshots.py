@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, union_all
 from yieldloom.functions.literals import quote_all
+from yieldloom.operators.history import BY_MARKET, MARKET
 from yieldloom.operators.ordered import EARLIER_ROWS
 from yieldloom.operators.registry import market_registry
 from yieldloom.protocols import AAVE, DOLOMITE, REGISTERED_PROTOCOLS, Protocol
@@ -74,7 +75,7 @@ def accrual_index_regressions(aave: DataFrame, dolomite: DataFrame) -> DataFrame
     within each block range first, and only one peak per range is carried across the series.
     """
 
-    def sides(snapshots: DataFrame, protocol: Protocol, supply: str, borrow: str) -> DataFrame:
+    def indexes(snapshots: DataFrame, protocol: Protocol, supply: str, borrow: str) -> DataFrame:
         return snapshots.selectExpr(
             f"'{protocol.name}' AS protocol",
             f"string({protocol.table.market}) AS market_id",
@@ -84,36 +85,38 @@ def accrual_index_regressions(aave: DataFrame, dolomite: DataFrame) -> DataFrame
         )
 
     values = (
-        sides(aave, AAVE, "liquidity_index", "variable_borrow_index")
-        .unionByName(sides(dolomite, DOLOMITE, "supply_index", "borrow_index"))
-        .distinct()
+        indexes(aave, AAVE, "liquidity_index", "variable_borrow_index")
+        .unionByName(indexes(dolomite, DOLOMITE, "supply_index", "borrow_index"))
+        .selectExpr("*", f"{block_bucket('block')} AS bucket")
+    )
+    piece = ["market_id", "protocol", "bucket"]
+    peaks = {side: f"max(struct({side} AS value, -block AS age))" for side in ("supply", "borrow")}
+    earlier_ranges = f"OVER ({BY_MARKET} ORDER BY bucket {EARLIER_ROWS})"
+    earlier_blocks = f"OVER ({BY_MARKET}, bucket ORDER BY block {EARLIER_ROWS})"
+    carried = aggregate(
+        values, piece, *(f"{peak} AS {side}" for side, peak in peaks.items())
+    ).selectExpr(*piece, *(f"max({side}) {earlier_ranges} AS {side}_carried" for side in peaks))
+    with_peaks = (
+        values.distinct()
+        .join(carried, piece)
         .selectExpr(
-            "protocol",
-            "market_id",
-            "block",
-            f"{block_bucket('block')} AS bucket",
-            "stack(2, 'supply', supply, 'borrow', borrow) AS (side, index_value)",
+            "*",
+            *(
+                f"greatest({side}_carried, {peak} {earlier_blocks}) AS {side}_peak"
+                for side, peak in peaks.items()
+            ),
         )
-        .where("index_value IS NOT NULL")
-    )
-    series = ["market_id", "protocol", "side"]
-    by_series = f"PARTITION BY {', '.join(series)}"
-    peak = "max(named_struct('value', index_value, 'seniority', -block))"
-    carried = aggregate(values, [*series, "bucket"], f"{peak} AS peak").selectExpr(
-        *series, "bucket", f"max(peak) OVER ({by_series} ORDER BY bucket {EARLIER_ROWS}) AS carried"
     )
-    local = f"{peak} OVER ({by_series}, bucket ORDER BY block {EARLIER_ROWS})"
+    sides = ", ".join(f"'{side}', {side}, {side}_peak" for side in peaks)
     return (
-        values.join(carried, [*series, "bucket"])
-        .selectExpr("*", f"greatest(carried, {local}) AS peak")
+        with_peaks.selectExpr("*", f"stack(2, {sides}) AS (side, index_value, peak)")
         .where("index_value < peak.value")
         .selectExpr(
-            "protocol",
-            "market_id",
+            *MARKET,
             "side",
             "block",
             "index_value",
             "peak.value AS earlier_peak",
-            "-peak.seniority AS peak_block",
+            "-peak.age AS peak_block",
         )
     )

@@ -27,3 +27,7 @@ class Folder:
     def discard(self, child: str) -> None:
         """Remove a subfolder that the caller has just created under a name of its own making."""
         self._files.delete(self._hadoop_path(self / child), True)
+
+    def discard_at_exit(self, child: str) -> None:
+        """Like :meth:`discard`, but when the application ends."""
+        self._files.deleteOnExit(self._hadoop_path(self / child))

@@ -40,9 +40,13 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table on shared storage.
 
     The result outlives any executor, has no lineage, and has a known size, from which Spark
-    decides whether it may be broadcast.
+    decides whether it may be broadcast. Its files go when the application ends.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+    root = Folder(rows.sparkSession, _shared_root(rows.sparkSession))
+    name = _unique_name("stage")
+    written = _write_and_read(rows, root / name)
+    root.discard_at_exit(name)
+    return written
 
 
 @contextmanager
