@@ -11,9 +11,9 @@ from yieldloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task, in a time zone on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,6 +1,9 @@
 """The capture jobs: whole blocks, reruns, restarts and what is built on them."""
 
+import os
+
 import pytest
+from pyspark import TaskContext
 
 from tests.building import Stop, attempt, make_store, stop_before, timeline, written_files
 from tests.comparing import assert_matches_sql, assert_rows, load_tables
@@ -10,6 +13,7 @@ from yieldloom.plans import capture as plans
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.plans.sql import statement
 from yieldloom.protocols import COMPOUND, FLUID, SILO
+from yieldloom.sources.node import LiveNode
 from yieldloom.sources.schemas import COMPOUND_RAW, FLUID_FTOKEN_RAW, FLUID_VAULT_RAW, SILO_RAW
 from yieldloom.sources.store import Store
 
@@ -58,6 +62,17 @@ def test_one_bad_answer_withholds_its_block_only_and_a_rerun_adds_nothing(spark,
     assert written_files(tmp_path, "silo_raw") == files
 
 
+def test_task_lost_while_calling_the_node_loses_and_repeats_nothing(spark, tmp_path):
+    def send(block, calls):
+        if block == 1 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return ["7"] * len(calls)
+
+    store = make_store(spark, tmp_path, markets=SILOS, hourly_blocks=timeline(1, 2))
+    capture(store, LiveNode(lambda: send, concurrency=1), [SILO])
+    assert_rows(store.read(SILO_RAW), [(name, 7, 7, 7, 7, b) for name in "ab" for b in (1, 2)])
+
+
 def test_nothing_pending_asks_no_node_and_writes_nothing(spark, tmp_path):
     stored = [{"silo_address": "a", "block": 1}]
     store = make_store(spark, tmp_path, markets=SILOS, hourly_blocks=timeline(1), silo_raw=stored)

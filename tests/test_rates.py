@@ -8,6 +8,7 @@ from yieldloom.analytics.indexes import hourly_rate_index
 from yieldloom.jobs.publishing import VIEW_NAMES, publish_history, register_views
 from yieldloom.operators import rates
 from yieldloom.operators.history import market_history
+from yieldloom.plans.inputs import history
 from yieldloom.plans.rates import all_markets
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, SILO
 from yieldloom.sources.schemas import ASSETS, FLUID_VAULT_RAW
@@ -213,3 +214,9 @@ def test_combined_view_stays_in_the_jvm_and_prunes_other_protocols(spark, data_d
     one_column = plan_of(combined.where("protocol = 'aave'").select("borrow_rate_f"))
     assert "silo_raw" not in one_column and "total_variable_debt" not in one_column
     assert "hashpartitioning" not in one_column
+
+
+def test_supply_side_of_the_history_never_reads_the_vaults(spark, data_dir):
+    rows = history(spark, data_dir)
+    assert "fluid_vault_raw" not in plan_of(rows.select("hour", "total_supply_f", "supply_rate_f"))
+    assert "fluid_vault_raw" in plan_of(rows.select("hour", "total_borrow_f"))

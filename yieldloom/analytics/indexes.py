@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
 from yieldloom.functions.clock import PERIODS, hour_start, period_start
+from yieldloom.functions.literals import quote
 from yieldloom.functions.weighting import BORROW_INDEX, INDEX_NAMES, INDEXES, SUPPLY_INDEX
 from yieldloom.operators.history import MARKET, market_series, over_market
+from yieldloom.protocols import FLUID, SILO
 
 ALL = "all"
 BREAKDOWN_KEY = ["period", "period_start", "protocol", "coin"]
@@ -52,6 +54,10 @@ def daily_protocol_index(history: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_cells(history: DataFrame) -> DataFrame:
+    return aggregate(history, ["hour", "protocol", "coin"], *_SUBTOTALS)
+
+
 def _in_periods(periods: Sequence[str], hour: str) -> str:
     starts = ", ".join(f"'{period}', {period_start(period, hour)}" for period in periods)
     return f"stack({len(periods)}, {starts}) AS (period, period_start)"
@@ -63,7 +69,7 @@ def period_indexes(history: DataFrame, periods: Sequence[str] = PERIODS) -> Data
     Rates are weighted over all market-hours of the period. Balances are stocks, so they are summed
     across markets and averaged over the hours present.
     """
-    cells = aggregate(history, ["hour", "protocol", "coin"], *_SUBTOTALS)
+    cells = _hourly_cells(history)
     subtotals = [name for name in cells.columns if name not in ("protocol", "coin")]
     return aggregate(
         cells.selectExpr(
@@ -127,29 +133,32 @@ def gap_filled_index(history: DataFrame, timeline: DataFrame, max_age_hours: int
     return index.join(timeline, "hour", "left_semi")
 
 
-def restated_coin_index(published: DataFrame, restated: DataFrame) -> DataFrame:
-    """Each coin's daily supply index and average supply in two versions of the history."""
-
-    def daily(history: DataFrame, version: str) -> DataFrame:
-        hourly = aggregate(history, ["hour", "coin"], *_SUBTOTALS)
-        return aggregate(
-            hourly,
-            ["date(hour) AS day", "coin"],
-            SUPPLY_INDEX.from_terms,
-            f"sum(supply) / count(*) AS {version}_supply",
-        ).withColumnRenamed(SUPPLY_INDEX.name, f"{version}_index")
+def restated_coin_index(history: DataFrame, restated_fluid: DataFrame, silo_coin: str) -> DataFrame:
+    """Each coin's daily supply index and average supply, as published and as restated.
 
-    return (
-        daily(published, "published")
-        .join(daily(restated, "restated"), ["day", "coin"], "full")
-        .selectExpr(
-            "day",
-            "coin",
-            "published_index",
-            "restated_index",
-            "published_supply",
-            "restated_supply",
-        )
+    The restatement moves silos to ``silo_coin`` and takes fluid's rows from ``restated_fluid``.
+    Both versions come from the same hourly subtotals, so the history is read once.
+    """
+    moved = f"IF(protocol = '{SILO.name}', {quote(silo_coin)}, coin)"
+    both_versions = (
+        _hourly_cells(history)
+        .selectExpr("* EXCEPT (coin)", f"stack(2, false, coin, true, {moved}) AS (restated, coin)")
+        .where(f"NOT (restated AND protocol = '{FLUID.name}')")
+    )
+    replaced = _hourly_cells(restated_fluid).selectExpr("*", "true AS restated")
+    daily = aggregate(
+        both_versions.unionByName(replaced),
+        ["date(hour) AS day", "coin", "restated"],
+        SUPPLY_INDEX.from_terms,
+        "sum(supply) / count(DISTINCT hour) AS supply",
+    )
+    return aggregate(
+        daily,
+        ["day", "coin"],
+        "max(supply_index) FILTER (WHERE NOT restated) AS published_index",
+        "max(supply_index) FILTER (WHERE restated) AS restated_index",
+        "max(supply) FILTER (WHERE NOT restated) AS published_supply",
+        "max(supply) FILTER (WHERE restated) AS restated_supply",
     )
 
 

@@ -2,6 +2,9 @@
 
 FLAT_SPAN = 1e-12
 
+# Added before taking logarithms, so that rates near zero do not dominate them.
+_RATE_OFFSET = 0.01
+
 
 def _varies(column: str) -> str:
     return f"max({column}) - min({column}) >= {FLAT_SPAN}"
@@ -23,3 +26,13 @@ def array_median(values: str) -> str:
     lower = f"get(sort_array({values}), int((size({values}) - 1) DIV 2))"
     upper = f"get(sort_array({values}), int(size({values}) DIV 2))"
     return f"(({lower} + {upper}) / 2)"
+
+
+def log_rate(rate: str) -> str:
+    """A rate in doublings, on which scale its departures are comparable across markets."""
+    return f"log2(IF({rate} < 0, 0, {rate}) + {_RATE_OFFSET}D)"
+
+
+def rate_from_log(level: str) -> str:
+    """The inverse of :func:`log_rate`."""
+    return f"(pow(2, {level}) - {_RATE_OFFSET}D)"

@@ -57,7 +57,7 @@ def capture(
     protocols: Sequence[Protocol] = PROTOCOLS,
     blocks: DataFrame | None = None,
 ) -> CaptureRun:
-    """Capture the protocols' missing blocks, or just ``blocks`` (protocol, block) among them.
+    """Capture all of the protocols' missing blocks, or the ``blocks`` known to be missing.
 
     A block is all or nothing for a protocol: one bad read withholds it, and it stays pending for
     the next run.

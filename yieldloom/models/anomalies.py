@@ -1,81 +1,81 @@
 """Scores that tell how unusual a market-hour is, so that it can be checked before publication.
 
-Each signal compares a row with its market's preceding hours. What is normal for a signal is learnt
-per protocol from quantiles, which the anomalies themselves hardly move.
+Jumps against a market's preceding hours catch the start of an incident, and the level of its rates
+keeps a long one suspect to its end. The model learns each market's usual band for every signal, so
+that a market which lives near the kink of its rate curve is not flagged for that alone. The
+distance outside the band is measured in the typical variation of the protocol's markets.
 """
 
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
-from yieldloom.functions.statistics import array_median
-from yieldloom.models.forecast import log_rate
+from yieldloom.functions.statistics import array_median, log_rate
 from yieldloom.operators.history import MARKET, market_series, over_market
 from yieldloom.sources.scratch import stage
 from yieldloom.sources.store import Store
 
 SUSPECT_SCORE = 6.0
 
-# Each signal's column, and that column on a logarithmic scale.
-_LEVELS = {
-    "supply_jump": ("total_supply_f", "log2(1 + total_supply_f)"),
-    "debt_jump": ("total_borrow_f", "log2(1 + total_borrow_f)"),
-    "supply_rate_jump": ("supply_rate_f", log_rate("supply_rate_f")),
-    "borrow_rate_jump": ("borrow_rate_f", log_rate("borrow_rate_f")),
-}
-_BASELINE_HOURS = 5
+# Hours of baseline for each jump. Balances drift, so theirs is short; rates return to one level.
+_BASELINE_HOURS = {"supply": 5, "debt": 5, "borrow_rate": 24}
+SIGNALS = (*(f"{name}_jump" for name in _BASELINE_HOURS), "supply_rate_level", "borrow_rate_level")
 
-# The 2.5% and 97.5% quantiles of a normal distribution lie this many deviations apart.
-_DEVIATIONS_IN_RANGE = 3.92
+# The 5% and 95% quantiles of a normal distribution lie this many deviations apart.
+_DEVIATIONS_IN_BAND = 3.29
 
-# Moves below about 1.4% are never unusual, even where values normally stand still.
+# About 1.4%, so that small moves stay unremarkable where values normally stand still.
 _MIN_SPREAD = 0.02
 
 
 def anomaly_signals(history: DataFrame) -> DataFrame:
-    """Each market-hour's departures, in doublings, from the median of its preceding hours."""
-    levels = (f"IF({c} IS NULL, NULL, {level}) AS {name}" for name, (c, level) in _LEVELS.items())
-    preceding = over_market(-_BASELINE_HOURS, -1)
-    return (
-        market_series(history, *levels)
-        .selectExpr("*", *(f"collect_list({s}) {preceding} AS {s}_before" for s in _LEVELS))
-        .selectExpr(
-            *MARKET,
-            "hour",
-            f"{' OR '.join(f'{s} IS NULL' for s in _LEVELS)} AS incomplete",
-            *(f"{s} - {array_median(f'{s}_before')} AS {s}" for s in _LEVELS),
-        )
+    """Each market-hour's ``SIGNALS``, in doublings, and whether it lacks a value."""
+    levels = market_series(
+        history,
+        "log2(1 + total_supply_f) AS supply",
+        "log2(1 + total_borrow_f) AS debt",
+        f"{log_rate('supply_rate_f')} AS supply_rate",
+        f"{log_rate('borrow_rate_f')} AS borrow_rate",
+    )
+    baselines = (
+        f"collect_list({name}) {over_market(-hours, -1)} AS earlier_{name}"
+        for name, hours in _BASELINE_HOURS.items()
+    )
+    return levels.selectExpr("*", *baselines).selectExpr(
+        *MARKET,
+        "hour",
+        "supply + debt + supply_rate + borrow_rate IS NULL AS incomplete",
+        *(f"{name} - {array_median(f'earlier_{name}')} AS {name}_jump" for name in _BASELINE_HOURS),
+        "supply_rate AS supply_rate_level",
+        "borrow_rate AS borrow_rate_level",
     )
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
-    """The model: one row per protocol with each signal's ``centre`` and ``spread``."""
-    quantiles = aggregate(
-        signals,
-        ["protocol"],
-        *(f"percentile_approx({s}, array(0.025, 0.5, 0.975)) AS {s}" for s in _LEVELS),
-    )
-    return quantiles.selectExpr(
-        "protocol",
-        *(f"{s}[1] AS {s}_centre" for s in _LEVELS),
-        *(
-            f"greatest(({s}[2] - {s}[0]) / {_DEVIATIONS_IN_RANGE}, {_MIN_SPREAD}) AS {s}_spread"
-            for s in _LEVELS
-        ),
-    )
+    """The model: for each market and signal, its usual ``band`` and its protocol's ``spread``."""
+    quantiles = (f"percentile_approx({s}, array(0.05, 0.95)) AS {s}_band" for s in SIGNALS)
+    bands = stage(aggregate(signals, MARKET, *quantiles))
+
+    def spread(signal: str) -> str:
+        typical_width = f"percentile_approx({signal}_band[1] - {signal}_band[0], 0.5)"
+        return f"greatest({typical_width} / {_DEVIATIONS_IN_BAND}, {_MIN_SPREAD})"
+
+    spreads = aggregate(bands, ["protocol"], *(f"{spread(s)} AS {s}_spread" for s in SIGNALS))
+    return bands.join(spreads, "protocol", "left")
 
 
 def score_anomalies(signals: DataFrame, norms: DataFrame) -> DataFrame:
-    """Each row's largest departure in spreads (``score``), its ``signal``, and the verdict.
+    """Each row's largest distance outside a band, in spreads (``score``), and its ``signal``.
 
     A row is ``suspect`` if it scores ``SUSPECT_SCORE`` or more, or lacks a value.
     """
-    departures = ", ".join(
-        f"struct(coalesce(abs({s} - {s}_centre) / {s}_spread, 0) AS score, '{s}' AS signal)"
-        for s in _LEVELS
-    )
+
+    def scored(signal: str) -> str:
+        outside = f"greatest({signal}_band[0] - {signal}, {signal} - {signal}_band[1])"
+        return f"struct(greatest({outside} / {signal}_spread, 0) AS score, '{signal}' AS signal)"
+
     return (
-        signals.join(norms, "protocol", "left")
-        .selectExpr("*", f"greatest({departures}) AS worst")
+        signals.join(norms, list(MARKET), "left")
+        .selectExpr("*", f"greatest({', '.join(map(scored, SIGNALS))}) AS worst")
         .selectExpr(
             *MARKET,
             "hour",

@@ -8,6 +8,7 @@ share with the least absolute error, so spikes, which nothing foretells, do not
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
+from yieldloom.functions.statistics import log_rate, rate_from_log
 from yieldloom.models.holdout import cutoff_hour
 from yieldloom.operators.history import MARKET, market_series, over_market
 from yieldloom.sources.scratch import stage
@@ -19,18 +20,10 @@ _SHARES = tuple(tenths / 10 for tenths in range(11))
 _REGIMES_PER_DOUBLING = 4
 _OUTERMOST_REGIME = 8
 
-# Added before taking logarithms, so that rates near zero do not dominate them.
-_RATE_OFFSET = 0.01
-
-
-def log_rate(rate: str) -> str:
-    """SQL for a rate on the scale on which its departures are comparable across markets."""
-    return f"log2(greatest({rate}, 0) + {_RATE_OFFSET}D)"
-
 
 def forecast_examples(history: DataFrame) -> DataFrame:
     """Each market-hour with what was known by then, and the ``actual_rate`` a day later."""
-    level = f"IF(current_rate IS NULL, NULL, {log_rate('current_rate')})"
+    level = log_rate("current_rate")
     departure = f"int(round(({level} - usual_level) * {_REGIMES_PER_DOUBLING}))"
     return (
         market_series(history, "borrow_rate_f AS current_rate")
@@ -41,7 +34,7 @@ def forecast_examples(history: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (usual_level)",
-            f"pow(2, usual_level) - {_RATE_OFFSET}D AS usual_rate",
+            f"{rate_from_log('usual_level')} AS usual_rate",
             f"greatest(least({departure}, {_OUTERMOST_REGIME}), -{_OUTERMOST_REGIME}) AS regime",
         )
     )

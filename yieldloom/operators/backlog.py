@@ -74,7 +74,9 @@ def _for_every_market(registry: DataFrame, per_protocol: DataFrame) -> DataFrame
     key = ["slice", "protocol"]
     markets = registry.selectExpr("*", f"pmod(hash(market), {slices}) AS slice")
     copies = per_protocol.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS slice")
-    return markets.repartition(tasks, *key).join(copies.repartition(tasks, *key), key).drop("slice")
+    # Each task hashes only its own slices' copies; together they may be too large to broadcast.
+    own_copies = copies.repartition(tasks, *key).hint("shuffle_hash")
+    return markets.repartition(tasks, *key).join(own_copies, key).drop("slice")
 
 
 def live_market_grid(

@@ -33,7 +33,8 @@ def running_totals(
         *(f"coalesce(sum({name}) OVER ({earlier_ranges}), 0) AS {name}_offset" for name in amounts),
         *(f"sum({name}) OVER ({whole_group}) AS {name}_total" for name in amounts),
     )
-    return ranged.join(offsets, piece).selectExpr(
+    # The window needs this very shuffle, so the join adds none.
+    return ranged.join(offsets.hint("shuffle_hash"), piece).selectExpr(
         *rows.columns,
         *(
             f"{name}_offset + coalesce(sum({name}) OVER ({earlier_rows}), 0) AS {name}_before"

@@ -31,7 +31,7 @@ def newest_first(rates: DataFrame, tie_breaker: str = "block_number") -> DataFra
     rows = fill_defaults(rates).selectExpr("*", f"-{epoch_seconds('hour')} AS age")
     ranks = running_totals(aggregate(rows, tie, "count(*) AS tied"), [], tie, ["tied"])
     return (
-        rows.join(ranks, tie)
+        rows.join(ranks, tie, "left")
         .selectExpr("tied_before + 1 AS sort_rank", *RATE_COLUMNS, f"{tie_breaker} AS tie_breaker")
         .orderBy("sort_rank", "tie_breaker")
         .drop("tie_breaker")

@@ -39,6 +39,8 @@ AAVE_SYMBOLS = ("usdc", "usdt", "dai", "gho", "usdc.e")
 FLUID_COINS = ("USDC", "USDT")
 SILO_COIN = "USDC"
 
+BLOCK_AND_COIN = ("block", "debt_token_name")
+
 
 def to_canonical(
     rows: DataFrame,
@@ -159,8 +161,8 @@ def stablecoin_vaults(vaults: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def vault_borrow_rollup(vaults: DataFrame) -> DataFrame:
-    """Debt and debt-weighted rate per block and coin, from :func:`stablecoin_vaults`.
+def vault_borrow_rollup(vaults: DataFrame, by: Sequence[str] = BLOCK_AND_COIN) -> DataFrame:
+    """Debt and debt-weighted rate per group of :func:`stablecoin_vaults`.
 
     Sums are exact while they fit 38 digits, so the same vaults give the very same doubles in any
     row order, which spotting frozen markets relies on. Larger sums fall back to doubles.
@@ -172,24 +174,31 @@ def vault_borrow_rollup(vaults: DataFrame) -> DataFrame:
     interest_sum = f"coalesce(double({exact_sum}), sum({rough_interest}))"
     return aggregate(
         vaults,
-        ["block", "debt_token", "debt_token_name"],
+        by,
         "count(*) AS vault_rows",
         f"{scale_fixed_point(debt_sum, 6)} AS total_debt_f",
         f"{scale_fixed_point(f'try_divide({interest_sum}, {debt_sum})', 4)} AS rate",
     )
 
 
+def fluid_debts(read: TableReader, distinct: bool) -> DataFrame:
+    """The stored vaults' rollup; with ``distinct``, a repeated snapshot counts once."""
+    vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)).drop("debt_token")
+    return vault_borrow_rollup(vaults.distinct() if distinct else vaults)
+
+
 def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
     """Stablecoin lending tokens, each with its block's :func:`vault_borrow_rollup` row.
 
-    A coin without vaults has a debt and a borrow rate of zero.
+    A coin without vaults has a debt and a borrow rate of zero. The join key is the rollup's group,
+    so Spark skips the vault table altogether for a query that uses only the supply side.
     """
     coins = stablecoin_filter(
         tokens.selectExpr("*", f"{units.underlying_symbol('symbol')} AS debt_token_name"),
         "debt_token_name",
         FLUID_COINS,
     )
-    return coins.join(debts, ["block", "debt_token_name"], "left").selectExpr(
+    return coins.join(debts, list(BLOCK_AND_COIN), "left").selectExpr(
         *tokens.columns,
         "debt_token_name AS market_name",
         "coalesce(vault_rows, 0) AS vaults",
@@ -201,9 +210,8 @@ def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
 
 def fluid_block_rates(read: TableReader) -> DataFrame:
     """Fluid's two sides once per lending token and block, on the timeline or not."""
-    vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)).distinct()
     tokens = read(FLUID_FTOKEN_RAW).distinct()
-    return join_supply_borrow(tokens, vault_borrow_rollup(vaults)).selectExpr(
+    return join_supply_borrow(tokens, fluid_debts(read, distinct=True)).selectExpr(
         "underlying",
         "block",
         "market_name",
@@ -274,15 +282,14 @@ def normalize(
         # With one row per key, Spark drops a left join whose columns nobody asks for.
         return listed.dropDuplicates(["market"]) if distinct_lookups else listed
 
-    def debts() -> DataFrame:
-        vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS))
-        return vault_borrow_rollup(vaults.distinct() if distinct_lookups else vaults)
+    def fluid(tokens: DataFrame) -> DataFrame:
+        return normalize_fluid(tokens, fluid_debts(read, distinct_lookups), fluid_supply)
 
     views = {
         AAVE: normalize_aave,
         COMPOUND: lambda snapshots: normalize_compound(snapshots, markets(COMPOUND)),
         DOLOMITE: lambda snapshots: normalize_dolomite(snapshots, read(ASSETS)),
-        FLUID: lambda snapshots: normalize_fluid(snapshots, debts(), fluid_supply),
+        FLUID: fluid,
         SILO: lambda snapshots: normalize_silo(snapshots, markets(SILO), read(ASSETS), silo_coin),
     }
     return union_all(views[protocol](read(protocol.tables[0])) for protocol in protocols)

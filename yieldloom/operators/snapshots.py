@@ -46,7 +46,8 @@ def _market_rows(protocol: Protocol, work: DataFrame, usable: DataFrame) -> Data
     answers = usable.selectExpr(
         "* EXCEPT (args)", f"IF({dependent}, '', args) AS args", "records[0] AS record"
     )
-    reads = market_reads(work, [protocol], *labels)
+    # Spark's size estimate ignores that each work row becomes many reads, and would broadcast them.
+    reads = market_reads(work, [protocol], *labels).hint("merge")
     pivoted = aggregate(
         with_read_hash(reads).join(with_read_hash(answers), HASHED_READ_KEY),
         [*protocol.labels, f"block AS {protocol.table.block}"],

@@ -9,6 +9,7 @@ from yieldloom.jobs.publishing import publish_breakdown
 from yieldloom.operators.history import market_history, to_history
 from yieldloom.operators.rates import normalize
 from yieldloom.plans.inputs import history, reader
+from yieldloom.protocols import FLUID
 from yieldloom.sources.schemas import ASSETS, HOURLY_BLOCKS
 from yieldloom.sources.store import Store
 
@@ -39,9 +40,9 @@ def restated_coin_index(
 ) -> DataFrame:
     """Daily supply indexes as published, and with silos under USDC.e and fluid at asset value."""
     read = cache(reader(spark, data_dir, output_dir))
-    rates = normalize(read, distinct_lookups=True, fluid_supply="total_assets", silo_coin="USDC.e")
-    restated = to_history(rates, read(HOURLY_BLOCKS), read(ASSETS))
-    return indexes.restated_coin_index(market_history(read), restated)
+    at_asset_value = normalize(read, [FLUID], distinct_lookups=True, fluid_supply="total_assets")
+    fluid = to_history(at_asset_value, read(HOURLY_BLOCKS), read(ASSETS))
+    return indexes.restated_coin_index(market_history(read), fluid, silo_coin="USDC.e")
 
 
 def index_change_attribution(

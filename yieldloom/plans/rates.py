@@ -46,7 +46,8 @@ def vault_borrow_rollup(
 ) -> DataFrame:
     """Vault debt and its weighted borrow rate per block, for USDC and USDT."""
     read = reader(spark, data_dir, output_dir)
-    return rates.vault_borrow_rollup(rates.stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)))
+    vaults = rates.stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS))
+    return rates.vault_borrow_rollup(vaults, by=["block", "debt_token", "debt_token_name"])
 
 
 def fluid_block_rates(
