@@ -13,6 +13,9 @@ from yieldloom.protocols import PROTOCOL_NAMES
 
 SIZEABLE_SUPPLY = 100_000
 
+# Lower is better on either side.
+_COST = "IF(side = 'supply', 0 - net_rate, net_rate)"
+
 
 def protocol_rate_matrix(history: DataFrame) -> DataFrame:
     """Each day's net rate per coin and side with one column per protocol, and their spread."""
@@ -103,9 +106,9 @@ def best_markets(
             "hour",
             "coin",
             "side",
-            """row_number() OVER (
+            f"""row_number() OVER (
                    PARTITION BY hour, coin, side
-                   ORDER BY IF(side = 'supply', 0 - net_rate, net_rate), protocol, market_id
+                   ORDER BY {_COST}, protocol, market_id
                ) AS place""",
             *MARKET,
             "net_rate",
@@ -123,33 +126,34 @@ def cross_protocol_carry(history: DataFrame, min_supply: float = SIZEABLE_SUPPLY
     each protocol's best offer on either side.
     """
     group = ["hour", "coin"]
-    levels = aggregate(
-        _offers(history.where("coin != 'other'"), min_supply),
-        [*group, "net_rate", "side = 'borrow' AS borrows", "protocol"],
-        "count(*) AS markets",
-        "min(market_id) AS market_id",
-    ).selectExpr(
-        "*",
-        *(f"IF(borrows AND protocol = '{name}', markets, 0) AS {name}" for name in PROTOCOL_NAMES),
+    offers = _offers(history.where("coin != 'other'"), min_supply).selectExpr(
+        "* EXCEPT (total_supply_f)",
+        *(f"int(side = 'borrow' AND protocol = '{name}') AS {name}" for name in PROTOCOL_NAMES),
+        "side = 'borrow' AS borrows",
     )
     # Lenders sort before borrowers of the same rate, since a spread of zero is no opportunity.
-    swept = running_totals(levels, group, ["net_rate", "borrows", "protocol"], PROTOCOL_NAMES)
+    swept = running_totals(offers, group, ["net_rate", "borrows", "market_id"], PROTOCOL_NAMES)
     partners = " + ".join(f"IF(protocol = '{name}', 0, {name}_before)" for name in PROTOCOL_NAMES)
-    offer = "named_struct('cost', IF(borrows, net_rate, 0 - net_rate), 'market', market_id)"
-    hours = aggregate(
+    best_offers = aggregate(
         swept,
+        [*group, "side", "protocol"],
+        f"sum(IF(borrows, 0, {partners})) AS opportunities",
+        f"min(struct({_COST} AS cost, market_id AS market)) AS best",
+    )
+    hours = aggregate(
+        best_offers,
         group,
-        f"sum(IF(borrows, 0, markets * ({partners}))) AS opportunities",
+        "sum(opportunities) AS opportunities",
         *(
-            f"min(IF({on_side} AND protocol = '{name}', {offer}, NULL)) AS {side}_{name}"
-            for side, on_side in (("borrow", "borrows"), ("lend", "NOT borrows"))
+            f"min(IF(side = '{side}' AND protocol = '{name}', best, NULL)) AS {side}_{name}"
+            for side in ("borrow", "supply")
             for name in PROTOCOL_NAMES
         ),
     )
     routes = ", ".join(
-        f"""struct(borrow_{source}.cost + lend_{target}.cost AS cost,
+        f"""struct(borrow_{source}.cost + supply_{target}.cost AS cost,
                    '{source}' AS borrow_protocol, borrow_{source}.market AS borrow_market,
-                   '{target}' AS lend_protocol, lend_{target}.market AS lend_market)"""
+                   '{target}' AS lend_protocol, supply_{target}.market AS lend_market)"""
         for source, target in permutations(PROTOCOL_NAMES, 2)
     )
     return (

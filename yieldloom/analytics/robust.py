@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from yieldloom.analytics.indexes import and_all
 from yieldloom.frames import aggregate
+from yieldloom.operators.history import MARKET_HASH
 from yieldloom.operators.ordered import running_totals
 
 # Lets a share that is exactly reached count, whichever way the sums were rounded.
@@ -22,14 +23,13 @@ def weighted_rate_percentiles(
     """Exact debt-weighted percentiles of the borrow rate per hour, by coin and over all coins."""
     group = ["hour", "coin"]
     debts = history.where("borrow_rate_f IS NOT NULL AND total_borrow_f > 0").selectExpr(
-        "hour", and_all("coin"), "borrow_rate_f AS rate", "total_borrow_f AS debt"
+        "hour", and_all("coin"), "borrow_rate_f AS rate", "total_borrow_f AS debt", MARKET_HASH
     )
-    levels = aggregate(debts, [*group, "rate"], "count(*) AS markets", "sum(debt) AS debt")
     reached = f"(debt_before + debt) / debt_total + {_SUMMATION_SLACK}"
     return aggregate(
-        running_totals(levels, group, ["rate"], ["debt"]),
+        running_totals(debts, group, ["rate", "market_hash"], ["debt"]),
         group,
-        "sum(markets) AS markets",
+        "count(*) AS markets",
         "sum(debt) AS total_borrow",
         *(f"min(IF({reached} >= {p} / 100, rate, NULL)) AS p{p:02d}" for p in percents),
     )
@@ -44,29 +44,23 @@ def capped_weight_index(history: DataFrame, cap_multiple: float = 3.0) -> DataFr
     """
     if cap_multiple < 1:
         raise ValueError("weights below the equal share cannot add up to 1")
-    sizes = aggregate(
-        history.where("supply_rate_f IS NOT NULL AND total_supply_f > 0"),
-        ["hour", "total_supply_f AS size"],
-        "count(*) AS markets",
-        "sum(total_supply_f) AS supply",
-        "sum(supply_rate_f) AS rates",
+    members = history.where("supply_rate_f IS NOT NULL AND total_supply_f > 0").selectExpr(
+        "hour", "total_supply_f AS supply", "supply_rate_f AS rate", "1L AS markets", MARKET_HASH
     )
+    ranked = running_totals(members, ["hour"], ["supply", "market_hash"], ["markets", "supply"])
     at_least_as_large = "(markets_total - markets_before)"
     # In units of this market's supply: what the smaller ones hold, and what they would need to hold
     # for it to be exactly at the cap.
-    held = "supply_before / size"
+    held = "supply_before / supply"
     needed = f"(markets_total - {cap_multiple}D * {at_least_as_large}) / {cap_multiple}D"
-    flagged = running_totals(sizes, ["hour"], ["size"], ["markets", "supply"]).selectExpr(
-        "*", f"{held} < {needed} * (1 - {_SUMMATION_SLACK}) AS capped"
-    )
     hours = aggregate(
-        flagged,
+        ranked.selectExpr("*", f"{held} < {needed} * (1 - {_SUMMATION_SLACK}) AS capped"),
         ["hour"],
-        "sum(markets) AS markets",
-        "sum(IF(capped, markets, 0)) AS capped_markets",
-        "sum(IF(capped, rates, 0)) AS capped_rates",
-        "sum(IF(capped, 0, size * rates)) / sum(IF(capped, 0, supply)) AS others_index",
-        "sum(size * rates) / sum(supply) AS uncapped_index",
+        "count(*) AS markets",
+        "count_if(capped) AS capped_markets",
+        "sum(IF(capped, rate, 0)) AS capped_rates",
+        "sum(IF(capped, 0, supply * rate)) / sum(IF(capped, 0, supply)) AS others_index",
+        "sum(supply * rate) / sum(supply) AS uncapped_index",
     )
     cap = f"({cap_multiple}D / markets)"
     return hours.selectExpr(

@@ -23,6 +23,9 @@ HISTORY_COLUMNS = (*MARKET, "hour", "block_number", "market_name", "coin", *MEAS
 # The id leads because sorts compare their first key fastest.
 BY_MARKET = "PARTITION BY market_id, protocol"
 
+# A narrow last sort key that lets a range partitioning split many markets with equal values.
+MARKET_HASH = "hash(protocol, market_id) AS market_hash"
+
 
 def to_history(rates: DataFrame, timeline: DataFrame, assets: DataFrame) -> DataFrame:
     """One row per market and hour from normalised snapshots, with coin and utilisation."""

@@ -15,9 +15,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_before`` (the sum over the group's earlier rows) and ``<amount>_total``.
 
-    ``group`` and ``order`` must be non-null and identify a row; the order is ascending. Rows are
-    cut into evenly sized ranges, so a hot group spreads over many tasks. Each range is summed on
-    its own, and only one subtotal per group and range is brought together.
+    Rows are cut into evenly sized ranges, so a hot group spreads over many tasks. Each range is
+    summed on its own, and only one subtotal per group and range is brought together. ``group`` must
+    not be null. ``order`` is ascending; rows that tie on it stay in one range, in any order.
     """
     # Range bounds are sampled anew by every plan, so the cut is stored before it is used twice.
     ranged = stage(
