@@ -60,8 +60,8 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     assert_rows(result, expected.fetchall())
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()

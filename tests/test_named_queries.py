@@ -1,5 +1,6 @@
 """Every named query against its DuckDB statement, and on a deployment without any rows."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -19,6 +20,16 @@ def test_query_matches_its_statement_without_pairing_all_rows(spark, data_dir, d
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "name", ["supply_concentration", "protocol_lead_lag", "capture_gap_runs", "rate_curve_fit"]
+)
+def test_query_that_uses_the_history_twice_computes_it_once(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    result.collect()
+    executed, _ = plan_of(result, "simple").split("== Initial Plan ==")
+    assert len(re.findall(r"FileScan parquet \[silo_address", executed)) == 1
+
+
 @pytest.fixture(scope="module")
 def new_deployment(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

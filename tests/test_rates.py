@@ -11,7 +11,7 @@ from yieldloom.operators.history import market_history
 from yieldloom.plans.inputs import history
 from yieldloom.plans.rates import all_markets
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, SILO
-from yieldloom.sources.schemas import ASSETS, FLUID_VAULT_RAW
+from yieldloom.sources.schemas import FLUID_VAULT_RAW
 
 BLOCK = 5_000_000_000
 MARKETS = [
@@ -148,6 +148,14 @@ def test_unknown_silo_stays_without_a_name(spark, tmp_path):
     assert_rows(rates.market_rates(store.read, [SILO]).select("market_name"), [(None,)])
 
 
+def test_coin_that_is_unlisted_has_no_address_and_one_listed_twice_is_an_error(spark, tmp_path):
+    unlisted = make_store(spark, tmp_path / "unlisted", assets=[], silo_raw=[SILO_ROW])
+    assert_rows(rates.market_rates(unlisted.read).select("debt_asset_address"), [(None,)])
+    twice = make_store(spark, tmp_path, assets=[*ASSET_ROWS, ASSET_ROWS[0] | {"addr": "0xOther"}])
+    with pytest.raises(ValueError, match="more than once"):
+        rates.market_rates(twice.read)
+
+
 def test_zero_supply_nulls_only_the_rates_that_divide_by_it(spark, tmp_path):
     store = make_store(
         spark,
@@ -186,9 +194,7 @@ def test_vault_sums_survive_overflow_and_null_terms(spark):
         vault("b", 10**6, None, block=2),
         vault("a", None, 600, block=3),
     ]
-    labelled = rates.stablecoin_vaults(
-        frame(spark, FLUID_VAULT_RAW, vaults), frame(spark, ASSETS, ASSET_ROWS)
-    )
+    labelled = rates.stablecoin_vaults(frame(spark, FLUID_VAULT_RAW, vaults), {"USDC": USDC})
     assert_rows(
         rates.vault_borrow_rollup(labelled).select("block", "total_debt_f", "rate"),
         [(1, 2e32, 0.06), (2, 2.0, 0.03), (3, None, None)],
@@ -219,4 +225,4 @@ def test_combined_view_stays_in_the_jvm_and_prunes_other_protocols(spark, data_d
 def test_supply_side_of_the_history_never_reads_the_vaults(spark, data_dir):
     rows = history(spark, data_dir)
     assert "fluid_vault_raw" not in plan_of(rows.select("hour", "total_supply_f", "supply_rate_f"))
-    assert "fluid_vault_raw" in plan_of(rows.select("hour", "total_borrow_f"))
+    assert "In(debt_token" in plan_of(rows.select("hour", "total_borrow_f"))

@@ -1,4 +1,4 @@
-"""SQL literals for constants defined in code. Values from data go through ``lit`` instead."""
+"""SQL literals for constants and hand-kept lists. Captured text goes through ``lit`` instead."""
 
 from collections.abc import Iterable
 

@@ -4,7 +4,7 @@ The ``normalize_*`` functions know nothing of time. :func:`attach_hour` labels t
 timeline is joined once however many protocols there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, union_all
 from yieldloom.functions import units
-from yieldloom.functions.literals import quote_all
+from yieldloom.functions.literals import quote, quote_all
 from yieldloom.functions.units import scale_fixed_point
+from yieldloom.operators.registry import coin_addresses
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, PROTOCOLS, SILO, Protocol
 from yieldloom.sources.schemas import (
     ASSETS,
@@ -153,14 +154,24 @@ def normalize_dolomite(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def stablecoin_vaults(vaults: DataFrame, assets: DataFrame) -> DataFrame:
+def stablecoin_vaults(vaults: DataFrame, addresses: Mapping[str, str]) -> DataFrame:
     """Vault rows that owe one of ``FLUID_COINS``, labelled with its symbol. Case matters."""
-    coins = stablecoin_filter(assets, "symbol", FLUID_COINS)
-    return vaults.join(coins, F.expr("debt_token = addr")).selectExpr(
-        "vault", "block", "debt_token", "symbol AS debt_token_name", "total_borrowed", "borrow_rate"
+    tokens = {coin: _address_of(coin, addresses) for coin in FLUID_COINS}
+    labels = " ".join(f"WHEN {address} THEN '{coin}'" for coin, address in tokens.items())
+    return vaults.where(f"debt_token IN ({', '.join(tokens.values())})").selectExpr(
+        "vault",
+        "block",
+        "debt_token",
+        f"CASE debt_token {labels} END AS debt_token_name",
+        "total_borrowed",
+        "borrow_rate",
     )
 
 
+def _address_of(coin: str, addresses: Mapping[str, str]) -> str:
+    return quote(addresses[coin]) if coin in addresses else "string(NULL)"
+
+
 def vault_borrow_rollup(vaults: DataFrame, by: Sequence[str] = BLOCK_AND_COIN) -> DataFrame:
     """Debt and debt-weighted rate per group of :func:`stablecoin_vaults`.
 
@@ -181,10 +192,10 @@ def vault_borrow_rollup(vaults: DataFrame, by: Sequence[str] = BLOCK_AND_COIN) -
     )
 
 
-def fluid_debts(read: TableReader, distinct: bool) -> DataFrame:
-    """The stored vaults' rollup; with ``distinct``, a repeated snapshot counts once."""
-    vaults = stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS)).drop("debt_token")
-    return vault_borrow_rollup(vaults.distinct() if distinct else vaults)
+def fluid_debts(vaults: DataFrame, addresses: Mapping[str, str], distinct: bool) -> DataFrame:
+    """The rollup of raw vault rows; with ``distinct``, a repeated snapshot counts once."""
+    owing = stablecoin_vaults(vaults, addresses).drop("debt_token")
+    return vault_borrow_rollup(owing.distinct() if distinct else owing)
 
 
 def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
@@ -211,7 +222,9 @@ def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
 def fluid_block_rates(read: TableReader) -> DataFrame:
     """Fluid's two sides once per lending token and block, on the timeline or not."""
     tokens = read(FLUID_FTOKEN_RAW).distinct()
-    return join_supply_borrow(tokens, fluid_debts(read, distinct=True)).selectExpr(
+    addresses = coin_addresses(read(ASSETS), FLUID_COINS)
+    debts = fluid_debts(read(FLUID_VAULT_RAW), addresses, distinct=True)
+    return join_supply_borrow(tokens, debts).selectExpr(
         "underlying",
         "block",
         "market_name",
@@ -245,16 +258,14 @@ def normalize_fluid(
 
 
 def normalize_silo(
-    snapshots: DataFrame, listed: DataFrame, assets: DataFrame, coin: str = SILO_COIN
+    snapshots: DataFrame, listed: DataFrame, addresses: Mapping[str, str], coin: str = SILO_COIN
 ) -> DataFrame:
     """Every silo, named if it is ``listed``, and reported under the address of ``coin``."""
-    address = stablecoin_filter(assets, "symbol", [coin]).selectExpr("max(addr)").scalar()
-    named = snapshots.join(listed, F.expr("silo_address = market"), "left")
     return to_canonical(
-        named.withColumn("coin_address", address),
+        snapshots.join(listed, F.expr("silo_address = market"), "left"),
         SILO,
         name="market_name",
-        asset="coin_address",
+        asset=_address_of(coin, addresses),
         supply=scale_fixed_point("total_deposits_with_interest", 6),
         borrow=scale_fixed_point("total_borrow_amount_with_interest", 6),
         supply_rate=scale_fixed_point("deposit_apy", 18),
@@ -277,21 +288,31 @@ def normalize(
     """
     read = cache(read)
 
-    def markets(protocol: Protocol) -> DataFrame:
-        listed = read(MARKETS).where(f"protocol = '{protocol.name}'")
-        # With one row per key, Spark drops a left join whose columns nobody asks for.
-        return listed.dropDuplicates(["market"]) if distinct_lookups else listed
+    @cache
+    def addresses() -> dict[str, str]:
+        return coin_addresses(read(ASSETS), [*FLUID_COINS, silo_coin])
+
+    def listed(protocol: Protocol) -> DataFrame:
+        markets = read(MARKETS).where(f"protocol = '{protocol.name}'")
+        return markets.selectExpr("market", "market_name", "underlying")
+
+    def compound(snapshots: DataFrame) -> DataFrame:
+        markets = listed(COMPOUND)
+        return normalize_compound(snapshots, markets.distinct() if distinct_lookups else markets)
+
+    def dolomite(snapshots: DataFrame) -> DataFrame:
+        return normalize_dolomite(snapshots, read(ASSETS))
 
     def fluid(tokens: DataFrame) -> DataFrame:
-        return normalize_fluid(tokens, fluid_debts(read, distinct_lookups), fluid_supply)
-
-    views = {
-        AAVE: normalize_aave,
-        COMPOUND: lambda snapshots: normalize_compound(snapshots, markets(COMPOUND)),
-        DOLOMITE: lambda snapshots: normalize_dolomite(snapshots, read(ASSETS)),
-        FLUID: fluid,
-        SILO: lambda snapshots: normalize_silo(snapshots, markets(SILO), read(ASSETS), silo_coin),
-    }
+        debts = fluid_debts(read(FLUID_VAULT_RAW), addresses(), distinct_lookups)
+        return normalize_fluid(tokens, debts, fluid_supply)
+
+    def silo(snapshots: DataFrame) -> DataFrame:
+        # With provably one row per key, Spark drops the join when no one asks for the names.
+        silos = listed(SILO).dropDuplicates(["market"]) if distinct_lookups else listed(SILO)
+        return normalize_silo(snapshots, silos, addresses(), silo_coin)
+
+    views = {AAVE: normalize_aave, COMPOUND: compound, DOLOMITE: dolomite, FLUID: fluid, SILO: silo}
     return union_all(views[protocol](read(protocol.tables[0])) for protocol in protocols)
 
 

@@ -1,6 +1,6 @@
-"""The hand-kept list of markets."""
+"""The hand-kept lists of markets and stablecoins."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,3 +12,15 @@ def market_registry(markets: DataFrame, protocols: Sequence[Protocol]) -> DataFr
     """Each market of the given protocols once."""
     names = quote_all(protocol.name for protocol in protocols)
     return markets.where(f"protocol IN ({names})").distinct()
+
+
+def coin_addresses(assets: DataFrame, symbols: Collection[str]) -> dict[str, str]:
+    """The address of each of a few coins; one that is not listed is left out.
+
+    Fetching them lets a filter on a token reach the Parquet scan, which a join would not.
+    """
+    rows = assets.where(f"symbol IN ({quote_all(symbols)})").take(len(symbols) + 1)
+    addresses = {row.symbol: row.addr for row in rows}
+    if len(addresses) < len(rows):
+        raise ValueError(f"assets lists one of {', '.join(symbols)} more than once")
+    return addresses

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldloom.jobs import publishing
 from yieldloom.operators import rates
 from yieldloom.operators.history import HISTORY_COLUMNS
+from yieldloom.operators.registry import coin_addresses
 from yieldloom.plans.inputs import reader
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, SILO
 from yieldloom.sources.schemas import ASSETS, COMPOUND_RAW, FLUID_VAULT_RAW
@@ -46,7 +47,8 @@ def vault_borrow_rollup(
 ) -> DataFrame:
     """Vault debt and its weighted borrow rate per block, for USDC and USDT."""
     read = reader(spark, data_dir, output_dir)
-    vaults = rates.stablecoin_vaults(read(FLUID_VAULT_RAW), read(ASSETS))
+    addresses = coin_addresses(read(ASSETS), rates.FLUID_COINS)
+    vaults = rates.stablecoin_vaults(read(FLUID_VAULT_RAW), addresses)
     return rates.vault_borrow_rollup(vaults, by=["block", "debt_token", "debt_token_name"])
 
 
