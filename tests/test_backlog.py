@@ -82,6 +82,13 @@ def test_one_protocols_grid_is_spread_over_tasks(spark, tmp_path):
     assert sum(sizes) == 400 and max(sizes) < 400 / 3
 
 
+def test_large_work_items_can_be_split_without_losing_a_market(spark):
+    work = spark.range(90).selectExpr("'silo' AS protocol", "1L AS block", "id AS market")
+    items = backlog.batch_markets_by_block(work, items_per_block=3).collect()
+    assert len(items) == 3
+    assert sorted(market for item in items for market in item.addresses) == list(range(90))
+
+
 def test_block_scope_reaches_the_scan_and_widens_to_a_range(spark, tmp_path, monkeypatch):
     store = make_store(spark, tmp_path, silo_raw=[{"block": block} for block in range(10)])
     wanted = store.read(SILO_RAW).where("block IN (2, 4, 7)")

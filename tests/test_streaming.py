@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import USDC, at, attempt, frame, land, make_store, stop_before, timeline
 from tests.comparing import assert_rows
 from yieldloom.analytics.alerts import silo_utilization, utilization_alerts
+from yieldloom.jobs.maintenance import compact
 from yieldloom.jobs.polls import API_LEDGER, stored_documents
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.protocols import SILO
@@ -115,13 +116,15 @@ def test_index_revises_only_touched_hours_and_survives_a_crash(
     assert_rows(spark.read.parquet(str(newest_write)).select("hour"), [(at(0),)])
 
 
-def test_fluid_sides_meet_whichever_comes_first(spark, tmp_path, deliver):
+def test_fluid_sides_meet_whichever_comes_first_also_after_compaction(spark, tmp_path, deliver):
     store = make_store(spark, tmp_path)
     early = vault("v", 1, 2)
     deliver(rates.stream_fluid_rates, store, fluid_vault_raw=[early], fluid_ftoken_raw=[token(2)])
     columns = ["block", "vaults", "total_borrow_f"]
     assert_rows(store.read(rates.LIVE_FLUID_RATES).select(columns), [(2, 0, 0.0)])
 
+    feeds = [schemas.FLUID_FTOKEN_RAW, schemas.FLUID_VAULT_RAW]
+    compact(store, rates.journal_of(rates.LIVE_FLUID_RATES, feeds))
     late = {"fluid_vault_raw": [early, vault("v", 2, 3)], "fluid_ftoken_raw": [token(1), token(2)]}
     deliver(rates.stream_fluid_rates, store, **late)
     assert_rows(store.read(rates.LIVE_FLUID_RATES).select(columns), [(1, 1, 2.0), (2, 1, 3.0)])

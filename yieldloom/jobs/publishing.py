@@ -8,20 +8,16 @@ from yieldloom.analytics.indexes import rate_breakdown
 from yieldloom.frames import union_all
 from yieldloom.operators.history import MARKET, market_history
 from yieldloom.operators.presentation import newest_first
-from yieldloom.operators.rates import MEASURES, market_rates
+from yieldloom.operators.rates import RATE_COLUMNS, market_rates
 from yieldloom.protocols import PROTOCOL_NAMES, PROTOCOLS
 from yieldloom.sources.csv_files import read_csv, write_csv
-from yieldloom.sources.schemas import TableReader
+from yieldloom.sources.schemas import Table, TableReader
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 VIEW_NAMES = (*(f"{name}_rates" for name in PROTOCOL_NAMES), "all_markets")
 
-EXPORT_SCHEMA = (
-    "sort_rank bigint, protocol string, hour timestamp_ntz, block_number bigint, "
-    "market_name string, debt_asset_address string, "
-    + ", ".join(f"{name} double" for name in MEASURES)
-)
+RATE_EXPORT = Table("rates_csv", {"sort_rank": "bigint", **RATE_COLUMNS}, key=())
 
 
 def register_views(read: TableReader) -> None:
@@ -72,4 +68,4 @@ def export_rates(read: TableReader, path: str) -> DataFrame:
         # A row's place in its file tells even exact copies apart, and is the same on a task retry.
         placed = rates.selectExpr("*", "_metadata.row_index AS place")
         write_csv(newest_first(placed, tie_breaker="place"), path)
-    return read_csv(rates.sparkSession, path, EXPORT_SCHEMA)
+    return read_csv(rates.sparkSession, path, RATE_EXPORT.ddl)

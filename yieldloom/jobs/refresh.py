@@ -4,13 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from yieldloom.analytics.indexes import hourly_rate_index
 from yieldloom.frames import aggregate, side_by_side
 from yieldloom.functions.literals import quote_all
 from yieldloom.jobs.capture import CaptureRun, capture, rows_by_block
+from yieldloom.jobs.rate_tables import HOURLY_RATE_INDEX, update_rate_tables
 from yieldloom.jobs.timeline import extend_timeline
-from yieldloom.operators.history import market_history
-from yieldloom.operators.rates import market_rates
 from yieldloom.protocols import PROTOCOL_NAMES
 from yieldloom.sources.node import Node
 from yieldloom.sources.store import Store
@@ -24,17 +22,11 @@ def refresh(store: Store, node: Node, clock: datetime | None = None) -> DataFram
     """
     extend_timeline(store, clock)
     run = capture(store, node)
-    index, _, _ = side_by_side(
+    side_by_side(
         store.spark,
-        [
-            lambda: store.publish(
-                "hourly_rate_index", hourly_rate_index(market_history(store.read))
-            ),
-            lambda: store.publish("all_markets", market_rates(store.read)),
-            lambda: store.publish("run_report", run_report(run)),
-        ],
+        [lambda: update_rate_tables(store), lambda: store.publish("run_report", run_report(run))],
     )
-    return index
+    return store.read(HOURLY_RATE_INDEX)
 
 
 def run_report(run: CaptureRun) -> DataFrame:

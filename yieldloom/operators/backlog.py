@@ -96,18 +96,18 @@ def pending_work(
     return live_market_grid(read(MARKETS), blocks, protocols)
 
 
-def batch_markets_by_block(work: DataFrame) -> DataFrame:
-    """One work item per protocol and block, listing its markets, for an outside worker.
+def batch_markets_by_block(work: DataFrame, items_per_block: int = 1) -> DataFrame:
+    """Work items for an outside worker, each listing markets to read at one protocol's block.
 
-    An item grows with the registry. The capture jobs never build such lists; they keep one row per
-    market and block.
+    An item grows with the registry, so split a large one by raising ``items_per_block``. The
+    capture jobs never build such lists; they keep one row per market and block.
     """
     return aggregate(
         work,
-        PROTOCOL_BLOCK,
+        [*PROTOCOL_BLOCK, f"pmod(xxhash64(market), {items_per_block}) AS item"],
         "sort_array(collect_list(market)) AS addresses",
         "count(*) AS market_count",
-    )
+    ).drop("item")
 
 
 def expected_snapshots(read: TableReader, protocols: Sequence[Protocol]) -> DataFrame:

@@ -33,7 +33,14 @@ MEASURES = (
     "net_supply_rate_f",
     "net_borrow_rate_f",
 )
-RATE_COLUMNS = ("protocol", "hour", "block_number", "market_name", "debt_asset_address", *MEASURES)
+RATE_COLUMNS = {
+    "protocol": "string",
+    "hour": "timestamp_ntz",
+    "block_number": "bigint",
+    "market_name": "string",
+    "debt_asset_address": "string",
+    **dict.fromkeys(MEASURES, "double"),
+}
 
 # The stablecoins that each protocol's view reports.
 AAVE_SYMBOLS = ("usdc", "usdt", "dai", "gho", "usdc.e")

@@ -84,4 +84,4 @@ def export_rates_newest_first(
 ) -> DataFrame:
     """Export all rates as CSV files, newest hour first."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return publishing.export_rates(store.read, store.new_path("rates_csv"))
+    return publishing.export_rates(store.read, store.new_path(publishing.RATE_EXPORT.name))

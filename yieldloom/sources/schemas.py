@@ -12,8 +12,8 @@ WIDE = "decimal(38,0)"
 class Table:
     """A table's name, its columns with their SQL types, and its key.
 
-    Rows that agree on the key are copies. A table that is not ``required`` reads as empty until
-    its first write.
+    In an input table, rows that agree on the key are copies. In a derived one, they are revised
+    together. A table that is not ``required`` reads as empty until its first write.
     """
 
     name: str

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from yieldloom.frames import empty_frame
+from yieldloom.frames import aggregate, empty_frame
 from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope
 from yieldloom.sources.folder import Folder
 from yieldloom.sources.schemas import SnapshotTable, Table
@@ -189,13 +189,10 @@ class Store:
 
     def _revised(self, table: Table, rows: DataFrame, upserts: Sequence[str]) -> DataFrame:
         revisions = self._parquet(f"{table.ddl}, _revision bigint", upserts)
-        by_age = f"PARTITION BY {', '.join(table.key)} ORDER BY _revision DESC"
-        newest = (
-            revisions.selectExpr("*", f"row_number() OVER ({by_age}) AS _age")
-            .where("_age = 1")
-            .drop("_age", "_revision")
-        )
-        return newest.unionByName(rows.join(revisions, list(table.key), "left_anti"))
+        key = list(table.key)
+        newest = aggregate(revisions, key, "max(_revision) AS _revision")
+        revised = revisions.join(newest, [*key, "_revision"], "left_semi").drop("_revision")
+        return rows.join(newest, key, "left_anti").unionByName(revised).selectExpr(*_quoted(table))
 
 
 def _quoted(table: Table) -> list[str]:

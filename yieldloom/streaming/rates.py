@@ -1,6 +1,7 @@
 """Rates and vault state, revised as snapshots arrive in any order."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldloom.analytics.indexes import hourly_rate_index
 from yieldloom.analytics.vaults import latest_vaults
 from yieldloom.frames import union_all
-from yieldloom.functions.weighting import INDEX_NAMES
+from yieldloom.jobs.rate_tables import HOURLY_RATE_INDEX
 from yieldloom.operators.history import market_history
 from yieldloom.operators.rates import fluid_block_rates
 from yieldloom.sources.blocks import BlockScope
@@ -24,15 +25,7 @@ from yieldloom.sources.schemas import (
 from yieldloom.sources.store import Store
 from yieldloom.streaming.landing import Landing
 
-LIVE_RATE_INDEX = Table(
-    "live_rate_index",
-    {
-        "hour": "timestamp_ntz",
-        "markets": "bigint",
-        **dict.fromkeys(("total_supply", "total_borrow", *INDEX_NAMES), "double"),
-    },
-    key=("hour",),
-)
+LIVE_RATE_INDEX = replace(HOURLY_RATE_INDEX, name="live_rate_index")
 
 LIVE_FLUID_RATES = Table(
     "live_fluid_rates",
