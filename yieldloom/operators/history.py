@@ -27,7 +27,9 @@ BY_MARKET = "PARTITION BY market_id, protocol"
 MARKET_HASH = "hash(protocol, market_id) AS market_hash"
 
 
-def to_history(rates: DataFrame, timeline: DataFrame, assets: DataFrame) -> DataFrame:
+def to_history(
+    rates: DataFrame, timeline: DataFrame, assets: DataFrame, where: str = "true"
+) -> DataFrame:
     """One row per market and hour from normalised snapshots, with coin and utilisation."""
     coins = assets.selectExpr("lower(addr) AS coin_address", "symbol")
     labelled = attach_hour(rates, timeline, how="inner").join(
@@ -45,13 +47,19 @@ def to_history(rates: DataFrame, timeline: DataFrame, assets: DataFrame) -> Data
     )
     # Copies share their coin. Listing it as a key leaves only numbers in the aggregation buffer,
     # which keeps this a hash aggregation, and unused measures are still pruned from the scans.
-    return rows.dropDuplicates([*MARKET, "hour", "coin"])
+    return rows.where(where).dropDuplicates([*MARKET, "hour", "coin"])
 
 
-def market_history(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
-    """The history straight from the raw tables: ``HISTORY_COLUMNS`` and ``unit_value``."""
+def market_history(
+    read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS, where: str = "true"
+) -> DataFrame:
+    """The history straight from the raw tables: ``HISTORY_COLUMNS`` and ``unit_value``.
+
+    Give a selective condition on the measures as ``where``. Spark cannot move it ahead of the
+    shuffle that removes repeats by itself.
+    """
     rates = normalize(read, protocols, distinct_lookups=True)
-    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS))
+    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS), where)
 
 
 def market_series(history: DataFrame, *columns: str, where: str = "true") -> DataFrame:

@@ -45,7 +45,9 @@ def high_utilization_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stretches in which a market was at least 95% lent out."""
-    return markets.high_utilization_episodes(history(spark, data_dir, output_dir))
+    read = reader(spark, data_dir, output_dir)
+    tight = market_history(read, where=f"utilization >= {markets.TIGHT_UTILIZATION}D")
+    return markets.high_utilization_episodes(tight)
 
 
 def silo_utilization_alerts(

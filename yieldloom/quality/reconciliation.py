@@ -18,7 +18,7 @@ def api_chain_reconciliation(
 
     This is an as-of join. Polls and snapshots are merged into one row per vault and hour, along
     which the last snapshot is carried forward, so a vault that is polled very often adds nothing
-    to the window.
+    to the window. All snapshots before the first poll collapse into one ahead of the shuffle.
     """
     key = ["vault", "hour_number"]
     reported = documents.selectExpr(
@@ -28,10 +28,15 @@ def api_chain_reconciliation(
         f"floor(ingest_timestamp / {SECONDS_PER_HOUR}) AS hour_number",
         f"IF(total_borrow RLIKE {_AMOUNT}, try_cast(total_borrow AS {WIDE}), NULL) AS api_borrowed",
     )
-    snapshots = attach_hour(vaults, timeline, "block", "inner").selectExpr(
+    first_poll, last_poll = reported.selectExpr(
+        "coalesce(min(hour_number), 0)", "coalesce(max(hour_number), 0)"
+    ).first()
+    taken = epoch_hours("hour")
+    relevant_hours = timeline.where(f"{taken} <= {last_poll}")
+    snapshots = attach_hour(vaults, relevant_hours, "block", "inner").selectExpr(
         "lower(vault) AS vault",
-        f"{epoch_hours('hour')} AS hour_number",
-        "struct(vault AS spelling, hour, total_borrowed) AS snapshot",
+        f"greatest({taken}, {first_poll}) AS hour_number",
+        f"struct(-{taken} AS age, vault AS spelling, hour, total_borrowed) AS snapshot",
         "false AS polled",
     )
     vault_hours = aggregate(

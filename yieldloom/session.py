@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""A Spark session for the command line. No result depends on these settings."""
 
 from collections.abc import Mapping
 
