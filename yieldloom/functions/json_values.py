@@ -10,6 +10,7 @@ exactly one array.
 from yieldloom.functions.literals import quote
 
 _MARK = "s"
+_LEADING_MARK = quote(rf"\A{_MARK}")
 _STRING = quote(r'"((?:[^"\\]++|\\.)*+)"')
 _MARKED_STRING = quote(f'"{_MARK}$1"')
 _UNSIGNED_INTEGER = quote(r"\A[ \t\r\n]*(0|[1-9][0-9]{0,37})[ \t\r\n]*\z")
@@ -43,6 +44,6 @@ def checked_value(item: str, sql_type: str) -> str:
     A string column takes a JSON string. Any other takes a non-negative JSON integer that fits.
     """
     if sql_type == "string":
-        return f"CASE WHEN startswith({item}, '{_MARK}') THEN substring({item}, 2) END"
+        return f"get(split({item}, {_LEADING_MARK}, 2), 1)"
     digits = f"regexp_extract({item}, {_UNSIGNED_INTEGER}, 1)"
     return f"string(try_cast({digits} AS {sql_type}))"
