@@ -65,12 +65,20 @@ def collateral_exposure(
             f"{scale_fixed_point('total_borrow_amount_with_interest', 6)} AS debt",
         )
     )
-    return aggregate(
-        vault_debts.unionByName(silo_debts).where("debt > 0"),
-        ["day", "protocol", "coin", "coalesce(collateral, 'unknown') AS collateral"],
-        "count(*) AS markets",
-        "sum(debt) AS debt",
-    ).selectExpr("*", "debt / sum(debt) OVER (PARTITION BY day, protocol, coin) AS debt_share")
+    group = ["day", "protocol", "coin"]
+    exposures = stage(
+        aggregate(
+            vault_debts.unionByName(silo_debts).where("debt > 0"),
+            [*group, "coalesce(collateral, 'unknown') AS collateral"],
+            "count(*) AS markets",
+            "sum(debt) AS debt",
+        )
+    )
+    # A coin may be backed by any number of tokens, so its total is joined rather than windowed.
+    totals = aggregate(exposures, group, "sum(debt) AS total")
+    return exposures.join(totals, group, "left").selectExpr(
+        *exposures.columns, "debt / total AS debt_share"
+    )
 
 
 def collateral_chain_depth(vaults: DataFrame, assets: DataFrame) -> DataFrame:

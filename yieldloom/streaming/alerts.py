@@ -69,10 +69,11 @@ def revise_alerts(store: Store, readings: DataFrame) -> None:
 
 def _replay_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per silo, its oldest new block, or the start of the alert that was open at that block."""
-    oldest = aggregate(arrived, ["silo_address"], "min(block) AS oldest")
-    still_open = "closed_block IS NULL OR closed_block >= oldest"
-    return aggregate(
-        oldest.join(alerts, "silo_address", "left"),
-        ["silo_address"],
-        f"min(least(oldest, IF({still_open}, opened_block, NULL))) AS replay_from",
+    oldest = aggregate(arrived, ["silo_address"], "min(block) AS block")
+    not_yet_closed = (
+        alerts.join(oldest, "silo_address")
+        .where("closed_block IS NULL OR closed_block >= block")
+        .selectExpr("silo_address", "opened_block AS block")
     )
+    candidates = oldest.unionByName(not_yet_closed)
+    return aggregate(candidates, ["silo_address"], "min(block) AS replay_from")
