@@ -87,6 +87,19 @@ def test_analysis_matches_its_statement(history, many_tasks, analysis):
     assert_matches_sql(analysis(history), database, sql)
 
 
+def test_share_that_is_reached_exactly_counts(spark, many_tasks):
+    debts = [0.1, 0.7, 2851384.023841, 1e30 / 3]
+    rows = [
+        {"hour": at(hour), "coin": "DAI", "total_borrow_f": debt, "borrow_rate_f": float(place)}
+        for hour, debt in enumerate(debts)
+        for place in range(1, 101)
+    ]
+    result = robust.weighted_rate_percentiles(frame(spark, HISTORY, rows))
+    assert_rows(
+        result.select("p01", "p25", "p50", "p75", "p99"), [(1.0, 25.0, 50.0, 75.0, 99.0)] * 8
+    )
+
+
 def capped_by_iteration(members):
     """The capped index of (supply, rate) pairs, by handing out excess weight in exact fractions."""
     cap, fixed = Fraction(3, len(members)), set()
