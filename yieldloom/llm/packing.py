@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import as_binaries, bounds_of, owners, ranges, text_chunks
 from yieldloom.llm.columns import id_and_text
-from yieldloom.llm.tokenizing import SharedTokenizer
+from yieldloom.llm.tokenizing import ENCODE_BYTES, SharedTokenizer
 from yieldloom.operators.ordered import running_totals
 from yieldloom.sources.scratch import stage
 
@@ -150,7 +150,7 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
 def _cut(
     tokenizer: SharedTokenizer, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, ENCODE_BYTES):
         ids, bounds = tokenizer.get().encode(chunk["text"], end_id)
         doc_tokens = np.diff(bounds)
         pieces = -(-doc_tokens // capacity)

@@ -19,7 +19,7 @@ from yieldloom.frames import aggregate
 from yieldloom.llm.arrays import as_binaries, bounds_of, text_chunks
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.range_coder import decode_blocks, encode_blocks
-from yieldloom.llm.tokenizing import SharedTokenizer
+from yieldloom.llm.tokenizing import ENCODE_BYTES, SharedTokenizer
 
 _SEGMENT_SCHEMA = (
     "offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -93,7 +93,8 @@ def _encode_shard(
         return _Segment(chunk["doc_id"], np.diff(bounds), padded.reshape(-1, block_ids))
 
     offset = 0
-    for group in _groups(map(tokenize, text_chunks(batches)), lambda segment: segment.blocks.size):
+    segments = map(tokenize, text_chunks(batches, ENCODE_BYTES))
+    for group in _groups(segments, lambda segment: segment.blocks.size):
         coded = iter(encode_blocks([block for segment in group for block in segment.blocks]))
         for doc_ids, lengths, blocks in group:
             row = {

@@ -7,21 +7,25 @@ is asked once per distinct word and the answers are spread over the text with Ar
 import json
 import os
 import re
-import string
 from array import array
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from yieldloom.llm.arrays import from_binaries
-from yieldloom.llm.words import BLANK_BYTES, Words, among, split_words
+from yieldloom.llm.arrays import as_binaries, from_binaries
+from yieldloom.llm.word_cache import WordCache
+from yieldloom.llm.words import BLANK_BYTES, Words, join_texts, word_edges
 
 ID_TYPE = "<u4"
+# Text tokenized at once: little enough for its arrays to stay in the processor's cache.
+ENCODE_BYTES = 1 << 20
+
+_PRE_TOKEN_END = b"\xff"
 # Stands for any added token among pre-tokens; no real pre-token is empty.
 _ADDED_TOKEN = ""
 
@@ -80,60 +84,42 @@ class SharedTokenizer:
         return held["opened"]
 
 
-class _Memo(dict):
-    """Remembers a function's answers for short strings, in bounded memory."""
-
-    ENTRIES = 690_000
-    KEY_CHARS = 32
-
-    def __init__(self, function: Callable[[str], object]):
-        self._function = function
-
-    def __missing__(self, key: str) -> object:
-        answer = self._function(key)
-        if len(key) <= self.KEY_CHARS:
-            if len(self) >= self.ENTRIES:
-                # Frequent words come early, so the newest entries are the least useful.
-                for _ in range(self.ENTRIES // 4):
-                    self.popitem()
-            self[key] = answer
-        return answer
-
-    def answers(self, keys: pa.Array) -> list:
-        return list(map(self.__getitem__, keys.to_numpy(zero_copy_only=False)))
-
-
 class _CachingTokenizer:
     """Tokenizes batches unit by unit. A unit is a word where that is exact, and else a text."""
 
     def __init__(self):
-        self._known_ids = _Memo(lambda unit: array("I", self._ids(unit)).tobytes())
-        self._known_pre_tokens = _Memo(lambda unit: tuple(self._pre_tokens(unit)))
+        self._known_ids = WordCache(lambda unit: array("I", self._ids(unit)).tobytes())
+        self._known_pre_tokens = WordCache(
+            lambda unit: b"".join([part.encode() + _PRE_TOKEN_END for part in self._pre_tokens(unit)])
+        )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the bounds of each text's ids."""
-        units = self._units(texts)
-        known = [*self._known_ids.answers(units.vocabulary), array("I", [end_id]).tobytes()]
-        codes = np.insert(units.codes, units.bounds[1:], len(known) - 1)
-        ids, unit_bounds = from_binaries(pa.array(known, pa.large_binary()).take(codes), "=u4")
-        bounds = unit_bounds[units.bounds + np.arange(len(units.bounds))]
-        return ids.astype(ID_TYPE, copy=False), bounds
+        ids, bounds = self._look_up(texts, self._known_ids, "=u4")
+        ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
+        return ended, bounds + np.arange(len(bounds))
 
     def pre_tokenize(self, texts: pa.Array) -> Words:
         """The strings that the tokenizer's model would split into pieces."""
-        units = self._units(texts)
-        listed = pa.array(self._known_pre_tokens.answers(units.vocabulary), pa.list_(pa.string()))
-        distinct = listed.values.dictionary_encode()
-        spread = pa.ListArray.from_arrays(listed.offsets, distinct.indices).take(units.codes)
-        bounds = spread.offsets.to_numpy()[units.bounds]
-        return Words(distinct.dictionary, spread.values.to_numpy(), bounds)
+        data, bounds = self._look_up(texts, self._known_pre_tokens, "u1")
+        edges = np.append(0, np.flatnonzero(data == ord(_PRE_TOKEN_END)) + 1)
+        distinct = as_binaries(data, edges).dictionary_encode()
+        vocabulary = pc.binary_slice(distinct.dictionary, 0, -1).view(pa.string())
+        return Words(vocabulary, distinct.indices.to_numpy(), np.searchsorted(edges, bounds))
 
     def count_pieces(self, pre_token: str) -> int:
         """How many ids one of those strings becomes."""
         raise NotImplementedError
 
-    def _units(self, texts: pa.Array) -> Words:
-        return Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+    def _look_up(self, texts: pa.Array, cache: WordCache, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+        """The answers for all units, one after the other, and the bounds of each text's."""
+        data, text_bounds = join_texts(texts)
+        starts, ends = self._units(data, text_bounds)
+        values, unit_bounds = from_binaries(cache.answers(data, starts, ends), dtype)
+        return values, unit_bounds[np.searchsorted(starts, text_bounds)]
+
+    def _units(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return text_bounds[:-1], text_bounds[1:] - 1
 
     def _ids(self, unit: str) -> list[int]:
         raise NotImplementedError
@@ -170,13 +156,14 @@ class _JsonTokenizer(_CachingTokenizer):
     def count_pieces(self, pre_token: str) -> int:
         return 1 if pre_token == _ADDED_TOKEN else len(self._pieces(pre_token))
 
-    def _units(self, texts: pa.Array) -> Words:
-        def before_stops(data: bytes) -> np.ndarray:
-            return among(data, string.ascii_letters.encode())[:-1] & among(data, b".,")[1:]
-
+    def _units(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
-            return super()._units(texts)
-        return split_words(texts, BLANK_BYTES, lower=False, also_between=before_stops)
+            return super()._units(data, text_bounds)
+        codes = np.frombuffer(data, np.uint8)
+        letter_ends = (codes | 0x20) - ord("a") < 26
+        letter_ends[1:] |= (codes[:-1] == 0xC3) & (codes[1:] | 0x20 != "÷".encode()[1])
+        stops = (codes == ord(".")) | (codes == ord(","))
+        return word_edges(data, BLANK_BYTES, letter_ends[:-1] & stops[1:])
 
     def _plain_word(self, unit: str) -> str | None:
         """The single pre-token of a unit that needs no more than lower-casing."""
@@ -211,13 +198,10 @@ class _PieceTokenizer(_CachingTokenizer):
         pieces = map(self._library.id_to_piece, range(len(self._library)))
         spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
         self._pre_token = re.compile("(?s).+" if spans_words else "▁+[^▁]*|[^▁]+")
-        self._verbatim = SentencePieceProcessor(model_proto=file)
-        self._verbatim.override_normalizer_spec(
-            add_dummy_prefix=False, remove_extra_whitespaces=False
-        )
+        self._added_prefix = self._library.normalize("a").removesuffix("a")
 
     def count_pieces(self, pre_token: str) -> int:
-        return len(self._verbatim.encode(pre_token))
+        return max(1, len(self._library.encode(pre_token.removeprefix(self._added_prefix))))
 
     def _ids(self, unit: str) -> list[int]:
         return self._library.encode(unit)

@@ -1,6 +1,5 @@
 """Cutting a batch of texts into words without making a Python object of each."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,44 +26,35 @@ def among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def split_words(
-    texts: pa.Array,
-    separators: bytes,
-    lower: bool = True,
-    also_between: Callable[[bytes], np.ndarray] | None = None,
-) -> Words:
-    """Split texts, none of them null, at the ASCII ``separators``, which include the space.
-
-    ``lower`` lower-cases A-Z. ``also_between`` marks further cuts between neighbouring bytes.
-    """
-    data, text_bounds = _joined(texts)
-    starts, ends = _word_edges(data, separators, also_between)
-    letters = np.frombuffer(data.translate(_LOWER_CASE if lower else None, separators), np.uint8)
+def split_words(texts: pa.Array, separators: bytes) -> Words:
+    """Lower-case A-Z and split at the ASCII ``separators``, which must include the space."""
+    data, text_bounds = join_texts(texts)
+    starts, ends = word_edges(data, separators)
+    letters = np.frombuffer(data.translate(_LOWER_CASE, separators), np.uint8)
     words = as_binaries(letters, bounds_of(ends - starts)).view(pa.string()).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, text_bounds))
 
 
 def word_offsets(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of :func:`split_words` starts and ends, in bytes of its own text."""
-    data, text_bounds = _joined(texts)
-    starts, ends = _word_edges(data, separators, None)
+    data, text_bounds = join_texts(texts)
+    starts, ends = word_edges(data, separators)
     origins = np.repeat(text_bounds[:-1], np.diff(np.searchsorted(starts, text_bounds)))
     return starts - origins, ends - origins
 
 
-def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
-    """All texts in one buffer, each followed by a space."""
+def join_texts(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """Texts, none of them null, in one buffer with a space after each; and their bounds in it."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
     data, bounds = from_binaries(spaced, "u1")
     return data.tobytes(), bounds
 
 
-def _word_edges(
-    data: bytes, separators: bytes, also_between: Callable[[bytes], np.ndarray] | None
+def word_edges(
+    data: bytes, separators: bytes, cuts: np.ndarray | bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start and end; ``cuts`` marks more edges between neighbours."""
     inside = ~among(data, separators)
-    cut = np.ones(len(data) + 1, bool)
-    cut[1:-1] = inside[1:] != inside[:-1]
-    if also_between:
-        cut[1:-1] |= also_between(data)
-    return np.flatnonzero(cut[:-1] & inside), np.flatnonzero(cut[1:] & inside) + 1
+    edges = np.ones(len(data) + 1, bool)
+    edges[1:-1] = (inside[1:] != inside[:-1]) | cuts
+    return np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
