@@ -17,18 +17,20 @@ import numpy as np
 from yieldloom.llm.arrays import bounds_of
 
 MAX_ID = 2**24 - 1
+MAX_BLOCK_IDS = 2**14
 
 _HEADER_BYTES = 12
 _DIGIT_BITS = 24
 _DIGIT = float(1 << _DIGIT_BITS)
 _LONG_GAP = 255
 
-_PAIR_SLOTS = 2048
-_FIRST_RECOUNT = 32
+_PAIR_BITS = 10
+_PAIR_HASH = np.uint16(40503)
+_FIRST_RECOUNT = 128
 _RECOUNT_GROWTH = 4
+_MASS_PER_COUNT = np.float32(32)
+_MAX_BONUS = np.float32(1 << 21)
 _LEARNING_RATE = np.float32(1 / 64)
-_MIN_ODDS = np.float32(1 / 4096)
-_MAX_ODDS = np.float32(32)
 # Starting odds of an order-1 and an order-2 guess, by how often in a row it has been seen.
 _FIRST_ODDS = np.array([[0, 1 / 16, 1 / 4, 1], [0, 1 / 16, 1 / 2, 2]], np.float32)
 
@@ -38,12 +40,12 @@ class CorruptBlockError(ValueError):
 
 
 class _Mixer:
-    """The probability of each block's next id, as a weighted sum of three predictions.
+    """The probability of each block's next symbol, as a weighted sum of three predictions.
 
-    Order 0 gives every id of the block's alphabet a mass of one plus its count so far. Orders 1 and
-    2 each guess the id that last followed the previous one or two ids, and add mass to it. How much
-    is learnt as the block goes, from each guess's share in the ids that came, and separately for
-    each level of confidence. Symbols number the alphabets of all lanes, one after the other.
+    Order 0 gives every symbol a mass in proportion to one plus its count so far. Orders 1 and 2 each
+    guess the symbol that last followed the previous one or two, and add a bonus to its mass. Bonuses
+    are learnt as the block goes, from the share that each had in the symbols that came, and
+    separately for each level of confidence.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
@@ -53,79 +55,94 @@ class _Mixer:
         self._counts = np.ones(alphabet_sizes.sum(), np.int64)
         self._counted = 0
         self._next_recount = _FIRST_RECOUNT
-        self._tabulate()
 
-        # One table holds both orders' guesses, each as four times its symbol plus its confidence.
-        unseen = (4 * self._first).astype(np.int32)
-        self._guesses = np.concatenate([unseen.repeat(alphabet_sizes), unseen.repeat(_PAIR_SLOTS)])
-        self._first_pair_slot = len(self._counts) + _PAIR_SLOTS * lanes
-        self._contexts = np.stack([self._first, self._first_pair_slot])
-        self._previous = np.zeros_like(lanes)
-        self._all_odds = np.tile(_FIRST_ODDS.ravel(), len(lanes))
-        self._first_odds = np.stack([8 * lanes, 8 * lanes + 4]).astype(np.int32)
+        # A symbol has three cells, which one memory access brings: the counts below it, its own,
+        # and the guess after it. A guess is four times a symbol plus a confidence. The guesses
+        # after hashed pairs follow.
+        self._table = np.zeros(3 * len(self._counts) + (len(lanes) << _PAIR_BITS), np.uint16)
+        pairs = 3 * len(self._counts) + (lanes << _PAIR_BITS)
+        self._first_cell = 3 * self._first
+        self._first_context = np.stack([self._first_cell + 2, pairs])
+        self._contexts = self._first_context.copy()
+        self._previous = np.zeros(len(lanes), np.uint16)
+        self._tabulate()
 
-    def _tabulate(self) -> None:
-        bounds = bounds_of(self._counts)
-        self._first_unit = bounds[self._first]
-        self._floors = (bounds[:-1] - self._first_unit.repeat(self._sizes)).astype(np.float32)
-        self._masses = self._counts.astype(np.float32)
-        self._base = (self._sizes + self._counted).astype(np.float32)
-        self._symbol_of_unit = None
+        self._bonuses = np.ceil(_FIRST_ODDS.ravel() * self._base[:, None]).ravel()
+        self._first_bonus = np.stack([8 * lanes, 8 * lanes + 4])
 
     def predict(self, history: np.ndarray) -> np.ndarray:
         """Mix the predictions that follow ``history`` (steps by lanes); returns the total mass."""
         if len(history) == self._next_recount:
-            recent = history[self._counted :].T.ravel()
-            self._counts += np.bincount(recent, minlength=len(self._counts))
-            self._counted = len(history)
-            self._next_recount *= _RECOUNT_GROWTH
-            self._tabulate()
-        entries = self._guesses.take(self._contexts)
-        self._guess, self._confidence = entries >> 2, entries & 3
-        self._odds_slots = (self._first_odds + self._confidence).astype(np.intp)
-        self._odds = self._all_odds.take(self._odds_slots)
-        self._bonus = np.floor(self._odds * self._base)
+            self._recount(history)
+        entries = self._table.take(self._contexts)
+        self._guess, self._confidence = entries // 4, entries & 3
+        self._bonus_slots = self._first_bonus + self._confidence.astype(np.intp)
+        self._bonus = self._bonuses.take(self._bonus_slots)
         self._total = self._base + self._bonus[0] + self._bonus[1]
         return self._total
 
     def locate(self, target: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``target``."""
-        if self._symbol_of_unit is None:
-            self._symbol_of_unit = np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
-        starts = self._floors.take(self._guess)
+        if self._symbol_of_count is None:
+            symbols = np.arange(len(self._counts)) - self._first.repeat(self._sizes)
+            self._symbol_of_count = symbols.astype(np.uint16).repeat(self._counts)
+        cells = self._first_cell + (3 * self._guess).astype(np.intp)
+        starts = self._table.take(cells).astype(np.float32) * _MASS_PER_COUNT
         swapped = self._guess[1] < self._guess[0]
         starts[0] += self._bonus[1] * swapped
         starts[1] += self._bonus[0] * ~swapped
-        passed = np.minimum(np.maximum(target - starts, 0), self._bonus)
-        unit = (target - passed[0] - passed[1]).astype(np.intp)
-        return self._symbol_of_unit.take(self._first_unit + unit)
+        passed = np.minimum(np.maximum(target, starts) - starts, self._bonus)
+        count = ((target - passed[0] - passed[1]) / _MASS_PER_COUNT).astype(np.intp)
+        return self._symbol_of_count.take(self._first_count + count)
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the symbols that came; returns the start and mass they were predicted with."""
-        index = symbols.astype(np.intp)
+        cells = self._first_cell + (3 * symbols).astype(np.intp)
         hit = self._guess == symbols
         won, below = self._bonus * hit, self._bonus * (self._guess < symbols)
-        mass = self._masses.take(index) + won[0] + won[1]
-        start = self._floors.take(index) + below[0] + below[1]
-
-        deserved = won * (self._total / (mass * self._base)) + _MIN_ODDS
-        odds = self._odds + _LEARNING_RATE * (deserved - self._odds)
-        self._all_odds[self._odds_slots] = np.minimum(odds, _MAX_ODDS)
-        self._guesses[self._contexts] = np.minimum(self._confidence, 2) * hit + (4 * symbols + 1)
-
-        own = index - self._first
-        self._contexts[0] = index
-        self._contexts[1] = self._first_pair_slot + (self._previous + own & _PAIR_SLOTS - 1)
-        self._previous = own * 773
+        start = self._table.take(cells) * _MASS_PER_COUNT + below[0] + below[1]
+        mass = self._table[1:].take(cells) * _MASS_PER_COUNT + won[0] + won[1]
+
+        bonus = (1 - _LEARNING_RATE) * self._bonus + won * (_LEARNING_RATE * self._total / mass)
+        self._bonuses[self._bonus_slots.ravel()] = np.minimum(np.ceil(bonus), _MAX_BONUS).ravel()
+        confirmed = (self._confidence - self._confidence // 3) * hit
+        self._table[self._contexts.ravel()] = (confirmed + (4 * symbols + 1)).ravel()
+
+        pair = (self._previous + symbols) * _PAIR_HASH // (1 << 16 - _PAIR_BITS)
+        np.add(cells, 2, out=self._contexts[0])
+        np.add(self._first_context[1], pair, out=self._contexts[1])
+        self._previous = symbols * _PAIR_HASH
         return start, mass
 
+    def _recount(self, history: np.ndarray) -> None:
+        recent = _transposed(history[self._counted :]) + self._first[:, None]
+        self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
+        self._counted = len(history)
+        self._next_recount *= _RECOUNT_GROWTH
+        before = self._base
+        self._tabulate()
+        grown = np.ceil(self._bonuses * (self._base / before).repeat(_FIRST_ODDS.size))
+        self._bonuses = np.minimum(grown, _MAX_BONUS)
+
+    def _tabulate(self) -> None:
+        totals = self._sizes + self._counted
+        self._first_count = bounds_of(totals)[:-1]
+        self._base = totals.astype(np.float32) * _MASS_PER_COUNT
+        self._symbol_of_count = None
+        # Sums wrap around, but their differences within a lane are right.
+        counts = self._counts.astype(np.uint16)
+        other_lanes = self._first_count.astype(np.uint16).repeat(self._sizes)
+        cells = self._table[: 3 * len(counts)].reshape(-1, 3)
+        cells[:, 0] = np.cumsum(counts, dtype=np.uint16) - counts - other_lanes
+        cells[:, 1] = counts
+
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress equally long blocks of little-endian 32-bit ids, none above ``MAX_ID``."""
+    """Compress equally long blocks of little-endian 32-bit ids."""
     alphabets, symbols = _number_symbols(blocks)
     steps, lanes = symbols.shape
     mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]))
-    digits = np.zeros((steps + 2, lanes), np.uint32)
+    digits = np.zeros((steps + 2) * lanes, np.uint32)
     cursors = np.arange(lanes)
     low, width = np.zeros(lanes), np.full(lanes, _DIGIT * _DIGIT)
     for step in range(steps):
@@ -136,20 +153,19 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
 
         narrow = (width < _DIGIT).nonzero()[0]
         scaled, at = low.take(narrow) / _DIGIT, cursors.take(narrow)
-        digit = np.floor(scaled)
-        digits.put(at, digit)
+        digits[at] = digit = scaled.astype(np.uint32)
         cursors[narrow] = at + lanes
         low[narrow] = (scaled - digit) * (_DIGIT * _DIGIT)
         width[narrow] *= _DIGIT
 
     # One more digit, followed by a zero, lies inside the final range.
-    digits.put(cursors, np.ceil(low / _DIGIT))
+    digits[cursors] = np.ceil(low / _DIGIT)
     used = cursors // lanes + 2
-    for place in range(used.max() - 1, 0, -1):
+    digits = digits.reshape(-1, lanes)[: used.max()]
+    for place in range(len(digits) - 1, 0, -1):
         digits[place - 1] += digits[place] >> _DIGIT_BITS
-    return [
-        _pack(blocks[lane], alphabets[lane], digits[: used[lane], lane]) for lane in range(lanes)
-    ]
+    streams = (own[:count] for own, count in zip(_transposed(digits), used, strict=True))
+    return list(map(_pack, blocks, alphabets, streams))
 
 
 def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
@@ -160,7 +176,7 @@ def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
     cursors = bounds_of([len(stream) for stream in streams])[:-1] + 1
     value = digits[cursors - 1] * _DIGIT + digits[cursors]
     width = np.full(len(blocks), _DIGIT * _DIGIT)
-    symbols = np.empty((block_ids, len(blocks)), np.int32)
+    symbols = np.empty((block_ids, len(blocks)), np.uint16)
     for step in range(block_ids):
         unit = np.floor(width / mixer.predict(symbols[:step]))
         symbols[step] = mixer.locate(np.floor(value / unit).astype(np.float32))
@@ -173,42 +189,50 @@ def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
         value[narrow] = value.take(narrow) * _DIGIT + digits.take(at)
         width[narrow] *= _DIGIT
 
-    alphabet = np.concatenate(alphabets)
     ids = np.empty((len(blocks), block_ids), "<u4")
-    for lane, checksum in enumerate(checksums):
-        ids[lane] = alphabet.take(symbols[:, lane])
-        if zlib.crc32(ids[lane]) != checksum:
+    for lane, own in enumerate(_transposed(symbols)):
+        ids[lane] = alphabets[lane].take(own)
+        if zlib.crc32(ids[lane]) != checksums[lane]:
             raise CorruptBlockError("a block decodes to other ids than were written")
     return ids
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 32):
+        result[:, start : start + 32] = matrix[start : start + 32].T
+    return result
+
+
 def _number_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's distinct ids, and all blocks as symbols, steps by lanes."""
+    """Each block's distinct ids, and each id's place among them, steps by lanes."""
     largest = int(max(block.max() for block in blocks))
-    if largest > MAX_ID:
-        raise ValueError(f"id {largest} is above {MAX_ID}")
-    alphabets, first = [], 0
-    symbols = np.empty((len(blocks[0]), len(blocks)), np.int32)
-    symbol_of = np.empty(largest + 1, np.int32)
+    if largest > MAX_ID or len(blocks[0]) > MAX_BLOCK_IDS:
+        raise ValueError(f"a block holds at most {MAX_BLOCK_IDS} ids, none above {MAX_ID}")
+    alphabets = []
+    symbols = np.empty((len(blocks), len(blocks[0])), np.uint16)
+    present, symbol_of = np.zeros(largest + 1, bool), np.empty(largest + 1, np.uint16)
     for lane, block in enumerate(blocks):
         ids = block.astype(np.intp)
-        present = np.zeros(largest + 1, bool)
         present[ids] = True
-        alphabet = np.flatnonzero(present)
-        symbol_of[alphabet] = np.arange(first, first + len(alphabet))
-        symbols[:, lane] = symbol_of.take(ids)
-        alphabets.append(alphabet)
-        first += len(alphabet)
-    return alphabets, symbols
+        alphabet = present.nonzero()[0]
+        present[alphabet] = False
+        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        symbols[lane] = symbol_of.take(ids)
+        alphabets.append(alphabet.astype(np.uint32))
+    return alphabets, _transposed(symbols)
 
 
 def _pack(ids: np.ndarray, alphabet: np.ndarray, digits: np.ndarray) -> bytes:
-    long_gaps, rest = np.divmod(np.diff(alphabet, prepend=0), _LONG_GAP)
-    ends = np.cumsum(long_gaps + 1)
-    gaps = np.full(ends[-1], _LONG_GAP, np.uint8)
-    gaps[ends - 1] = rest
-    stream = digits.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T
-    body = struct.pack("<II", zlib.crc32(ids), len(gaps)) + gaps.tobytes() + stream.tobytes()
+    steps = alphabet.copy()
+    steps[1:] -= alphabet[:-1]
+    long_gaps = steps // _LONG_GAP
+    places = (long_gaps + 1).cumsum(dtype=np.intp) - 1
+    gaps = np.full(places[-1] + 1, _LONG_GAP, np.uint8)
+    gaps[places] = (steps - long_gaps * _LONG_GAP).astype(np.uint8)
+    planes = [(digits >> shift).astype(np.uint8) for shift in (0, 8, 16)]
+    body = b"".join([struct.pack("<II", zlib.crc32(ids), len(gaps)), gaps, *planes])
     return struct.pack("<I", zlib.crc32(body)) + body
 
 
