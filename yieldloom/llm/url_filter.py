@@ -19,7 +19,8 @@ _SUFFIXES = {
     "domain": ("host", r"(?:^|\.)([^.]*\.[^.]*)\z"),
     "extension": ("path", r"\.([^./]*)\z"),
 }
-_PRIOR_EXAMPLES = 20
+# The statistics of a rarer suffix would hand the trees the labels of its few examples.
+_MIN_SUFFIX_EXAMPLES = 20
 _EXAMPLES_PER_TASK = 25_000
 
 
@@ -92,12 +93,11 @@ def train_url_model(
     if prior in (0, 1):
         return UrlModel(prior, {}, None)
 
-    smoothed = (F.sum("label") + prior * _PRIOR_EXAMPLES) / (F.count("*") + _PRIOR_EXAMPLES)
     suffixes = {
         name: stage(
-            examples.groupBy(_suffix(name)).agg(
-                smoothed.alias(f"{name}_blocked"), (F.count("*") / count).alias(f"{name}_share")
-            )
+            examples.groupBy(_suffix(name))
+            .agg(F.avg("label").alias(f"{name}_blocked"), F.count("*").alias(f"{name}_examples"))
+            .where(F.col(f"{name}_examples") >= _MIN_SUFFIX_EXAMPLES)
         )
         for name in _SUFFIXES
     }
@@ -173,5 +173,5 @@ def _with_features(urls: DataFrame, suffixes: Mapping[str, DataFrame], prior: fl
     for name, statistics in suffixes.items():
         urls = urls.select("*", _suffix(name)).join(F.broadcast(statistics), name, "left")
         features.append(F.coalesce(f"{name}_blocked", F.lit(prior)))
-        features.append(F.coalesce(f"{name}_share", F.lit(0.0)))
+        features.append(F.coalesce(f"{name}_examples", F.lit(0)))
     return urls.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
