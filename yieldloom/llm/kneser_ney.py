@@ -35,14 +35,14 @@ class ClassModel:
 class ModelPair:
     """A model for each of two classes.
 
-    Below its own continuation counts, each falls back on those of both classes together. So an
-    expression that one class has never shown is unlikely there, but not impossible.
+    Below its own continuation counts, each falls back on the counts of both classes together.
+    So an expression that one class has never shown is unlikely there, but not impossible.
     """
 
     def __init__(self, size: int, bigrams: np.ndarray, first: np.ndarray, second: np.ndarray):
         """``first`` and ``second`` count the distinct ``bigrams`` over ``size`` symbols."""
         order = np.argsort(bigrams)
-        shared = np.bincount(bigrams % size, minlength=size) + 1.0
+        shared = np.bincount(bigrams % size, first + second, size) + 1.0
         self.first = ClassModel(bigrams[order], first[order], shared / shared.sum())
         self.second = ClassModel(bigrams[order], second[order], shared / shared.sum())
 

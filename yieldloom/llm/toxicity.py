@@ -1,8 +1,8 @@
 """Scoring toxicity by how much better a toxic language model explains a text than an ordinary one.
 
-Toxic words are a few in a hundred even in toxic text, and the sampling noise of all other rare words
-would drown them. So both models read a text as symbols: the commonest words, the words and stems that
-lean to the toxic class, and one symbol for everything else.
+Toxic words are a few in a hundred even in toxic text, and what the two classes' samples happen to
+differ in otherwise, such as their mix of languages, would drown them. So the models' vocabulary is
+learnt too: the words and stems that lean to the toxic class. All other words share one symbol.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
-from yieldloom.llm.arrays import owners, text_chunks
+from yieldloom.llm.arrays import owners, run_bounds, text_chunks
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.kneser_ney import ModelPair
 from yieldloom.llm.shingles import smallest_shingles
@@ -24,9 +24,8 @@ from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, Words, split_words
 from yieldloom.sources.scratch import stage
 
 _OTHER, _START, _RESERVED = 0, 1, 2
-_STEM_CHARS = (6, 5, 4)
-_MAX_TERM_BYTES = 64
-_CALIBRATION_FOLDS = 5
+_TERM_CHARS = range(12, 2, -1)
+_COUNTING_BYTES = 2 << 20
 _CALIBRATION_BINS = 10_000
 
 
@@ -34,18 +33,16 @@ _CALIBRATION_BINS = 10_000
 class TrainingLimits:
     """The bounds on training, and so on the size of a model.
 
-    At most ``max_examples`` labels are drawn, by hash. A word or stem is a marker if toxic examples
-    use it ``min_lift`` times as much as ordinary ones, with a G statistic of ``min_evidence``. The
-    model keeps the ``common_words`` commonest words, the ``max_markers`` best markers, and their
-    ``max_bigrams`` commonest pairs.
+    At most ``max_examples`` labels are drawn, by hash. A word or stem gets a symbol if toxic
+    examples use it ``min_lift`` times as much as ordinary ones, with a G statistic of
+    ``min_evidence``. The model keeps the ``max_terms`` best and their ``max_bigrams`` commonest pairs.
     """
 
     max_examples: int = 500_000
-    common_words: int = 16
-    max_markers: int = 20_000
+    max_terms: int = 20_000
     max_bigrams: int = 1_000_000
     min_lift: float = 20.0
-    min_evidence: float = 12.0
+    min_evidence: float = 15.0
 
 
 @dataclass(frozen=True)
@@ -55,7 +52,7 @@ class ToxicityModel:
     terms: pa.Array
     classes: ModelPair
     slope: float = 100.0
-    intercept: float = -5.0
+    intercept: float = -4.0
 
     def log_ratio(self, text: Column) -> Column:
         """The toxic minus the ordinary log-likelihood per word; null for a text without words."""
@@ -86,19 +83,16 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    The curve is fitted on a fifth of the examples, scored by models of the rest; the final models
-    use them all. Copies and most near copies count once, or one much copied text would pass its
-    words off as toxic. Labels or ids that are null are skipped, and of conflicting labels the toxic
-    one wins. Without examples of both classes, every score is close to 0.
+    Copies and most near copies count once, or one much copied text would pass its words off as
+    toxic. Labels or ids that are null are skipped, and of conflicting labels the toxic one wins.
+    Without examples of both classes, every score is close to 0.
     """
     examples = _examples(docs, labels, limits.max_examples)
-    fold = F.pmod("signature", F.lit(_CALIBRATION_FOLDS))
-    trial = _fit(examples.where(fold != 0), limits)
-    ratio = trial.log_ratio(F.col("text"))
-    ratio_bin = F.round(F.tanh(ratio) * _CALIBRATION_BINS) / _CALIBRATION_BINS
-    held_out = examples.where(fold == 0).groupBy(ratio_bin.alias("ratio"), "toxic").count().dropna()
-    slope, intercept = _fit_curve(held_out.toArrow(), trial)
-    return replace(_fit(examples, limits), slope=slope, intercept=intercept)
+    model = _fit(examples, limits)
+    ratio = F.round(F.tanh(model.log_ratio(F.col("text"))) * _CALIBRATION_BINS) / _CALIBRATION_BINS
+    binned = examples.groupBy(ratio.alias("ratio"), "toxic").count().dropna()
+    slope, intercept = _fit_curve(binned.toArrow(), model)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -135,7 +129,7 @@ def _class_counts(examples: DataFrame, count: Callable[[pa.Array], tuple], key:
     """The sums, by key, of what ``count`` finds in ``toxic`` texts and in ``ordinary`` ones."""
 
     def by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _COUNTING_BYTES):
             for toxic in (True, False):
                 keys, uses = count(chunk["text"].filter(pc.equal(chunk["toxic"], toxic)))
                 yield pa.record_batch([keys, uses * toxic, uses * (not toxic)], names)
@@ -157,32 +151,38 @@ def _choose_terms(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
         own * F.coalesce(F.log(own / (share * total)), F.lit(0))
         for own, total in ((toxic, all_toxic), (ordinary, all_ordinary))
     )
-    short = counts.where(F.octet_length("term") <= _MAX_TERM_BYTES)
-    markers = (
-        short.where(toxic / all_toxic >= limits.min_lift * ordinary / all_ordinary)
+    chosen = (
+        counts.where(toxic / all_toxic >= limits.min_lift * ordinary / all_ordinary)
         .where(evidence >= limits.min_evidence)
         .orderBy(-evidence, "term")
-        .limit(limits.max_markers)
+        .limit(limits.max_terms)
     )
-    words = short.where(~F.col("term").endswith("-"))
-    common = words.orderBy(-share, "term").limit(limits.common_words)
-    return pc.unique(common.union(markers).toArrow()["term"]).sort()
+    return chosen.toArrow()["term"].combine_chunks()
 
 
-def _terms(words: Words) -> list[pa.Array]:
-    """For each word of the vocabulary, itself and then its ever shorter stems."""
-    whole = pc.utf8_lower(words.vocabulary)
-    stems = (pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_CHARS)
-    return [whole, *(pc.binary_join_element_wise(stem, "", "-") for stem in stems)]
+def _terms(words: Words) -> Iterator[pa.Array]:
+    """Ever shorter beginnings of each word of the vocabulary, or null if it is too short.
+
+    A space marks the end of a word, so the longest beginning of a short word is the word itself.
+    """
+    whole = pc.binary_join_element_wise(pc.utf8_lower(words.vocabulary), "", " ")
+    lengths = pc.utf8_length(whole)
+    for length in _TERM_CHARS:
+        long_enough = pc.if_else(pc.greater_equal(lengths, length), whole, None)
+        yield pc.utf8_slice_codeunits(long_enough, 0, length)
 
 
 def _count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each word and stem, and how many of the texts hold it."""
     words = split_words(texts, NON_ALPHANUMERIC_BYTES)
-    terms = pa.concat_arrays(_terms(words)).dictionary_encode()
-    term_of = terms.indices.to_numpy().reshape(len(_STEM_CHARS) + 1, -1)
-    held, _ = np.unique(owners(words.bounds) << 32 | term_of[:, words.codes], return_counts=True)
-    return terms.dictionary, np.bincount(held & 0xFFFFFFFF, minlength=len(terms.dictionary))
+    terms, holders, text = [], [], owners(words.bounds) << 32
+    for beginnings in map(pc.dictionary_encode, _terms(words)):
+        codes = beginnings.indices.fill_null(-1).to_numpy()[words.codes]
+        pairs = np.sort((text | codes)[codes >= 0])
+        held = pairs[run_bounds(pairs)[:-1]] & 0xFFFFFFFF
+        terms.append(beginnings.dictionary)
+        holders.append(np.bincount(held, minlength=len(beginnings.dictionary)))
+    return pa.concat_arrays(terms), np.concatenate(holders)
 
 
 def _bigrams(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
