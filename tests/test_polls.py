@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.building import Stop, at, frame, hour_row, make_store, stop_before, timeline
 from tests.comparing import assert_rows
 from yieldloom.jobs.polls import API_LEDGER, API_QUARANTINE, ingest_polls, stored_documents
 from yieldloom.operators import documents, wide_table
+from yieldloom.operators.flattening import parse_without_recursion
 from yieldloom.quality.reconciliation import api_chain_reconciliation
 from yieldloom.sources.schemas import API_POLLS, FLUID_VAULT_RAW, HOURLY_BLOCKS
 
@@ -65,6 +68,35 @@ def test_values_stay_as_written_at_any_depth(spark):
     )
 
 
+@pytest.mark.parametrize("depth", [2_000, 50_000])
+def test_deeply_nested_documents_are_stored_whole(spark, tmp_path, depth):
+    nested = '{"d":' * depth + "1.50" + "}" * depth
+    lists = "[" * depth + f'{nested},"x"' + "]" * depth
+    body = f'[{{"x": {nested}, "lists": {lists}}}]'
+    store = make_store(spark, tmp_path)
+    ingest_polls(store, frame(spark, API_POLLS, [poll(1, body), poll(2, body[:-1])]))
+    assert_rows(
+        store.read(API_LEDGER).select("poll_id", "outcome"), [(1, "stored"), (2, "bad_body")]
+    )
+    stored = wide_table.plain_columns(stored_documents(store)).first()
+    assert stored["x" + "_d" * depth] == 1.5 and stored["lists"] == lists
+
+
+JSON_PARTS = ["[", "]", "{", "}", ",", ":", " ", "1", "null", '"k"', '"k":', "[1]", '{"k":2}', "\f"]
+
+
+@settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
+@given(st.sampled_from(["%s", "[%s]", "{%s}"]), st.lists(st.sampled_from(JSON_PARTS), max_size=6))
+def test_reading_without_recursion_accepts_exactly_json(outline, parts):
+    def outcome(parse, *arguments):
+        try:
+            return parse(outline % "".join(parts), *arguments)
+        except ValueError:
+            return "rejected"
+
+    assert outcome(parse_without_recursion, json.JSONDecoder()) == outcome(json.loads)
+
+
 def test_fill_rate_counts_documents_without_fields(spark):
     polls = [poll(1, [{"a": 1}, {}, {"a": None}], seconds=10), poll(2, [{"a": "1"}], seconds=20)]
     assert_rows(

@@ -1,17 +1,21 @@
 """Storing polled web responses: documents in a table that follows the data, rejects aside."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import empty_frame, side_by_side
+from yieldloom.frames import side_by_side
+from yieldloom.operators import wide_table
 from yieldloom.operators.documents import parse_polls
 from yieldloom.operators.flattening import STORED
-from yieldloom.operators.wide_table import STAMP_COLUMNS, widen
 from yieldloom.sources.schemas import API_POLLS, Table
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 API_DOCUMENTS = "api_documents"
 
+# The merged schema of the documents, so that reading them needs no look at every file.
+API_COLUMNS = Table("api_columns", {"name": "string", "kind": "string"}, key=("name", "kind"))
+
 API_QUARANTINE = Table(
     "api_quarantine", {**API_POLLS.columns, "outcome": "string"}, key=("poll_id",)
 )
@@ -31,15 +35,14 @@ API_LEDGER = Table(
 
 def stored_documents(store: Store) -> DataFrame:
     """The document table in its storage form, merged across polls of all shapes."""
-    stored = store.read_undeclared(API_DOCUMENTS)
-    return empty_frame(store.spark, STAMP_COLUMNS) if stored is None else stored
+    return store.read(_document_table(wide_table.kinds_by_name(store.read(API_COLUMNS))))
 
 
 def ingest_polls(store: Store, polls: DataFrame) -> None:
     """Store or quarantine each poll that the ledger does not know yet.
 
-    The ledger is written last. A run that stopped before that is repeated, and each of the two
-    other tables skips the polls it already holds.
+    The ledger is written last. A run that stopped before that is repeated, and each of the
+    other tables skips what it already holds.
     """
     with staged(parse_polls(_unseen(polls, store.read(API_LEDGER)))) as parsed:
         side_by_side(
@@ -53,10 +56,25 @@ def _unseen(polls: DataFrame, stored: DataFrame) -> DataFrame:
     return polls.join(stored.selectExpr("poll_id").distinct(), "poll_id", "left_anti")
 
 
+def _document_table(kinds: dict[str, list[str]]) -> Table:
+    return Table(API_DOCUMENTS, wide_table.column_types(kinds), key=("poll_id", "position"))
+
+
 def _append_documents(store: Store, parsed: DataFrame) -> None:
-    stored = stored_documents(store)
-    rows = widen(_unseen(parsed, stored), stored.columns)
-    store.append(Table(API_DOCUMENTS, dict(rows.dtypes), key=("poll_id", "position")), rows)
+    known = wide_table.kinds_by_name(store.read(API_COLUMNS))
+    rows = wide_table.widen(_unseen(parsed, store.read(_document_table({}))), list(known))
+    own = wide_table.stored_kinds(rows)
+    new = [
+        {"name": name, "kind": kind}
+        for name, kinds in own.items()
+        for kind in kinds
+        if kind not in known.get(name, ())
+    ]
+    if new:
+        store.append(
+            API_COLUMNS, store.spark.createDataFrame(pa.Table.from_pylist(new)).coalesce(1)
+        )
+    store.append(_document_table(own), rows)
 
 
 def _quarantine(store: Store, parsed: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Flattening one web response. Runs in Python tasks, as no built-in walks JSON of unknown depth."""
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ FLATTENED_SCHEMA = """
 
 _SHAPE = pa.list_(pa.struct({"name": pa.string(), "kind": pa.string(), "documents": pa.int64()}))
 _POLLS_PER_BATCH = 32
+_NEXT_MARK = re.compile(r"[ \t\n\r]*(.?)", re.DOTALL)
 
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +33,10 @@ class _Float(str):
     """Any other JSON number exactly as written."""
 
 
+class _Mark(str):
+    """JSON punctuation."""
+
+
 _KINDS = {
     str: "string",
     _Integer: "integer",
@@ -74,19 +80,17 @@ def flatten_batches(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _flatten(status: int | None, body: str | None) -> _Response:
     if status is None or status >= 400:
         return _Response("http_error")
-    ends, paths, values = [], [], []
     try:
-        elements = json.loads(
-            body or "", parse_int=_Integer, parse_float=_Float, parse_constant=_reject_constant
-        )
-        if type(elements) is not list or any(type(element) is not dict for element in elements):
-            return _Response("bad_body")
-        for element in elements:
-            _collect_leaves(element, (), paths, values)
-            ends.append(len(paths))
-        texts = [v if v is None or isinstance(v, str) else _compact(v) for v in values]
-    except (ValueError, RecursionError):
+        elements = _parse(body or "")
+    except ValueError:
+        return _Response("bad_body")
+    if type(elements) is not list or any(type(element) is not dict for element in elements):
         return _Response("bad_body")
+    ends, paths, values = [], [], []
+    for element in elements:
+        _collect_leaves(element, paths, values)
+        ends.append(len(paths))
+    texts = [v if v is None or isinstance(v, str) else _compact(v) for v in values]
     names = {path: _storable("_".join(path)) for path in set(paths)}
     if len(set(names.values())) < len(names):
         return _Response("name_clash")
@@ -97,13 +101,76 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _collect_leaves(node: dict, path: tuple[str, ...], paths: list, values: list) -> None:
-    for key, value in node.items():
-        if type(value) is dict:
-            _collect_leaves(value, path + (key,), paths, values)
+def _parse(body: str) -> object:
+    decoder = json.JSONDecoder(
+        parse_int=_Integer, parse_float=_Float, parse_constant=_reject_constant
+    )
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        return parse_without_recursion(body, decoder)
+
+
+def parse_without_recursion(body: str, decoder: json.JSONDecoder) -> object:
+    """What ``decoder.decode`` gives, at any depth. The decoder reads only keys and plain values."""
+    position = 0
+
+    def upcoming() -> str:
+        nonlocal position
+        mark = _NEXT_MARK.match(body, position)
+        position = mark.start(1)
+        return mark[1]
+
+    def skip(mark: str, required: bool = False) -> bool:
+        nonlocal position
+        found = upcoming() == mark
+        if required and not found:
+            raise ValueError(f"expected {mark!r} at {position}")
+        position += found
+        return found
+
+    def begin_value() -> object:
+        nonlocal position
+        for mark, container in (("[", list), ("{", dict)):
+            if skip(mark):
+                unclosed.append(container())
+                return unclosed[-1]
+        value, position = decoder.raw_decode(body, position)
+        return value
+
+    unclosed: list[list | dict] = []
+    root = begin_value()
+    while unclosed:
+        node = unclosed[-1]
+        if skip("]" if type(node) is list else "}"):
+            unclosed.pop()
+            continue
+        if node:
+            skip(",", required=True)
+        if type(node) is list:
+            node.append(begin_value())
+        elif upcoming() == '"':
+            key = begin_value()
+            skip(":", required=True)
+            node[key] = begin_value()
         else:
-            paths.append(path + (key,))
+            raise ValueError(f"expected a key at {position}")
+    skip("", required=True)
+    return root
+
+
+def _collect_leaves(document: dict, paths: list, values: list) -> None:
+    path, unfinished = [], [iter(document.items())]
+    while unfinished:
+        for key, value in unfinished[-1]:
+            if type(value) is dict:
+                path.append(key)
+                unfinished.append(iter(value.items()))
+                break
+            paths.append((*path, key))
             values.append(value)
+        else:
+            del unfinished[-1], path[-1:]
 
 
 def _kind(value: object) -> str:
@@ -114,18 +181,22 @@ def _kind(value: object) -> str:
 
 def _compact(value: object) -> str:
     """JSON without white space and with numbers as written."""
-    match value:
-        case bool():
-            return "true" if value else "false"
-        case _Integer() | _Float():
-            return value
-        case list():
-            return f"[{','.join(map(_compact, value))}]"
-        case dict():
-            return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-        case str():
-            return json.encoder.encode_basestring(value)
-    return "null"
+    written, waiting = [], [value]
+    while waiting:
+        match value := waiting.pop():
+            case _Mark() | _Integer() | _Float():
+                written.append(value)
+            case str():
+                written.append(json.encoder.encode_basestring(value))
+            case list():
+                inner = [part for item in value for part in (_Mark(","), item)]
+                waiting += reversed([_Mark("["), *inner[1:], _Mark("]")])
+            case dict():
+                inner = [part for k, v in value.items() for part in (_Mark(","), k, _Mark(":"), v)]
+                waiting += reversed([_Mark("{"), *inner[1:], _Mark("}")])
+            case _:
+                written.append({True: "true", False: "false", None: "null"}[value])
+    return "".join(written)
 
 
 def _storable(text: str | None) -> str | None:

@@ -7,7 +7,7 @@ type from one poll to the next without a rewrite, and every value stays natively
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from yieldloom.frames import aggregate
 from yieldloom.operators.documents import poll_documents
 
 STAMP_COLUMNS = {"poll_id": "bigint", "position": "int", "ingest_timestamp": "bigint"}
-MAX_COLUMNS = 10_000
+
+# Spark's JSON reader limits the length of keys and values, so long names pass it as digests.
+_DIGEST_CHARS = 64
+_WHOLE_VALUES = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
 # Kinds of value and their stored types. Integers beyond 64 bits keep their digits as text.
 _KIND_TYPES = {
@@ -64,36 +67,42 @@ def column_names(fields: Iterable[str], stored: Sequence[str] = ()) -> dict[str,
     return names
 
 
-def _kinds_by_field(parsed: DataFrame) -> dict[str, list[str]]:
-    kinds = aggregate(
-        parsed.selectExpr("inline(shape)"),
-        ["name"],
-        "sort_array(collect_set(nullif(kind, 'null'))) AS kinds",
-    ).take(MAX_COLUMNS + 1)
-    if len(kinds) > MAX_COLUMNS:
-        raise ValueError(f"documents have over {MAX_COLUMNS} fields; keep them in the long form")
-    return {name: seen or ["string"] for name, seen in kinds}
+def kinds_by_name(fields: DataFrame) -> dict[str, list[str]]:
+    """The kinds that rows with ``name`` and ``kind`` give each name. This is a schema, not data."""
+    kinds = aggregate(fields, ["name"], "sort_array(collect_set(nullif(kind, 'null'))) AS kinds")
+    return {name: seen or ["string"] for name, seen in sorted(kinds.collect())}
+
+
+def column_types(kinds: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """The SQL types of a table in storage form whose columns have these kinds."""
+    return STAMP_COLUMNS | {
+        column: f"struct<{', '.join(f'`{kind}`: {_sql_type(kind)}' for kind in own)}>"
+        for column, own in kinds.items()
+    }
 
 
 def widen(parsed: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
     """Parsed polls' documents in storage form. Only the schema is brought out of the cluster."""
-    kinds = _kinds_by_field(parsed)
+    kinds = kinds_by_name(parsed.selectExpr("inline(shape)"))
     names = column_names(kinds, stored_columns)
     as_text, as_stored = StructType(), StructType()
     for field, column in names.items():
-        as_text.add(field, StructType([StructField(kind, StringType()) for kind in kinds[field]]))
+        key = field if len(field) < _DIGEST_CHARS else hashlib.sha256(field.encode()).hexdigest()
+        as_text.add(key, StructType([StructField(kind, StringType()) for kind in kinds[field]]))
         as_stored.add(column, StructType([StructField(k, _KIND_TYPES[k]) for k in kinds[field]]))
     # Going through JSON places each field in one step. A map lookup per column would search every
     # document once for every column, in generated code too long for the JVM to compile.
-    by_kind = "to_json(transform_values(fields, (name, field) -> map(field.kind, field.value)))"
+    keyed = f"transform_keys(fields, (k, v) -> IF(length(k) < {_DIGEST_CHARS}, k, sha2(k, 256)))"
+    by_kind = f"to_json(transform_values({keyed}, (name, field) -> map(field.kind, field.value)))"
     return (
         poll_documents(parsed)
-        .withColumn("fields", F.from_json(F.expr(by_kind), as_text).cast(as_stored))
+        .withColumn("fields", F.from_json(F.expr(by_kind), as_text, _WHOLE_VALUES).cast(as_stored))
         .selectExpr(*STAMP_COLUMNS, "fields.*")
     )
 
 
-def _stored_kinds(stored: DataFrame) -> dict[str, list[str]]:
+def stored_kinds(stored: DataFrame) -> dict[str, list[str]]:
+    """The kinds of each column of a frame in storage form."""
     return {
         column.name: column.dataType.fieldNames()
         for column in stored.schema
@@ -111,13 +120,13 @@ def plain_columns(stored: DataFrame) -> DataFrame:
         values = ", ".join(f"CAST(`{column}`.`{kind}` AS {common})" for kind in kinds)
         return f"coalesce({values}) AS `{column}`"
 
-    fields = sorted(_stored_kinds(stored).items())
+    fields = sorted(stored_kinds(stored).items())
     return stored.selectExpr(*STAMP_COLUMNS, *(plain(*field) for field in fields))
 
 
 def vault_documents(stored: DataFrame) -> DataFrame:
     """The well-known vault fields; one that is absent or of another type reads as null."""
-    kinds = _stored_kinds(stored)
+    kinds = stored_kinds(stored)
 
     def value(field: str, kind: str) -> str:
         column = column_names([field], stored.columns)[field]
