@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -123,6 +124,21 @@ def written_files(folder: Path, name: str) -> set[Path]:
     return set((folder / "output" / name).rglob("*"))
 
 
+def opened_buckets(rows: DataFrame, name: str) -> set[str]:
+    """The folders from which a frame reads the named table's files."""
+    return {file.split("/")[-2] for file in rows.inputFiles() if f"/{name}" in file}
+
+
+def spoil(folder: Path, name: str, bucket: int) -> None:
+    """Make a bucket's files unreadable, with their size and time kept, so opening one fails."""
+    files = list(folder.glob(f"output/{name}/*/block_bucket={bucket}/*.parquet"))
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -6,7 +6,6 @@ from tests.building import hour_row, make_store, timeline
 from tests.comparing import assert_rows, plan_of
 from yieldloom.operators import backlog, calls
 from yieldloom.protocols import PROTOCOLS, SILO
-from yieldloom.sources import blocks
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import SILO_RAW
 
@@ -89,11 +88,10 @@ def test_large_work_items_can_be_split_without_losing_a_market(spark):
     assert sorted(market for item in items for market in item.addresses) == list(range(90))
 
 
-def test_block_scope_reaches_the_scan_and_widens_to_a_range(spark, tmp_path, monkeypatch):
-    store = make_store(spark, tmp_path, silo_raw=[{"block": block} for block in range(10)])
-    wanted = store.read(SILO_RAW).where("block IN (2, 4, 7)")
-    listed = store.read(SILO_RAW, BlockScope(wanted))
-    assert "In(block" in plan_of(listed) and listed.count() == 3
-    monkeypatch.setattr(blocks, "MAX_LISTED_BLOCKS", 2)
-    assert store.read(SILO_RAW, BlockScope(wanted)).count() == 6
-    assert not BlockScope(wanted.where("block > 7"))
+def test_block_scope_reaches_the_scan_and_is_exact_at_any_size(spark, tmp_path):
+    store = make_store(spark, tmp_path, silo_raw=[{"block": block} for block in range(20_000)])
+    for condition, count in (("block IN (2, 4, 7)", 3), ("block % 3 = 0", 6_667)):
+        narrowed = store.read(SILO_RAW, BlockScope(store.read(SILO_RAW).where(condition)))
+        assert "LessThanOrEqual(block" in plan_of(narrowed)
+        assert narrowed.count() == narrowed.where(condition).count() == count
+    assert not BlockScope(store.read(SILO_RAW).where("block < 0"))

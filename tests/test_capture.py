@@ -5,15 +5,31 @@ import os
 import pytest
 from pyspark import TaskContext
 
-from tests.building import Stop, attempt, make_store, stop_before, timeline, written_files
+from tests.building import (
+    Stop,
+    attempt,
+    frame,
+    make_store,
+    spoil,
+    stop_before,
+    timeline,
+    written_files,
+)
 from tests.comparing import assert_matches_sql, assert_rows, load_tables
-from yieldloom.jobs.capture import backfill_markets, capture, rows_by_block
+from yieldloom.jobs.capture import (
+    WITHHELD_BLOCKS,
+    backfill_markets,
+    capture,
+    due_blocks,
+    rows_by_block,
+)
 from yieldloom.jobs.daily_index import DAILY_INDEX, merge_daily_index
 from yieldloom.plans import capture as plans
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.plans.sql import statement
 from yieldloom.protocols import COMPOUND, FLUID, SILO
-from yieldloom.sources.node import LiveNode
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET
+from yieldloom.sources.node import LiveNode, RecordedNode
 from yieldloom.sources.schemas import COMPOUND_RAW, FLUID_FTOKEN_RAW, FLUID_VAULT_RAW, SILO_RAW
 from yieldloom.sources.store import Store
 
@@ -62,6 +78,36 @@ def test_one_bad_answer_withholds_its_block_only_and_a_rerun_adds_nothing(spark,
     assert written_files(tmp_path, "silo_raw") == files
 
 
+def test_withheld_blocks_of_all_protocols_stay_listed_until_captured(spark, tmp_path):
+    site = {"market": "s", "protocol": "fluid", "contract": "0xT", "vault_contract": "0xR"}
+    late = [answer | {"attempt": 5} for answer in silo_answers("b", 1)]
+    log = [*silo_answers("a", 1), *late, *silo_answers("a", 2)]
+    store = make_store(
+        spark, tmp_path, markets=[*SILOS, site], hourly_blocks=timeline(1, 2), call_results=log
+    )
+
+    def assert_withheld(*silo_blocks):
+        expected = [("fluid", 1), ("fluid", 2), *(("silo", block) for block in silo_blocks)]
+        assert_rows(store.read(WITHHELD_BLOCKS).select("protocol", "block"), expected)
+
+    node = recorded_node(store)
+    capture(store, node, [FLUID])
+    capture(store, node, [SILO])
+    assert_withheld(1, 2)
+    capture(store, RecordedNode(node.log, max_attempts=8), [SILO])
+    assert_withheld(2)
+    backfill_markets(store, node, SILO)
+    assert_withheld()
+
+
+def test_blocks_known_to_be_stored_are_not_looked_up_again(spark, tmp_path):
+    store = make_store(spark, tmp_path, hourly_blocks=timeline(1, BLOCKS_PER_BUCKET))
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [{"silo_address": "a", "block": 1}]))
+    assert_rows(due_blocks(store, [SILO]).select("block"), [(BLOCKS_PER_BUCKET,)])
+    spoil(tmp_path, "silo_raw", bucket=0)
+    assert_rows(due_blocks(store, [SILO]).select("block"), [(BLOCKS_PER_BUCKET,)])
+
+
 def test_task_lost_while_calling_the_node_loses_and_repeats_nothing(spark, tmp_path):
     def send(block, calls):
         if block == 1 and TaskContext.get().attemptNumber() == 0:
@@ -162,6 +208,7 @@ def test_refresh_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
     published = Store(spark, data_dir, str(tmp_path)).read_undeclared
     assert_matches_sql(index, database, statement("hourly_rate_index"))
     assert_matches_sql(published("all_markets"), database, statement("all_markets"))
+    assert_matches_sql(spark.table("all_markets"), database, statement("all_markets"))
     assert_rows(published("run_report").drop("appended_rows"), verdicts)
 
 

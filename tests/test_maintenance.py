@@ -1,10 +1,8 @@
 """Validating and compacting the snapshot tables."""
 
 import json
-import re
-
-from tests.building import frame, make_store, timeline
-from tests.comparing import assert_rows, plan_of
+from tests.building import frame, make_store, opened_buckets, timeline
+from tests.comparing import assert_rows
 from yieldloom.jobs.maintenance import append_new, compact, validate_snapshots
 from yieldloom.quality.snapshots import accrual_index_regressions
 from yieldloom.sources.blocks import BLOCKS_PER_BUCKET, BlockScope
@@ -43,7 +41,7 @@ def test_compacted_table_takes_only_new_snapshots(spark, tmp_path):
 
     narrowed = store.read(SILO_RAW, BlockScope(frame(spark, SILO_RAW, [later])))
     assert_rows(narrowed, [later.values()])
-    assert re.search(r"PartitionFilters: .*block_bucket#\d+ = 1", plan_of(narrowed))
+    assert opened_buckets(narrowed, "silo_raw") == {"block_bucket=1"}
 
 
 def test_index_peak_carries_across_block_ranges_to_the_last_digit(spark):

@@ -81,6 +81,40 @@ def test_client_that_raises_fails_its_batch_and_not_the_job(spark):
     )
 
 
+def test_refused_connection_is_retried_like_a_failed_call(spark):
+    def node(refusals):
+        tries = iter(range(99))
+
+        def connect():
+            if next(tries) < refusals:
+                raise ConnectionRefusedError("down")
+            return lambda _block, calls: ["7"] * len(calls)
+
+        return LiveNode(connect, concurrency=1, retry_delay=0)
+
+    asked = reads(spark, ["m"], blocks=[1, 2])
+    assert_rows(outcomes(node(2).fetch(asked)), [("m", "answered", 3, "7", None)] * 2)
+    down = ("m", "failed", 4, None, "ConnectionRefusedError: down")
+    assert_rows(outcomes(node(4).fetch(asked)), [down] * 2)
+
+
+def test_client_that_has_died_is_replaced(spark):
+    def connect():
+        replies = iter([["7"]])
+        return lambda _block, _calls: next(replies)
+
+    answers = LiveNode(connect, concurrency=1, retry_delay=0).fetch(reads(spark, ["m"], [1, 2, 3]))
+    assert_rows(answers.select("status"), [("answered",)] * 3)
+
+
+def test_short_reply_fails_its_batch_and_not_the_job(spark):
+    node = LiveNode(lambda: lambda _block, _calls: ["7"], concurrency=1, retries=0)
+    assert_rows(
+        outcomes(node.fetch(reads(spark, ["a", "b"]))),
+        [(method, "failed", 1, None, "ValueError: 1 replies to 2 calls") for method in "ab"],
+    )
+
+
 def test_live_node_bounds_clients_and_batches(spark):
     def connect():
         client = uuid.uuid4().hex

@@ -1,5 +1,6 @@
 """The Parquet store and the scratch folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,9 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import frame, make_store, timeline, written_files
+from tests.building import frame, make_store, opened_buckets, timeline, written_files
 from tests.comparing import assert_rows
 from yieldloom.sources import store as store_module
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET
 from yieldloom.sources.schemas import CALL_RESULTS, HOURLY_BLOCKS, SILO_RAW, Table
 from yieldloom.sources.scratch import scratch_path, stage, staged
 from yieldloom.sources.store import SchemaMismatch, Store
@@ -82,6 +84,21 @@ def test_newest_upsert_wins_before_and_after_folding(spark, tmp_path, monkeypatc
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 2
 
 
+def test_fold_rewrites_only_the_buckets_that_were_revised(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_AFTER_UPSERTS", 2)
+    store, table = make_store(spark, tmp_path), replace(NOTES, bucketed_by="id")
+    far = BLOCKS_PER_BUCKET
+    expected = {-1: "first", 1: "first", far: "first", far + 1: "first"}
+    store.replace(table, notes(spark, expected))
+    for revision in ({far: "b"}, {2 * far: "c"}, {far + 1: "d"}, {far: "e"}, {1: "f"}):
+        store.upsert(table, notes(spark, revision))
+        expected |= revision
+        assert_rows(store.read(table), expected.items())
+    folded = [path.name for path in sorted(tmp_path.glob("output/notes/*-fold-*/block*"))]
+    assert folded == ["block_bucket=1", "block_bucket=2", "block_bucket=1"]
+    assert opened_buckets(store.read_buckets(table, [2]), "notes") == {"block_bucket=2"}
+
+
 def test_store_without_output_folder_refuses_to_write(spark, tmp_path):
     with pytest.raises(ValueError, match="read-only"):
         Store(spark, str(tmp_path)).append(NOTES, notes(spark, {1: "a"}))

@@ -1,12 +1,13 @@
 """The streams, stopped after every delivery and resumed from their checkpoints."""
 
+import json
 import random
 from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import USDC, at, attempt, frame, land, make_store, stop_before, timeline
+from tests.building import USDC, at, attempt, frame, land, make_store, spoil, stop_before, timeline
 from tests.comparing import assert_rows
 from yieldloom.analytics.alerts import silo_utilization, utilization_alerts
 from yieldloom.jobs.maintenance import compact
@@ -14,7 +15,7 @@ from yieldloom.jobs.polls import API_LEDGER, stored_documents
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.protocols import SILO
 from yieldloom.sources import schemas
-from yieldloom.sources.blocks import BLOCKS_PER_BUCKET
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET, BLOCKS_PER_STRETCH
 from yieldloom.streaming import alerts, ingest, rates
 from yieldloom.streaming.landing import Landing
 
@@ -95,6 +96,29 @@ def test_poll_that_lands_twice_is_stored_once(spark, tmp_path, deliver):
     assert_rows(stored_documents(store).select("a.integer", "b.integer"), [(1, None), (None, 1)])
 
 
+def test_poll_of_over_ten_thousand_fields_is_stored_beside_a_normal_one(spark, tmp_path, deliver):
+    store = make_store(spark, tmp_path)
+    normal = {"poll_id": 1, "ingest_timestamp": 5, "http_status": 200, "body": '[{"a":1}]'}
+    wide = normal | {"poll_id": 2, "body": json.dumps([{f"k{n}": n for n in range(10_001)}])}
+    deliver(ingest.stream_api_snapshots, store, api_polls=[normal, wide])
+    assert_rows(store.read(API_LEDGER), [(1, 5, "stored", 1, 1), (2, 5, "stored", 1, 10_001)])
+    values = stored_documents(store).select("a.integer", "k10000.integer")
+    assert_rows(values, [(1, None), (None, 10_000)])
+
+
+def test_large_batch_revises_its_one_hour_and_opens_no_other_bucket(spark, tmp_path, deliver):
+    far = BLOCKS_PER_BUCKET
+    blocks = [1, far + 1, far + 3, far + 5]
+    store = make_store(spark, tmp_path, hourly_blocks=timeline(*blocks))
+    deliver(rates.stream_rate_index, store, silo_raw=[silo("s", block, 1) for block in blocks])
+    spoil(tmp_path, "live_rate_index_journal", bucket=0)
+
+    stray = [silo("s", far + 2 * number, 1) for number in range(6_000)]
+    deliver(rates.stream_rate_index, store, silo_raw=[*stray, silo("t", far + 3, 1)])
+    newest_write = max(tmp_path.glob("output/live_rate_index/*"))
+    assert_rows(spark.read.parquet(str(newest_write)).select("hour", "markets"), [(at(2), 2)])
+
+
 def test_index_revises_only_touched_hours_and_survives_a_crash(
     spark, tmp_path, deliver, monkeypatch
 ):
@@ -164,8 +188,8 @@ def random_readings(dice):
         silo(name, number * spacing, dice.choice(levels), dice.choice([100] * 20 + [0, None]))
         for name, spacing, levels in [
             ("dense", 1, [10, 89, 90, 94, 95, 99]),
-            ("spread", BLOCKS_PER_BUCKET // 7, [10, 89, 90, 94, 95, 120, None]),
-            ("sticky", BLOCKS_PER_BUCKET // 3, [89, 97, *[92] * 20]),
+            ("spread", BLOCKS_PER_STRETCH // 7, [10, 89, 90, 94, 95, 120, None]),
+            ("sticky", BLOCKS_PER_STRETCH // 3, [89, 97, *[92] * 20]),
             ("sparse", BLOCKS_PER_BUCKET * 2, [89, 92, 92, 96]),
         ]
         for number in range(150)
@@ -193,6 +217,14 @@ def test_alert_table_is_right_after_every_batch(spark, tmp_path, deliver):
         assert_rows(alerts.current_alerts(store), alerts_one_reading_at_a_time(seen))
 
 
+def test_alert_that_stays_open_needs_no_old_readings(spark, tmp_path, deliver):
+    store = make_store(spark, tmp_path)
+    deliver(alerts.stream_utilization_alerts, store, silo_raw=[silo("s", 5, 96), silo("s", 6, 91)])
+    spoil(tmp_path, alerts.SILO_READINGS.name, bucket=0)
+    deliver(alerts.stream_utilization_alerts, store, silo_raw=[silo("s", BLOCKS_PER_BUCKET, 99)])
+    assert_rows(alerts.current_alerts(store), [("s", 5, None, 3, 0.99)])
+
+
 def test_late_reading_withdraws_the_alert_it_precedes(spark, tmp_path, deliver):
     store = make_store(spark, tmp_path)
     deliver(alerts.stream_utilization_alerts, store, silo_raw=[silo("s", 5, 96)])

@@ -6,10 +6,14 @@ from yieldloom.analytics.markets import TIGHT_UTILIZATION
 from yieldloom.frames import aggregate
 from yieldloom.functions.units import utilization
 from yieldloom.operators.ordered import EARLIER_ROWS
-from yieldloom.sources.blocks import block_bucket
+from yieldloom.sources.blocks import BLOCKS_PER_STRETCH, block_bucket
 
 RECOVERED_UTILIZATION = 0.90
 
+# The block range within which readings are summarised.
+SCOPE = f"{block_bucket('block', BLOCKS_PER_STRETCH)} AS scope"
+_SETTLED = "stretch > 0 AND closed_block IS NOT NULL"
+
 
 def silo_utilization(silos: DataFrame) -> DataFrame:
     """The utilisation of each silo snapshot that has one."""
@@ -30,12 +34,21 @@ def utilization_alerts(
     most one alert each. Stretches are summarised within each block range; only a range's first and
     last can continue next door, and only those meet in a window over the whole silo.
     """
+    return alerts_from_summaries(range_summaries(readings, opens_at, closes_below))
+
+
+def range_summaries(
+    readings: DataFrame,
+    opens_at: float = TIGHT_UTILIZATION,
+    closes_below: float = RECOVERED_UTILIZATION,
+) -> DataFrame:
+    """For each silo and ``SCOPE``: its first and last stretch, and those that hold an alert."""
     if closes_below > opens_at:
         raise ValueError("an alert cannot close above the level at which it opens")
     opens, closes = f"utilization >= {opens_at}D", f"utilization < {closes_below}D"
     single_readings = readings.distinct().selectExpr(
         "silo_address",
-        f"{block_bucket('block')} AS scope",
+        SCOPE,
         "block AS first_block",
         f"IF({opens}, block, NULL) AS opened_block",
         f"IF({closes}, block, NULL) AS closed_block",
@@ -43,10 +56,13 @@ def utilization_alerts(
         f"IF({opens}, 1L, 0L) AS snapshots",
         "utilization AS peak_utilization",
     )
-    within_ranges = _merge_stretches(single_readings)
-    settled = "stretch > 0 AND closed_block IS NOT NULL"
-    regrouped = within_ranges.where(f"opened_block IS NOT NULL OR NOT ({settled})").selectExpr(
-        f"IF({settled}, scope, NULL) AS scope", "* EXCEPT (scope, stretch)"
+    return _merge_stretches(single_readings).where(f"opened_block IS NOT NULL OR NOT ({_SETTLED})")
+
+
+def alerts_from_summaries(summaries: DataFrame) -> DataFrame:
+    """The alerts of the silos of which all :func:`range_summaries` are given."""
+    regrouped = summaries.selectExpr(
+        f"IF({_SETTLED}, scope, NULL) AS scope", "* EXCEPT (scope, stretch)"
     )
     return (
         _merge_stretches(regrouped)

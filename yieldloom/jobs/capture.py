@@ -2,7 +2,7 @@
 
 Answers are published as ``call_answers`` (and ``dependent_call_answers`` for a second phase) before
 anything is derived from them, so a lost executor cannot make two tables disagree about what the
-node said. ``withheld_blocks`` tells which blocks the latest run left pending, and why.
+node said. ``withheld_blocks`` tells which blocks any run has left pending, and why.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,24 @@ from yieldloom.operators.snapshots import build_snapshots
 from yieldloom.protocols import PROTOCOLS, REGISTERED_PROTOCOLS, Protocol
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.node import Node
-from yieldloom.sources.schemas import SnapshotTable, TableReader
+from yieldloom.sources.schemas import HOURLY_BLOCKS, SnapshotTable, Table, TableReader
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
+_BLOCK_COLUMNS = {"protocol": "string", "block": "bigint"}
+
+KNOWN_BLOCKS = Table("known_blocks", _BLOCK_COLUMNS, key=tuple(PROTOCOL_BLOCK))
+
+WITHHELD_BLOCKS = Table(
+    "withheld_blocks",
+    {
+        **_BLOCK_COLUMNS,
+        "bad_reads": "bigint",
+        **dict.fromkeys(("reason", "contract", "method", "args", "error"), "string"),
+    },
+    key=tuple(PROTOCOL_BLOCK),
+)
+
 
 @dataclass(frozen=True)
 class CaptureRun:
@@ -32,6 +46,28 @@ class CaptureRun:
     appended: dict[SnapshotTable, DataFrame]
 
 
+def due_blocks(
+    store: Store, protocols: Sequence[Protocol] = PROTOCOLS, timeline: Table = HOURLY_BLOCKS
+) -> DataFrame:
+    """The missing blocks, for a job that runs again and again.
+
+    A block found stored is noted in ``KNOWN_BLOCKS`` and never looked up again, so the snapshot
+    tables are read only at blocks that are new or were still missing last time.
+    """
+    sampled = backlog.sampled_blocks(store.read(timeline), protocols)
+
+    def unknown() -> DataFrame:
+        return sampled.join(store.read(KNOWN_BLOCKS), PROTOCOL_BLOCK, "left_anti")
+
+    with staged(unknown()) as doubtful:
+        stored = backlog.stored_snapshots(
+            partial(store.read, blocks=BlockScope(doubtful)), protocols
+        )
+        found = doubtful.join(backlog.captured_blocks(stored), PROTOCOL_BLOCK, "left_semi")
+        store.append(KNOWN_BLOCKS, found)
+    return unknown()
+
+
 def fetch_answers(
     store: Store, node: Node, work: DataFrame, blocks: BlockScope, protocols: Sequence[Protocol]
 ) -> DataFrame:
@@ -40,7 +76,7 @@ def fetch_answers(
         return empty_frame(store.spark, calls.DECODED_COLUMNS)
 
     def ask(name: str, reads: DataFrame, methods: str) -> DataFrame:
-        answers = node.fetch(reads, f"{methods} AND {blocks.condition()}")
+        answers = node.fetch(reads, lambda log: blocks.restrict(log.where(methods)))
         return store.publish(name, calls.decode_answers(answers, protocols))
 
     first_phase = calls.phase_condition(protocols, dependent=False)
@@ -71,8 +107,9 @@ def capture(
             nothing = {table: empty_frame(store.spark, table.columns) for table in tables}
             return CaptureRun(answers, withheld, nothing)
 
-        withheld = store.publish("withheld_blocks", withheld)
-        accepted = [rows.join(withheld, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers)]
+        others = store.read(WITHHELD_BLOCKS).join(work, PROTOCOL_BLOCK, "left_anti")
+        listed = store.publish(WITHHELD_BLOCKS.name, others.unionByName(withheld))
+        accepted = [rows.join(listed, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers)]
         written = side_by_side(
             store.spark,
             [partial(_append_blocks, store, protocol, *accepted, scope) for protocol in protocols],
@@ -110,9 +147,18 @@ def backfill_markets(store: Store, node: Node, protocol: Protocol) -> DataFrame:
         appended = store.append(protocol.table, rows)
         pending = work.join(backlog.snapshot_keys(appended, protocol), MARKET_BLOCK, "left_anti")
         store.publish("pending_market_blocks", pending.selectExpr(*MARKET_BLOCK))
+    _release_captured(store, protocol)
     return appended
 
 
+def _release_captured(store: Store, protocol: Protocol) -> None:
+    """Take the blocks that have gained a snapshot, and so count as captured, off the withheld."""
+    withheld = store.read(WITHHELD_BLOCKS)
+    if scope := BlockScope(withheld.where(f"protocol = '{protocol.name}'")):
+        stored = backlog.snapshot_keys(store.read(protocol.table, scope), protocol)
+        store.replace(WITHHELD_BLOCKS, withheld.join(stored, PROTOCOL_BLOCK, "left_anti"))
+
+
 def rows_by_block(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
     """Count the rows that ``read`` gives for each protocol, snapshot table and block."""
     rows = union_all(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate, side_by_side, union_all
 from yieldloom.quality.snapshots import rule_violations, violation_counts
-from yieldloom.sources.blocks import BUCKET_COLUMN, block_bucket
+from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope, block_bucket
 from yieldloom.sources.schemas import (
     HOURLY_BLOCKS,
     MARKETS,
@@ -38,8 +38,7 @@ def compact(store: Store, table: SnapshotTable) -> None:
 
     Rows are sorted by block within files, so that scans for a few blocks skip the rest.
     """
-    rows = store.read(table).distinct().selectExpr("*", _bucket_of(table))
-    store.publish(table.name, rows, partition_by=[BUCKET_COLUMN], sort_by=[table.block])
+    store.replace(table, store.read(table).distinct())
 
 
 def append_new(store: Store, table: SnapshotTable, rows: DataFrame) -> None:
@@ -48,7 +47,8 @@ def append_new(store: Store, table: SnapshotTable, rows: DataFrame) -> None:
     Only keys are compared, so offering rows that are stored already never shuffles their values.
     """
     offered = rows.selectExpr(*table.key, "false AS stored")
-    stored = store.read(table).selectExpr(*table.key, "true AS stored")
+    scope = BlockScope(rows.selectExpr(f"{table.block} AS block"))
+    stored = store.read_buckets(table, scope.buckets).selectExpr(*table.key, "true AS stored")
     keys = aggregate(offered.unionByName(stored), table.key, "bool_or(stored) AS stored")
     with staged(keys.where("NOT stored")) as new_keys:
         if not new_keys.isEmpty():
@@ -59,7 +59,9 @@ def bucket_summary(read: TableReader) -> DataFrame:
     """Rows, distinct blocks and block range of every snapshot table's block buckets."""
     blocks = union_all(
         read(table).selectExpr(
-            f"'{table.name}' AS table_name", _bucket_of(table), f"{table.block} AS block"
+            f"'{table.name}' AS table_name",
+            f"{block_bucket(table.block)} AS {BUCKET_COLUMN}",
+            f"{table.block} AS block",
         )
         for table in SNAPSHOT_TABLES
     )
@@ -71,7 +73,3 @@ def bucket_summary(read: TableReader) -> DataFrame:
         "min(block) AS min_block",
         "max(block) AS max_block",
     )
-
-
-def _bucket_of(table: SnapshotTable) -> str:
-    return f"{block_bucket(table.block)} AS {BUCKET_COLUMN}"

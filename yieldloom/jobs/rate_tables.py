@@ -1,14 +1,15 @@
-"""The published ``all_markets`` and ``hourly_rate_index`` tables, revised block by block."""
+"""The published rates, market history and hourly index, revised block by block."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from yieldloom.analytics.indexes import hourly_rate_index
-from yieldloom.frames import aggregate, side_by_side, union_all
+from yieldloom.frames import side_by_side, union_all
 from yieldloom.functions.weighting import INDEX_NAMES
 from yieldloom.operators.history import market_history
-from yieldloom.operators.rates import RATE_COLUMNS, market_rates
+from yieldloom.operators.rates import MEASURES, RATE_COLUMNS, market_rates
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import (
     ASSETS,
@@ -21,7 +22,22 @@ from yieldloom.sources.schemas import (
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
-ALL_MARKETS = Table("all_markets", RATE_COLUMNS, key=("block_number",))
+ALL_MARKETS = Table("all_markets", RATE_COLUMNS, key=("block_number",), bucketed_by="block_number")
+
+RATE_HISTORY = Table(
+    "rate_history",
+    {
+        "protocol": "string",
+        "market_id": "string",
+        "hour": "timestamp_ntz",
+        "block_number": "bigint",
+        "market_name": "string",
+        "coin": "string",
+        **dict.fromkeys((*MEASURES, "utilization", "unit_value"), "double"),
+    },
+    key=("block_number",),
+    bucketed_by="block_number",
+)
 
 HOURLY_RATE_INDEX = Table(
     "hourly_rate_index",
@@ -35,58 +51,79 @@ HOURLY_RATE_INDEX = Table(
 
 PUBLISHED_INPUTS = Table(
     "published_inputs",
-    {"source": "string", "block": "bigint", "digest": "bigint"},
-    key=("source", "block", "digest"),
+    {"source": "string", "path": "string", "block": "bigint", "digest": "bigint"},
+    key=("source", "path", "block", "digest"),
 )
 
 
 def update_rate_tables(store: Store) -> None:
-    """Bring both tables up to date, recomputing only blocks that gained snapshots or hours.
+    """Bring the three tables up to date, recomputing only blocks that gained snapshots or hours.
 
-    The tables are rebuilt the first time, and after an edit of the hand-kept lists or of a
-    published hour. A summary of the inputs is written last, so a stopped update is simply redone.
+    New snapshots are those in files that the last update did not see. The tables are rebuilt the
+    first time, and when a file, a hand-kept list or a published hour has been replaced. A summary
+    of the inputs is written last, so a stopped update is simply redone.
     """
     published = store.read(PUBLISHED_INPUTS)
-    with staged(_input_summary(store.read)) as current:
-        if published.isEmpty() or _was_edited(published, current):
-            writes = [partial(store.publish, t.name, rows) for t, rows in _contents(store.read)]
-        elif stale := BlockScope(current.subtract(published)):
-            read = partial(store.read, blocks=stale)
-            writes = [partial(store.upsert, table, rows) for table, rows in _contents(read)]
-        else:
+    with staged(_input_summary(store)) as current:
+        if published.isEmpty() or not published.subtract(current).isEmpty():
+            _write_tables(store.replace, store.read)
+        elif (added := current.subtract(published)).isEmpty():
             return
-        side_by_side(store.spark, writes)
-        store.publish(PUBLISHED_INPUTS.name, current)
+        else:
+            with staged(_touched_blocks(store, added)) as stale:
+                _write_tables(store.upsert, partial(store.read, blocks=BlockScope(stale)))
+        store.replace(PUBLISHED_INPUTS, current)
 
 
-def _was_edited(published: DataFrame, current: DataFrame) -> bool:
-    return not published.where("source != 'snapshots'").subtract(current).isEmpty()
+def published_history(store: Store) -> DataFrame | None:
+    """The market history as last published, unless there is none or its inputs have changed."""
+    published = store.read(PUBLISHED_INPUTS)
+    if not published.inputFiles():
+        return None
+    both = published.unionByName(_input_summary(store))
+    unmatched = both.groupBy(*both.columns).count().where("count = 1")
+    return store.read(RATE_HISTORY) if unmatched.isEmpty() else None
 
 
-def _contents(read: TableReader) -> list[tuple[Table, DataFrame]]:
-    return [
-        (ALL_MARKETS, market_rates(read)),
-        (HOURLY_RATE_INDEX, hourly_rate_index(market_history(read))),
-    ]
+def _write_tables(write: Callable[[Table, DataFrame], DataFrame], read: TableReader) -> None:
+    read = cache(read)
+    rates, history = market_rates(read), market_history(read)
+    side_by_side(
+        rates.sparkSession,
+        [
+            lambda: write(ALL_MARKETS, rates),
+            lambda: write(HOURLY_RATE_INDEX, hourly_rate_index(write(RATE_HISTORY, history))),
+        ],
+    )
 
 
-def _input_summary(read: TableReader) -> DataFrame:
-    """Each sampled hour, and checksums of each block's markets and of each hand-kept list."""
-    stored = union_all(
-        read(table).selectExpr(
-            f"{table.block} AS block", f"hash('{table.name}', {table.market}) AS market"
-        )
+def _touched_blocks(store: Store, added: DataFrame) -> DataFrame:
+    """The blocks of the hours and files that were ``added`` to the input summary."""
+    files = added.where("path IS NOT NULL").collect()
+    in_files = (
+        store.read_files(table, [file.path for file in files if file.source == table.name])
+        .selectExpr(f"{table.block} AS block")
         for table in SNAPSHOT_TABLES
     )
-    snapshots = aggregate(stored, ["block"], "'snapshots' AS source", "sum(market) AS digest")
-    hours = (
-        read(HOURLY_BLOCKS)
-        .where("first_block IS NOT NULL")
-        .selectExpr("'hours' AS source", "first_block AS block", "timestamp AS digest")
-    )
-    checksum = "coalesce(sum(hash(to_json(struct(*)))), 0) AS digest"
-    lists = (
-        read(table).selectExpr(f"'{table.name}' AS source", "NULL AS block", checksum)
-        for table in (ASSETS, MARKETS)
+    return union_all([added.where("block IS NOT NULL").select("block"), *in_files]).distinct()
+
+
+def _input_summary(store: Store) -> DataFrame:
+    """Each snapshot file, each sampled hour, and a checksum of each hand-kept list."""
+
+    def entries(source: str, rows: DataFrame, path: str, block: str, digest: str) -> DataFrame:
+        return rows.selectExpr(
+            f"'{source}' AS source",
+            f"string({path}) AS path",
+            f"bigint({block}) AS block",
+            f"{digest} AS digest",
+        )
+
+    version = "xxhash64(length, modificationTime)"
+    files = (entries(t.name, store.list_files(t), "path", "NULL", version) for t in SNAPSHOT_TABLES)
+    sampled = store.read(HOURLY_BLOCKS).where("first_block IS NOT NULL")
+    checksum = "coalesce(sum(hash(to_json(struct(*)))), 0)"
+    lists = (entries(t.name, store.read(t), "NULL", "NULL", checksum) for t in (ASSETS, MARKETS))
+    return union_all(
+        [*files, entries("hours", sampled, "NULL", "first_block", "timestamp"), *lists]
     )
-    return union_all([snapshots, hours, *lists]).selectExpr(*PUBLISHED_INPUTS.columns)

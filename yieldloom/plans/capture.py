@@ -5,7 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.jobs import settle
-from yieldloom.jobs.capture import backfill_markets, capture, fetch_answers, rows_by_block
+from yieldloom.jobs.capture import (
+    backfill_markets,
+    capture,
+    due_blocks,
+    fetch_answers,
+    rows_by_block,
+)
 from yieldloom.jobs.daily_index import build_daily_index, merge_daily_index
 from yieldloom.jobs.refresh import refresh
 from yieldloom.jobs.timeline import extend_timeline
@@ -15,7 +21,7 @@ from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, PROTOCOLS, SILO
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.node import READ_KEY
 from yieldloom.sources.schemas import BLOCK_HEADERS, MARKETS
-from yieldloom.sources.scratch import staged
+from yieldloom.sources.scratch import stage, staged
 from yieldloom.sources.store import Store
 
 
@@ -79,8 +85,9 @@ def dependent_calls(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Compound's rate reads, whose argument is the utilisation read before them."""
     store, protocols = Store(spark, data_dir, output_dir), [COMPOUND]
     needed = calls.prerequisites_condition(protocols)
-    reads = calls.plan_calls(backlog.pending_work(store.read, protocols), protocols).where(needed)
-    answers = recorded_node(store).fetch(reads, needed)
+    work = stage(backlog.pending_work(store.read, protocols))
+    reads, scope = calls.plan_calls(work, protocols).where(needed), BlockScope(work)
+    answers = recorded_node(store).fetch(reads, lambda log: scope.restrict(log.where(needed)))
     return calls.dependent_calls(calls.decode_answers(answers, protocols), protocols)
 
 
@@ -100,31 +107,31 @@ def complete_blocks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def aave_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture aave's missing blocks and return the new snapshots."""
-    return _captured(Store.working_copy(spark, data_dir, output_dir), AAVE)
+    return _captured(spark, data_dir, output_dir, AAVE)
 
 
 def compound_capture(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Capture compound's missing blocks and return the new snapshots."""
-    return _captured(Store.working_copy(spark, data_dir, output_dir), COMPOUND)
+    return _captured(spark, data_dir, output_dir, COMPOUND)
 
 
 def dolomite_capture(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Capture dolomite's missing blocks and return the new snapshots."""
-    return _captured(Store.working_copy(spark, data_dir, output_dir), DOLOMITE)
+    return _captured(spark, data_dir, output_dir, DOLOMITE)
 
 
 def fluid_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture fluid's missing blocks into both of its tables and return the new vault rows."""
-    return _captured(Store.working_copy(spark, data_dir, output_dir), FLUID)
+    return _captured(spark, data_dir, output_dir, FLUID)
 
 
 def silo_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture silo's missing blocks and return the new snapshots."""
-    return _captured(Store.working_copy(spark, data_dir, output_dir), SILO)
+    return _captured(spark, data_dir, output_dir, SILO)
 
 
 def late_market_backfill(
@@ -166,5 +173,10 @@ def _pending_answers(store: Store) -> DataFrame:
         return fetch_answers(store, recorded_node(store), work, BlockScope(work), PROTOCOLS)
 
 
-def _captured(store: Store, protocol: Protocol) -> DataFrame:
-    return capture(store, recorded_node(store), [protocol]).appended[protocol.table]
+def _captured(
+    spark: SparkSession, data_dir: str, output_dir: str | None, protocol: Protocol
+) -> DataFrame:
+    store = Store.working_copy(spark, data_dir, output_dir)
+    # A scratch copy has no next run that would gain from noting which blocks are stored.
+    blocks = due_blocks(store, [protocol]) if output_dir else None
+    return capture(store, recorded_node(store), [protocol], blocks).appended[protocol.table]

@@ -9,7 +9,7 @@ from yieldloom.operators.history import BY_MARKET, MARKET
 from yieldloom.operators.ordered import EARLIER_ROWS
 from yieldloom.operators.registry import market_registry
 from yieldloom.protocols import AAVE, DOLOMITE, REGISTERED_PROTOCOLS, Protocol
-from yieldloom.sources.blocks import block_bucket
+from yieldloom.sources.blocks import BLOCKS_PER_STRETCH, block_bucket
 from yieldloom.sources.schemas import SNAPSHOT_TABLES, SnapshotTable, TableReader
 
 _REGISTERED_BY = {protocol.table: protocol for protocol in REGISTERED_PROTOCOLS}
@@ -87,7 +87,7 @@ def accrual_index_regressions(aave: DataFrame, dolomite: DataFrame) -> DataFrame
     values = (
         indexes(aave, AAVE, "liquidity_index", "variable_borrow_index")
         .unionByName(indexes(dolomite, DOLOMITE, "supply_index", "borrow_index"))
-        .selectExpr("*", f"{block_bucket('block')} AS bucket")
+        .selectExpr("*", f"{block_bucket('block', BLOCKS_PER_STRETCH)} AS bucket")
     )
     piece = ["market_id", "protocol", "bucket"]
     peaks = {side: f"max(struct({side} AS value, -block AS age))" for side in ("supply", "borrow")}

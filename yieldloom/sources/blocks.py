@@ -2,43 +2,38 @@
 
 from pyspark.sql import DataFrame
 
+from yieldloom.frames import aggregate
+
 BUCKET_COLUMN = "block_bucket"
 BLOCKS_PER_BUCKET = 10_000_000
-MAX_LISTED_BLOCKS = 5_000
+
+# A market has one row per block, so this also bounds its rows in a window over one stretch.
+BLOCKS_PER_STRETCH = 500_000
 
 
-def block_bucket(block: str) -> str:
+def block_bucket(block: str, width: int = BLOCKS_PER_BUCKET) -> str:
     """SQL for the number of the fixed-width range that holds ``block``."""
-    return f"(({block} - pmod({block}, {BLOCKS_PER_BUCKET})) DIV {BLOCKS_PER_BUCKET})"
+    return f"(({block} - pmod({block}, {width})) DIV {width})"
 
 
 class BlockScope:
-    """The blocks of a frame as a literal condition, which Parquet scans can skip data with.
+    """The blocks of a stored frame, for reading other tables only there. An empty scope is falsy.
 
-    Up to ``MAX_LISTED_BLOCKS`` blocks are listed one by one. More are described by their range,
-    so the condition may admit further blocks but never misses one. An empty scope is falsy.
+    Only the blocks' ``buckets`` and their range leave the cluster. They skip folders and row
+    groups, and a semi-join then keeps exactly the blocks.
     """
 
     def __init__(self, rows: DataFrame):
-        blocks = rows.selectExpr("block")
-        self._blocks = sorted(row.block for row in blocks.distinct().take(MAX_LISTED_BLOCKS + 1))
-        self._is_range = len(self._blocks) > MAX_LISTED_BLOCKS
-        if self._is_range:
-            self._blocks = list(blocks.selectExpr("min(block)", "max(block)").first())
+        self._blocks = rows.selectExpr("block").distinct()
+        ranges = aggregate(rows, [block_bucket("block")], "min(block)", "max(block)").collect()
+        self.buckets = frozenset(bucket for bucket, _, _ in ranges)
+        self._lowest = min((lowest for _, lowest, _ in ranges), default=0)
+        self._highest = max((highest for _, _, highest in ranges), default=-1)
 
     def __bool__(self) -> bool:
-        return bool(self._blocks)
-
-    def condition(self, column: str = "block") -> str:
-        """SQL that is true wherever ``column`` holds one of the blocks."""
-        return self._matching(column, self._blocks)
-
-    def bucket_condition(self) -> str:
-        """SQL that is true for the ``BUCKET_COLUMN`` partitions that hold the blocks."""
-        buckets = sorted({block // BLOCKS_PER_BUCKET for block in self._blocks})
-        return self._matching(BUCKET_COLUMN, buckets)
+        return bool(self.buckets)
 
-    def _matching(self, column: str, values: list[int]) -> str:
-        if self._is_range:
-            return f"{column} BETWEEN {values[0]} AND {values[-1]}"
-        return f"{column} IN ({', '.join(map(str, values))})" if values else "false"
+    def restrict(self, rows: DataFrame, column: str = "block") -> DataFrame:
+        """The rows whose ``column`` holds one of the blocks."""
+        in_range = rows.where(f"{column} BETWEEN {self._lowest} AND {self._highest}")
+        return in_range.join(self._blocks.toDF(column), column, "left_semi").select(rows.columns)

@@ -47,11 +47,14 @@ def with_read_hash(reads: DataFrame) -> DataFrame:
     return reads.selectExpr("*", f"xxhash64({', '.join(READ_KEY)}) AS read_hash")
 
 
+Scope = Callable[[DataFrame], DataFrame]
+
+
 class Node(typing.Protocol):
     """Anything that can answer contract reads."""
 
-    def fetch(self, reads: DataFrame, scope: str = "true") -> DataFrame:
-        """One answer per read. ``scope`` is a SQL condition that all reads are known to meet."""
+    def fetch(self, reads: DataFrame, scope: Scope | None = None) -> DataFrame:
+        """One answer per read. ``scope`` is a filter that all reads are known to pass."""
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,10 @@ class RecordedNode:
     log: DataFrame
     max_attempts: int = ATTEMPTS_PER_RUN
 
-    def fetch(self, reads: DataFrame, scope: str = "true") -> DataFrame:
+    def fetch(self, reads: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Reduce the part of the log within ``scope`` to one row per read, and join it."""
-        attempts = self.log.where(f"attempt BETWEEN 1 AND {self.max_attempts} AND ({scope})")
+        log = scope(self.log) if scope else self.log
+        attempts = log.where(f"attempt BETWEEN 1 AND {self.max_attempts}")
         keyed = attempts.selectExpr("* EXCEPT (args)", "array_join(args, ',', '') AS args")
         outcomes = aggregate(
             with_read_hash(keyed),
@@ -100,9 +104,10 @@ class LiveNode:
     """Answers through a client of the user's, called from the executors.
 
     Attributes:
-        connect: Opens a client, once per task. The client takes a block and a batch of calls. For
-            each call it returns the result as JSON text with tuples as arrays, or an exception.
-            If it raises, the whole batch has failed.
+        connect: Opens a client, once per task and again after a failed batch. The client takes a
+            block and a batch of calls. For each call it returns the result as JSON text with tuples
+            as arrays, or an exception. If opening or calling it raises, or if it gives too few or
+            too many results, the whole batch has failed.
         concurrency: The most clients that are open at one time.
         batch_size: The most calls in one request.
         retries: How often a failed call is repeated.
@@ -115,7 +120,7 @@ class LiveNode:
     retries: int = ATTEMPTS_PER_RUN - 1
     retry_delay: float = 3.0
 
-    def fetch(self, reads: DataFrame, scope: str = "true") -> DataFrame:
+    def fetch(self, reads: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Give each client an equal run of the reads, newest block first.
 
         Computing the result calls the node, so store it before using it twice.
@@ -130,12 +135,10 @@ class LiveNode:
         )
 
     def _answer_partition(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = None
+        connection = _Connection(self.connect)
         for chunk in chunks:
-            if client is None:
-                client = self.connect()
             reads = chunk.to_pylist()
-            self._answer_with_retries(client, reads)
+            self._answer_with_retries(connection, reads)
             outcome = [
                 ("status", pa.string()),
                 ("attempts", pa.int32()),
@@ -146,12 +149,13 @@ class LiveNode:
             for answers in batched(reads, self.batch_size):
                 yield pa.RecordBatch.from_pylist(list(answers), schema)
 
-    def _answer_with_retries(self, client: Client, reads: list[dict]) -> None:
+    def _answer_with_retries(self, connection: "_Connection", reads: list[dict]) -> None:
         """Fill in each read's outcome. All failures share one wait before the next attempt."""
         for attempt in range(1, self.retries + 2):
+            connection.refusal = None
             for block, same_block in groupby(reads, itemgetter("block")):
                 for batch in batched(same_block, self.batch_size):
-                    for read, reply in zip(batch, _send(client, block, batch), strict=True):
+                    for read, reply in zip(batch, connection.send(block, batch), strict=True):
                         read.update(_outcome(reply), attempts=attempt)
             reads = [read for read in reads if read["status"] == "failed"]
             if not reads or attempt > self.retries:
@@ -159,20 +163,38 @@ class LiveNode:
             time.sleep(self.retry_delay)
 
 
-def _send(client: Client, block: int, reads: Sequence[dict]) -> Sequence[str | Exception | None]:
-    calls = [
-        Call(
-            read["protocol"],
-            read["contract"],
-            read["method"],
-            tuple(read["args"].split(",")) if read["args"] else (),
-        )
-        for read in reads
-    ]
-    try:
-        return client(block, calls)
-    except Exception as error:
-        return [error] * len(calls)
+class _Connection:
+    """A client that is opened when needed and dropped when a batch fails.
+
+    While ``refusal`` holds the error of a failed opening, batches fail without a new try.
+    """
+
+    def __init__(self, connect: Callable[[], Client]):
+        self._connect = connect
+        self._client: Client | None = None
+        self.refusal: Exception | None = None
+
+    def send(self, block: int, reads: Sequence[dict]) -> Sequence[str | Exception | None]:
+        if self._client is None and self.refusal is None:
+            try:
+                self._client = self._connect()
+            except Exception as error:
+                self.refusal = error
+        if self._client is None:
+            return [self.refusal] * len(reads)
+        try:
+            replies = list(self._client(block, list(map(_call, reads))))
+            if len(replies) != len(reads):
+                raise ValueError(f"{len(replies)} replies to {len(reads)} calls")
+        except Exception as error:
+            self._client = None
+            return [error] * len(reads)
+        return replies
+
+
+def _call(read: dict) -> Call:
+    args = tuple(read["args"].split(",")) if read["args"] else ()
+    return Call(read["protocol"], read["contract"], read["method"], args)
 
 
 def _outcome(reply: str | Exception | None) -> dict:

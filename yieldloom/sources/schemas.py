@@ -13,13 +13,20 @@ class Table:
     """A table's name, its columns with their SQL types, and its key.
 
     In an input table, rows that agree on the key are copies. In a derived one, they are revised
-    together. A table that is not ``required`` reads as empty until its first write.
+    together. A table that is not ``required`` reads as empty until its first write. A table
+    ``bucketed_by`` a block column of its key is written, skipped and folded by block range.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     required: bool = False
+    bucketed_by: str | None = None
+
+    @property
+    def block(self) -> str | None:
+        """The column that holds the block number, if the table is laid out by it."""
+        return self.bucketed_by
 
     @property
     def ddl(self) -> str:

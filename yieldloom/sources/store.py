@@ -4,25 +4,32 @@ Every write goes to a new numbered folder, ``<output>/<table>/<number>-<kind>-<i
 only once Spark has put its ``_SUCCESS`` marker there. A write is therefore all or nothing, running
 readers keep their files, and a working copy of a table costs nothing however large the table is.
 Each table has one writer at a time.
+
+A table with a block column has one subfolder per block bucket in every write. Work on a few blocks
+opens only the subfolders of their buckets, and rewrites no others.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldloom.frames import aggregate, empty_frame
-from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope
+from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope, block_bucket
 from yieldloom.sources.folder import Folder
-from yieldloom.sources.schemas import SnapshotTable, Table
+from yieldloom.sources.schemas import Table
 from yieldloom.sources.scratch import scratch_path
 
 FOLD_AFTER_UPSERTS = 32
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
+# A fold is the whole content of the buckets that it has.
+_FULL, _FOLD, _APPEND, _UPSERT = "full", "fold", "append", "upsert"
+_FILE_COLUMNS = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
 
 
 class SchemaMismatch(ValueError):
@@ -33,6 +40,7 @@ class _Batch(NamedTuple):
     number: int
     kind: str
     path: str
+    bucket: int | None = None
 
 
 class Store:
@@ -63,29 +71,48 @@ class Store:
     def read(self, table: Table, blocks: BlockScope | None = None) -> DataFrame:
         """The table's current rows under its declared schema.
 
-        With ``blocks``, a snapshot table is read only there, skipping other buckets and files.
+        With ``blocks``, a table that has a block column is read only there.
         """
-        batches = self._current_batches(table.name)
-        full, appends, upserts = (_paths(batches, kind) for kind in (_FULL, _APPEND, _UPSERT))
-        rows = self._scan(table, full or self._input_paths(table), blocks)
-        if appends:
-            rows = rows.unionByName(self._scan(table, appends, blocks))
-        return self._revised(table, rows, upserts) if upserts else rows
+        if blocks is None or table.block is None:
+            return self._combined(table, self._parts(table))
+        return blocks.restrict(self.read_buckets(table, blocks.buckets), table.block)
+
+    def read_buckets(self, table: Table, buckets: Collection[int]) -> DataFrame:
+        """The table's current rows in these block buckets, without opening any other."""
+        parts = [part for part in self._parts(table) if part.bucket in {None, *buckets}]
+        rows = self._combined(table, parts)
+        return rows.where(F.expr(block_bucket(table.block)).isin(*buckets))
+
+    def list_files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the table's files, none opened."""
+        paths = [part.path for part in self._parts(table)]
+        if not paths:
+            return empty_frame(self.spark, _FILE_COLUMNS)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load(paths).select(*_FILE_COLUMNS)
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
+            return empty_frame(self.spark, table.columns)
+        rows = self._parquet(table.ddl, paths)
+        # Partition discovery may add a column, or move one to the end.
+        return rows if rows.columns == list(table.columns) else rows.selectExpr(*_quoted(table))
 
     def read_input(self, table: Table) -> DataFrame:
         """The table as the input folder holds it, without later writes."""
-        return self._scan(table, self._input_paths(table))
+        return self.read_files(table, self._input_paths(table))
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows appended to the table since it was last written in full."""
-        return self._scan(table, _paths(self._current_batches(table.name), _APPEND))
+        return self.read_files(table, _paths(self._parts(table), _APPEND))
 
     def read_undeclared(self, name: str) -> DataFrame | None:
         """A written table under the merged schema of its files; ``None`` before its first write."""
         batches = self._current_batches(name)
         if _paths(batches, _UPSERT):
             raise ValueError(f"table {name} has revised rows; read it with its declared key")
-        paths = [batch.path for batch in batches]
+        paths = [part.path for part in self._by_bucket(name, batches)]
         return self.spark.read.option("mergeSchema", True).parquet(*paths) if paths else None
 
     def check_columns(self, table: Table) -> None:
@@ -115,23 +142,38 @@ class Store:
         written = self._parquet(rows.schema, [self.output_path(entry)])
         return written.selectExpr(*rows.columns) if partition_by else written
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a declared table and return them as read back."""
+        if table.block is None:
+            return self.publish(table.name, rows.selectExpr(*_quoted(table)))
+        bucketed = rows.selectExpr(*_quoted(table), _bucket_of(table))
+        written = self.publish(table.name, bucketed, [BUCKET_COLUMN], [table.block])
+        return written.drop(BUCKET_COLUMN)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` in one atomic step and return them as read back."""
-        rows = rows.selectExpr(*_quoted(table))
-        entry = self._write(table.name, _APPEND, self._next_number(table.name), rows)
-        return self._keep_unless_empty(table, entry)
+        if rows.columns != list(table.columns):
+            rows = rows.selectExpr(*_quoted(table))
+        return self._add(table, _APPEND, self._next_number(table.name), rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, superseding stored rows with the same key, and return them as read back.
 
-        Only the given rows are written. Revisions are resolved on reading, and folded into a new
-        full copy every ``FOLD_AFTER_UPSERTS`` calls so that reading stays cheap.
+        Only the given rows are written. Revisions are resolved on reading, and every
+        ``FOLD_AFTER_UPSERTS`` calls the buckets that have some are written anew.
         """
         number = self._next_number(table.name)
         rows = rows.selectExpr(*_quoted(table), f"{number}L AS _revision")
-        written = self._keep_unless_empty(table, self._write(table.name, _UPSERT, number, rows))
-        if len(_paths(self._current_batches(table.name), _UPSERT)) >= FOLD_AFTER_UPSERTS:
-            self.publish(table.name, self.read(table))
+        written = self._add(table, _UPSERT, number, rows)
+        parts = self._parts(table)
+        revised = [part for part in parts if part.kind == _UPSERT]
+        if len({part.number for part in revised}) < FOLD_AFTER_UPSERTS:
+            return written
+        if any(part.bucket is None for part in parts):
+            self.replace(table, self.read(table))
+        else:
+            folded = self.read_buckets(table, {part.bucket for part in revised})
+            self._add(table, _FOLD, number + 1, folded.repartitionByRange(table.block))
         return written
 
     def _input_paths(self, table: Table) -> list[str]:
@@ -153,6 +195,26 @@ class Store:
             batches.append(_Batch(int(number), kind, path))
         return batches
 
+    def _by_bucket(self, name: str, batches: Sequence[_Batch]) -> list[_Batch]:
+        """The batches split into their buckets, without those that a later fold has replaced."""
+        subfolders = defaultdict(dict)
+        for path in self._output.glob(f"{name}/*/{BUCKET_COLUMN}=*") if batches else []:
+            folder, _, bucket = path.rpartition(f"/{BUCKET_COLUMN}=")
+            subfolders[folder][int(bucket)] = path
+        parts: list[_Batch] = []
+        for batch in batches:
+            own = subfolders[batch.path] or {None: batch.path}
+            if batch.kind == _FOLD:
+                parts = [part for part in parts if part.bucket not in own]
+            parts += (batch._replace(path=path, bucket=bucket) for bucket, path in own.items())
+        return parts
+
+    def _parts(self, table: Table) -> list[_Batch]:
+        """The table's input, unless a full copy has replaced it, and its writes."""
+        batches = self._current_batches(table.name)
+        given = [] if _paths(batches, _FULL) else self._input_paths(table)
+        return [*(_Batch(0, _FULL, path) for path in given), *self._by_bucket(table.name, batches)]
+
     def _next_number(self, name: str) -> int:
         return max((batch.number for batch in self._current_batches(name)), default=0) + 1
 
@@ -164,8 +226,15 @@ class Store:
         writer.parquet(self.output_path(entry), partitionBy=list(partition_by) or None)
         return entry
 
-    def _keep_unless_empty(self, table: Table, entry: str) -> DataFrame:
-        written = self._scan(table, [self.output_path(entry)])
+    def _add(self, table: Table, kind: str, number: int, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` in the table's layout and read them back. An empty write is not kept."""
+        layout = [BUCKET_COLUMN] if table.block else []
+        if layout:
+            rows = rows.selectExpr("*", _bucket_of(table)).sortWithinPartitions(
+                *layout, table.block
+            )
+        entry = self._write(table.name, kind, number, rows, layout)
+        written = self.read_files(table, [self.output_path(entry)])
         if not written.isEmpty():
             return written
         self._output.discard(entry)
@@ -174,18 +243,12 @@ class Store:
     def _parquet(self, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _scan(
-        self, table: Table, paths: Sequence[str], blocks: BlockScope | None = None
-    ) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, table.columns)
-        rows = self._parquet(table.ddl, paths)
-        if blocks is not None and isinstance(table, SnapshotTable):
-            rows = rows.where(blocks.condition(table.block))
-            if BUCKET_COLUMN in rows.columns:
-                rows = rows.where(blocks.bucket_condition())
-        # Partition discovery may add a column, or move one to the end.
-        return rows if rows.columns == list(table.columns) else rows.selectExpr(*_quoted(table))
+    def _combined(self, table: Table, parts: Sequence[_Batch]) -> DataFrame:
+        rows = self.read_files(table, _paths(parts, _FULL))
+        if added := _paths(parts, _FOLD) + _paths(parts, _APPEND):
+            rows = rows.unionByName(self.read_files(table, added))
+        upserts = _paths(parts, _UPSERT)
+        return self._revised(table, rows, upserts) if upserts else rows
 
     def _revised(self, table: Table, rows: DataFrame, upserts: Sequence[str]) -> DataFrame:
         revisions = self._parquet(f"{table.ddl}, _revision bigint", upserts)
@@ -199,5 +262,9 @@ def _quoted(table: Table) -> list[str]:
     return [f"`{name}`" for name in table.columns]
 
 
+def _bucket_of(table: Table) -> str:
+    return f"{block_bucket(table.block)} AS {BUCKET_COLUMN}"
+
+
 def _paths(batches: Sequence[_Batch], kind: str) -> list[str]:
     return [batch.path for batch in batches if batch.kind == kind]

@@ -5,19 +5,34 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldloom.analytics.alerts import silo_utilization, utilization_alerts
-from yieldloom.frames import aggregate
-from yieldloom.sources.schemas import SILO_RAW, Table
-from yieldloom.sources.scratch import staged
+from yieldloom.analytics.alerts import (
+    SCOPE,
+    alerts_from_summaries,
+    range_summaries,
+    silo_utilization,
+)
+from yieldloom.sources.blocks import BlockScope
+from yieldloom.sources.schemas import SILO_RAW, SnapshotTable, Table
 from yieldloom.sources.store import Store
 from yieldloom.streaming.landing import Landing
 
-SILO_READINGS = Table(
+SILO_READINGS = SnapshotTable(
     "silo_readings",
     {"silo_address": "string", "block": "bigint", "utilization": "double"},
     key=("silo_address", "block"),
 )
 
+RANGE_SUMMARIES = Table(
+    "silo_range_summaries",
+    {
+        "silo_address": "string",
+        **dict.fromkeys(("scope", "stretch", "readings", "snapshots"), "bigint"),
+        **dict.fromkeys(("first_block", "opened_block", "closed_block"), "bigint"),
+        "peak_utilization": "double",
+    },
+    key=("silo_address", "scope"),
+)
+
 UTILIZATION_ALERTS = Table(
     "utilization_alerts",
     {
@@ -44,36 +59,22 @@ def current_alerts(store: Store) -> DataFrame:
 
 
 def revise_alerts(store: Store, readings: DataFrame) -> None:
-    """Store new readings and recompute each silo's alerts from the first one they can affect."""
+    """Store new readings, summarise the block ranges they fall in again, and write what changed.
+
+    No other readings are read, however long an alert has been open.
+    """
     arrived = store.append(SILO_READINGS, readings)
-    alerts = current_alerts(store)
-    with staged(_replay_points(arrived, alerts)) as points:
-        earliest = points.selectExpr("min(replay_from)").first()[0]
-        if earliest is None:
-            return
-        replayed = (
-            store.read(SILO_READINGS)
-            .where(f"block >= {earliest}L")
-            .join(points, "silo_address")
-            .where("block >= replay_from")
-            .drop("replay_from")
-        )
-        superseded = (
-            alerts.join(points, "silo_address")
-            .where("opened_block >= replay_from")
-            .selectExpr(*UTILIZATION_ALERTS.key)
-        )
-        revised = utilization_alerts(replayed).join(superseded, superseded.columns, "full")
-        store.upsert(UTILIZATION_ALERTS, revised.selectExpr("*", "snapshots IS NULL AS withdrawn"))
+    if not (touched := BlockScope(arrived)):
+        return
+    ranges = arrived.selectExpr("silo_address", SCOPE).distinct()
+    nearby = store.read_buckets(SILO_READINGS, touched.buckets).selectExpr("*", SCOPE)
+    store.upsert(RANGE_SUMMARIES, range_summaries(nearby.join(ranges, ranges.columns, "left_semi")))
 
+    def of_touched_silos(rows: DataFrame) -> DataFrame:
+        return rows.join(arrived.select("silo_address").distinct(), "silo_address", "left_semi")
 
-def _replay_points(arrived: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per silo, its oldest new block, or the start of the alert that was open at that block."""
-    oldest = aggregate(arrived, ["silo_address"], "min(block) AS block")
-    not_yet_closed = (
-        alerts.join(oldest, "silo_address")
-        .where("closed_block IS NULL OR closed_block >= block")
-        .selectExpr("silo_address", "opened_block AS block")
-    )
-    candidates = oldest.unionByName(not_yet_closed)
-    return aggregate(candidates, ["silo_address"], "min(block) AS replay_from")
+    key, values = list(UTILIZATION_ALERTS.key), "struct(closed_block, snapshots, peak_utilization)"
+    before = of_touched_silos(current_alerts(store)).selectExpr(*key, f"{values} AS before")
+    after = alerts_from_summaries(of_touched_silos(store.read(RANGE_SUMMARIES)))
+    changed = after.join(before, key, "full").where(f"NOT before <=> {values}")
+    store.upsert(UTILIZATION_ALERTS, changed.selectExpr("*", "snapshots IS NULL AS withdrawn"))

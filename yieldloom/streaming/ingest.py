@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldloom.jobs.capture import capture
+from yieldloom.jobs.capture import capture, due_blocks
 from yieldloom.jobs.polls import ingest_polls
-from yieldloom.operators.backlog import missing_blocks
 from yieldloom.operators.timeline import next_hour_number, timeline_rows
 from yieldloom.protocols import PROTOCOLS, Protocol
 from yieldloom.sources.node import Node
-from yieldloom.sources.schemas import API_POLLS, BLOCK_HEADERS, HOURLY_BLOCKS, Table
+from yieldloom.sources.schemas import API_POLLS, BLOCK_HEADERS, HOURLY_BLOCKS
 from yieldloom.sources.store import Store
 from yieldloom.streaming.landing import Landing
 
@@ -45,12 +44,9 @@ def stream_capture(
     Every batch looks at all hours seen so far, so a withheld block is tried again.
     """
 
-    def read(table: Table) -> DataFrame:
-        return store.read(SEEN_HOURS if table is HOURLY_BLOCKS else table)
-
     def capture_seen(hours: DataFrame) -> None:
         store.append(SEEN_HOURS, hours)
-        capture(store, node, protocols, missing_blocks(read, protocols))
+        capture(store, node, protocols, due_blocks(store, protocols, SEEN_HOURS))
 
     return landing.start(store, "capture", landing.stream(store.spark, HOURLY_BLOCKS), capture_seen)
 

@@ -119,7 +119,7 @@ def _maintain_by_block(
         )
 
     def revise(batch: DataFrame) -> None:
-        touched = BlockScope(store.append(journal, batch.sortWithinPartitions("block")))
+        touched = BlockScope(store.append(journal, batch))
         seen = store.read(journal, touched)
 
         def read(table: Table) -> DataFrame:
