@@ -7,7 +7,8 @@ import pytest
 
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, plan_of
-from yieldloom.plans import sql
+from yieldloom.analytics.indexes import rate_breakdown
+from yieldloom.plans import inputs, sql
 from yieldloom.plans.catalog import QUERIES
 
 WITH_STATEMENT = [name for name in QUERIES if files(sql).joinpath(f"{name}.sql").is_file()]
@@ -20,16 +21,36 @@ def test_query_matches_its_statement_without_pairing_all_rows(spark, data_dir, d
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
 
-@pytest.mark.parametrize(
-    "name", ["supply_concentration", "protocol_lead_lag", "capture_gap_runs", "rate_curve_fit"]
-)
-def test_query_that_uses_the_history_twice_computes_it_once(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def unpublished_breakdown(spark, data_dir):
+    return rate_breakdown(inputs.history(spark, data_dir))
+
+
+USE_HISTORY_TWICE = [
+    "supply_concentration", "protocol_lead_lag", "capture_gap_runs", "rate_curve_fit"
+]
+
+
+@pytest.mark.parametrize("query", [*map(QUERIES.get, USE_HISTORY_TWICE), unpublished_breakdown])
+def test_query_that_uses_the_history_twice_computes_it_once(spark, data_dir, query):
+    result = query(spark, data_dir)
     result.collect()
     executed, _ = plan_of(result, "simple").split("== Initial Plan ==")
     assert len(re.findall(r"FileScan parquet \[silo_address", executed)) == 1
 
 
+def test_repeats_leave_the_history_without_a_sort(spark, data_dir):
+    steps = plan_of(inputs.history(spark, data_dir), "simple").splitlines()
+    over_hours = [step for step in steps if re.search(r"Aggregate\(keys?=\[[^]]*hour", step)]
+    assert over_hours and all("HashAggregate" in step for step in over_hours)
+
+
+@pytest.mark.parametrize("name", ["rate_spikes", "smoothed_market_rates"])
+def test_windows_over_a_market_share_the_shuffle_of_the_history(spark, data_dir, name):
+    plan = plan_of(QUERIES[name](spark, data_dir), "simple")
+    assert len(re.findall(r"Exchange hashpartitioning\(.*market_id.*protocol", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\(.*hour", plan)
+
+
 @pytest.fixture(scope="module")
 def new_deployment(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

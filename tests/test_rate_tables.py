@@ -2,12 +2,19 @@
 
 import pytest
 
-from tests.building import Stop, at, frame, hour_row, make_store, stop_before, written_files
+from tests.building import Stop, at, frame, hour_row, make_store, spoil, stop_before, written_files
 from tests.comparing import assert_rows
 from yieldloom.analytics.indexes import hourly_rate_index
-from yieldloom.jobs.rate_tables import ALL_MARKETS, HOURLY_RATE_INDEX, update_rate_tables
+from yieldloom.jobs.rate_tables import (
+    ALL_MARKETS,
+    HOURLY_RATE_INDEX,
+    RATE_HISTORY,
+    update_rate_tables,
+)
 from yieldloom.operators.history import market_history
 from yieldloom.operators.rates import market_rates
+from yieldloom.plans import inputs
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET
 from yieldloom.sources.schemas import HOURLY_BLOCKS, MARKETS, SILO_RAW
 
 
@@ -31,6 +38,7 @@ def assert_up_to_date(store):
     index = hourly_rate_index(market_history(store.read))
     assert_rows(store.read(HOURLY_RATE_INDEX), index.collect())
     assert_rows(store.read(ALL_MARKETS), market_rates(store.read).collect())
+    assert_rows(store.read(RATE_HISTORY), market_history(store.read).collect())
 
 
 def test_only_blocks_with_new_snapshots_or_hours_are_rewritten(spark, store, tmp_path, monkeypatch):
@@ -50,6 +58,38 @@ def test_only_blocks_with_new_snapshots_or_hours_are_rewritten(spark, store, tmp
     assert written_files(tmp_path, "") == files
 
 
+def test_thousands_of_blocks_off_the_timeline_revise_no_other_hour(spark, store, tmp_path):
+    stray = [silo("a", block) for block in (0, *range(10, 6_010))]
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [*stray, silo("b", 2)]))
+    update_rate_tables(store)
+    (revision,) = tmp_path.glob("output/hourly_rate_index/*-upsert-*")
+    assert_rows(spark.read.parquet(str(revision)).select("hour", "markets"), [(at(1), 2)])
+
+
+def test_new_block_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
+    hours = [hour_row(at(0), 1), hour_row(at(1), BLOCKS_PER_BUCKET)]
+    store = make_store(spark, tmp_path, hourly_blocks=hours)
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [silo("a", 1)]))
+    update_rate_tables(store)
+    for table in (SILO_RAW, ALL_MARKETS, RATE_HISTORY):
+        spoil(tmp_path, table.name, bucket=0)
+    before = set(tmp_path.glob("output/*/*/block_bucket=0"))
+
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [silo("a", BLOCKS_PER_BUCKET)]))
+    update_rate_tables(store)
+    assert_rows(store.read(HOURLY_RATE_INDEX).select("hour"), [(at(0),), (at(1),)])
+    assert set(tmp_path.glob("output/*/*/block_bucket=0")) == before
+
+
+def test_analyses_read_the_published_history_only_while_it_is_current(spark, store, tmp_path):
+    def history():
+        return inputs.history(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+
+    assert {RATE_HISTORY.name in file for file in history().inputFiles()} == {True}
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [silo("b", 2)]))
+    assert history().count() == 3
+
+
 @pytest.mark.parametrize(
     ("table", "row"),
     [

@@ -7,12 +7,13 @@ before anything is shuffled, and a dominant hour, coin or protocol costs nothing
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
 from yieldloom.functions.clock import PERIODS, hour_start, period_start
 from yieldloom.functions.literals import quote
-from yieldloom.functions.weighting import BORROW_INDEX, INDEX_NAMES, INDEXES, SUPPLY_INDEX
-from yieldloom.operators.history import MARKET, market_series, over_market
+from yieldloom.functions.weighting import BORROW_INDEX, INDEXES, SUPPLY_INDEX
+from yieldloom.operators.history import market_series, over_market
 from yieldloom.protocols import FLUID, SILO
 
 ALL = "all"
@@ -85,28 +86,35 @@ def period_indexes(history: DataFrame, periods: Sequence[str] = PERIODS) -> Data
 
 
 def rate_breakdown(history: DataFrame) -> DataFrame:
-    """The dashboard's table: :func:`period_indexes` with each group's number of markets."""
-    market_days = history.selectExpr(*MARKET, "coin", "date(hour) AS day").distinct()
-    members = market_days.selectExpr(
-        *MARKET, and_all("coin"), _in_periods(("day", "week", "month"), "day")
-    ).distinct()
-    # A market has one protocol, so protocols' counts add up. It may change coin, so coins' don't.
-    counts = aggregate(
-        members.selectExpr("period", "period_start", and_all("protocol"), "coin"),
-        BREAKDOWN_KEY,
-        "count(*) AS markets",
+    """The dashboard's table: :func:`period_indexes` with each group's number of markets.
+
+    One pass reduces the history to two kinds of member, hours with their subtotals and market-days.
+    Both are spread over the groups together, and a group then counts its members of each kind.
+    """
+    by_hour, by_market = (["protocol", "coin", "day", member] for member in ("hour", "market_id"))
+    members = (
+        history.selectExpr("*", "CAST(date(hour) AS TIMESTAMP_NTZ) AS day")
+        .groupingSets([by_hour, by_market], *by_hour, "market_id")
+        .agg(*map(F.expr, _SUBTOTALS))
     )
-    return (
-        period_indexes(history)
-        .join(counts, BREAKDOWN_KEY, "left")
-        .selectExpr(
-            *BREAKDOWN_KEY,
-            "hours",
-            "IF(period = 'hour', market_hours, markets) AS markets",
-            "avg_supply",
-            "avg_borrow",
-            *INDEX_NAMES,
-        )
+    subtotals = members.columns[len(by_hour) + 1 :]
+    spread = members.selectExpr(
+        "hour",
+        "protocol || ' ' || market_id AS market",
+        *subtotals,
+        _in_periods(PERIODS, "coalesce(hour, day)"),
+        and_all("protocol"),
+        and_all("coin"),
+    ).where("hour IS NOT NULL OR period != 'hour'")
+    of_hours = (f"sum(IF(hour IS NULL, NULL, {name})) AS {name}" for name in subtotals)
+    return aggregate(
+        aggregate(spread, [*BREAKDOWN_KEY, "hour", "market"], *of_hours),
+        BREAKDOWN_KEY,
+        "count(hour) AS hours",
+        "IF(period = 'hour', sum(market_hours), count(market)) AS markets",
+        "sum(supply) / count(hour) AS avg_supply",
+        "sum(borrow) / count(hour) AS avg_borrow",
+        *(index.from_terms for index in INDEXES),
     )
 
 

@@ -28,7 +28,11 @@ MARKET_HASH = "hash(protocol, market_id) AS market_hash"
 
 
 def to_history(
-    rates: DataFrame, timeline: DataFrame, assets: DataFrame, where: str = "true"
+    rates: DataFrame,
+    timeline: DataFrame,
+    assets: DataFrame,
+    where: str = "true",
+    by_market: bool = False,
 ) -> DataFrame:
     """One row per market and hour from normalised snapshots, with coin and utilisation."""
     coins = assets.selectExpr("lower(addr) AS coin_address", "symbol")
@@ -44,22 +48,28 @@ def to_history(
         *MEASURES,
         f"{utilization('total_borrow_f', 'total_supply_f')} AS utilization",
         "unit_value",
-    )
-    # Copies share their coin. Listing it as a key leaves only numbers in the aggregation buffer,
+    ).where(where)
+    if by_market:
+        rows = rows.repartition("market_id", "protocol")
+    # Copies share their coin and name. As keys they leave only numbers in the aggregation buffer,
     # which keeps this a hash aggregation, and unused measures are still pruned from the scans.
-    return rows.where(where).dropDuplicates([*MARKET, "hour", "coin"])
+    return rows.dropDuplicates([*MARKET, "hour", "coin", "market_name"])
 
 
 def market_history(
-    read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS, where: str = "true"
+    read: TableReader,
+    protocols: Sequence[Protocol] = PROTOCOLS,
+    where: str = "true",
+    by_market: bool = False,
 ) -> DataFrame:
     """The history straight from the raw tables: ``HISTORY_COLUMNS`` and ``unit_value``.
 
     Give a selective condition on the measures as ``where``. Spark cannot move it ahead of the
-    shuffle that removes repeats by itself.
+    shuffle that removes repeats by itself. With ``by_market``, that shuffle also serves later
+    windows over a market.
     """
     rates = normalize(read, protocols, distinct_lookups=True)
-    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS), where)
+    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS), where, by_market)
 
 
 def market_series(history: DataFrame, *columns: str, where: str = "true") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analytics import comparison, indexes, robust, trends
 from yieldloom.jobs.publishing import publish_breakdown
-from yieldloom.operators.history import market_history, to_history
+from yieldloom.operators.history import to_history
 from yieldloom.operators.rates import normalize
 from yieldloom.plans.inputs import history, reader
 from yieldloom.protocols import FLUID
@@ -24,15 +24,15 @@ def hourly_rate_index(
 def rate_breakdown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the indexes and balances by hour, day, week and month, and by protocol and coin."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return publish_breakdown(store, market_history(store.read))
+    return publish_breakdown(store, history(spark, data_dir, output_dir))
 
 
 def gap_filled_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The hourly index with each market's last snapshot carried forward for up to a day."""
-    read = cache(reader(spark, data_dir, output_dir))
-    return indexes.gap_filled_index(market_history(read), read(HOURLY_BLOCKS))
+    timeline = reader(spark, data_dir, output_dir)(HOURLY_BLOCKS)
+    return indexes.gap_filled_index(history(spark, data_dir, output_dir, by_market=True), timeline)
 
 
 def restated_coin_index(
@@ -42,7 +42,8 @@ def restated_coin_index(
     read = cache(reader(spark, data_dir, output_dir))
     at_asset_value = normalize(read, [FLUID], distinct_lookups=True, fluid_supply="total_assets")
     fluid = to_history(at_asset_value, read(HOURLY_BLOCKS), read(ASSETS))
-    return indexes.restated_coin_index(market_history(read), fluid, silo_coin="USDC.e")
+    published = history(spark, data_dir, output_dir)
+    return indexes.restated_coin_index(published, fluid, silo_coin="USDC.e")
 
 
 def index_change_attribution(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.jobs.rate_tables import published_history
 from yieldloom.operators.history import market_history
 from yieldloom.sources.node import RecordedNode
 from yieldloom.sources.schemas import CALL_RESULTS, TableReader
@@ -13,9 +14,18 @@ def reader(spark: SparkSession, data_dir: str, output_dir: str | None = None) ->
     return Store(spark, data_dir, output_dir).read
 
 
-def history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The market history, derived from the folder's raw tables."""
-    return market_history(reader(spark, data_dir, output_dir))
+def history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    where: str = "true",
+    by_market: bool = False,
+) -> DataFrame:
+    """The market history: as published if that is current, else derived from the raw tables."""
+    store = Store(spark, data_dir, output_dir)
+    if output_dir and (published := published_history(store)) is not None:
+        return published.where(where)
+    return market_history(store.read, where=where, by_market=by_market)
 
 
 def recorded_node(store: Store) -> RecordedNode:

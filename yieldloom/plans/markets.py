@@ -38,15 +38,14 @@ def market_risk_profile(
 
 def rate_spikes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Market-hours with a borrow rate above three times the previous day's median."""
-    return markets.rate_spikes(history(spark, data_dir, output_dir))
+    return markets.rate_spikes(history(spark, data_dir, output_dir, by_market=True))
 
 
 def high_utilization_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stretches in which a market was at least 95% lent out."""
-    read = reader(spark, data_dir, output_dir)
-    tight = market_history(read, where=f"utilization >= {markets.TIGHT_UTILIZATION}D")
+    tight = history(spark, data_dir, output_dir, f"utilization >= {markets.TIGHT_UTILIZATION}D")
     return markets.high_utilization_episodes(tight)
 
 
@@ -60,7 +59,7 @@ def silo_utilization_alerts(
 
 def daily_net_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily deposit inflows and outflows per protocol and coin."""
-    return markets.daily_net_flows(history(spark, data_dir, output_dir))
+    return markets.daily_net_flows(history(spark, data_dir, output_dir, by_market=True))
 
 
 def realized_vs_quoted_yield(
@@ -83,7 +82,7 @@ def smoothed_market_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each market's borrow rate smoothed with a twelve-hour half-life."""
-    return markets.smoothed_market_rates(history(spark, data_dir, output_dir))
+    return markets.smoothed_market_rates(history(spark, data_dir, output_dir, by_market=True))
 
 
 def chart_downsampling(

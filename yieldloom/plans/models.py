@@ -7,7 +7,6 @@ from yieldloom.models.forecast import backtest_forecast
 from yieldloom.models.rate_curve import fit_rate_curves
 from yieldloom.models.segments import segment_markets
 from yieldloom.models.stress import backtest_stress
-from yieldloom.operators.history import market_history
 from yieldloom.plans.inputs import history
 from yieldloom.sources.store import Store
 
@@ -22,7 +21,7 @@ def borrow_rate_forecast(
 ) -> DataFrame:
     """Day-ahead borrow rates for the newest hours, from a model trained on the hours before."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return backtest_forecast(store, market_history(store.read))
+    return backtest_forecast(store, history(spark, data_dir, output_dir, by_market=True))
 
 
 def utilization_stress_classifier(
@@ -30,13 +29,13 @@ def utilization_stress_classifier(
 ) -> DataFrame:
     """For the newest hours, each market's chance of being 95% lent out within six hours."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return backtest_stress(store, market_history(store.read))
+    return backtest_stress(store, history(spark, data_dir, output_dir, by_market=True))
 
 
 def market_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Four peer groups of markets with similar size, utilisation and borrowing cost."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return segment_markets(store, market_history(store.read))
+    return segment_markets(store, history(spark, data_dir, output_dir))
 
 
 def snapshot_anomaly_scores(
@@ -44,4 +43,4 @@ def snapshot_anomaly_scores(
 ) -> DataFrame:
     """How unusual each market-hour is, and which of its values makes it so."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return find_anomalies(store, market_history(store.read))
+    return find_anomalies(store, history(spark, data_dir, output_dir, by_market=True))
