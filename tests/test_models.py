@@ -189,3 +189,48 @@ def test_planted_anomalies_are_the_suspects(spark, store):
         scores.where("suspect").selectExpr("market_id", "hour", "IF(incomplete, NULL, signal)"),
         [("3", at(100), "supply_jump"), ("6", at(200), "borrow_rate_jump"), ("8", at(100), None)],
     )
+
+
+def lively_market(dice, name, hours):
+    return market(
+        name,
+        total_supply_f=wandering(dice, 1, 0.01, hours) * 1e6,
+        total_borrow_f=wandering(dice, 0.6, 0.01, hours) * 1e6,
+        supply_rate_f=wandering(dice, 0.03, 0.001, hours),
+        borrow_rate_f=wandering(dice, 0.05, 0.002, hours),
+    )
+
+
+def test_young_market_cannot_excuse_its_own_spike(spark, store):
+    rows = lively_market(np.random.default_rng(8), "young", hours=18)
+    rows[12]["borrow_rate_f"] = 50.0
+    scores = find_anomalies(store, frame(spark, HISTORY, rows))
+    assert_rows(scores.where("suspect").select("hour"), [(at(12),)])
+
+
+def test_incidents_planted_in_the_sample_history_are_found(spark, store, sample_history):
+    dice = np.random.default_rng(9)
+    table = sample_history.toArrow().sort_by([(name, "ascending") for name in HISTORY.key])
+    rows, planted = table.select(list(HISTORY.columns)).to_pylist(), {}
+    values = ["total_supply_f", "total_borrow_f", "supply_rate_f", "borrow_rate_f"]
+    for start in range(10, len(rows) - 10, 150):
+        kind = dice.choice(["spike", "units", "frozen"])
+        own = rows[start - 1 : start + (6 if kind == "frozen" else 1)]
+        if own[0]["market_id"] != own[-1]["market_id"] or not all(own[0][v] for v in values):
+            continue
+        for row in own[1:]:
+            planted[tuple(row[name] for name in HISTORY.key)] = kind
+            row |= {
+                "spike": {"borrow_rate_f": own[0]["borrow_rate_f"] * dice.uniform(8, 30) + 0.2},
+                "units": {
+                    "total_supply_f": own[0]["total_supply_f"] * 10.0 ** dice.choice([-2, 2])
+                },
+                "frozen": {name: own[0][name] for name in values},
+            }[kind]
+
+    scores = find_anomalies(store, frame(spark, HISTORY, rows))
+    suspects = set(map(tuple, scores.where("suspect").select(*HISTORY.key).collect()))
+    for kind in set(planted.values()):
+        found = [hour in suspects for hour, own in planted.items() if own == kind]
+        assert len(found) >= 10 and np.mean(found) >= 0.9, kind
+    assert len(suspects - planted.keys()) < 0.07 * len(rows)

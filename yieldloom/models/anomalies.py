@@ -2,15 +2,20 @@
 
 Jumps against a market's preceding hours catch the start of an incident, and the level of its rates
 keeps a long one suspect to its end. The model learns each market's usual band for every signal, so
-that a market which lives near the kink of its rate curve is not flagged for that alone. The
-distance outside the band is measured in the typical variation of the protocol's markets.
+that a market which lives near the kink of its rate curve is not flagged for that alone. A band
+never rests on a market's few most extreme hours, and a young market's is mostly its protocol's, so
+an incident cannot excuse itself. The distance outside the band is measured in the typical variation
+of the protocol's markets.
+
+Debt accrues interest every block, so values that stand still for hours are a stale answer. Each
+hour of such a run scores the run's length.
 """
 
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
 from yieldloom.functions.statistics import array_median, log_rate
-from yieldloom.operators.history import MARKET, market_series, over_market
+from yieldloom.operators.history import BY_MARKET, MARKET, market_series, over_market
 from yieldloom.sources.scratch import stage
 from yieldloom.sources.store import Store
 
@@ -18,23 +23,38 @@ SUSPECT_SCORE = 6.0
 
 # Hours of baseline for each jump. Balances drift, so theirs is short; rates return to one level.
 _BASELINE_HOURS = {"supply": 5, "debt": 5, "borrow_rate": 24}
-SIGNALS = (*(f"{name}_jump" for name in _BASELINE_HOURS), "supply_rate_level", "borrow_rate_level")
+_JUMPS = tuple(f"{name}_jump" for name in _BASELINE_HOURS)
+_LEVELS = ("supply_rate_level", "borrow_rate_level")
+SIGNALS = (*_JUMPS, *_LEVELS)
 
 # The 5% and 95% quantiles of a normal distribution lie this many deviations apart.
 _DEVIATIONS_IN_BAND = 3.29
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+
+# With fewer hours than this, one incident can be all of a 5% tail.
+_HOURS_FOR_TAILS = 120
+
+# A market's own band weighs as much as its protocol's once it has this many hours.
+_HOURS_OF_EQUAL_WEIGHT = 24
 
 # About 1.4%, so that small moves stay unremarkable where values normally stand still.
 _MIN_SPREAD = 0.02
 
 
 def anomaly_signals(history: DataFrame) -> DataFrame:
-    """Each market-hour's ``SIGNALS``, in doublings, and whether it lacks a value."""
+    """Each market-hour's ``SIGNALS``, in doublings, with ``frozen_hours`` and ``incomplete``."""
     levels = market_series(
         history,
         "log2(1 + total_supply_f) AS supply",
         "log2(1 + total_borrow_f) AS debt",
         f"{log_rate('supply_rate_f')} AS supply_rate",
         f"{log_rate('borrow_rate_f')} AS borrow_rate",
+        """IF(total_borrow_f > 0 AND total_supply_f + borrow_rate_f IS NOT NULL,
+              struct(total_supply_f, total_borrow_f, borrow_rate_f), NULL) AS answer""",
+    )
+    changed = f"(answer = lag(answer) {over_market()}) IS NOT TRUE AS changed"
+    levels = levels.selectExpr("*", changed).selectExpr(
+        "*", f"count_if(changed) {over_market()} AS run"
     )
     baselines = (
         f"collect_list({name}) {over_market(-hours, -1)} AS earlier_{name}"
@@ -44,6 +64,7 @@ def anomaly_signals(history: DataFrame) -> DataFrame:
         *MARKET,
         "hour",
         "supply + debt + supply_rate + borrow_rate IS NULL AS incomplete",
+        f"nullif(count(*) OVER ({BY_MARKET}, run), 1) AS frozen_hours",
         *(f"{name} - {array_median(f'earlier_{name}')} AS {name}_jump" for name in _BASELINE_HOURS),
         "supply_rate AS supply_rate_level",
         "borrow_rate AS borrow_rate_level",
@@ -52,35 +73,64 @@ def anomaly_signals(history: DataFrame) -> DataFrame:
 
 def learn_norms(signals: DataFrame) -> DataFrame:
     """The model: for each market and signal, its usual ``band`` and its protocol's ``spread``."""
-    quantiles = (f"percentile_approx({s}, array(0.05, 0.95)) AS {s}_band" for s in SIGNALS)
-    bands = stage(aggregate(signals, MARKET, *quantiles))
+    levels = "array(0.05, 0.25, 0.5, 0.75, 0.95)"
+    quantiles = (f"percentile_approx({signal}, {levels}) AS {signal}" for signal in SIGNALS)
+    sides = [(signal, side) for signal in SIGNALS for side in ("below", "above")]
+
+    def own_reach(signal: str, side: str) -> str:
+        tail = f"{signal}[2] - {signal}[0]" if side == "below" else f"{signal}[4] - {signal}[2]"
+        deviation = f"({signal}[3] - {signal}[1]) / {_DEVIATIONS_BETWEEN_QUARTILES}"
+        return f"IF(hours >= {_HOURS_FOR_TAILS}, {tail}, {deviation} * {_DEVIATIONS_IN_BAND} / 2)"
+
+    def reach(signal: str, side: str) -> str:
+        weighted = f"hours * {signal}_{side} + {_HOURS_OF_EQUAL_WEIGHT} * usual_{signal}_{side}"
+        return f"({weighted}) / (hours + {_HOURS_OF_EQUAL_WEIGHT})"
 
     def spread(signal: str) -> str:
-        typical_width = f"percentile_approx({signal}_band[1] - {signal}_band[0], 0.5)"
-        return f"greatest({typical_width} / {_DEVIATIONS_IN_BAND}, {_MIN_SPREAD})"
+        width = f"usual_{signal}_below + usual_{signal}_above"
+        return f"greatest(({width}) / {_DEVIATIONS_IN_BAND}, {_MIN_SPREAD})"
 
-    spreads = aggregate(bands, ["protocol"], *(f"{spread(s)} AS {s}_spread" for s in SIGNALS))
-    return bands.join(spreads, "protocol", "left")
+    markets = stage(
+        aggregate(signals, MARKET, "count(*) AS hours", *quantiles).selectExpr(
+            *MARKET,
+            "hours",
+            *(f"{s}[2] AS {s}" if s in _LEVELS else f"0D AS {s}" for s in SIGNALS),
+            *(f"{own_reach(signal, side)} AS {signal}_{side}" for signal, side in sides),
+        )
+    )
+    usual = (f"percentile_approx({s}_{side}, 0.5) AS usual_{s}_{side}" for s, side in sides)
+    return markets.join(aggregate(markets, ["protocol"], *usual), "protocol", "left").selectExpr(
+        *MARKET,
+        *(
+            f"array({s} - {reach(s, 'below')}, {s} + {reach(s, 'above')}) AS {s}_band"
+            for s in SIGNALS
+        ),
+        *(f"{spread(signal)} AS {signal}_spread" for signal in SIGNALS),
+    )
 
 
 def score_anomalies(signals: DataFrame, norms: DataFrame) -> DataFrame:
     """Each row's largest distance outside a band, in spreads (``score``), and its ``signal``.
 
-    A row is ``suspect`` if it scores ``SUSPECT_SCORE`` or more, or lacks a value.
+    A row is ``suspect`` if it scores ``SUSPECT_SCORE`` or more, or lacks a value. A jump that is
+    suspect by itself is named ahead of a level, as it tells that an incident starts here.
     """
 
     def scored(signal: str) -> str:
         outside = f"greatest({signal}_band[0] - {signal}, {signal} - {signal}_band[1])"
         return f"struct(greatest({outside} / {signal}_spread, 0) AS score, '{signal}' AS signal)"
 
+    frozen = "struct(double(coalesce(frozen_hours, 0)) AS score, 'frozen' AS signal)"
     return (
         signals.join(norms, list(MARKET), "left")
-        .selectExpr("*", f"greatest({', '.join(map(scored, SIGNALS))}) AS worst")
+        .selectExpr("*", f"greatest({', '.join(map(scored, _JUMPS))}) AS jump")
+        .selectExpr("*", f"greatest(jump, {', '.join(map(scored, _LEVELS))}, {frozen}) AS worst")
         .selectExpr(
             *MARKET,
             "hour",
             "worst.score",
-            "IF(worst.score > 0, worst.signal, NULL) AS signal",
+            f"""CASE WHEN jump.score >= {SUSPECT_SCORE} THEN jump.signal
+                     WHEN worst.score > 0 THEN worst.signal END AS signal""",
             "incomplete",
             f"incomplete OR worst.score >= {SUSPECT_SCORE} AS suspect",
         )
