@@ -1,9 +1,11 @@
 """Thinning rate histories: within the tolerance, and no more points than needed."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from yieldloom.analytics import downsampling
 from yieldloom.analytics.downsampling import fewest_points
 from yieldloom.plans.markets import chart_downsampling
 from yieldloom.plans.sql import statement
@@ -43,6 +45,31 @@ def test_search_keeps_the_fewest_points_that_fit(markets):
         assert kept.sum() == fewest_by_trying_every_segment(x, y)
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.6, 1.2])
+def test_long_calm_series_keep_at_most_twice_the_fewest_points(noise):
+    dice, x = np.random.default_rng(5), np.arange(400)
+    y = 4 * np.sin(x / 70) + dice.uniform(-noise, noise, len(x)) + 9 * (x == 250)
+    kept = fewest_points(x, y, np.array([len(x)]), TOLERANCE)
+    assert kept[0] and kept[-1] and largest_miss(x, y, kept) <= TOLERANCE
+    assert kept.sum() <= 2 * fewest_by_trying_every_segment(x, y)
+
+
+@pytest.mark.parametrize(("noise", "spike"), [(0, 0), (0.3, 0), (0.3, 9)])
+def test_five_calm_years_take_work_in_proportion(monkeypatch, noise, spike):
+    x = np.arange(5 * 8_760)
+    y = np.random.default_rng(6).uniform(-noise, noise, len(x)) + spike * (x == 20_000)
+    cones, looked_at = downsampling._cones, []
+
+    def counting(x, y, apexes, points, tolerance):
+        looked_at.append(points.size)
+        return cones(x, y, apexes, points, tolerance)
+
+    monkeypatch.setattr(downsampling, "_cones", counting)
+    kept = fewest_points(x, y, np.array([len(x)]), TOLERANCE)
+    assert largest_miss(x, y, kept) <= TOLERANCE and kept.sum() <= (10 if spike else 4)
+    assert sum(looked_at) < 100 * len(x)
+
+
 def test_every_market_is_drawn_within_half_a_percentage_point(spark, data_dir, database):
     kept = {row[:3]: row[3] for row in chart_downsampling(spark, data_dir).collect()}
     markets = database.sql(f"""

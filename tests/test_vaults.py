@@ -50,6 +50,25 @@ def test_chains_are_followed_to_their_end_through_cycles_and_ties(spark):
     )
 
 
+def test_hub_with_a_long_chain_behind_it(spark):
+    usdc = USDC.lower()
+    spokes = [link(USDC, f"s{number}") for number in range(5_000)]
+    chain = [
+        link(f"s{depth}" if depth == 0 else f"t{depth}", f"t{depth + 1}") for depth in range(17)
+    ]
+    result = vaults.collateral_chain_depth(
+        frame(spark, FLUID_VAULT_RAW, spokes + chain), frame(spark, ASSETS, ASSET_ROWS)
+    )
+    assert_rows(
+        result,
+        [
+            *(("USDC", f"s{number}", 1, usdc) for number in range(5_000)),
+            ("USDC", "t1", 2, "s0"),
+            *(("USDC", f"t{number}", number + 1, f"t{number - 1}") for number in range(2, 18)),
+        ],
+    )
+
+
 def assert_quantiles(estimates, levels, values):
     values = np.array(values)
     assert list(estimates) == sorted(estimates)

@@ -16,6 +16,9 @@ from yieldloom.operators.history import MARKET, market_series
 # Few enough that the search's arrays stay in the processor cache, enough to amortise each step.
 _MARKETS_PER_SEARCH = 256
 
+_FIRST_WIDTH = 32
+_CELLS_PER_LOOK = 1 << 20
+
 # Keeps rounding from carrying a line just past the tolerance.
 _SAFETY_FACTOR = 1 - 1e-9
 
@@ -24,9 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def downsample_rates(history: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """The fewest of each market's points whose connecting lines stay within ``tolerance`` of all.
+    """Few of each market's points whose connecting lines stay within ``tolerance`` of all.
 
-    A market's series has at most one point per timeline hour, so it travels as one array.
+    They are never more than twice the fewest that would do. A market's series has at most one point
+    per timeline hour, so it travels as one array.
     """
     points = market_series(history, "borrow_rate_f", where="borrow_rate_f IS NOT NULL")
     series = aggregate(
@@ -58,40 +62,70 @@ def _thin_partition(tolerance: float, chunks: Iterator[pa.RecordBatch]) -> Itera
 def fewest_points(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep of several series laid end to end, series ``i`` ending at ``ends[i]``.
 
-    This is the shortest path over all admissible segments (Imai and Iri, 1986). Every point opens
-    a cone of slopes that later points narrow, and can reach those that lie inside it. All series
-    advance together, one position per step, so each step is a handful of array operations.
+    This is a shortest path over all admissible segments (Imai and Iri, 1986): each point looks
+    back, ever further, for the reachable point with the shortest path. All series advance together.
+
+    On a calm stretch every point would look back over all of it. There a predecessor is accepted if
+    no point still in sight has a path shorter by two, and it settles the points ahead that it
+    reaches as well. That costs at most one more segment for each of the best path's.
     """
-    count = len(x)
     starts = np.append(0, ends[:-1])
-    # A point's best path packs its length and its predecessor into one number to be minimised.
-    best = np.full(count, np.iinfo(np.int64).max)
-    best[starts] = starts
-    apex = target = end = np.empty(0, np.int64)
-    low = high = np.empty(0)
+    previous, segments = np.full(len(x), -1), np.zeros(len(x), np.int64)
+    previous[starts] = starts
+    fewest_in_sight = np.zeros(len(ends), np.int64)
+
+    def look_back(series: np.ndarray, position: int, width: int) -> np.ndarray:
+        """Find predecessors within ``width`` points; returns the series that must look further."""
+        targets = starts[series] + position
+        points = targets[:, None] - np.arange(1, min(width, position) + 1)
+        reached, open_cone = _cones(x, y, targets, points, tolerance)
+        # A line that passes near the target can be shifted onto it, at twice the error.
+        _, in_sight = _cones(x, y, targets, points, 2 * tolerance)
+        lengths = segments[points]
+        seen_all = ~in_sight[:, -1] | (width >= position)
+        fewest_in_sight[series[seen_all]] = np.where(
+            in_sight, lengths, len(x)
+        ).min(axis=1)[seen_all]
+
+        best = targets - 1 - np.where(reached, lengths, len(x)).argmin(axis=1)
+        previous[targets], segments[targets] = best, segments[best] + 1
+        accepted = (segments[best] <= fewest_in_sight[series] + 1) & (width > _FIRST_WIDTH)
+        if accepted.any():
+            settle_ahead(best[accepted], ends[series[accepted]], 2 * width)
+        return series[open_cone[:, -1] & ~accepted & (width < position)]
+
+    def settle_ahead(origins: np.ndarray, own_ends: np.ndarray, width: int) -> None:
+        points = np.minimum(origins[:, None] + np.arange(1, width + 1), own_ends[:, None] - 1)
+        reached, _ = _cones(x, y, origins, points, tolerance)
+        row, column = np.nonzero(reached & (previous[points] < 0))
+        previous[points[row, column]] = origins[row]
+        segments[points[row, column]] = segments[origins[row]] + 1
+
     for position in range(1, int((ends - starts).max())):
-        running = starts + position < ends
-        opened = starts[running] + position - 1
-        apex, target = np.append(apex, opened), np.append(target, opened) + 1
-        end = np.append(end, ends[running])
-        low = np.append(low, np.full(len(opened), -np.inf))
-        high = np.append(high, np.full(len(opened), np.inf))
-
-        distance = x[target] - x[apex]
-        slope = (y[target] - y[apex]) / distance
-        reaches = (low <= slope) & (slope <= high)
-        origin = apex[reaches]
-        np.minimum.at(best, target[reaches], (best[origin] // count + 1) * count + origin)
-
-        low = np.maximum(low, slope - tolerance / distance)
-        high = np.minimum(high, slope + tolerance / distance)
-        alive = (low <= high) & (target + 1 < end)
-        apex, target, end, low, high = (array[alive] for array in (apex, target, end, low, high))
-
-    keep = np.zeros(count, bool)
+        looking = np.flatnonzero(previous[np.minimum(starts + position, ends - 1)] < 0)
+        width = _FIRST_WIDTH
+        while len(looking):
+            groups = np.array_split(
+                looking, min(len(looking), len(looking) * width // _CELLS_PER_LOOK + 1)
+            )
+            looking = np.concatenate([look_back(group, position, width) for group in groups])
+            width *= 4
+
+    keep = np.zeros(len(x), bool)
     walking = ends - 1
     while len(walking):
         keep[walking] = True
-        previous = best[walking] % count
-        walking = previous[previous != walking]
+        walking = previous[walking][previous[walking] != walking]
     return keep
+
+
+def _cones(
+    x: np.ndarray, y: np.ndarray, apexes: np.ndarray, points: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Going from each apex along its row of points: whether the segment to a point passes near all
+    before it, and whether any line through the apex still passes near them all."""
+    distance = np.abs(x[points] - x[apexes, None])
+    slope, margin = (y[points] - y[apexes, None]) / distance, tolerance / distance
+    low = np.maximum.accumulate(slope - margin, axis=1)
+    high = np.minimum.accumulate(slope + margin, axis=1)
+    return (low <= slope) & (slope <= high), low <= high

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.analytics.indexes import and_all
-from yieldloom.frames import aggregate
+from yieldloom.frames import aggregate, shuffle_partitions
 from yieldloom.functions.clock import first_day
 from yieldloom.functions.units import scale_fixed_point
 from yieldloom.operators.rates import SILO_COIN, attach_hour
@@ -17,7 +17,7 @@ from yieldloom.sources.scratch import stage
 # 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
-_LINKS_PER_STAGE = 5
+_LEVELS_PER_MERGE = 8
 
 
 def latest_vaults(vaults: DataFrame) -> DataFrame:
@@ -84,34 +84,35 @@ def collateral_exposure(
 def collateral_chain_depth(vaults: DataFrame, assets: DataFrame) -> DataFrame:
     """Every token that backs a coin's current vault debt, directly or through other vaults.
 
-    A breadth-first search from all coins at once, one join per link, until no new token appears.
-    Every token also has a move that stays in place, which carries earlier finds along in the same
-    join. The search is stored every few links, which bounds its lineage.
+    A breadth-first search from all coins at once, until no new token appears. Only the tokens found
+    last follow their links. Links are salted, so those of a hub are followed by many tasks.
     """
-    links = (
+    salts = shuffle_partitions(vaults.sparkSession)
+    links = stage(
         latest_vaults(vaults)
         .where("total_borrowed > 0 AND debt_token IS NOT NULL AND collateral_token IS NOT NULL")
-        .selectExpr("lower(debt_token) AS debt", "lower(collateral_token) AS pledge")
+        .selectExpr("lower(debt_token) AS via", "lower(collateral_token) AS token")
+        .distinct()
+        .selectExpr("*", f"pmod(hash(token), {salts}) AS salt")
     )
-    moves = stage(
-        links.selectExpr(
-            """stack(3, debt, pledge, 1, debt, debt, 0, pledge, pledge, 0)
-               AS (token, target, length)"""
-        ).distinct()
-    )
-    reached = assets.selectExpr(
+    outlets = stage(links.select("via", "salt").distinct())
+    frontier = reached = assets.selectExpr(
         "symbol AS coin", "lower(addr) AS token", "0 AS depth", "string(NULL) AS via"
     )
-    for frontier in count():
-        reached = aggregate(
-            reached.join(moves, "token").where(f"length = 0 OR depth = {frontier}"),
-            ["coin", "target"],
-            "min(struct(depth + length AS depth, IF(length = 0, via, token) AS via)) AS path",
-        ).selectExpr("coin", "target AS token", "path.*")
-        if (frontier + 1) % _LINKS_PER_STAGE == 0:
+    for depth in count(1):
+        steps = frontier.selectExpr("coin", "token AS via").join(outlets, "via")
+        found = aggregate(
+            steps.join(links, ["via", "salt"]),
+            ["coin", "token"],
+            f"{depth} AS depth",
+            "min(via) AS via",
+        )
+        frontier = stage(found.join(reached, ["coin", "token"], "left_anti"))
+        if frontier.isEmpty():
+            return reached.where("depth > 0")
+        reached = reached.unionByName(frontier)
+        if depth % _LEVELS_PER_MERGE == 0:
             reached = stage(reached)
-            if reached.where(f"depth > {frontier}").isEmpty():
-                return reached.where("depth > 0")
 
 
 def approx_rate_quantiles(vaults: DataFrame, accuracy: int = 1000) -> DataFrame:
