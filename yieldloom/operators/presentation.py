@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import aggregate
+from yieldloom.frames import aggregate, shuffle_partitions
 from yieldloom.functions.clock import EPOCH, epoch_seconds
 from yieldloom.operators.ordered import running_totals
 from yieldloom.operators.rates import RATE_COLUMNS
@@ -25,14 +25,20 @@ def newest_first(rates: DataFrame, tie_breaker: str = "block_number") -> DataFra
     """Rates with defaults, sorted by hour descending and then name, with their ``sort_rank``.
 
     Ranks come from running totals of the tie groups' sizes. The final sort orders tied rows by the
-    ``tie_breaker`` column, so that a large tie group is cut across several tasks.
+    ``tie_breaker`` column, so that a large tie group is cut across several tasks. Rows off the
+    timeline tie by name alone, so they also meet their rank under a salt.
     """
-    tie = ["age", "market_name"]
-    rows = fill_defaults(rates).selectExpr("*", f"-{epoch_seconds('hour')} AS age")
-    ranks = running_totals(aggregate(rows, tie, "count(*) AS tied"), [], tie, ["tied"])
+    tie = ["age", "market_name", "salt"]
+    salt = f"IF(age = 0, pmod(hash(block_number), {shuffle_partitions(rates.sparkSession)}), 0)"
+    rows = fill_defaults(rates).selectExpr(
+        "*", f"-{epoch_seconds('hour')} AS age", f"{salt} AS salt"
+    )
+    ranks = running_totals(aggregate(rows, tie, "count(*) AS tied"), [], tie, ["tied"]).selectExpr(
+        *tie, "min(tied_before) OVER (PARTITION BY age, market_name) + 1 AS sort_rank"
+    )
     return (
         rows.join(ranks, tie, "left")
-        .selectExpr("tied_before + 1 AS sort_rank", *RATE_COLUMNS, f"{tie_breaker} AS tie_breaker")
+        .selectExpr("sort_rank", *RATE_COLUMNS, f"{tie_breaker} AS tie_breaker")
         .orderBy("sort_rank", "tie_breaker")
         .drop("tie_breaker")
     )
