@@ -53,7 +53,9 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """One binary value per slice of ``values``, sharing their memory."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def from_binaries(binaries: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,9 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         .select("conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text")
         .repartition(*_PART)
         .groupBy(*_PART, "turn", "message_id")
-        .agg(F.expr("sort_array(collect_set(struct(seq, kind = 'delta', kind, role, text))) AS log"))
+        .agg(
+            F.expr("sort_array(collect_set(struct(seq, kind = 'delta', kind, role, text))) AS log")
+        )
         .selectExpr("*", "array_max(transform(log, (e, i) -> IF(e.kind = 'delta', 0, i))) AS fresh")
         .where("log[fresh].kind != 'retract'")
         .selectExpr(

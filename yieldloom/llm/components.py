@@ -9,8 +9,9 @@ from yieldloom.sources.scratch import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` for each linked node that is not its component's smallest.
 
-    ``links`` has two columns of ids. The steps needed grow with the logarithm of a component's size,
-    and each is written to shared storage. Neighbours are reduced to their minimum, never gathered.
+    ``links`` has two columns of ids. The steps needed grow with the logarithm of a component's
+    size, and each is written to shared storage. Neighbours are reduced to their minimum, never
+    gathered.
     """
     edges = stage(_downward(links))
     while not _is_star_forest(edges):

@@ -33,15 +33,15 @@ _HIT_SCHEMA = (
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20
 ) -> DataFrame:
-    """For each document: ``n_words``, ``n_hit``, the ``items`` it quotes and the ``spans`` to remove.
+    """Per document: ``n_words``, ``n_hit``, the ``items`` it quotes and the ``spans`` to remove.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. A
     test phrase is any ``window`` consecutive words of an item of ``benchmark`` (``item_id``,
     ``text``), or all its words if it has fewer. ``spans`` are the merged occurrences, each with the
     ``word`` and ``byte`` of its ``start`` and ``end``. ``items`` are sorted as strings.
 
-    The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with one pass over
-    the documents for each.
+    The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with one pass
+    over the documents for each.
 
     A null text has no words, and a null ``item_id`` is the empty string. There is one row per
     distinct pair of id and text, null ids included. Other columns are ignored.
@@ -104,7 +104,7 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _merge_sorted_edges(edges: Column) -> Column:
-    """Merged spans, from starts and ends sorted apart: one begins where all before it have ended."""
+    """Merged spans, from starts and ends sorted apart: one begins when all earlier have ended."""
 
     def gap_before(at: Column) -> Column:
         apart = F.get(edges, at)["start"]["word"] > F.get(edges, at - 1)["end"]["word"]

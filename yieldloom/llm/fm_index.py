@@ -69,7 +69,9 @@ class FmIndex:
         active = np.arange(len(ends))
         for back in range(1, lengths.max(initial=0) + 1):
             active = active[(rows[0, active] < rows[1, active]) & (lengths[active] >= back)]
-            rows[:, active] = self._preceding.sorted_rank(rows[:, active], symbols[ends[active] - back])
+            rows[:, active] = self._preceding.sorted_rank(
+                rows[:, active], symbols[ends[active] - back]
+            )
         return rows
 
     def locate(self, rows: np.ndarray) -> np.ndarray:

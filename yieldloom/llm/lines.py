@@ -25,7 +25,9 @@ def explode_lines(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per line: its document's identity, its ``position`` and the stripped ``line``."""
     return (
         docs.select(*identity(docs), *carry, "text")
-        .select(*IDENTITY, *carry, F.posexplode(split_lines(F.col("text"))).alias("position", "line"))
+        .select(
+            *IDENTITY, *carry, F.posexplode(split_lines(F.col("text"))).alias("position", "line")
+        )
         .withColumn("line", F.btrim("line", F.lit(BLANKS)))
     )
 

@@ -1,8 +1,8 @@
 """Packing documents into sequences of a fixed capacity, shortest pack first.
 
-The plan is made on the histogram of piece lengths (Krell et al., "Efficient Sequence Packing without
-Cross-contamination", 2021), whose size depends on the capacity and not on the corpus. A piece then
-finds its place through its rank among the pieces of its length.
+The plan is made on the histogram of piece lengths (Krell et al., "Efficient Sequence Packing
+without Cross-contamination", 2021), whose size depends on the capacity and not on the corpus. A
+piece then finds its place through its rank among the pieces of its length.
 """
 
 import heapq
@@ -46,7 +46,9 @@ def pack_documents(
     return place_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
+) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut it after every ``capacity`` ids.
 
     A piece has ``doc_id``, ``start``, ``length``, its document's ``doc_tokens``, and its ``ids`` as
@@ -94,7 +96,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096, lane_rows: int = 256)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to ``capacity``, and the ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` padded to ``capacity``, and its pieces' ``lengths``."""
     padding = F.lit(pad_id.to_bytes(4, "little"))
     joined = F.unhex(F.array_join(F.transform("pieces.ids", lambda ids: F.hex(ids)), ""))
     return (

@@ -1,4 +1,4 @@
-"""Rejecting documents that are too short, repeat themselves or are mostly their host's boilerplate."""
+"""Rejecting documents that are too short, repeat themselves or are mostly boilerplate."""
 
 from dataclasses import dataclass
 

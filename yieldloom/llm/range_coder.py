@@ -42,9 +42,9 @@ class CorruptBlockError(ValueError):
 class _Mixer:
     """The probability of each block's next symbol, as a weighted sum of three predictions.
 
-    Order 0 gives every symbol a mass in proportion to one plus its count so far. Orders 1 and 2 each
-    guess the symbol that last followed the previous one or two, and add a bonus to its mass. Bonuses
-    are learnt as the block goes, from the share that each had in the symbols that came, and
+    Order 0 gives every symbol a mass in proportion to one plus its count so far. Orders 1 and 2
+    each guess the symbol that last followed the previous one or two, and add a bonus to its mass.
+    Bonuses are learnt as the block goes, from the share that each had in the symbols that came, and
     separately for each level of confidence.
     """
 

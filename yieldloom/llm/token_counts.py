@@ -22,7 +22,9 @@ _DOCUMENT = ["row", "doc_id", "n_bytes"]
 _MAX_BROADCAST_BYTES = 64
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_entries: int = 250_000) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, broadcast_entries: int = 250_000
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``: what the tokenizer gives with no tokens added.
 
     Word frequencies are as skewed as keys get. So the ``broadcast_entries`` most frequent short
@@ -64,7 +66,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_entries: int =
             "coalesce(sum(uses * coalesce(pieces, 1)), 0) AS amount",
         )
     )
-    tail = partial_sums.join(vocabulary, "pre_token").withColumn("amount", F.expr("amount * pieces"))
+    tail = partial_sums.join(vocabulary, "pre_token").withColumn(
+        "amount", F.expr("amount * pieces")
+    )
     amounts = partial_sums.where("pre_token IS NULL").unionByName(tail.select(partial_sums.columns))
     return aggregate(amounts, _DOCUMENT, "sum(amount) AS n_tokens").drop("row")
 

@@ -1,8 +1,9 @@
 """Token ids on disk: range-coded blocks inside Parquet files, in ascending ``doc_id`` order.
 
-A file is one ``shard``, a range of ids. A row is a segment of whole documents: their ``doc_ids`` and
-``lengths``, the ``offset`` of its first token in the shard, and its tokens as ``blocks`` of
-``block_ids`` ids each, the last one padded. Parquet brings atomic commits and any Hadoop file system.
+A file is one ``shard``, a range of ids. A row is a segment of whole documents: their ``doc_ids``
+and ``lengths``, the ``offset`` of its first token in the shard, and its tokens as ``blocks`` of
+``block_ids`` ids each, the last one padded. Parquet brings atomic commits and any Hadoop file
+system.
 """
 
 from collections.abc import Callable, Iterable, Iterator

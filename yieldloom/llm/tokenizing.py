@@ -70,7 +70,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SharedTokenizer:
-    """A ``.json`` or ``.model`` file, read where the job is submitted and opened once per worker."""
+    """A ``.json`` or ``.model`` file, read on submission and opened once per worker."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._open = _PieceTokenizer if path.endswith(".model") else _JsonTokenizer
@@ -90,7 +90,9 @@ class _CachingTokenizer:
     def __init__(self):
         self._known_ids = WordCache(lambda unit: array("I", self._ids(unit)).tobytes())
         self._known_pre_tokens = WordCache(
-            lambda unit: b"".join([part.encode() + _PRE_TOKEN_END for part in self._pre_tokens(unit)])
+            lambda unit: b"".join(
+                [part.encode() + _PRE_TOKEN_END for part in self._pre_tokens(unit)]
+            )
         )
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,9 @@ class _CachingTokenizer:
         """How many ids one of those strings becomes."""
         raise NotImplementedError
 
-    def _look_up(self, texts: pa.Array, cache: WordCache, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(
+        self, texts: pa.Array, cache: WordCache, dtype: str
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The answers for all units, one after the other, and the bounds of each text's."""
         data, text_bounds = join_texts(texts)
         starts, ends = self._units(data, text_bounds)
@@ -186,8 +190,8 @@ class _JsonTokenizer(_CachingTokenizer):
         found = []
         for stretch in self._added.split(unit):
             normal = normalizer.normalize_str(stretch) if normalizer else stretch
-            parts = [part for part, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
-            found += [*filter(None, parts), _ADDED_TOKEN]
+            parts = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
+            found += [*(part for part, _ in parts if part), _ADDED_TOKEN]
         return found[:-1]
 
 

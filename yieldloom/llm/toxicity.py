@@ -35,7 +35,8 @@ class TrainingLimits:
 
     At most ``max_examples`` labels are drawn, by hash. A word or stem gets a symbol if toxic
     examples use it ``min_lift`` times as much as ordinary ones, with a G statistic of
-    ``min_evidence``. The model keeps the ``max_terms`` best and their ``max_bigrams`` commonest pairs.
+    ``min_evidence``. The model keeps the ``max_terms`` best and their ``max_bigrams`` commonest
+    pairs.
     """
 
     max_examples: int = 500_000
@@ -47,7 +48,7 @@ class TrainingLimits:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms that have symbols, both classes' models, and the logistic curve over their ratio."""
+    """The terms that have symbols, both classes' models, and a logistic curve over their ratio."""
 
     terms: pa.Array
     classes: ModelPair

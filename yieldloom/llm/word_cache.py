@@ -22,7 +22,9 @@ class WordCache:
     take ``max_bytes``.
     """
 
-    def __init__(self, answer: Callable[[str], bytes], slot_bits: int = 21, max_bytes: int = 64 << 20):
+    def __init__(
+        self, answer: Callable[[str], bytes], slot_bits: int = 21, max_bytes: int = 64 << 20
+    ):
         self._answer, self._slot_bits, self._max_bytes = answer, slot_bits, max_bytes
         self._slots = None
 
@@ -46,7 +48,8 @@ class WordCache:
         self._slots[slots[short]] = np.column_stack([keys[short], entries[short]])
 
         buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._known)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers).take(entries)
+        known = pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers)
+        return known.take(entries)
 
     def _clear(self) -> None:
         """A slot is a key and the number of its answer. All begin with the empty word."""
