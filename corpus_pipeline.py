@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns they were given. A null or empty text passes every filter and is
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+All but the last return the columns they were given. A null or empty text passes every filter and is
 packed as the end id alone; rows that repeat leave with the other copies; no documents give no rows.
 """
 
@@ -34,7 +34,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark, since the text around a quote often answers it."""
+    """Drop the documents that quote the benchmark, as the text around a quote may answer it."""
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
