@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
 from yieldloom.llm.arrays import as_lists, owners, text_chunks
+from yieldloom.llm.bounded import commonest
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.tokenizing import SharedTokenizer
 from yieldloom.sources.scratch import stage
 
-_DOCUMENT = ["row", "doc_id", "n_bytes"]
+_DOCUMENT = ["doc_id", "text_hash", "n_bytes"]
+_FREQUENCY_SCHEMA = (
+    "doc_id long, text_hash long, n_bytes long, "
+    "frequencies array<struct<pre_token: string, uses: long>>"
+)
 _MAX_BROADCAST_BYTES = 64
 
 
@@ -27,15 +32,17 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``: what the tokenizer gives with no tokens added.
 
-    Word frequencies are as skewed as keys get. So the ``broadcast_entries`` most frequent short
+    Word frequencies are as skewed as keys get. So at most ``broadcast_entries`` frequent, short
     pre-tokens are joined where the text is read, and only the thin tail is shuffled to meet the
     rest of the vocabulary. The result does not depend on that number.
 
-    Every row is counted on its own, whatever its id. A null text is empty and has no tokens. Other
-    columns are ignored.
+    A null text is empty and has no tokens. There is one row per distinct pair of id and text, null
+    ids included. Other columns are ignored.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    texts = id_and_text(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    texts = id_and_text(docs).selectExpr(
+        "*", "xxhash64(text) AS text_hash", "bigint(octet_length(text)) AS n_bytes"
+    )
     seen = texts.select("text").mapInArrow(
         partial(_chunk_frequencies, tokenizer), "pre_token string, uses long"
     )
@@ -44,19 +51,12 @@ def count_tokens(
             partial(_with_pieces, tokenizer), "pre_token string, uses long, pieces long"
         )
     )
-    head = (
-        vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
-        .orderBy(F.desc("uses"), "pre_token")
-        .limit(broadcast_entries)
-        .drop("uses")
-    )
+    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
+    head = commonest(short, "uses", broadcast_entries).drop("uses")
     frequencies = (
-        texts.mapInArrow(
-            partial(_document_frequencies, tokenizer),
-            "doc_id long, n_bytes long, frequencies array<struct<pre_token: string, uses: long>>",
-        )
-        .withColumn("row", F.monotonically_increasing_id())
-        .select(*_DOCUMENT, F.inline_outer("frequencies"))
+        texts.mapInArrow(partial(_document_frequencies, tokenizer), _FREQUENCY_SCHEMA)
+        .selectExpr(*_DOCUMENT, "posexplode_outer(frequencies) AS (place, entry)")
+        .selectExpr(*_DOCUMENT, "entry.*", "coalesce(place, 0) = 0 AS starts_row")
     )
     # One row per document for all that the head knows, and one for each other pre-token.
     partial_sums = stage(
@@ -64,13 +64,13 @@ def count_tokens(
             frequencies.join(F.broadcast(head), "pre_token", "left"),
             [*_DOCUMENT, "IF(pieces IS NULL, pre_token, NULL) AS pre_token"],
             "coalesce(sum(uses * coalesce(pieces, 1)), 0) AS amount",
+            "count_if(starts_row) AS copies",
         )
     )
-    tail = partial_sums.join(vocabulary, "pre_token").withColumn(
-        "amount", F.expr("amount * pieces")
-    )
-    amounts = partial_sums.where("pre_token IS NULL").unionByName(tail.select(partial_sums.columns))
-    return aggregate(amounts, _DOCUMENT, "sum(amount) AS n_tokens").drop("row")
+    tail = partial_sums.join(vocabulary, "pre_token")
+    amounts = partial_sums.where("pre_token IS NULL").unionByName(tail, allowMissingColumns=True)
+    total = "sum(amount * coalesce(pieces, 1)) div sum(copies) AS n_tokens"
+    return aggregate(amounts, _DOCUMENT, total).drop("text_hash")
 
 
 def _chunk_frequencies(

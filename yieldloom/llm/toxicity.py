@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
 from yieldloom.llm.arrays import owners, run_bounds, text_chunks
+from yieldloom.llm.bounded import hashed_sample
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.kneser_ney import ModelPair
 from yieldloom.llm.shingles import smallest_shingles
 from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, Words, split_words
-from yieldloom.sources.scratch import stage
+from yieldloom.sources.scratch import staged
 
 _OTHER, _START, _RESERVED = 0, 1, 2
 _TERM_CHARS = range(12, 2, -1)
 _COUNTING_BYTES = 2 << 20
-_CALIBRATION_BINS = 10_000
+_CALIBRATION_DIGITS = 4
 
 
 @dataclass(frozen=True)
@@ -88,11 +89,11 @@ def train_toxicity(
     toxic. Labels or ids that are null are skipped, and of conflicting labels the toxic one wins.
     Without examples of both classes, every score is close to 0.
     """
-    examples = _examples(docs, labels, limits.max_examples)
-    model = _fit(examples, limits)
-    ratio = F.round(F.tanh(model.log_ratio(F.col("text"))) * _CALIBRATION_BINS) / _CALIBRATION_BINS
-    binned = examples.groupBy(ratio.alias("ratio"), "toxic").count().dropna()
-    slope, intercept = _fit_curve(binned.toArrow(), model)
+    with staged(_examples(docs, labels, limits.max_examples)) as examples:
+        model = _fit(examples, limits)
+        ratio = F.round(F.tanh(model.log_ratio(F.col("text"))), _CALIBRATION_DIGITS)
+        binned = examples.groupBy(ratio.alias("ratio"), "toxic").count().dropna()
+        slope, intercept = _fit_curve(binned.toArrow(), model)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -104,18 +105,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, one for each label and smallest shingle, which is their ``signature``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    drawn = (
-        aggregate(known, ["doc_id"], "max(CAST(toxic AS BOOLEAN)) AS toxic")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    known = aggregate(known, ["doc_id"], "max(CAST(toxic AS BOOLEAN)) AS toxic")
+    drawn = hashed_sample(known, max_examples)
     signature = F.arrow_udf(smallest_shingles, "long")("text")
     signed = id_and_text(docs).join(F.broadcast(drawn), "doc_id").withColumn("signature", signature)
-    return stage(aggregate(signed, ["signature", "toxic"], "min(text) AS text"))
+    return aggregate(signed, ["signature", "toxic"], "min(text) AS text")
 
 
 def _fit(examples: DataFrame, limits: TrainingLimits) -> ToxicityModel:
-    terms = _choose_terms(examples, limits)
+    with staged(_class_counts(examples, _count_terms, "term string")) as term_counts:
+        terms = _choose_terms(term_counts, limits)
     counts = (
         _class_counts(examples, partial(_count_bigrams, terms), "bigram long")
         .orderBy(F.expr("-(toxic + ordinary)"), "bigram")
@@ -140,8 +139,7 @@ def _class_counts(examples: DataFrame, count: Callable[[pa.Array], tuple], key:
     return aggregate(counted, names[:1], "sum(toxic) AS toxic", "sum(ordinary) AS ordinary")
 
 
-def _choose_terms(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
-    counts = stage(_class_counts(examples, _count_terms, "term string"))
+def _choose_terms(counts: DataFrame, limits: TrainingLimits) -> pa.Array:
     all_toxic, all_ordinary = counts.selectExpr("sum(toxic)", "sum(ordinary)").first()
     if not (all_toxic and all_ordinary):
         return pa.array([], pa.string())
@@ -158,7 +156,10 @@ def _choose_terms(examples: DataFrame, limits: TrainingLimits) -> pa.Array:
         .orderBy(-evidence, "term")
         .limit(limits.max_terms)
     )
-    return chosen.toArrow()["term"].combine_chunks()
+    # A stem says no more than its longer form if no further toxic text holds it.
+    holders = dict(chosen.select("term", "toxic").collect())
+    redundant = {term[:-1] for term, count in holders.items() if holders.get(term[:-1]) == count}
+    return pa.array([term for term in holders if term not in redundant], pa.string())
 
 
 def _terms(words: Words) -> Iterator[pa.Array]:
@@ -200,9 +201,9 @@ def _count_bigrams(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return np.unique(_bigrams(terms, texts)[0], return_counts=True)
 
 
-def _fit_curve(held_out: pa.Table, start: ToxicityModel) -> tuple[float, float]:
+def _fit_curve(binned: pa.Table, start: ToxicityModel) -> tuple[float, float]:
     """Logistic regression on binned ratios, drawn towards ``start`` where examples are few."""
-    ratio, toxic, count = (column.to_numpy().astype(float) for column in held_out.columns)
+    ratio, toxic, count = (column.to_numpy().astype(float) for column in binned.columns)
     design = np.stack([ratio, np.ones_like(ratio)], axis=1)
     prior = np.array([start.slope, start.intercept])
     precision = np.diag([(4 / start.slope) ** 2, 1.0])

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldloom.llm.bounded import hashed_sample
 from yieldloom.llm.columns import ascii_lower, let
 from yieldloom.sources.scratch import stage
 
@@ -82,13 +83,8 @@ def train_url_model(
     At most ``max_examples`` distinct examples are drawn, by hash. That also bounds the tables of
     suffix statistics, which are broadcast.
     """
-    examples = stage(
-        _located(labelled.where("blocked IS NOT NULL").select("url", "blocked"))
-        .distinct()
-        .orderBy(F.xxhash64("url", "blocked"))
-        .limit(max_examples)
-        .withColumn("label", F.col("blocked").cast("double"))
-    )
+    known = labelled.where("blocked IS NOT NULL").selectExpr("url", "double(blocked) AS label")
+    examples = stage(_located(hashed_sample(known.distinct(), max_examples)))
     count, prior = examples.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
     if prior in (0, 1):
         return UrlModel(prior, {}, None)
