@@ -9,22 +9,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparing import plan_of
 from tests.llm.building import CLASHING, prose
+from yieldloom.llm import __main__ as command
 from yieldloom.llm import queries
 from yieldloom.sources.scratch import stage
 
-QUERIES = [
-    queries.packed_pieces,
-    queries.deduplicated_lines,
-    queries.token_counts,
-    queries.benchmark_contamination,
-    queries.toxicity_scores,
-    queries.token_files,
-    queries.url_verdicts,
-    queries.quality_verdicts,
-    queries.near_duplicate_components,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir, corpus):
     [(item,)] = corpus.sql("SELECT max_by(text, length(text)) FROM benchmark").fetchall()
@@ -61,6 +49,12 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir
     assert packed.count() == packed.distinct().count() == docs.count()
 
 
+def test_command_writes_a_querys_rows(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["deduplicated_lines", "--data", data_dir, "--output", str(tmp_path / "lines")])
+    assert len(pq.read_table(tmp_path / "lines")) == 1_000
+
+
 @pytest.fixture(scope="module")
 def empty_tables(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -70,7 +64,7 @@ def empty_tables(data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_tables, query):
     result = query(spark, empty_tables)
     assert not re.search("Cartesian|NestedLoop", plan_of(result))

@@ -117,3 +117,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies: five-word shingles, linked from 80% similarity."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        packed_pieces,
+        deduplicated_lines,
+        token_counts,
+        benchmark_contamination,
+        toxicity_scores,
+        token_files,
+        url_verdicts,
+        quality_verdicts,
+        near_duplicate_components,
+    )
+}
