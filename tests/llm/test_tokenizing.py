@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_TEXTS, documents, odd_rows
 from yieldloom.llm import queries
+from yieldloom.llm.arrays import as_binaries
 from yieldloom.llm.token_counts import count_tokens
 from yieldloom.llm.tokenizing import SharedTokenizer, tokenizer_file
 from yieldloom.llm.word_cache import WordCache
@@ -62,12 +63,15 @@ def test_any_texts_give_the_librarys_ids_and_counts(tokenizers, batch):
 
 
 def test_crowded_cache_that_keeps_starting_afresh_answers_rightly():
-    cache = WordCache(lambda word: word[::-1].encode(), slot_bits=2, max_bytes=3_000)
+    def backwards(words):
+        return pa.array([list(word.encode()[::-1]) for word in words.to_pylist()])
+
+    cache = WordCache(backwards, "u1", slot_bits=3, max_bytes=3_000)
     dice = np.random.default_rng(0)
     for _ in range(20):
         words = [f"{'w' * dice.integers(20)}{dice.integers(3)}" for _ in range(100)]
         data = " ".join(words).encode()
-        answers = cache.answers(data, *word_edges(data, b" ")).to_pylist()
+        answers = as_binaries(*cache.answers(data, *word_edges(data, b" "))).to_pylist()
         assert answers == [word[::-1].encode() for word in words]
 
 
@@ -82,7 +86,7 @@ def test_odd_rows_are_counted_however_little_is_broadcast(
     spark, vocabulary, library_ids, broadcast_entries
 ):
     result = count_tokens(documents(spark, odd_rows()), vocabulary, broadcast_entries)
-    assert_rows(result, counted(odd_rows(), library_ids))
+    assert_rows(result, counted(set(odd_rows()), library_ids))
 
 
 def test_sample_documents_are_counted_like_the_library(spark, data_dir, sample_rows, library_ids):

@@ -4,8 +4,8 @@ Every block starts from a fresh model and can be decoded alone. That independenc
 the coder fast: a task advances many blocks in step, one numpy lane each.
 
 A block is the CRC-32 of all that follows, the CRC-32 of its ids, the size of its alphabet, the
-alphabet (its distinct ids, as gaps), and the coder's digits. Masses and ranges are whole numbers
-held in floats, and only correctly rounded operations are used, so all machines agree on them.
+alphabet (its distinct ids, as gaps), and the coder's digits. Ranges are whole numbers held in
+floats, and only correctly rounded operations are used, so all machines agree on them.
 """
 
 import struct
@@ -28,9 +28,10 @@ _PAIR_BITS = 10
 _PAIR_HASH = np.uint16(40503)
 _FIRST_RECOUNT = 128
 _RECOUNT_GROWTH = 4
-_MASS_PER_COUNT = np.float32(32)
-_MAX_BONUS = np.float32(1 << 21)
-_LEARNING_RATE = np.float32(1 / 64)
+# Two bonuses and all counts of the longest block add up to less than 2**16.
+_MAX_BONUS = 20_000
+_LEARN_EVERY = 5
+_LEARNING_RATE = np.float32(1 / 16)
 # Starting odds of an order-1 and an order-2 guess, by how often in a row it has been seen.
 _FIRST_ODDS = np.array([[0, 1 / 16, 1 / 4, 1], [0, 1 / 16, 1 / 2, 2]], np.float32)
 
@@ -46,6 +47,8 @@ class _Mixer:
     each guess the symbol that last followed the previous one or two, and add a bonus to its mass.
     Bonuses are learnt as the block goes, from the share that each had in the symbols that came, and
     separately for each level of confidence.
+
+    A symbol is four times an id's place in its block's alphabet; a guess is one plus a confidence.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray):
@@ -56,27 +59,30 @@ class _Mixer:
         self._counted = 0
         self._next_recount = _FIRST_RECOUNT
 
-        # A symbol has three cells, which one memory access brings: the counts below it, its own,
-        # and the guess after it. A guess is four times a symbol plus a confidence. The guesses
-        # after hashed pairs follow.
-        self._table = np.zeros(3 * len(self._counts) + (len(lanes) << _PAIR_BITS), np.uint16)
-        pairs = 3 * len(self._counts) + (lanes << _PAIR_BITS)
-        self._first_cell = 3 * self._first
+        # A symbol's cells come in one memory access: the counts below it, its own count, and the
+        # guess after it. The guesses after hashed pairs follow those of all symbols.
+        self._table = np.zeros(4 * len(self._counts) + (len(lanes) << _PAIR_BITS), np.uint16)
+        pairs = 4 * len(self._counts) + (lanes << _PAIR_BITS)
+        self._first_cell = 4 * self._first
         self._first_context = np.stack([self._first_cell + 2, pairs])
         self._contexts = self._first_context.copy()
         self._previous = np.zeros(len(lanes), np.uint16)
         self._tabulate()
 
-        self._bonuses = np.ceil(_FIRST_ODDS.ravel() * self._base[:, None]).ravel()
+        self._bonuses = _as_mass(np.ceil(_FIRST_ODDS.ravel() * self._base[:, None])).ravel()
         self._first_bonus = np.stack([8 * lanes, 8 * lanes + 4])
+        # numpy compares two arrays much faster than an array and a number.
+        self._confident = np.full((2, len(lanes)), 2, np.uint16)
 
     def predict(self, history: np.ndarray) -> np.ndarray:
         """Mix the predictions that follow ``history`` (steps by lanes); returns the total mass."""
         if len(history) == self._next_recount:
             self._recount(history)
+        self._learning = len(history) % _LEARN_EVERY == 0
         entries = self._table.take(self._contexts)
-        self._guess, self._confidence = entries // 4, entries & 3
-        self._bonus_slots = self._first_bonus + self._confidence.astype(np.intp)
+        self._confidence = entries & 3
+        self._guess = entries - self._confidence
+        self._bonus_slots = self._first_bonus + self._confidence
         self._bonus = self._bonuses.take(self._bonus_slots)
         self._total = self._base + self._bonus[0] + self._bonus[1]
         return self._total
@@ -85,58 +91,62 @@ class _Mixer:
         """The symbols whose intervals hold ``target``."""
         if self._symbol_of_count is None:
             symbols = np.arange(len(self._counts)) - self._first.repeat(self._sizes)
-            self._symbol_of_count = symbols.astype(np.uint16).repeat(self._counts)
-        cells = self._first_cell + (3 * self._guess).astype(np.intp)
-        starts = self._table.take(cells).astype(np.float32) * _MASS_PER_COUNT
+            self._symbol_of_count = (4 * symbols.astype(np.uint16)).repeat(self._counts)
+        # A guess lies at the start of its symbol, after the other guess if that is smaller.
+        starts = self._table.take(self._first_cell + self._guess)
         swapped = self._guess[1] < self._guess[0]
         starts[0] += self._bonus[1] * swapped
         starts[1] += self._bonus[0] * ~swapped
         passed = np.minimum(np.maximum(target, starts) - starts, self._bonus)
-        count = ((target - passed[0] - passed[1]) / _MASS_PER_COUNT).astype(np.intp)
-        return self._symbol_of_count.take(self._first_count + count)
+        return self._symbol_of_count.take(self._first_count + (target - passed[0] - passed[1]))
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the symbols that came; returns the start and mass they were predicted with."""
-        cells = self._first_cell + (3 * symbols).astype(np.intp)
         hit = self._guess == symbols
-        won, below = self._bonus * hit, self._bonus * (self._guess < symbols)
-        start = self._table.take(cells) * _MASS_PER_COUNT + below[0] + below[1]
-        mass = self._table[1:].take(cells) * _MASS_PER_COUNT + won[0] + won[1]
+        confirmed = np.minimum(self._confidence, self._confident) * hit
+        self._table[self._contexts.ravel()] = (confirmed + (symbols + 1)).ravel()
 
-        bonus = (1 - _LEARNING_RATE) * self._bonus + won * (_LEARNING_RATE * self._total / mass)
-        self._bonuses[self._bonus_slots.ravel()] = np.minimum(np.ceil(bonus), _MAX_BONUS).ravel()
-        confirmed = (self._confidence - self._confidence // 3) * hit
-        self._table[self._contexts.ravel()] = (confirmed + (4 * symbols + 1)).ravel()
+        cells = self._first_cell + symbols
+        won, below = self._bonus * hit, self._bonus * (self._guess < symbols)
+        start = below[0] + below[1] + self._table.take(cells)
+        mass = won[0] + won[1] + self._table[1:].take(cells)
+        if self._learning:
+            error = won * np.divide(self._total, mass, dtype=np.float32) - self._bonus
+            self._bonuses[self._bonus_slots] = _as_mass(self._bonus + _LEARNING_RATE * error)
 
-        pair = (self._previous + symbols) * _PAIR_HASH // (1 << 16 - _PAIR_BITS)
+        scattered = symbols * _PAIR_HASH
         np.add(cells, 2, out=self._contexts[0])
+        pair = (self._previous + scattered) // (1 << 16 - _PAIR_BITS)
         np.add(self._first_context[1], pair, out=self._contexts[1])
-        self._previous = symbols * _PAIR_HASH
+        self._previous = scattered * _PAIR_HASH
         return start, mass
 
     def _recount(self, history: np.ndarray) -> None:
-        recent = _transposed(history[self._counted :]) + self._first[:, None]
+        recent = _transposed(history[self._counted :] // 4) + self._first[:, None]
         self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
         self._counted = len(history)
         self._next_recount *= _RECOUNT_GROWTH
         before = self._base
         self._tabulate()
-        grown = np.ceil(self._bonuses * (self._base / before).repeat(_FIRST_ODDS.size))
-        self._bonuses = np.minimum(grown, _MAX_BONUS)
+        self._bonuses = _as_mass(self._bonuses * (self._base / before).repeat(_FIRST_ODDS.size))
 
     def _tabulate(self) -> None:
         totals = self._sizes + self._counted
         self._first_count = bounds_of(totals)[:-1]
-        self._base = totals.astype(np.float32) * _MASS_PER_COUNT
+        self._base = totals.astype(np.uint16)
         self._symbol_of_count = None
         # Sums wrap around, but their differences within a lane are right.
         counts = self._counts.astype(np.uint16)
         other_lanes = self._first_count.astype(np.uint16).repeat(self._sizes)
-        cells = self._table[: 3 * len(counts)].reshape(-1, 3)
+        cells = self._table[: 4 * len(counts)].reshape(-1, 4)
         cells[:, 0] = np.cumsum(counts, dtype=np.uint16) - counts - other_lanes
         cells[:, 1] = counts
 
 
+def _as_mass(bonus: np.ndarray) -> np.ndarray:
+    return np.rint(np.minimum(bonus, _MAX_BONUS)).astype(np.uint16)
+
+
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Compress equally long blocks of little-endian 32-bit ids."""
     alphabets, symbols = _number_symbols(blocks)
@@ -172,26 +182,29 @@ def decode_blocks(blocks: Sequence[bytes], block_ids: int) -> np.ndarray:
     """The ids of blocks of ``block_ids`` ids, one row each, checked against their checksums."""
     checksums, alphabets, streams = zip(*map(_unpack, blocks), strict=True)
     mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]))
-    digits = np.concatenate(streams)
-    cursors = bounds_of([len(stream) for stream in streams])[:-1] + 1
-    value = digits[cursors - 1] * _DIGIT + digits[cursors]
-    width = np.full(len(blocks), _DIGIT * _DIGIT)
-    symbols = np.empty((block_ids, len(blocks)), np.uint16)
+    lanes = len(blocks)
+    digits = np.zeros((lanes, max(map(len, streams))), np.uint32)
+    for lane, stream in enumerate(streams):
+        digits[lane, : len(stream)] = stream
+    value = digits[:, 0] * _DIGIT + digits[:, 1]
+    digits, cursors = _transposed(digits).ravel(), np.arange(lanes) + lanes
+    width = np.full(lanes, _DIGIT * _DIGIT)
+    symbols = np.empty((block_ids, lanes), np.uint16)
     for step in range(block_ids):
         unit = np.floor(width / mixer.predict(symbols[:step]))
-        symbols[step] = mixer.locate(np.floor(value / unit).astype(np.float32))
+        symbols[step] = mixer.locate((value / unit).astype(np.uint16))
         start, mass = mixer.accept(symbols[step])
         value -= unit * start
         width = unit * mass
 
         narrow = (width < _DIGIT).nonzero()[0]
-        cursors[narrow] = at = cursors.take(narrow) + 1
+        cursors[narrow] = at = cursors.take(narrow) + lanes
         value[narrow] = value.take(narrow) * _DIGIT + digits.take(at)
         width[narrow] *= _DIGIT
 
-    ids = np.empty((len(blocks), block_ids), "<u4")
+    ids = np.empty((lanes, block_ids), "<u4")
     for lane, own in enumerate(_transposed(symbols)):
-        ids[lane] = alphabets[lane].take(own)
+        ids[lane] = alphabets[lane].take(own // 4)
         if zlib.crc32(ids[lane]) != checksums[lane]:
             raise CorruptBlockError("a block decodes to other ids than were written")
     return ids
@@ -206,7 +219,7 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
 
 
 def _number_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's distinct ids, and each id's place among them, steps by lanes."""
+    """Each block's distinct ids, and all ids as symbols, steps by lanes."""
     largest = int(max(block.max() for block in blocks))
     if largest > MAX_ID or len(blocks[0]) > MAX_BLOCK_IDS:
         raise ValueError(f"a block holds at most {MAX_BLOCK_IDS} ids, none above {MAX_ID}")
@@ -218,7 +231,7 @@ def _number_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.
         present[ids] = True
         alphabet = present.nonzero()[0]
         present[alphabet] = False
-        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        symbol_of[alphabet] = np.arange(0, 4 * len(alphabet), 4, dtype=np.uint16)
         symbols[lane] = symbol_of.take(ids)
         alphabets.append(alphabet.astype(np.uint32))
     return alphabets, _transposed(symbols)

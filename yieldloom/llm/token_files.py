@@ -26,7 +26,7 @@ _SEGMENT_SCHEMA = (
     "offset long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "block_ids long, blocks array<binary>"
 )
-# How many ids a task codes in step: enough lanes to keep numpy busy, in about 100 MB.
+# How many ids a task codes in step: enough lanes to keep numpy busy, in under 100 MB.
 _IDS_AT_ONCE = 6_000_000
 
 
@@ -74,13 +74,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _groups[T](items: Iterable[T], ids_of: Callable[[T], int]) -> Iterator[list[T]]:
-    group, held = [], 0
+    """Runs of about ``_IDS_AT_ONCE`` ids. A small rest, as slow as any, joins the last."""
+    group, sizes = [], []
     for item in items:
         group.append(item)
-        held += ids_of(item)
-        if held >= _IDS_AT_ONCE:
-            yield group
-            group, held = [], 0
+        sizes.append(ids_of(item))
+        if sum(sizes) >= 1.5 * _IDS_AT_ONCE:
+            count = np.searchsorted(np.cumsum(sizes), _IDS_AT_ONCE) + 1
+            yield group[:count]
+            del group[:count], sizes[:count]
     if group:
         yield group
 

@@ -7,7 +7,9 @@ is asked once per distinct word and the answers are spread over the text with Ar
 import json
 import os
 import re
-from array import array
+import string
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +19,9 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from yieldloom.llm.arrays import as_binaries, from_binaries
+from yieldloom.llm.arrays import as_binaries, as_lists, from_binaries
 from yieldloom.llm.word_cache import WordCache
-from yieldloom.llm.words import BLANK_BYTES, Words, join_texts, word_edges
+from yieldloom.llm.words import BLANK_BYTES, Words, among, join_texts, word_edges
 
 ID_TYPE = "<u4"
 # Text tokenized at once: little enough for its arrays to stay in the processor's cache.
@@ -29,8 +31,8 @@ _PRE_TOKEN_END = b"\xff"
 # Stands for any added token among pre-tokens; no real pre-token is empty.
 _ADDED_TOKEN = ""
 
-# The settings of the lower-casing word tokenizers, under which a blank, or a full stop or comma
-# after a letter, always separates pre-tokens, and a run of Latin-1 letters is exactly one.
+# The settings of the lower-casing word tokenizers. Under them a run of Latin-1 letters is one
+# pre-token, and a new one begins after a blank, at a digit, and at punctuation after a letter.
 _WORD_SETTINGS = {
     "normalizer": {
         "type": "Sequence",
@@ -58,10 +60,11 @@ _WORD_SETTINGS = {
         ],
     },
 }
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print as U+0100 and onwards.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -88,22 +91,17 @@ class _CachingTokenizer:
     """Tokenizes batches unit by unit. A unit is a word where that is exact, and else a text."""
 
     def __init__(self):
-        self._known_ids = WordCache(lambda unit: array("I", self._ids(unit)).tobytes())
-        self._known_pre_tokens = WordCache(
-            lambda unit: b"".join(
-                [part.encode() + _PRE_TOKEN_END for part in self._pre_tokens(unit)]
-            )
-        )
+        self._known_ids = WordCache(self._listed_ids, ID_TYPE)
+        self._known_pre_tokens = WordCache(self._spelled_pre_tokens, "u1")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the bounds of each text's ids."""
-        ids, bounds = self._look_up(texts, self._known_ids, "=u4")
-        ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
-        return ended, bounds + np.arange(len(bounds))
+        ids, bounds = self._look_up(texts, self._known_ids)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def pre_tokenize(self, texts: pa.Array) -> Words:
         """The strings that the tokenizer's model would split into pieces."""
-        data, bounds = self._look_up(texts, self._known_pre_tokens, "u1")
+        data, bounds = self._look_up(texts, self._known_pre_tokens)
         edges = np.append(0, np.flatnonzero(data == ord(_PRE_TOKEN_END)) + 1)
         distinct = as_binaries(data, edges).dictionary_encode()
         vocabulary = pc.binary_slice(distinct.dictionary, 0, -1).view(pa.string())
@@ -113,22 +111,29 @@ class _CachingTokenizer:
         """How many ids one of those strings becomes."""
         raise NotImplementedError
 
-    def _look_up(
-        self, texts: pa.Array, cache: WordCache, dtype: str
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _listed_ids(self, units: pa.StringArray) -> pa.ListArray:
+        return pa.array(self._ids(units), pa.list_(pa.uint32()), size=len(units))
+
+    def _spelled_pre_tokens(self, units: pa.StringArray) -> pa.ListArray:
+        listed = pa.array(self._pre_tokens(units), pa.list_(pa.binary()), size=len(units))
+        ended = pc.binary_join_element_wise(listed.values, b"", _PRE_TOKEN_END)
+        data, bounds = from_binaries(ended, "u1")
+        return as_lists(data, bounds[listed.offsets])
+
+    def _look_up(self, texts: pa.Array, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
         """The answers for all units, one after the other, and the bounds of each text's."""
         data, text_bounds = join_texts(texts)
         starts, ends = self._units(data, text_bounds)
-        values, unit_bounds = from_binaries(cache.answers(data, starts, ends), dtype)
+        values, unit_bounds = cache.answers(data, starts, ends)
         return values, unit_bounds[np.searchsorted(starts, text_bounds)]
 
     def _units(self, data: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return text_bounds[:-1], text_bounds[1:] - 1
 
-    def _ids(self, unit: str) -> list[int]:
+    def _ids(self, units: pa.StringArray) -> Iterable[list[int]]:
         raise NotImplementedError
 
-    def _pre_tokens(self, unit: str) -> list[str]:
+    def _pre_tokens(self, units: pa.StringArray) -> Iterable[list[str]]:
         raise NotImplementedError
 
 
@@ -154,7 +159,7 @@ class _JsonTokenizer(_CachingTokenizer):
         self._by_word = (
             self._added_verbatim
             and all(settings[name] == value for name, value in _WORD_SETTINGS.items())
-            and all(re.fullmatch(r"<[^\s.,]*", content) for content in strings)
+            and all(re.fullmatch(r"<[A-Za-z|>]*", content) for content in strings)
         )
 
     def count_pieces(self, pre_token: str) -> int:
@@ -166,24 +171,32 @@ class _JsonTokenizer(_CachingTokenizer):
         codes = np.frombuffer(data, np.uint8)
         letter_ends = (codes | 0x20) - ord("a") < 26
         letter_ends[1:] |= (codes[:-1] == 0xC3) & (codes[1:] | 0x20 != "÷".encode()[1])
-        stops = (codes == ord(".")) | (codes == ord(","))
-        return word_edges(data, BLANK_BYTES, letter_ends[:-1] & stops[1:])
-
-    def _plain_word(self, unit: str) -> str | None:
-        """The single pre-token of a unit that needs no more than lower-casing."""
-        if not (self._by_word and _LATIN_WORD.fullmatch(unit)):
-            return None
-        word = unit.lower()
-        return word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-
-    def _ids(self, unit: str) -> list[int]:
-        if word := self._plain_word(unit):
-            return [piece.id for piece in self._pieces(word)]
-        return self._library.encode(unit, add_special_tokens=False).ids
-
-    def _pre_tokens(self, unit: str) -> list[str]:
-        if word := self._plain_word(unit):
-            return [word]
+        stops = among(data, string.punctuation.encode().translate(None, b"|>"))
+        digits = codes - ord("0") < 10
+        return word_edges(data, BLANK_BYTES, letter_ends[:-1] & stops[1:] | digits[1:])
+
+    def _plain_or_whole(self, units: pa.StringArray) -> Iterable[tuple[bool, str]]:
+        """Whether each unit needs no more than lower-casing, with its one pre-token or itself."""
+        plain = pc.and_(pc.match_substring_regex(units, _LATIN_WORD), self._by_word)
+        data, bounds = from_binaries(pc.utf8_lower(units.filter(plain)), "u1")
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        strings = pc.if_else(plain, None, units).to_numpy(zero_copy_only=False)
+        plain = plain.to_numpy(zero_copy_only=False)
+        strings[plain] = [spelled[start:end] for start, end in pairwise(bounds.tolist())]
+        return zip(plain.tolist(), strings.tolist(), strict=True)
+
+    def _ids(self, units: pa.StringArray) -> Iterable[list[int]]:
+        for plain, unit in self._plain_or_whole(units):
+            if plain:
+                yield [piece.id for piece in self._pieces(unit)]
+            else:
+                yield self._library.encode(unit, add_special_tokens=False).ids
+
+    def _pre_tokens(self, units: pa.StringArray) -> Iterable[list[str]]:
+        for plain, unit in self._plain_or_whole(units):
+            yield [unit] if plain else self._library_pre_tokens(unit)
+
+    def _library_pre_tokens(self, unit: str) -> list[str]:
         if not self._added_verbatim:
             raise ValueError("pre-tokens are undefined when added tokens depend on their context")
         normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
@@ -207,8 +220,8 @@ class _PieceTokenizer(_CachingTokenizer):
     def count_pieces(self, pre_token: str) -> int:
         return max(1, len(self._library.encode(pre_token.removeprefix(self._added_prefix))))
 
-    def _ids(self, unit: str) -> list[int]:
-        return self._library.encode(unit)
+    def _ids(self, units: pa.StringArray) -> Iterable[list[int]]:
+        return map(self._library.encode, units.to_pylist())
 
-    def _pre_tokens(self, unit: str) -> list[str]:
-        return self._pre_token.findall(self._library.normalize(unit))
+    def _pre_tokens(self, units: pa.StringArray) -> Iterable[list[str]]:
+        return map(self._pre_token.findall, map(self._library.normalize, units.to_pylist()))

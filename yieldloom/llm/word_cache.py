@@ -1,8 +1,6 @@
 """Remembering what a slow function answers for short words, in a table that numpy can search."""
 
-from array import array
 from collections.abc import Callable
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -10,57 +8,76 @@ import pyarrow as pa
 from yieldloom.llm.arrays import as_binaries, bounds_of, ranges
 
 _KEY_BYTES = 16
+_PROBES = 3
 # For each length, the bytes that fill a key up. No UTF-8 text contains 0xFF.
-_FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.int64)
+_ODD = np.array([0x1E3779B97F4A7C15, 0x42B2AE3D27D4EB4F])
 
 
 class WordCache:
-    """A direct-mapped cache whose keys are the words themselves, so a hit is always right.
+    """A hash table whose keys are the words themselves, so a hit is always right.
 
-    Words of 16 bytes or more are answered anew each time. The cache starts afresh once its answers
-    take ``max_bytes``.
+    ``answer`` gives a list of ``dtype`` values for each of an array of words. A word of 16 bytes or
+    more, or one whose slots are taken, is asked for anew each time; frequent words come early and
+    so find room. The cache starts afresh once its answers take ``max_bytes``.
     """
 
     def __init__(
-        self, answer: Callable[[str], bytes], slot_bits: int = 21, max_bytes: int = 64 << 20
+        self,
+        answer: Callable[[pa.StringArray], pa.ListArray],
+        dtype: str,
+        slot_bits: int = 21,
+        max_bytes: int = 48 << 20,
     ):
-        self._answer, self._slot_bits, self._max_bytes = answer, slot_bits, max_bytes
+        self._answer, self._dtype = answer, np.dtype(dtype)
+        self._slot_bits, self._max_bytes = slot_bits, max_bytes
         self._slots = None
 
-    def answers(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
-        """The answer for each word ``data[start:end]``; for an empty word it is empty."""
-        if self._slots is None or len(self._known) + 8 * len(self._bounds) > self._max_bytes:
+    def answers(
+        self, data: bytes, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The values of all words ``data[start:end]``, and their bounds. An empty word has none."""
+        if self._slots is None or len(self._known) > self._max_bytes:
             self._clear()
         lengths = ends - starts
         windows = np.ndarray(len(data), f"V{_KEY_BYTES}", data + bytes(_KEY_BYTES), strides=(1,))
-        keys = windows[starts].view(np.uint64).reshape(-1, 2)
+        keys = windows[starts].view(np.int64).reshape(-1, 2)
         keys |= _FILLING.take(lengths, axis=0, mode="clip")
-        head, tail = keys.T
-        slots = ((head + tail * _ODD[1]) * _ODD[0] >> 64 - self._slot_bits).view(np.int64)
-        held = self._slots.take(slots, axis=0)
-        entries = held[:, 2].copy()
+        hashes = ((keys[:, 0] + keys[:, 1] * _ODD[1]) * _ODD[0]).view(np.uint64)
+        slots = (hashes >> 64 - self._slot_bits).view(np.int64)
 
-        missed = np.flatnonzero((held[:, 0] != head) | (held[:, 1] != tail))
-        letters = np.frombuffer(data, np.uint8)[ranges(starts[missed], lengths[missed])]
-        entries[missed] = self._learn(as_binaries(letters, bounds_of(lengths[missed])))
-        short = missed[lengths[missed] < _KEY_BYTES]
-        self._slots[slots[short]] = np.column_stack([keys[short], entries[short]])
+        places, missed = self._probe(keys, slots)
+        searching = np.flatnonzero(missed)
+        for _ in range(_PROBES - 1):
+            searching = searching[places[searching] != 0]
+            slots[searching] += 1
+            places[searching], missed[searching] = self._probe(keys[searching], slots[searching])
+            searching = searching[missed[searching]]
 
-        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._known)]
-        known = pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers)
-        return known.take(entries)
+        new = np.flatnonzero(missed)
+        kept = new[(places[new] == 0) & (lengths[new] < _KEY_BYTES) & (lengths[new] > 0)]
+        letters = np.frombuffer(data, np.uint8)[ranges(starts[new], lengths[new])]
+        places[new] = self._learn(as_binaries(letters, bounds_of(lengths[new])))
+        self._slots[slots[kept]] = np.column_stack([keys[kept], places[kept]])
+
+        counts = places & 0xFFFFFFFF
+        values = np.frombuffer(self._known, self._dtype).take(ranges(places >> 32, counts))
+        return values, bounds_of(counts)
 
     def _clear(self) -> None:
-        """A slot is a key and the number of its answer. All begin with the empty word."""
-        self._slots = np.tile(np.append(_FILLING[0], np.uint64(0)), (1 << self._slot_bits, 1))
-        self._known, self._bounds = bytearray(), array("q", [0, 0])
+        """A slot is a key and a place: where its values start, and how many they are."""
+        self._slots = np.tile([*_FILLING[0], 0], ((1 << self._slot_bits) + _PROBES, 1))
+        self._known = bytearray(self._dtype.itemsize)
+
+    def _probe(self, keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in each slot, 0 if it is free, and whether it belongs to another key."""
+        head, tail, places = self._slots.take(slots, axis=0).T
+        return places.copy(), (head != keys[:, 0]) | (tail != keys[:, 1])
 
     def _learn(self, words: pa.BinaryArray) -> np.ndarray:
-        """Ask once for each distinct word; returns the number of each word's answer."""
+        """Ask once for each distinct word; returns the place of each word's answer."""
         distinct = words.view(pa.string()).dictionary_encode()
-        answers = list(map(self._answer, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        first = len(self._bounds) - 1
-        self._bounds.extend(accumulate(map(len, answers), initial=self._bounds.pop()))
-        self._known += b"".join(answers)
-        return first + distinct.indices.to_numpy()
+        answers = self._answer(distinct.dictionary)
+        bounds = answers.offsets.to_numpy() + np.int64(len(self._known) // self._dtype.itemsize)
+        self._known += answers.values.to_numpy().astype(self._dtype).tobytes()
+        return (bounds[:-1] << 32 | np.diff(bounds))[distinct.indices]
