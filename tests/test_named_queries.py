@@ -38,8 +38,9 @@ def test_query_that_uses_the_history_twice_computes_it_once(spark, data_dir, que
     assert len(re.findall(r"FileScan parquet \[silo_address", executed)) == 1
 
 
-def test_repeats_leave_the_history_without_a_sort(spark, data_dir):
-    steps = plan_of(inputs.history(spark, data_dir), "simple").splitlines()
+@pytest.mark.parametrize("named", [False, True])
+def test_repeats_leave_the_history_without_a_sort(spark, data_dir, named):
+    steps = plan_of(inputs.history(spark, data_dir, named=named), "simple").splitlines()
     over_hours = [step for step in steps if re.search(r"Aggregate\(keys?=\[[^]]*hour", step)]
     assert over_hours and all("HashAggregate" in step for step in over_hours)
 

@@ -33,6 +33,7 @@ def to_history(
     assets: DataFrame,
     where: str = "true",
     by_market: bool = False,
+    named: bool = True,
 ) -> DataFrame:
     """One row per market and hour from normalised snapshots, with coin and utilisation."""
     coins = assets.selectExpr("lower(addr) AS coin_address", "symbol")
@@ -53,7 +54,9 @@ def to_history(
         rows = rows.repartition("market_id", "protocol")
     # Copies share their coin and name. As keys they leave only numbers in the aggregation buffer,
     # which keeps this a hash aggregation, and unused measures are still pruned from the scans.
-    return rows.dropDuplicates([*MARKET, "hour", "coin", "market_name"])
+    if named:
+        return rows.dropDuplicates([*MARKET, "hour", "coin", "market_name"])
+    return rows.drop("market_name").dropDuplicates([*MARKET, "hour", "coin"])
 
 
 def market_history(
@@ -61,15 +64,17 @@ def market_history(
     protocols: Sequence[Protocol] = PROTOCOLS,
     where: str = "true",
     by_market: bool = False,
+    named: bool = True,
 ) -> DataFrame:
     """The history straight from the raw tables: ``HISTORY_COLUMNS`` and ``unit_value``.
 
     Give a selective condition on the measures as ``where``. Spark cannot move it ahead of the
     shuffle that removes repeats by itself. With ``by_market``, that shuffle also serves later
-    windows over a market.
+    windows over a market. Without ``named`` it does not carry ``market_name``, which Spark cannot
+    prune.
     """
     rates = normalize(read, protocols, distinct_lookups=True)
-    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS), where, by_market)
+    return to_history(rates, read(HOURLY_BLOCKS), read(ASSETS), where, by_market, named)
 
 
 def market_series(history: DataFrame, *columns: str, where: str = "true") -> DataFrame:

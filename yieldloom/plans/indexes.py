@@ -41,7 +41,7 @@ def restated_coin_index(
     """Daily supply indexes as published, and with silos under USDC.e and fluid at asset value."""
     read = cache(reader(spark, data_dir, output_dir))
     at_asset_value = normalize(read, [FLUID], distinct_lookups=True, fluid_supply="total_assets")
-    fluid = to_history(at_asset_value, read(HOURLY_BLOCKS), read(ASSETS))
+    fluid = to_history(at_asset_value, read(HOURLY_BLOCKS), read(ASSETS), named=False)
     published = history(spark, data_dir, output_dir)
     return indexes.restated_coin_index(published, fluid, silo_coin="USDC.e")
 

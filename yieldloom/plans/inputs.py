@@ -20,12 +20,16 @@ def history(
     output_dir: str | None = None,
     where: str = "true",
     by_market: bool = False,
+    named: bool = False,
 ) -> DataFrame:
-    """The market history: as published if that is current, else derived from the raw tables."""
+    """The market history: as published if that is current, else derived from the raw tables.
+
+    The options are those of :func:`market_history`.
+    """
     store = Store(spark, data_dir, output_dir)
     if output_dir and (published := published_history(store)) is not None:
-        return published.where(where)
-    return market_history(store.read, where=where, by_market=by_market)
+        return (published if named else published.drop("market_name")).where(where)
+    return market_history(store.read, where=where, by_market=by_market, named=named)
 
 
 def recorded_node(store: Store) -> RecordedNode:

@@ -14,7 +14,7 @@ def latest_market_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every market's newest balances and rates, their age, and the rate a day earlier."""
-    return markets.latest_market_rates(history(spark, data_dir, output_dir))
+    return markets.latest_market_rates(history(spark, data_dir, output_dir, named=True))
 
 
 def best_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
