@@ -8,7 +8,7 @@ from tests.comparing import assert_rows
 from yieldloom.models.anomalies import find_anomalies
 from yieldloom.models.forecast import backtest_forecast
 from yieldloom.models.rate_curve import KINKS, fit_rate_curves
-from yieldloom.models.segments import TRAITS, segment_markets
+from yieldloom.models.segments import TRAITS, assign_segments, segment_markets
 from yieldloom.models.stress import backtest_stress
 from yieldloom.plans import inputs
 from yieldloom.plans.sql import statement
@@ -168,6 +168,14 @@ def test_few_distinct_markets_each_get_a_segment(spark, store, sizes):
     assert len({row.segment for row in assigned}) == len(set(sizes))
 
 
+def test_segments_that_explain_little_come_with_a_warning(spark):
+    corners = spark.range(8).selectExpr(
+        *(f"double(bit_get(id, {n})) AS {t}" for n, t in enumerate(TRAITS))
+    )
+    with pytest.warns(UserWarning, match="unexplained"):
+        assign_segments(corners, segments=2)
+
+
 def test_planted_anomalies_are_the_suspects(spark, store):
     dice = np.random.default_rng(4)
     rows = []
@@ -211,7 +219,7 @@ def test_young_market_cannot_excuse_its_own_spike(spark, store):
 def test_incidents_planted_in_the_sample_history_are_found(spark, store, sample_history):
     dice = np.random.default_rng(9)
     table = sample_history.toArrow().sort_by([(name, "ascending") for name in HISTORY.key])
-    rows, planted = table.select(list(HISTORY.columns)).to_pylist(), {}
+    rows, planted = table.drop_columns("unit_value").to_pylist(), {}
     values = ["total_supply_f", "total_borrow_f", "supply_rate_f", "borrow_rate_f"]
     for start in range(10, len(rows) - 10, 150):
         kind = dice.choice(["spike", "units", "frozen"])

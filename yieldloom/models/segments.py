@@ -1,5 +1,7 @@
 """Peer groups of markets with similar size, utilisation and borrowing cost."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from yieldloom.sources.store import Store
 TRAITS = ("log_supply", "mean_utilization", "mean_borrow_rate")
 
 _SEEDS = (1, 2, 3)
+_MAX_UNEXPLAINED = 0.6
 
 
 def market_traits(history: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -40,11 +43,15 @@ def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
         for trait, (mean, deviation) in zip(TRAITS, scales, strict=True)
     )
     points = traits.withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
-    return _cluster(points, segments).transform(points).drop("features")
+    varying = sum(deviation > FLAT_SPAN for _, deviation in scales)
+    return _cluster(points, segments, varying).transform(points).drop("features")
+
 
+def _cluster(points: DataFrame, segments: int, varying: int) -> KMeansModel:
+    """Fit k-means, starting afresh if it leaves a segment empty or most variance unexplained.
 
-def _cluster(points: DataFrame, segments: int) -> KMeansModel:
-    """Fit k-means, starting afresh if it leaves a segment empty or most variance unexplained."""
+    Warns if even the best start explains too little for the segments to mean much.
+    """
     attempts = []
     for seed in _SEEDS:
         learner = KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, predictionCol="segment")
@@ -52,9 +59,12 @@ def _cluster(points: DataFrame, segments: int) -> KMeansModel:
         sizes, cost = model.summary.clusterSizes, model.summary.trainingCost
         unused = segments - sum(size > 0 for size in sizes)
         attempts.append(((unused, cost), model))
-        if not unused and cost <= len(TRAITS) * sum(sizes) / 2:
+        if not unused and cost <= varying * sum(sizes) / 2:
             break
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    (_, cost), best = min(attempts, key=lambda attempt: attempt[0])
+    if (unexplained := cost / (varying * sum(sizes))) > _MAX_UNEXPLAINED:
+        warnings.warn(f"segments leave {unexplained:.0%} of the variance unexplained", stacklevel=2)
+    return best
 
 
 def segment_markets(store: Store, history: DataFrame) -> DataFrame:
