@@ -83,9 +83,8 @@ def fewest_points(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance: flo
         _, in_sight = _cones(x, y, targets, points, 2 * tolerance)
         lengths = segments[points]
         seen_all = ~in_sight[:, -1] | (width >= position)
-        fewest_in_sight[series[seen_all]] = np.where(
-            in_sight, lengths, len(x)
-        ).min(axis=1)[seen_all]
+        fewest = np.where(in_sight, lengths, len(x)).min(axis=1)
+        fewest_in_sight[series[seen_all]] = fewest[seen_all]
 
         best = targets - 1 - np.where(reached, lengths, len(x)).argmin(axis=1)
         previous[targets], segments[targets] = best, segments[best] + 1
@@ -105,9 +104,8 @@ def fewest_points(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance: flo
         looking = np.flatnonzero(previous[np.minimum(starts + position, ends - 1)] < 0)
         width = _FIRST_WIDTH
         while len(looking):
-            groups = np.array_split(
-                looking, min(len(looking), len(looking) * width // _CELLS_PER_LOOK + 1)
-            )
+            at_once = max(1, _CELLS_PER_LOOK // width)
+            groups = np.split(looking, range(at_once, len(looking), at_once))
             looking = np.concatenate([look_back(group, position, width) for group in groups])
             width *= 4
 
