@@ -25,7 +25,7 @@ _DIGIT = float(1 << _DIGIT_BITS)
 _LONG_GAP = 255
 
 _PAIR_BITS = 10
-_PAIR_HASH = np.uint16(40503)
+_PAIR_HASH = np.uint16(11993)
 _FIRST_RECOUNT = 128
 _RECOUNT_GROWTH = 4
 # Two bonuses and all counts of the longest block add up to less than 2**16.
