@@ -27,21 +27,22 @@ class JaccardJoin:
     """Links the documents whose sets of ``words``-word shingles are ``percent`` % alike or more.
 
     A text that is null or has no words links with nothing. Repeated rows count once. A row whose id
-    is null, or is also that of another set, cannot be named in a link and stays alone. Other columns
-    are ignored. A task counts about ``slice_ngrams`` n-grams at a time, which changes no result.
+    is null, or is also that of another set, cannot be named in a link and stays alone. Other
+    columns are ignored. A task counts about ``slice_ngrams`` n-grams at a time, which changes no
+    result.
     """
 
     def __init__(
         self, docs: DataFrame, words: int = 5, percent: int = 80, slice_ngrams: int = 1_500_000
     ):
         self._percent = percent
-        self.membership, segments = order_ngrams(docs, words, slice_ngrams)
+        self.membership, shared = order_ngrams(docs, words, slice_ngrams)
         distinct = self.membership.where("doc_id = set_id").select("doc_id", "n_shingles")
         self._sets = stage(
             aggregate(
-                segments.join(distinct, "doc_id"),
+                shared.join(distinct, "doc_id"),
                 ["doc_id", "n_shingles"],
-                "sort_array(flatten(collect_list(ranks))) AS ranks",
+                "sort_array(collect_list(rank)) AS ranks",
             ).where(f"100L * size(ranks) >= {percent} * n_shingles")
         )
 
@@ -61,7 +62,8 @@ class JaccardJoin:
         near copies in linear work. Then all remaining candidates are compared, but for those whose
         sets are already connected, where a link would change nothing.
         """
-        joined = connected_components(self._verify(self._pairs_with_leaders()).select("first", "second"))
+        early = self._verify(self._pairs_with_leaders())
+        joined = connected_components(early.select("first", "second"))
         labelled = self._postings.join(joined, "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
@@ -114,7 +116,8 @@ class JaccardJoin:
     def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
         """All candidates with different ``component_id``. A crowded n-gram is split into tiles.
 
-        One set of such a pair is outside its leader's component, so only those sets look for partners.
+        One set of such a pair is outside its leader's component, so only those sets look for
+        partners.
         """
         leaders = postings.where("doc_id = leader.doc_id").select("rank", "component_id")
         outsiders = postings.join(leaders, leaders.columns, "left_anti")
@@ -130,14 +133,17 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The pairs of ids whose partial overlaps add up to a link."""
-        ordered = candidates.toDF("a", "b").selectExpr("least(a, b) AS first", "greatest(a, b) AS second")
+        ordered = candidates.toDF("a", "b").selectExpr(
+            "least(a, b) AS first", "greatest(a, b) AS second"
+        )
         pairs = stage(ordered.distinct())
 
         def segments(sets: DataFrame, side: str) -> DataFrame:
             fragment_of = f"shiftright(rank, {_FRAGMENT_SHIFT})"
             return (
                 sets.selectExpr(
-                    "*", f"explode(array_distinct(transform(ranks, rank -> {fragment_of}))) AS fragment"
+                    "*",
+                    f"explode(array_distinct(transform(ranks, rank -> {fragment_of}))) AS fragment",
                 )
                 .withColumn("ranks", F.expr(f"filter(ranks, rank -> {fragment_of} = fragment)"))
                 .withColumnsRenamed({"ranks": f"{side}_ranks", "n_shingles": f"{side}_size"})
@@ -158,7 +164,7 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for the smallest id of each of the ``components``."""
+    """One whole row of ``docs`` for each of the ``components``, that of its smallest id."""
     others = stage(components.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])

@@ -1,8 +1,9 @@
 """Every document's n-grams in one global order, from the rarest to the commonest.
 
 N-grams are counted over the whole corpus in slices of the hash space. Most occur in one document
-only; they come first in the order, can be in no overlap, and are dropped where they are counted. Any
-other n-gram becomes a ``rank``: the bit length of its document frequency, then the top of its hash.
+only; they come first in the order, can be in no overlap, and are dropped where they are counted.
+Any other n-gram becomes a ``rank``: the bit length of its document frequency, then the top of its
+hash.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,12 +38,14 @@ _MAX_HOT_NGRAMS = 1_000_000
 
 
 class OrderedSets(NamedTuple):
-    """``documents`` has ``doc_id``, ``n_shingles`` and the ``set_id`` that equal sets share, which is
-    the smallest of their ids. ``segments`` has some of a ``doc_id``'s shared ``ranks`` in each row.
+    """The n-gram sets of a corpus.
+
+    ``documents`` has ``doc_id``, ``n_shingles`` and ``set_id``, the smallest id with the same set.
+    ``shared`` has the ``doc_id`` and ``rank`` of each n-gram that is in several documents.
     """
 
     documents: DataFrame
-    segments: DataFrame
+    shared: DataFrame
 
 
 def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int) -> OrderedSets:
@@ -58,14 +61,14 @@ def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int) -> OrderedSets:
     tasks = shuffle_partitions(docs.sparkSession)
     slices = tasks * (total // (slice_ngrams * tasks) + 1)
     hot = _hot_ngrams(profiles, min(slice_ngrams, total // slices) // 4)
-    segments = (
+    shared = (
         texts.where("doc_id IS NOT NULL")
         .mapInArrow(partial(_deal, words, slices, hot), "slice int, ngrams binary, holders binary")
         .repartitionById(tasks, "slice")
         .groupBy("slice")
-        .applyInArrow(lambda dealt: _rank_shared(dealt, hot), "doc_id long, ranks array<long>")
+        .applyInArrow(lambda dealt: _rank_shared(dealt, hot), "doc_id long, rank long")
     )
-    return OrderedSets(_equal_sets(profiles.drop("sampled")), segments)
+    return OrderedSets(_equal_sets(profiles.drop("sampled")), shared)
 
 
 def _hot_ngrams(profiles: DataFrame, min_documents: int) -> np.ndarray:
@@ -159,5 +162,4 @@ def _rank_shared(dealt: pa.Table, hot: np.ndarray) -> pa.Table:
     shared = shared[np.argsort(holders[order[shared]])]
     holders = holders[order[shared]]
     ranks = classes[shared].astype(np.uint64) << HASH_BITS | ngrams[shared] >> 64 - HASH_BITS
-    cuts = run_bounds(holders)
-    return pa.table({"doc_id": holders[cuts[:-1]], "ranks": as_lists(ranks.view(np.int64), cuts)})
+    return pa.table({"doc_id": holders, "rank": ranks.view(np.int64)})
