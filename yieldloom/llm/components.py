@@ -1,46 +1,37 @@
-"""Connected components by large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by connecting, shortcutting and altering (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
+from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` for each linked node that is not its component's smallest.
 
-    ``links`` has two columns of ids. The steps needed grow with the logarithm of a component's
-    size, and each is written to shared storage. Neighbours are reduced to their minimum, never
-    gathered.
+    ``links`` is a stored table with two columns of ids. A node's parent is its smallest neighbour
+    below it. In each step the link to a parent moves on to the grandparent, and any other link
+    moves to the parents of its ends, until none moves. The steps grow with the logarithm of a
+    component's size, never add links or gather neighbours, and are written to shared storage.
     """
-    edges = stage(_downward(links))
-    while not _is_star_forest(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
-    return edges.toDF("doc_id", "component_id")
+    edges = _downward(links)
+    while True:
+        parents = stage_narrow(aggregate(edges, ["node"], "min(neighbour) AS parent"))
+        moved = stage(
+            edges.join(parents, "node")
+            .join(parents.toDF("neighbour", "next"), "neighbour", "left")
+            .selectExpr(
+                "IF(neighbour = parent, node, parent) AS first",
+                "coalesce(next, neighbour) AS second",
+                "neighbour != parent OR next IS NOT NULL AS changed",
+            )
+        )
+        if moved.where("changed").isEmpty():
+            return parents.toDF("doc_id", "component_id")
+        edges = _downward(moved.drop("changed"))
 
 
 def _downward(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-    return ordered.where("node != neighbour").distinct()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    nodes = aggregate(_both_ways(edges), ["node"], "min(neighbour) AS lowest", "count(*) AS degree")
-    return not nodes.where("lowest < node AND degree > 1").count()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every node's larger neighbours to the smallest of itself and its neighbours."""
-    lowest = aggregate(edges, ["node"], "min(neighbour) AS lowest").toDF("neighbour", "lowest")
-    moved = edges.join(lowest, "neighbour", "left")
-    return moved.selectExpr("node", "coalesce(lowest, neighbour) AS neighbour")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link every node and its smaller neighbours to the smallest of them."""
-    lowest = aggregate(edges, ["node"], "min(neighbour) AS lowest")
-    return _downward(edges.join(lowest, "node").select("neighbour", "lowest").union(lowest))
+    return ordered.where("node != neighbour")

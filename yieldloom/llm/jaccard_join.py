@@ -6,6 +6,9 @@ overlap of a pair is counted in each fragment separately, and the counts are sum
 Only pairs that can reach the threshold are counted. Such a pair's first common n-gram lies early in
 both sets, and leaves both enough n-grams for the overlap they need: the prefix and position filters
 of Xiao et al. (2008). Documents with equal sets take part once.
+
+A crowded n-gram or group of copies is reduced before it is shuffled. Its summary is stored and then
+joined back, because adaptive execution can split a hot key only in a join of two plain tables.
 """
 
 from functools import cached_property
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from yieldloom.frames import aggregate
 from yieldloom.llm.components import connected_components
 from yieldloom.llm.ngram_order import HASH_BITS, order_ngrams
+from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
 
 # A fragment is a quarter of the hashes of one frequency class.
@@ -62,13 +66,13 @@ class JaccardJoin:
         near copies in linear work. Then all remaining candidates are compared, but for those whose
         sets are already connected, where a link would change nothing.
         """
-        early = self._verify(self._pairs_with_leaders())
-        joined = connected_components(early.select("first", "second"))
+        joined = connected_components(self._linked(self._pairs_with_leaders()))
         labelled = self._postings.join(joined, "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
-        late = self._verify(self._pairs_across_components(stage(labelled)))
-        joined = connected_components(joined.union(late.select("first", "second")))
+        late = self._linked(self._pairs_across_components(stage(labelled)))
+        if not late.isEmpty():
+            joined = connected_components(joined.union(late))
         return self.membership.join(joined.toDF("set_id", "root"), "set_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(root, set_id, doc_id) AS component_id"
         )
@@ -103,7 +107,7 @@ class JaccardJoin:
             "min(struct(n_shingles - reach AS lack, doc_id, n_shingles, reach)) AS leader",
         ).where("sets > 1")
         return stage(
-            postings.join(buckets, "rank")
+            postings.join(stage_narrow(buckets), "rank")
             .where("reach >= least_size AND most_reach >= n_shingles")
             .select(*postings.columns, "tiles", "leader")
         )
@@ -131,30 +135,22 @@ class JaccardJoin:
             .select("a.doc_id", "b.doc_id")
         )
 
+    def _linked(self, candidates: DataFrame) -> DataFrame:
+        return stage_narrow(self._verify(candidates).select("first", "second"))
+
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The pairs of ids whose partial overlaps add up to a link."""
-        ordered = candidates.toDF("a", "b").selectExpr(
-            "least(a, b) AS first", "greatest(a, b) AS second"
-        )
-        pairs = stage(ordered.distinct())
-
-        def segments(sets: DataFrame, side: str) -> DataFrame:
-            fragment_of = f"shiftright(rank, {_FRAGMENT_SHIFT})"
-            return (
-                sets.selectExpr(
-                    "*",
-                    f"explode(array_distinct(transform(ranks, rank -> {fragment_of}))) AS fragment",
-                )
-                .withColumn("ranks", F.expr(f"filter(ranks, rank -> {fragment_of} = fragment)"))
-                .withColumnsRenamed({"ranks": f"{side}_ranks", "n_shingles": f"{side}_size"})
-            )
-
-        firsts = self._sets.withColumnRenamed("doc_id", "first")
+        ends = ["least(a, b) AS first", "greatest(a, b) AS second"]
+        pairs = stage_narrow(candidates.toDF("a", "b").selectExpr(*ends).distinct())
+        firsts = self._sets.toDF("first", "first_size", "first_ranks")
+        seconds = self._sets.toDF("second", "second_size", "second_ranks")
         firsts = firsts.join(pairs.select("first").distinct(), "first", "left_semi")
-        seconds = self._sets.withColumnRenamed("doc_id", "second").join(pairs, "second")
+        in_fragments = _segments(firsts, "first_ranks").join(
+            _segments(seconds.join(pairs, "second"), "second_ranks"), ["first", "fragment"]
+        )
         return (
             aggregate(
-                segments(seconds, "second").join(segments(firsts, "first"), ["first", "fragment"]),
+                in_fragments,
                 ["first", "second", "first_size + second_size AS sizes"],
                 "sum(size(array_intersect(first_ranks, second_ranks))) AS overlap",
             )
@@ -168,3 +164,12 @@ def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     others = stage(components.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
+
+
+def _segments(sets: DataFrame, ranks: str) -> DataFrame:
+    """Each row once per ``fragment`` that its ``ranks`` reach, with those in that fragment."""
+    fragment_of = f"shiftright(rank, {_FRAGMENT_SHIFT})"
+    fragments = f"array_distinct(transform({ranks}, rank -> {fragment_of}))"
+    return sets.selectExpr("*", f"explode({fragments}) AS fragment").withColumn(
+        ranks, F.expr(f"filter({ranks}, rank -> {fragment_of} = fragment)")
+    )

@@ -29,6 +29,7 @@ from yieldloom.llm.arrays import (
 )
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.shingles import mix, shingle_sets
+from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
 
 HASH_BITS = 57
@@ -87,17 +88,17 @@ def _hot_ngrams(profiles: DataFrame, min_documents: int) -> np.ndarray:
 
 
 def _equal_sets(profiles: DataFrame) -> DataFrame:
-    documents = stage(
-        profiles.distinct().selectExpr(
-            "*", "count(doc_id) OVER (PARTITION BY doc_id) = 1 AND n_shingles > 0 AS linkable"
-        )
+    linkable = "count(doc_id) OVER (PARTITION BY doc_id) = 1 AND n_shingles > 0 AS linkable"
+    documents = stage_narrow(profiles.distinct().selectExpr("*", linkable))
+    key = ["high", "low", "linkable"]
+    groups = aggregate(
+        documents.where("linkable"), key, "min(doc_id) AS first", "count(*) AS copies"
     )
-    salt = F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(profiles.sparkSession)))
-    salted, key = documents.withColumn("salt", salt), ["high", "low", "linkable", "salt"]
-    smallest = aggregate(salted.where("linkable"), key, "min(doc_id) AS own").selectExpr(
-        *key, "min(own) OVER (PARTITION BY high, low) AS set_id"
+    return stage_narrow(
+        documents.join(stage_narrow(groups.where("copies > 1")), key, "left").selectExpr(
+            "doc_id", "n_shingles", "IF(linkable, coalesce(first, doc_id), NULL) AS set_id"
+        )
     )
-    return stage(salted.join(smallest, key, "left").select("doc_id", "n_shingles", "set_id"))
 
 
 def _is_hot(ngrams: np.ndarray, hot: np.ndarray) -> np.ndarray:
