@@ -87,10 +87,14 @@ def train_toxicity(
 
     Copies and most near copies count once, or one much copied text would pass its words off as
     toxic. Labels or ids that are null are skipped, and of conflicting labels the toxic one wins.
-    Without examples of both classes, every score is close to 0.
+    If no term tells the classes apart, as when one has no examples, every score is close to 0.
     """
     with staged(_examples(docs, labels, limits.max_examples)) as examples:
-        model = _fit(examples, limits)
+        with staged(_class_counts(examples, _count_terms, "term string")) as term_counts:
+            terms = _choose_terms(term_counts, limits)
+        if not len(terms):
+            return ToxicityModel(terms, ModelPair(_RESERVED, *np.empty((3, 0), np.int64)))
+        model = _fit(examples, terms, limits)
         ratio = F.round(F.tanh(model.log_ratio(F.col("text"))), _CALIBRATION_DIGITS)
         binned = examples.groupBy(ratio.alias("ratio"), "toxic").count().dropna()
         slope, intercept = _fit_curve(binned.toArrow(), model)
@@ -112,13 +116,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return aggregate(signed, ["signature", "toxic"], "min(text) AS text")
 
 
-def _fit(examples: DataFrame, limits: TrainingLimits) -> ToxicityModel:
-    with staged(_class_counts(examples, _count_terms, "term string")) as term_counts:
-        terms = _choose_terms(term_counts, limits)
+def _fit(examples: DataFrame, terms: pa.Array, limits: TrainingLimits) -> ToxicityModel:
     counts = (
         _class_counts(examples, partial(_count_bigrams, terms), "bigram long")
         .orderBy(F.expr("-(toxic + ordinary)"), "bigram")
-        .limit(limits.max_bigrams if len(terms) else 0)
+        .limit(limits.max_bigrams)
         .toArrow()
     )
     columns = (column.to_numpy() for column in counts.columns)
