@@ -5,7 +5,8 @@ overlap of a pair is counted in each fragment separately, and the counts are sum
 
 Only pairs that can reach the threshold are counted. Such a pair's first common n-gram lies early in
 both sets, and leaves both enough n-grams for the overlap they need: the prefix and position filters
-of Xiao et al. (2008). Documents with equal sets take part once.
+of Xiao et al. (2008). Nor can it differ in many bits of the sets' parity bitmaps (Sandes et al.,
+2020). Documents with equal sets take part once.
 
 A crowded n-gram or group of copies is reduced before it is shuffled. Its summary is stored and then
 joined back, because adaptive execution can split a hot key only in a join of two plain tables.
@@ -25,6 +26,7 @@ from yieldloom.sources.scratch import stage
 # A fragment is a quarter of the hashes of one frequency class.
 _FRAGMENT_SHIFT = HASH_BITS - 2
 _TILE_SETS = 1024
+_BITMAP = [f"bits_{word}" for word in range(8)]
 
 
 class JaccardJoin:
@@ -42,12 +44,19 @@ class JaccardJoin:
         self._percent = percent
         self.membership, shared = order_ngrams(docs, words, slice_ngrams)
         distinct = self.membership.where("doc_id = set_id").select("doc_id", "n_shingles")
+        parities = (
+            f"bit_xor(IF(rank div 64 % {len(_BITMAP)} = {word}, shiftleft(1L, int(rank % 64)), 0)) "
+            f"AS {name}"
+            for word, name in enumerate(_BITMAP)
+        )
         self._sets = stage(
             aggregate(
                 shared.join(distinct, "doc_id"),
                 ["doc_id", "n_shingles"],
                 "sort_array(collect_list(rank)) AS ranks",
-            ).where(f"100L * size(ranks) >= {percent} * n_shingles")
+                "count(*) AS shared",
+                *parities,
+            ).where(f"100 * shared >= {percent} * n_shingles")
         )
 
     def links(self) -> DataFrame:
@@ -56,7 +65,7 @@ class JaccardJoin:
         Sets go by their ``set_id`` in ``membership``. This lists all pairs of a group of near
         copies; :meth:`components` does not need to.
         """
-        alone = self._postings.withColumn("component_id", F.col("doc_id"))
+        alone = self._sets.withColumn("component_id", F.col("doc_id"))
         return self._verify(self._pairs_across_components(alone))
 
     def components(self) -> DataFrame:
@@ -67,10 +76,10 @@ class JaccardJoin:
         sets are already connected, where a link would change nothing.
         """
         joined = connected_components(self._linked(self._pairs_with_leaders()))
-        labelled = self._postings.join(joined, "doc_id", "left").withColumn(
+        labelled = self._sets.join(joined, "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
-        late = self._linked(self._pairs_across_components(stage(labelled)))
+        late = self._linked(self._pairs_across_components(labelled))
         if not late.isEmpty():
             joined = connected_components(joined.union(late))
         return self.membership.join(joined.toDF("set_id", "root"), "set_id", "left").selectExpr(
@@ -88,8 +97,8 @@ class JaccardJoin:
         prefixes = self._sets.selectExpr(
             "doc_id",
             "n_shingles",
-            "size(ranks) AS shared",
-            f"slice(ranks, 1, size(ranks) + 1 - ({percent} * n_shingles + 99) div 100) AS prefix",
+            "shared",
+            f"slice(ranks, 1, shared + 1 - ({percent} * n_shingles + 99) div 100) AS prefix",
         )
         postings = prefixes.selectExpr("*", "posexplode(prefix) AS (position, rank)").selectExpr(
             "rank",
@@ -117,21 +126,27 @@ class JaccardJoin:
             "doc_id != leader.doc_id AND reach >= leader.n_shingles AND leader.reach >= n_shingles"
         ).select("doc_id", "leader.doc_id")
 
-    def _pairs_across_components(self, postings: DataFrame) -> DataFrame:
+    def _pairs_across_components(self, labelled_sets: DataFrame) -> DataFrame:
         """All candidates with different ``component_id``. A crowded n-gram is split into tiles.
 
         One set of such a pair is outside its leader's component, so only those sets look for
         partners.
         """
+        labels = labelled_sets.select("doc_id", "component_id", "shared", *_BITMAP)
+        postings = stage(self._postings.join(labels, "doc_id"))
         leaders = postings.where("doc_id = leader.doc_id").select("rank", "component_id")
         outsiders = postings.join(leaders, leaders.columns, "left_anti")
         seekers = outsiders.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
         members = postings.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+        most_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
+        least_union = F.col("a.n_shingles") + F.col("b.n_shingles") - most_overlap
         return (
             seekers.alias("a")
             .join(members.alias("b"), ["rank", "tile"])
             .where("a.component_id != b.component_id")
             .where("a.reach >= b.n_shingles AND b.reach >= a.n_shingles")
+            .where(100 * most_overlap >= self._percent * least_union)
             .select("a.doc_id", "b.doc_id")
         )
 
@@ -142,8 +157,9 @@ class JaccardJoin:
         """The pairs of ids whose partial overlaps add up to a link."""
         ends = ["least(a, b) AS first", "greatest(a, b) AS second"]
         pairs = stage_narrow(candidates.toDF("a", "b").selectExpr(*ends).distinct())
-        firsts = self._sets.toDF("first", "first_size", "first_ranks")
-        seconds = self._sets.toDF("second", "second_size", "second_ranks")
+        sets = self._sets.select("doc_id", "n_shingles", "ranks")
+        firsts = sets.toDF("first", "first_size", "first_ranks")
+        seconds = sets.toDF("second", "second_size", "second_ranks")
         firsts = firsts.join(pairs.select("first").distinct(), "first", "left_semi")
         in_fragments = _segments(firsts, "first_ranks").join(
             _segments(seconds.join(pairs, "second"), "second_ranks"), ["first", "fragment"]
