@@ -50,8 +50,10 @@ def edited(dice, words, edits):
     return words
 
 
-@pytest.mark.parametrize(("size", "percent"), [(5, 80), (2, 55)])
-def test_drifting_families_near_the_threshold(spark, monkeypatch, many_tasks, size, percent):
+@pytest.mark.parametrize(("size", "percent", "fan_out"), [(5, 80, 4096), (2, 55, 4096), (5, 80, 4)])
+def test_drifting_families_near_the_threshold(
+    spark, monkeypatch, many_tasks, size, percent, fan_out
+):
     monkeypatch.setattr(jaccard_join, "_TILE_SETS", 8)
     dice, texts = random.Random(size), [*ODD_TEXTS, "ONE", "", "a b", "A\nb"]
     for length in (12, 30, 60, 150):
@@ -61,7 +63,7 @@ def test_drifting_families_near_the_threshold(spark, monkeypatch, many_tasks, si
         texts += map(" ".join, family)
     rows = list(zip(dice.sample(range(-999, 999), len(texts)), texts, strict=True))
 
-    join = JaccardJoin(documents(spark, rows), size, percent, slice_ngrams=1_000)
+    join = JaccardJoin(documents(spark, rows), size, percent, slice_ngrams=1_000, fan_out=fan_out)
     links, components = every_pair(rows, size, percent)
     assert_rows(join.links(), links)
     assert_rows(join.components(), components)

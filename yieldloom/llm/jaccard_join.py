@@ -34,15 +34,20 @@ class JaccardJoin:
 
     A text that is null or has no words links with nothing. Repeated rows count once. A row whose id
     is null, or is also that of another set, cannot be named in a link and stays alone. Other
-    columns are ignored. A task counts about ``slice_ngrams`` n-grams at a time, which changes no
-    result.
+    columns are ignored. A task counts about ``slice_ngrams`` n-grams at a time, and a shuffle
+    splits a batch of them at most ``fan_out`` ways; neither changes a result.
     """
 
     def __init__(
-        self, docs: DataFrame, words: int = 5, percent: int = 80, slice_ngrams: int = 1_500_000
+        self,
+        docs: DataFrame,
+        words: int = 5,
+        percent: int = 80,
+        slice_ngrams: int = 1_500_000,
+        fan_out: int = 4096,
     ):
         self._percent = percent
-        self.membership, shared = order_ngrams(docs, words, slice_ngrams)
+        self.membership, shared = order_ngrams(docs, words, slice_ngrams, fan_out)
         distinct = self.membership.where("doc_id = set_id").select("doc_id", "n_shingles")
         parities = (
             f"bit_xor(IF(rank div 64 % {len(_BITMAP)} = {word}, shiftleft(1L, int(rank % 64)), 0)) "

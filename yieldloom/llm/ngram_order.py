@@ -13,21 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, shuffle_partitions
-from yieldloom.llm.arrays import (
-    as_binaries,
-    as_lists,
-    from_binaries,
-    owners,
-    run_bounds,
-    text_chunks,
-)
+from yieldloom.llm.arrays import as_lists, owners, run_bounds, text_chunks
 from yieldloom.llm.columns import id_and_text
+from yieldloom.llm.ngram_slices import Slicing, unpack
 from yieldloom.llm.shingles import mix, shingle_sets
 from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
@@ -49,7 +42,7 @@ class OrderedSets(NamedTuple):
     shared: DataFrame
 
 
-def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int) -> OrderedSets:
+def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int, fan_out: int) -> OrderedSets:
     """Shingle all documents and count their n-grams, about ``slice_ngrams`` at a time."""
     texts = id_and_text(docs)
     profiles = stage(
@@ -62,12 +55,9 @@ def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int) -> OrderedSets:
     tasks = shuffle_partitions(docs.sparkSession)
     slices = tasks * (total // (slice_ngrams * tasks) + 1)
     hot = _hot_ngrams(profiles, min(slice_ngrams, total // slices) // 4)
-    shared = (
-        texts.where("doc_id IS NOT NULL")
-        .mapInArrow(partial(_deal, words, slices, hot), "slice int, ngrams binary, holders binary")
-        .repartitionById(tasks, "slice")
-        .groupBy("slice")
-        .applyInArrow(lambda dealt: _rank_shared(dealt, hot), "doc_id long, rank long")
+    slicing = Slicing(slices, hot, fan_out)
+    shared = slicing.deal(texts.where("doc_id IS NOT NULL"), words).applyInArrow(
+        lambda dealt: _rank_shared(dealt, slicing), "doc_id long, rank long"
     )
     return OrderedSets(_equal_sets(profiles.drop("sampled")), shared)
 
@@ -101,10 +91,6 @@ def _equal_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _is_hot(ngrams: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    return pc.is_in(ngrams, pa.array(hot)).to_numpy(zero_copy_only=False)
-
-
 def _profile(words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size, its 128-bit fingerprint, and a thin sample of its n-grams."""
     for chunk in text_chunks(batches):
@@ -118,46 +104,14 @@ def _profile(words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
 
-def _deal(
-    words: int, slices: int, hot: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per chunk and slice, with its n-grams and their documents packed into two values."""
-    for chunk in text_chunks(batches):
-        ngrams, bounds = shingle_sets(chunk["text"], words)
-        holders = chunk["doc_id"].to_numpy().repeat(np.diff(bounds))
-        spread = ngrams + mix(holders.view(np.uint64)) * _is_hot(ngrams, hot)
-        target = (spread % slices).astype(np.min_scalar_type(slices))
-        order = np.argsort(target, kind="stable")
-        target, holders = target[order], holders[order]
-        cuts = run_bounds(target)
-        packed = [_pack_ids(holders[start:end]) for start, end in pairwise(cuts)]
-        yield pa.record_batch(
-            {
-                "slice": target[cuts[:-1]].astype(np.int32),
-                "ngrams": as_binaries(ngrams[order], cuts),
-                "holders": pa.array(packed, pa.binary()),
-            }
-        )
-
-
-def _pack_ids(ids: np.ndarray) -> bytes:
-    """Neighbouring ids are equal or close, so their differences shrink to almost nothing."""
-    return pa.compress(np.diff(ids, prepend=0), "zstd", asbytes=True)
-
-
-def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
-    return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.int64))
-
-
-def _rank_shared(dealt: pa.Table, hot: np.ndarray) -> pa.Table:
+def _rank_shared(dealt: pa.Table, slicing: Slicing) -> pa.Table:
     """The ranks of a slice's n-grams that several documents have, by document."""
-    ngrams, bounds = from_binaries(dealt["ngrams"].combine_chunks(), "=u8")
-    holders = np.concatenate([*map(_unpack_ids, dealt["holders"].to_pylist(), np.diff(bounds))])
+    ngrams, holders = unpack(dealt)
     order = np.argsort(ngrams)
     ngrams = ngrams[order]
     runs = run_bounds(ngrams)
     _, bit_length = np.frexp(np.diff(runs))
-    classes = np.where(_is_hot(ngrams[runs[:-1]], hot), _HOT_CLASS, bit_length)[owners(runs)]
+    classes = np.where(slicing.is_hot(ngrams[runs[:-1]]), _HOT_CLASS, bit_length)[owners(runs)]
 
     shared = np.flatnonzero(classes > 1)
     shared = shared[np.argsort(holders[order[shared]])]
