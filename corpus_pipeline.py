@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given. A null or empty text passes every filter and is
 packed as the end id alone; rows that repeat leave with the other copies; no documents give no rows.
+
+Stages that run Python lower the session's Arrow batch size if it has none set, to save memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldloom.llm.arrays import limit_batches
 from yieldloom.llm.decontamination import drop_contaminated, find_contamination
 from yieldloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from yieldloom.llm.line_dedup import dedup_lines
@@ -20,6 +23,7 @@ from yieldloom.sources.scratch import stage
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
+    limit_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
@@ -30,16 +34,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, JaccardJoin(docs).components())
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark, as the text around a quote may answer it."""
+    limit_batches(spark)
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece, with its ``ids``, a place in a sequence of 4,096 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID).select(
         "doc_id",
         "start",

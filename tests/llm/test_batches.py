@@ -1,0 +1,24 @@
+"""The size of the batches that Python tasks are handed."""
+
+import pyarrow as pa
+
+from yieldloom.llm.arrays import BATCH_BYTES_SETTING, CHUNK_BYTES, limit_batches
+
+
+def test_limited_batches_hold_one_chunk_and_lose_no_row(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)]})
+
+    session = spark.newSession()
+    limit_batches(session)
+    texts = session.range(30, numPartitions=1).selectExpr(f"rpad(id, {CHUNK_BYTES // 8}) AS text")
+    rows = [size for (size,) in texts.mapInArrow(sizes, "rows long").collect()]
+    assert sum(rows) == 30 and max(rows) <= 9
+
+
+def test_sessions_own_limit_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "32m")
+    limit_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
