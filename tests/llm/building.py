@@ -33,6 +33,17 @@ def documents(spark: SparkSession, rows: Iterable[tuple], parts: int = 3) -> Dat
     return spark.createDataFrame(table).repartition(parts).withColumns(extra)
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], parts: int = 3) -> DataFrame:
+    """Rows of id, vector and optionally label, with columns named like the operators' own."""
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
+    )
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    extra = "block shard length slots lowest score rank permutation anchor_id query_id".split()
+    frame = spark.createDataFrame(table).repartition(parts)
+    return frame.withColumns(dict.fromkeys(extra, F.lit("mine")))
+
+
 def invented_words(dice: random.Random, count: int) -> list[str]:
     """Words of two to four syllables, few of which come twice."""
     syllables = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeiou"]

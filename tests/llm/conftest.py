@@ -12,7 +12,7 @@ from yieldloom.llm.tokenizing import tokenizer_file
 def corpus(data_dir):
     """The sample corpus in DuckDB."""
     database = duckdb.connect()
-    for name in ("documents", "labels", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings", "conversations"):
         database.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
     return database
 

@@ -58,7 +58,7 @@ def test_command_writes_a_querys_rows(spark, data_dir, tmp_path, monkeypatch):
 @pytest.fixture(scope="module")
 def empty_tables(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "labels", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         schema = pq.read_schema(f"{data_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

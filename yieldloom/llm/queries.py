@@ -1,17 +1,20 @@
 """The operators with their production settings, each applied to a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``.
-Large outputs, such as texts and token ids, are reported as digests.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
+``<table>.parquet``. Large outputs, such as texts and token ids, are reported as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldloom.llm.alignment import align_tokenizers
 from yieldloom.llm.decontamination import find_contamination
+from yieldloom.llm.hard_negatives import mine_hard_negatives
 from yieldloom.llm.jaccard_join import JaccardJoin
 from yieldloom.llm.line_dedup import dedup_lines
 from yieldloom.llm.lines import split_lines
 from yieldloom.llm.packing import cut_pieces, place_pieces
+from yieldloom.llm.permutation_index import PermutationIndex
 from yieldloom.llm.quality_rules import apply_quality_rules
 from yieldloom.llm.token_counts import count_tokens
 from yieldloom.llm.token_files import read_token_files, write_token_files
@@ -21,9 +24,11 @@ from yieldloom.llm.url_filter import Rule, filter_urls
 from yieldloom.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_ID = 2
 TOKEN_LIMIT = 2048
 TOXIC_FROM = 0.3
+IS_QUERY = "vec_id % 100 = 0"
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -119,6 +124,33 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth vector.
+
+    Every seventh label is moved on by one first, as mining has to cope with noisy labels.
+    """
+    noisy = F.expr("IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    rows = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(rows.where(IS_QUERY), rows)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    docs, files = read_table(spark, data_dir, "documents"), map(tokenizer_file, ALIGNED_TOKENIZERS)
+    aligned = align_tokenizers(docs, *files, keep=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors that a permutation index finds for every hundredth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(rows).search(rows.where(IS_QUERY))
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -131,5 +163,8 @@ QUERIES = {
         url_verdicts,
         quality_verdicts,
         near_duplicate_components,
+        hard_negatives,
+        token_alignments,
+        nearest_neighbours,
     )
 }

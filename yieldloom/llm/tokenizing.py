@@ -63,8 +63,8 @@ _WORD_SETTINGS = {
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print as U+0100 and onwards.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = np.arange(256, dtype="<u2")
-_BYTE_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
+BYTE_SPELLING = np.arange(256, dtype="<u2")
+BYTE_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -179,7 +179,7 @@ class _JsonTokenizer(_CachingTokenizer):
         """Whether each unit needs no more than lower-casing, with its one pre-token or itself."""
         plain = pc.and_(pc.match_substring_regex(units, _LATIN_WORD), self._by_word)
         data, bounds = from_binaries(pc.utf8_lower(units.filter(plain)), "u1")
-        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        spelled = BYTE_SPELLING[data].tobytes().decode("utf-16-le")
         strings = pc.if_else(plain, None, units).to_numpy(zero_copy_only=False)
         plain = plain.to_numpy(zero_copy_only=False)
         strings[plain] = [spelled[start:end] for start, end in pairwise(bounds.tolist())]
