@@ -129,9 +129,10 @@ def opened_buckets(rows: DataFrame, name: str) -> set[str]:
     return {file.split("/")[-2] for file in rows.inputFiles() if f"/{name}" in file}
 
 
-def spoil(folder: Path, name: str, bucket: int) -> None:
-    """Make a bucket's files unreadable, with their size and time kept, so opening one fails."""
-    files = list(folder.glob(f"output/{name}/*/block_bucket={bucket}/*.parquet"))
+def spoil(folder: Path, name: str, bucket: int | None = None, write: str = "*") -> None:
+    """Make some of a table's files unreadable, with size and time kept, so opening one fails."""
+    below = "" if bucket is None else f"/block_bucket={bucket}"
+    files = list(folder.glob(f"output/{name}/{write}{below}/*.parquet"))
     assert files
     for file in files:
         before = file.stat()

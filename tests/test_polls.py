@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.building import Stop, at, frame, hour_row, make_store, stop_before, timeline
+from tests.building import Stop, at, frame, hour_row, make_store, spoil, stop_before, timeline
 from tests.comparing import assert_rows
 from yieldloom.jobs.polls import API_LEDGER, API_QUARANTINE, ingest_polls, stored_documents
 from yieldloom.operators import documents, wide_table
@@ -171,3 +171,20 @@ def test_reconciliation_is_exact_at_the_one_percent_edge(spark):
         frame(spark, HOURLY_BLOCKS, timeline(1, 2, 3, 4)),
     )
     assert_rows(result.select("position", "verdict"), [(n, c[2]) for n, c in enumerate(cases)])
+
+
+def test_batch_opens_only_the_writes_that_may_hold_its_polls(spark, tmp_path):
+    store = make_store(spark, tmp_path)
+
+    def ingest(*ids):
+        polls = [poll(number, [{"id": number}], 500 if number % 2 else 200) for number in ids]
+        ingest_polls(store, frame(spark, API_POLLS, polls))
+
+    ingest(-4, -1)
+    ingest(50_000, 50_001)
+    for name in ("api_documents", "api_quarantine", "api_ledger"):
+        spoil(tmp_path, name, write="00000002-*")
+    ingest(50_002, 50_003)
+    ingest(-4, -2, 50_003, 50_004)
+    (newest,) = tmp_path.glob("output/api_ledger/00000004-*")
+    assert_rows(spark.read.parquet(str(newest)).select("poll_id"), [(-2,), (50_004,)])

@@ -19,10 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """A frame that the optimizer knows to be empty, so joins and unions with it fold away."""
+def no_rows(columns: Mapping[str, str]) -> str:
+    """A query that the optimizer knows to be empty, so joins and unions with it fold away."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    return f"SELECT {nulls} WHERE false"
+
+
+def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """:func:`no_rows` as a frame."""
+    return spark.sql(no_rows(columns))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

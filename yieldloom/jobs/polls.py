@@ -3,15 +3,16 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import side_by_side
+from yieldloom.frames import aggregate, side_by_side
 from yieldloom.operators import wide_table
 from yieldloom.operators.documents import parse_polls
 from yieldloom.operators.flattening import STORED
 from yieldloom.sources.schemas import API_POLLS, Table
 from yieldloom.sources.scratch import staged
-from yieldloom.sources.store import Store
+from yieldloom.sources.store import Span, Store
 
 API_DOCUMENTS = "api_documents"
+_IDS_PER_SPAN = 4096
 
 # The merged schema of the documents, so that reading them needs no look at every file.
 API_COLUMNS = Table("api_columns", {"name": "string", "kind": "string"}, key=("name", "kind"))
@@ -42,27 +43,43 @@ def ingest_polls(store: Store, polls: DataFrame) -> None:
     """Store or quarantine each poll that the ledger does not know yet.
 
     The ledger is written last. A run that stopped before that is repeated, and each of the
-    other tables skips what it already holds.
+    other tables skips what it already holds. Every write notes the span of its ids, so new polls
+    open no file of older ones, and a late poll only the writes that may hold it.
     """
-    with staged(parse_polls(_unseen(polls, store.read(API_LEDGER)))) as parsed:
+    with staged(parse_polls(_unseen(polls, store, API_LEDGER, _spans(polls)))) as parsed:
+        if not (spans := _spans(parsed)):
+            return
+        rejected = _unseen(parsed.where(f"outcome != '{STORED}'"), store, API_QUARANTINE, spans)
+        accepted = _unseen(parsed, store, _document_table({}), spans)
+        whole = Span(spans[0].lowest, spans[-1].highest)
         side_by_side(
             store.spark,
-            [lambda: _append_documents(store, parsed), lambda: _quarantine(store, parsed)],
+            [
+                lambda: _append_documents(store, accepted, whole),
+                lambda: store.append(API_QUARANTINE, rejected, whole),
+            ],
         )
-        store.append(API_LEDGER, _ledger_rows(parsed))
+        store.append(API_LEDGER, _ledger_rows(parsed), whole)
 
 
-def _unseen(polls: DataFrame, stored: DataFrame) -> DataFrame:
-    return polls.join(stored.selectExpr("poll_id").distinct(), "poll_id", "left_anti")
+def _spans(polls: DataFrame) -> list[Span]:
+    """Ascending spans that cover the ids, with no more than one per ``_IDS_PER_SPAN`` ids."""
+    ends = aggregate(polls, [f"poll_id DIV {_IDS_PER_SPAN}"], "min(poll_id)", "max(poll_id)")
+    return sorted(Span(lowest, highest) for _, lowest, highest in ends.dropna().collect())
+
+
+def _unseen(polls: DataFrame, store: Store, table: Table, spans: list[Span]) -> DataFrame:
+    stored = store.read_spans(table, spans).selectExpr("poll_id").distinct()
+    return polls.join(stored, "poll_id", "left_anti")
 
 
 def _document_table(kinds: dict[str, list[str]]) -> Table:
     return Table(API_DOCUMENTS, wide_table.column_types(kinds), key=("poll_id", "position"))
 
 
-def _append_documents(store: Store, parsed: DataFrame) -> None:
+def _append_documents(store: Store, parsed: DataFrame, span: Span) -> None:
     known = wide_table.kinds_by_name(store.read(API_COLUMNS))
-    rows = wide_table.widen(_unseen(parsed, store.read(_document_table({}))), list(known))
+    rows = wide_table.widen(parsed, list(known))
     own = wide_table.stored_kinds(rows)
     new = [
         {"name": name, "kind": kind}
@@ -74,12 +91,7 @@ def _append_documents(store: Store, parsed: DataFrame) -> None:
         store.append(
             API_COLUMNS, store.spark.createDataFrame(pa.Table.from_pylist(new)).coalesce(1)
         )
-    store.append(_document_table(own), rows)
-
-
-def _quarantine(store: Store, parsed: DataFrame) -> None:
-    rejected = parsed.where(f"outcome != '{STORED}'")
-    store.append(API_QUARANTINE, _unseen(rejected, store.read(API_QUARANTINE)))
+    store.append(_document_table(own), rows, span)
 
 
 def _ledger_rows(parsed: DataFrame) -> DataFrame:

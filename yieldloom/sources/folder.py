@@ -1,5 +1,7 @@
 """A folder on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,10 @@ class Folder:
     def __truediv__(self, child: str) -> str:
         return f"{self.path}/{child}"
 
+    def qualified(self, child: str) -> str:
+        """The entry's absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path(self / child)).toString()
+
     def exists(self, child: str = "") -> bool:
         """Whether the folder, or the named entry in it, is there."""
         return self._files.exists(self._hadoop_path(self / child))
@@ -24,6 +30,18 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def put(self, child: str, text: str) -> None:
+        """Write a small new file, which readers see whole or not at all."""
+        target = self._hadoop_path(self / child)
+        draft = self._hadoop_path(target.getParent(), f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not (self._files.rename(draft, target) or self._files.exists(target)):
+            raise OSError(f"could not write {self / child}")
+
     def discard(self, child: str) -> None:
         """Remove a subfolder that the caller has just created under a name of its own making."""
         self._files.delete(self._hadoop_path(self / child), True)

@@ -31,9 +31,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{_unique_name(label)}"
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -50,11 +50,14 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for rows needed only inside a ``with`` block, which then removes them."""
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for rows needed only inside a ``with`` block, which then removes them.
+
+    A ``reader`` takes a micro-batch out of its stream's session, which has no adaptive execution.
+    """
     root = Folder(rows.sparkSession, _shared_root(rows.sparkSession))
     name = _unique_name("stage")
     try:
-        yield _write_and_read(rows, root / name)
+        yield _write_and_read(rows, root / name, reader)
     finally:
         root.discard(name)

@@ -7,8 +7,12 @@ Each table has one writer at a time.
 
 A table with a block column has one subfolder per block bucket in every write. Work on a few blocks
 opens only the subfolders of their buckets, and rewrites no others.
+
+SQL cannot see ``_SUCCESS`` markers. So a table that :mod:`yieldloom.sources.views` has exposed also
+gets a receipt for each finished write.
 """
 
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -28,7 +32,10 @@ from yieldloom.sources.scratch import scratch_path
 FOLD_AFTER_UPSERTS = 32
 
 # A fold is the whole content of the buckets that it has.
-_FULL, _FOLD, _APPEND, _UPSERT = "full", "fold", "append", "upsert"
+FULL, FOLD, APPEND, UPSERT = "full", "fold", "append", "upsert"
+REVISION_COLUMNS = {"_revision": "bigint", "_removed": "boolean"}
+
+_SPAN = re.compile(r"@(-?\d+)_(-?\d+)$")
 _FILE_COLUMNS = {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
 
 
@@ -36,6 +43,13 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column."""
 
 
+class Span(NamedTuple):
+    """The least and the greatest of some ids."""
+
+    lowest: int
+    highest: int
+
+
 class _Batch(NamedTuple):
     number: int
     kind: str
@@ -49,7 +63,7 @@ class Store:
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self._input = Folder(spark, input_dir)
-        self._output = Folder(spark, output_dir) if output_dir else None
+        self.output = Folder(spark, output_dir) if output_dir else None
 
     @classmethod
     def working_copy(
@@ -60,9 +74,9 @@ class Store:
 
     def output_path(self, name: str) -> str:
         """The path of an entry in the output folder."""
-        if self._output is None:
+        if self.output is None:
             raise ValueError("this store is read-only; give it an output folder")
-        return self._output / name
+        return self.output / name
 
     def new_path(self, name: str) -> str:
         """An unused path under ``name`` for output that is not a table. Newer paths sort later."""
@@ -83,6 +97,17 @@ class Store:
         rows = self._combined(table, parts)
         return rows.where(F.expr(block_bucket(table.block)).isin(*buckets))
 
+    def read_spans(self, table: Table, spans: Collection[Span]) -> DataFrame:
+        """The table's rows, leaving unopened each append whose own span meets none of these."""
+
+        def may_hold(part: _Batch) -> bool:
+            noted = _SPAN.search(part.path)
+            return not noted or any(
+                int(noted[1]) <= span.highest and span.lowest <= int(noted[2]) for span in spans
+            )
+
+        return self._combined(table, list(filter(may_hold, self._parts(table))))
+
     def list_files(self, table: Table) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of the table's files, none opened."""
         paths = [part.path for part in self._parts(table)]
@@ -101,23 +126,23 @@ class Store:
 
     def read_input(self, table: Table) -> DataFrame:
         """The table as the input folder holds it, without later writes."""
-        return self.read_files(table, self._input_paths(table))
+        return self.read_files(table, self.input_paths(table))
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows appended to the table since it was last written in full."""
-        return self.read_files(table, _paths(self._parts(table), _APPEND))
+        return self.read_files(table, _paths(self._parts(table), APPEND))
 
     def read_undeclared(self, name: str) -> DataFrame | None:
         """A written table under the merged schema of its files; ``None`` before its first write."""
         batches = self._current_batches(name)
-        if _paths(batches, _UPSERT):
+        if _paths(batches, UPSERT):
             raise ValueError(f"table {name} has revised rows; read it with its declared key")
         paths = [part.path for part in self._by_bucket(name, batches)]
         return self.spark.read.option("mergeSchema", True).parquet(*paths) if paths else None
 
     def check_columns(self, table: Table) -> None:
         """Stop if the input table lacks a declared column, which would silently read as null."""
-        for path in self._input_paths(table):
+        for path in self.input_paths(table):
             stored = {name.lower() for name in self.spark.read.parquet(path).columns}
             if missing := [name for name in table.columns if name not in stored]:
                 raise SchemaMismatch(f"table {table.name} lacks columns: {', '.join(missing)}")
@@ -138,7 +163,9 @@ class Store:
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        entry = self._write(name, _FULL, self._next_number(name), rows, partition_by)
+        entry = _new_entry(name, FULL, self._next_number(name))
+        self._write(entry, rows, partition_by)
+        self.issue_receipts(name)
         written = self._parquet(rows.schema, [self.output_path(entry)])
         return written.selectExpr(*rows.columns) if partition_by else written
 
@@ -150,11 +177,14 @@ class Store:
         written = self.publish(table.name, bucketed, [BUCKET_COLUMN], [table.block])
         return written.drop(BUCKET_COLUMN)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` in one atomic step and return them as read back."""
+    def append(self, table: Table, rows: DataFrame, span: Span | None = None) -> DataFrame:
+        """Add ``rows`` in one atomic step and return them as read back.
+
+        A ``span`` that covers the rows' ids is noted in the folder's name, for :meth:`read_spans`.
+        """
         if rows.columns != list(table.columns):
             rows = rows.selectExpr(*_quoted(table))
-        return self._add(table, _APPEND, self._next_number(table.name), rows)
+        return self._add(table, APPEND, self._next_number(table.name), rows, span)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, superseding stored rows with the same key, and return them as read back.
@@ -162,35 +192,64 @@ class Store:
         Only the given rows are written. Revisions are resolved on reading, and every
         ``FOLD_AFTER_UPSERTS`` calls the buckets that have some are written anew.
         """
+        return self._revise(table, rows, removed=False)
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows with these keys, by a revision that gives them none."""
+        blank = empty_frame(self.spark, table.columns)
+        marks = blank.unionByName(keys.select(*table.key).distinct(), allowMissingColumns=True)
+        self._revise(table, marks, removed=True)
+
+    def input_paths(self, table: Table) -> list[str]:
+        """The table's file or folder in the input folder, if it has one."""
+        entry = f"{table.name}.parquet"
+        if self._input.exists(entry):
+            return [self._input / entry]
+        if table.required or not self._input.exists():
+            raise FileNotFoundError(f"table {table.name} not found at {self._input / entry}")
+        return []
+
+    def last_rewrite(self, name: str) -> int:
+        """The number of the table's newest full copy, or 0 while its input still counts."""
+        return max((b.number for b in self._current_batches(name) if b.kind == FULL), default=0)
+
+    def issue_receipts(self, name: str) -> None:
+        """If the table is exposed, list the folders of each finished write that has no receipt."""
+        if not self._exposed(name):
+            return
+        issued = {path.rpartition("/")[2] for path in self.output.glob(f"{receipts_of(name)}/*")}
+        for batch in self._current_batches(name):
+            entry = batch.path.rpartition("/")[2]
+            if entry not in issued:
+                parts = self._by_bucket(name, [batch])
+                folders = (entry + part.path.removeprefix(batch.path) for part in parts)
+                self.output.put(f"{receipts_of(name)}/{entry}", "\n".join(folders))
+
+    def _exposed(self, name: str) -> bool:
+        return self.output.exists(receipts_of(name))
+
+    def _revise(self, table: Table, rows: DataFrame, removed: bool) -> DataFrame:
         number = self._next_number(table.name)
-        rows = rows.selectExpr(*_quoted(table), f"{number}L AS _revision")
-        written = self._add(table, _UPSERT, number, rows)
+        rows = rows.selectExpr(*_quoted(table), f"{number}L AS _revision", f"{removed} AS _removed")
+        written = self._add(table, UPSERT, number, rows)
         parts = self._parts(table)
-        revised = [part for part in parts if part.kind == _UPSERT]
+        revised = [part for part in parts if part.kind == UPSERT]
         if len({part.number for part in revised}) < FOLD_AFTER_UPSERTS:
             return written
         if any(part.bucket is None for part in parts):
             self.replace(table, self.read(table))
         else:
             folded = self.read_buckets(table, {part.bucket for part in revised})
-            self._add(table, _FOLD, number + 1, folded.repartitionByRange(table.block))
+            self._add(table, FOLD, number + 1, folded.repartitionByRange(table.block))
         return written
 
-    def _input_paths(self, table: Table) -> list[str]:
-        entry = f"{table.name}.parquet"
-        if self._input.exists(entry):
-            return [self._input / entry]
-        if table.required or not self._input.exists():
-            raise FileNotFoundError(f"table {table.name} not found at {self._input / entry}")
-        return []
-
     def _current_batches(self, name: str) -> list[_Batch]:
         """The finished writes of a table, from its newest full copy on."""
         batches: list[_Batch] = []
-        for marker in self._output.glob(f"{name}/*/_SUCCESS") if self._output else []:
+        for marker in self.output.glob(f"{name}/*/_SUCCESS") if self.output else []:
             path = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            if kind == _FULL:
+            number, kind, _ = path.rpartition("/")[2].split("-", 2)
+            if kind == FULL:
                 batches.clear()
             batches.append(_Batch(int(number), kind, path))
         return batches
@@ -198,13 +257,13 @@ class Store:
     def _by_bucket(self, name: str, batches: Sequence[_Batch]) -> list[_Batch]:
         """The batches split into their buckets, without those that a later fold has replaced."""
         subfolders = defaultdict(dict)
-        for path in self._output.glob(f"{name}/*/{BUCKET_COLUMN}=*") if batches else []:
+        for path in self.output.glob(f"{name}/*/{BUCKET_COLUMN}=*") if batches else []:
             folder, _, bucket = path.rpartition(f"/{BUCKET_COLUMN}=")
             subfolders[folder][int(bucket)] = path
         parts: list[_Batch] = []
         for batch in batches:
             own = subfolders[batch.path] or {None: batch.path}
-            if batch.kind == _FOLD:
+            if batch.kind == FOLD:
                 parts = [part for part in parts if part.bucket not in own]
             parts += (batch._replace(path=path, bucket=bucket) for bucket, path in own.items())
         return parts
@@ -212,50 +271,65 @@ class Store:
     def _parts(self, table: Table) -> list[_Batch]:
         """The table's input, unless a full copy has replaced it, and its writes."""
         batches = self._current_batches(table.name)
-        given = [] if _paths(batches, _FULL) else self._input_paths(table)
-        return [*(_Batch(0, _FULL, path) for path in given), *self._by_bucket(table.name, batches)]
+        given = [] if _paths(batches, FULL) else self.input_paths(table)
+        return [*(_Batch(0, FULL, path) for path in given), *self._by_bucket(table.name, batches)]
 
     def _next_number(self, name: str) -> int:
         return max((batch.number for batch in self._current_batches(name)), default=0) + 1
 
-    def _write(
-        self, name: str, kind: str, number: int, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> str:
-        entry = f"{name}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def _write(self, entry: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self.output_path(entry), partitionBy=list(partition_by) or None)
-        return entry
 
-    def _add(self, table: Table, kind: str, number: int, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` in the table's layout and read them back. An empty write is not kept."""
+    def _add(
+        self, table: Table, kind: str, number: int, rows: DataFrame, span: Span | None = None
+    ) -> DataFrame:
+        """Write ``rows`` in the table's layout and read them back.
+
+        An empty write is not kept, unless a query on a view may have listed its files already.
+        """
         layout = [BUCKET_COLUMN] if table.block else []
         if layout:
             rows = rows.selectExpr("*", _bucket_of(table)).sortWithinPartitions(
                 *layout, table.block
             )
-        entry = self._write(table.name, kind, number, rows, layout)
+        entry = _new_entry(table.name, kind, number, span)
+        self._write(entry, rows, layout)
+        self.issue_receipts(table.name)
         written = self.read_files(table, [self.output_path(entry)])
         if not written.isEmpty():
             return written
-        self._output.discard(entry)
+        if not self._exposed(table.name):
+            self.output.discard(entry)
         return empty_frame(self.spark, table.columns)
 
     def _parquet(self, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _combined(self, table: Table, parts: Sequence[_Batch]) -> DataFrame:
-        rows = self.read_files(table, _paths(parts, _FULL))
-        if added := _paths(parts, _FOLD) + _paths(parts, _APPEND):
+        rows = self.read_files(table, _paths(parts, FULL))
+        if added := _paths(parts, FOLD) + _paths(parts, APPEND):
             rows = rows.unionByName(self.read_files(table, added))
-        upserts = _paths(parts, _UPSERT)
+        upserts = _paths(parts, UPSERT)
         return self._revised(table, rows, upserts) if upserts else rows
 
     def _revised(self, table: Table, rows: DataFrame, upserts: Sequence[str]) -> DataFrame:
-        revisions = self._parquet(f"{table.ddl}, _revision bigint", upserts)
+        revisions = self._parquet(f"{table.ddl}, _revision bigint, _removed boolean", upserts)
         key = list(table.key)
         newest = aggregate(revisions, key, "max(_revision) AS _revision")
-        revised = revisions.join(newest, [*key, "_revision"], "left_semi").drop("_revision")
-        return rows.join(newest, key, "left_anti").unionByName(revised).selectExpr(*_quoted(table))
+        revised = revisions.join(newest, [*key, "_revision"], "left_semi")
+        kept = revised.where("_removed IS NOT TRUE").drop(*REVISION_COLUMNS)
+        return rows.join(newest, key, "left_anti").unionByName(kept).selectExpr(*_quoted(table))
+
+
+def receipts_of(name: str) -> str:
+    """Where in the output folder an exposed table's receipts lie."""
+    return f"SQL/{name}/receipts"
+
+
+def _new_entry(name: str, kind: str, number: int, span: Span | None = None) -> str:
+    noted = f"@{span.lowest}_{span.highest}" if span else ""
+    return f"{name}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}{noted}"
 
 
 def _quoted(table: Table) -> list[str]:
