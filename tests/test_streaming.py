@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import USDC, at, attempt, frame, land, make_store, spoil, stop_before, timeline
 from tests.comparing import assert_rows
 from yieldloom.analytics.alerts import silo_utilization, utilization_alerts
+from yieldloom.jobs.capture import withheld_blocks
 from yieldloom.jobs.maintenance import compact
 from yieldloom.jobs.polls import API_LEDGER, stored_documents
 from yieldloom.plans.inputs import recorded_node
@@ -80,7 +81,7 @@ def test_block_shared_across_batches_is_captured_once(spark, tmp_path, deliver):
     for batch, captured in [(hours[:1], [(1,)]), (hours[1:], [(1,), (2,)])]:
         deliver(ingest.stream_capture, store, recorded_node(store), [SILO], hourly_blocks=batch)
         assert_rows(store.read(schemas.SILO_RAW).select("block"), captured)
-    assert_rows(store.read_undeclared("withheld_blocks").select("block").distinct(), [(3,)])
+    assert_rows(withheld_blocks(store).select("block").distinct(), [(3,)])
 
 
 def test_poll_that_lands_twice_is_stored_once(spark, tmp_path, deliver):

@@ -1,8 +1,11 @@
 """Capturing snapshots: find the gaps, ask the node, check the answers, append whole blocks.
 
-Answers are published as ``call_answers`` (and ``dependent_call_answers`` for a second phase) before
-anything is derived from them, so a lost executor cannot make two tables disagree about what the
-node said. ``withheld_blocks`` tells which blocks any run has left pending, and why.
+Answers are published before anything is derived from them, so a lost executor cannot make two
+tables disagree about what the node said. :func:`withheld_blocks` tells which blocks any run has
+left pending, and why.
+
+Whatever a capture writes belongs to its own protocols, so jobs for different protocols may share
+an output folder at the same time.
 """
 
 from collections.abc import Sequence
@@ -17,24 +20,28 @@ from yieldloom.operators.backlog import MARKET_BLOCK, PROTOCOL_BLOCK
 from yieldloom.operators.snapshots import build_snapshots
 from yieldloom.protocols import PROTOCOLS, REGISTERED_PROTOCOLS, Protocol
 from yieldloom.sources.blocks import BlockScope
-from yieldloom.sources.node import Node
+from yieldloom.sources.node import READ_KEY, Node
 from yieldloom.sources.schemas import HOURLY_BLOCKS, SnapshotTable, Table, TableReader
 from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 _BLOCK_COLUMNS = {"protocol": "string", "block": "bigint"}
 
-KNOWN_BLOCKS = Table("known_blocks", _BLOCK_COLUMNS, key=tuple(PROTOCOL_BLOCK))
-
-WITHHELD_BLOCKS = Table(
-    "withheld_blocks",
-    {
-        **_BLOCK_COLUMNS,
-        "bad_reads": "bigint",
-        **dict.fromkeys(("reason", "contract", "method", "args", "error"), "string"),
-    },
-    key=tuple(PROTOCOL_BLOCK),
-)
+KNOWN_BLOCKS = {
+    protocol: Table(f"{protocol.name}_known_blocks", _BLOCK_COLUMNS, key=tuple(PROTOCOL_BLOCK))
+    for protocol in PROTOCOLS
+}
+
+# The failed reads of the latest try at each block that is still withheld.
+BLOCKING_READS = {
+    protocol: Table(
+        f"{protocol.name}_blocking_reads",
+        _BLOCK_COLUMNS
+        | dict.fromkeys(("contract", "method", "args", "reason", "error", "result"), "string"),
+        key=tuple(READ_KEY),
+    )
+    for protocol in PROTOCOLS
+}
 
 
 @dataclass(frozen=True)
@@ -57,33 +64,46 @@ def due_blocks(
     sampled = backlog.sampled_blocks(store.read(timeline), protocols)
 
     def unknown() -> DataFrame:
-        return sampled.join(store.read(KNOWN_BLOCKS), PROTOCOL_BLOCK, "left_anti")
+        known = union_all(store.read(KNOWN_BLOCKS[protocol]) for protocol in protocols)
+        return sampled.join(known, PROTOCOL_BLOCK, "left_anti")
+
+    def look_up(protocol: Protocol, doubtful: DataFrame) -> None:
+        if scope := BlockScope(doubtful.where(f"protocol = '{protocol.name}'")):
+            stored = backlog.snapshot_keys(store.read(protocol.table, scope), protocol)
+            store.append(KNOWN_BLOCKS[protocol], backlog.captured_blocks(stored))
 
     with staged(unknown()) as doubtful:
-        stored = backlog.stored_snapshots(
-            partial(store.read, blocks=BlockScope(doubtful)), protocols
-        )
-        found = doubtful.join(backlog.captured_blocks(stored), PROTOCOL_BLOCK, "left_semi")
-        store.append(KNOWN_BLOCKS, found)
+        side_by_side(store.spark, [partial(look_up, protocol, doubtful) for protocol in protocols])
     return unknown()
 
 
 def fetch_answers(
-    store: Store, node: Node, work: DataFrame, blocks: BlockScope, protocols: Sequence[Protocol]
+    store: Store,
+    node: Node,
+    work: DataFrame,
+    blocks: BlockScope,
+    protocols: Sequence[Protocol],
+    name: str = "call_answers",
 ) -> DataFrame:
-    """Make every read that ``work`` needs at its ``blocks``; store and return decoded answers."""
+    """Make every read that ``work`` needs at its ``blocks``, and return the decoded answers.
+
+    They are stored as ``name``, and those of a second phase as ``dependent_<name>``. A job for only
+    some protocols puts their names in front.
+    """
     if not blocks:
         return empty_frame(store.spark, calls.DECODED_COLUMNS)
 
-    def ask(name: str, reads: DataFrame, methods: str) -> DataFrame:
+    owners = "" if set(protocols) == set(PROTOCOLS) else "".join(f"{p.name}_" for p in protocols)
+
+    def ask(table: str, reads: DataFrame, methods: str) -> DataFrame:
         answers = node.fetch(reads, lambda log: blocks.restrict(log.where(methods)))
-        return store.publish(name, calls.decode_answers(answers, protocols))
+        return store.publish(owners + table, calls.decode_answers(answers, protocols))
 
     first_phase = calls.phase_condition(protocols, dependent=False)
-    answers = ask("call_answers", calls.plan_calls(work, protocols), first_phase)
+    answers = ask(name, calls.plan_calls(work, protocols), first_phase)
     if second_phase := calls.phase_condition(protocols, dependent=True):
         reads = calls.dependent_calls(answers, protocols)
-        answers = answers.unionByName(ask("dependent_call_answers", reads, second_phase))
+        answers = answers.unionByName(ask(f"dependent_{name}", reads, second_phase))
     return answers
 
 
@@ -101,26 +121,60 @@ def capture(
     with staged(backlog.pending_work(store.read, protocols, blocks)) as work:
         scope = BlockScope(work)
         answers = fetch_answers(store, node, work, scope, protocols)
-        withheld = calls.withheld_blocks(answers)
+        withheld = calls.withheld_blocks(calls.failed_reads(answers))
         if not scope:
             tables = [table for protocol in protocols for table in protocol.tables]
             nothing = {table: empty_frame(store.spark, table.columns) for table in tables}
             return CaptureRun(answers, withheld, nothing)
 
-        others = store.read(WITHHELD_BLOCKS).join(work, PROTOCOL_BLOCK, "left_anti")
-        listed = store.publish(WITHHELD_BLOCKS.name, others.unionByName(withheld))
-        accepted = [rows.join(listed, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers)]
-        written = side_by_side(
-            store.spark,
-            [partial(_append_blocks, store, protocol, *accepted, scope) for protocol in protocols],
-        )
+        writes = [partial(_append_blocks, store, p, work, answers, scope) for p in protocols]
+        written = side_by_side(store.spark, writes)
     appended = {table: rows for tables in written for table, rows in tables.items()}
     return CaptureRun(answers, withheld, appended)
 
 
+def capture_concurrently(
+    store: Store, node: Node, protocols: Sequence[Protocol] = PROTOCOLS
+) -> dict[Protocol, CaptureRun]:
+    """Start one capture per protocol at once. None waits for another, or stops when another fails.
+
+    Raises:
+        ExceptionGroup: The errors of the jobs that failed, once all jobs have ended.
+    """
+
+    def job(protocol: Protocol) -> CaptureRun | Exception:
+        # Under fair scheduling, a slow node call then cannot hold up the other protocols' tasks.
+        store.spark.sparkContext.setLocalProperty("spark.scheduler.pool", protocol.name)
+        try:
+            return capture(store, node, [protocol], due_blocks(store, [protocol]))
+        except Exception as error:
+            error.add_note(f"while capturing {protocol.name}")
+            return error
+
+    outcomes = side_by_side(store.spark, [partial(job, protocol) for protocol in protocols])
+    if errors := [outcome for outcome in outcomes if isinstance(outcome, Exception)]:
+        raise ExceptionGroup("some captures failed; the others are stored", errors)
+    return dict(zip(protocols, outcomes, strict=True))
+
+
+def blocking_reads(store: Store) -> DataFrame:
+    """The stored reads that hold a block of any protocol back."""
+    return union_all(map(store.read, BLOCKING_READS.values()))
+
+
+def withheld_blocks(store: Store) -> DataFrame:
+    """The blocks that their latest capture left pending, each with the reason."""
+    return calls.withheld_blocks(blocking_reads(store))
+
+
 def _append_blocks(
     store: Store, protocol: Protocol, work: DataFrame, answers: DataFrame, scope: BlockScope
 ) -> dict[SnapshotTable, DataFrame]:
+    record, own = BLOCKING_READS[protocol], f"protocol = '{protocol.name}'"
+    untried = store.read(record).join(work, PROTOCOL_BLOCK, "left_anti")
+    blocking = store.replace(record, untried.unionByName(calls.failed_reads(answers.where(own))))
+    work, answers = (rows.join(blocking, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers))
+
     appended = {}
     for table in protocol.tables:
         rows = build_snapshots(protocol, table, work, answers)
@@ -153,10 +207,10 @@ def backfill_markets(store: Store, node: Node, protocol: Protocol) -> DataFrame:
 
 def _release_captured(store: Store, protocol: Protocol) -> None:
     """Take the blocks that have gained a snapshot, and so count as captured, off the withheld."""
-    withheld = store.read(WITHHELD_BLOCKS)
-    if scope := BlockScope(withheld.where(f"protocol = '{protocol.name}'")):
+    blocking = store.read(BLOCKING_READS[protocol])
+    if scope := BlockScope(blocking):
         stored = backlog.snapshot_keys(store.read(protocol.table, scope), protocol)
-        store.replace(WITHHELD_BLOCKS, withheld.join(stored, PROTOCOL_BLOCK, "left_anti"))
+        store.replace(BLOCKING_READS[protocol], blocking.join(stored, PROTOCOL_BLOCK, "left_anti"))
 
 
 def rows_by_block(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
@@ -171,3 +225,10 @@ def rows_by_block(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS)
         for table in protocol.tables
     )
     return aggregate(rows, ["protocol", "table_name", "block"], "count(*) AS rows_added")
+
+
+def with_stored_rows(store: Store, blocks: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, how many raw rows each protocol and block of a stored frame has now."""
+    counts = rows_by_block(partial(store.read, blocks=BlockScope(blocks)))
+    totals = aggregate(counts, PROTOCOL_BLOCK, f"sum(rows_added) AS {name}")
+    return blocks.join(totals, PROTOCOL_BLOCK, "left").fillna({name: 0})

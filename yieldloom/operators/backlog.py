@@ -17,14 +17,18 @@ MARKET_BLOCK = ["protocol", "market", "block"]
 _SLICES_PER_TASK = 4
 
 
-def sampled_blocks(timeline: DataFrame, protocols: Sequence[Protocol]) -> DataFrame:
-    """Each block that a protocol is read at, once, with the latest hour that sampled it."""
+def sampled_hours(timeline: DataFrame, protocols: Sequence[Protocol]) -> DataFrame:
+    """Each hour that has a block, once for every protocol whose history it lies in."""
     names = quote_all(protocol.name for protocol in protocols)
     in_history = " OR ".join(f"(protocol = '{p.name}' AND {p.hours})" for p in protocols)
-    hours = timeline.selectExpr(
+    return timeline.selectExpr(
         f"explode(array({names})) AS protocol", "first_block AS block", "hour"
     ).where(f"block IS NOT NULL AND ({in_history})")
-    return aggregate(hours, PROTOCOL_BLOCK, "max(hour) AS hour")
+
+
+def sampled_blocks(timeline: DataFrame, protocols: Sequence[Protocol]) -> DataFrame:
+    """Each block that a protocol is read at, once, with the latest hour that sampled it."""
+    return aggregate(sampled_hours(timeline, protocols), PROTOCOL_BLOCK, "max(hour) AS hour")
 
 
 def snapshot_keys(snapshots: DataFrame, protocol: Protocol) -> DataFrame:
@@ -96,6 +100,15 @@ def pending_work(
     return live_market_grid(read(MARKETS), blocks, protocols)
 
 
+def pending_blocks(
+    read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS, missing: DataFrame | None = None
+) -> DataFrame:
+    """The protocols and blocks of :func:`pending_work`, found without forming it."""
+    blocks = missing_blocks(read, protocols) if missing is None else missing
+    earliest = aggregate(read(MARKETS), ["protocol"], "min(block_live) AS block_live")
+    return blocks.join(earliest, "protocol").where(_launched(protocols)).select(*PROTOCOL_BLOCK)
+
+
 def batch_markets_by_block(work: DataFrame, items_per_block: int = 1) -> DataFrame:
     """Work items for an outside worker, each listing markets to read at one protocol's block.
 

@@ -128,14 +128,16 @@ def failed_reads(decoded: DataFrame) -> DataFrame:
     )
 
 
-def withheld_blocks(decoded: DataFrame) -> DataFrame:
+def withheld_blocks(failed: DataFrame) -> DataFrame:
     """Each block that has :func:`failed_reads`, with their number and one of them as the reason."""
     return aggregate(
-        failed_reads(decoded),
+        failed,
         PROTOCOL_BLOCK,
+        "IF(every(reason = 'invalid'), 'invalid', 'unanswered') AS verdict",
         "count(*) AS bad_reads",
+        "count_if(reason != 'invalid') AS unanswered_reads",
         "max(struct(reason, contract, method, args, error)) AS example",
-    ).selectExpr(*PROTOCOL_BLOCK, "bad_reads", "example.*")
+    ).selectExpr("* EXCEPT (example)", "example.*")
 
 
 def complete_blocks(decoded: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from yieldloom.jobs import settle
 from yieldloom.jobs.capture import (
     backfill_markets,
     capture,
+    capture_concurrently,
     due_blocks,
     fetch_answers,
     rows_by_block,
+    with_stored_rows,
+    withheld_blocks,
 )
 from yieldloom.jobs.daily_index import build_daily_index, merge_daily_index
 from yieldloom.jobs.refresh import refresh
@@ -134,6 +137,27 @@ def silo_capture(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _captured(spark, data_dir, output_dir, SILO)
 
 
+def concurrent_captures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the five captures at once and then aave's again; tell what became of each block."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    with staged(backlog.pending_blocks(store.read)) as blocks:
+        pending = stage(with_stored_rows(store, blocks, "rows_before"))
+    capture_concurrently(store, recorded_node(store))
+    capture(store, recorded_node(store), [AAVE], due_blocks(store, [AAVE]))
+    return (
+        with_stored_rows(store, pending, "rows_now")
+        .join(withheld_blocks(store), backlog.PROTOCOL_BLOCK, "left")
+        .selectExpr(
+            *backlog.PROTOCOL_BLOCK,
+            "rows_now - rows_before AS rows_added",
+            "verdict AS withheld_reason",
+            "coalesce(unanswered_reads, 0) AS unanswered_reads",
+        )
+    )
+
+
 def late_market_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
