@@ -16,14 +16,16 @@ from tests.building import (
     written_files,
 )
 from tests.comparing import assert_matches_sql, assert_rows, load_tables
+from tests.stepwise import capture_in_duckdb
 from yieldloom.jobs.capture import (
-    WITHHELD_BLOCKS,
     backfill_markets,
     capture,
     due_blocks,
     rows_by_block,
+    withheld_blocks,
 )
 from yieldloom.jobs.daily_index import DAILY_INDEX, merge_daily_index
+from yieldloom.jobs.publishing import register_views
 from yieldloom.plans import capture as plans
 from yieldloom.plans.inputs import recorded_node
 from yieldloom.plans.sql import statement
@@ -33,14 +35,6 @@ from yieldloom.sources.node import LiveNode, RecordedNode
 from yieldloom.sources.schemas import COMPOUND_RAW, FLUID_FTOKEN_RAW, FLUID_VAULT_RAW, SILO_RAW
 from yieldloom.sources.store import Store
 
-CAPTURE_STATEMENTS = {
-    "aave_raw": "aave_capture",
-    "compound_raw": "compound_capture",
-    "dolomite_raw": "dolomite_capture",
-    "fluid_ftoken_raw": "fluid_token_capture",
-    "fluid_vault_raw": "fluid_capture",
-    "silo_raw": "silo_capture",
-}
 SILOS = [
     {"market": name, "protocol": "silo", "contract": "0xLens", "underlying": "0xU", "block_live": 0}
     for name in "ab"
@@ -51,11 +45,6 @@ def silo_answers(name, block, result=7):
     return [attempt("silo", block, "0xLens", r.method, result, [name, "0xU"]) for r in SILO.reads]
 
 
-def capture_in_duckdb(database):
-    for table, name in CAPTURE_STATEMENTS.items():
-        database.execute(f"INSERT INTO {table} {statement(name)}")
-
-
 def test_one_bad_answer_withholds_its_block_only_and_a_rerun_adds_nothing(spark, tmp_path):
     log = [
         *silo_answers("a", 1),
@@ -70,7 +59,7 @@ def test_one_bad_answer_withholds_its_block_only_and_a_rerun_adds_nothing(spark,
     run = capture(store, recorded_node(store), [SILO])
     assert_rows(run.appended[SILO_RAW], [("a", 7, 7, 7, 7, 1), ("b", 7, 7, 7, 7, 1)])
     assert_rows(
-        store.read_undeclared("withheld_blocks").select("block", "reason").distinct(),
+        withheld_blocks(store).select("block", "reason").distinct(),
         [(2, "invalid"), (3, "absent")],
     )
     files = written_files(tmp_path, "silo_raw")
@@ -88,7 +77,7 @@ def test_withheld_blocks_of_all_protocols_stay_listed_until_captured(spark, tmp_
 
     def assert_withheld(*silo_blocks):
         expected = [("fluid", 1), ("fluid", 2), *(("silo", block) for block in silo_blocks)]
-        assert_rows(store.read(WITHHELD_BLOCKS).select("protocol", "block"), expected)
+        assert_rows(withheld_blocks(store).select("protocol", "block"), expected)
 
     node = recorded_node(store)
     capture(store, node, [FLUID])
@@ -200,6 +189,7 @@ def test_refresh_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
         FROM ({statement("complete_blocks")}) GROUP BY protocol""").fetchall()
     capture_in_duckdb(database)
 
+    register_views(Store(spark, data_dir, str(tmp_path)))
     stop_before(monkeypatch, "append", "silo_raw")
     with pytest.raises(Stop):
         plans.scheduled_refresh(spark, data_dir, str(tmp_path))

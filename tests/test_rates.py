@@ -202,8 +202,8 @@ def test_vault_sums_survive_overflow_and_null_terms(spark):
 
 
 def test_registering_again_replaces_the_views(spark, tmp_path):
-    register_views(make_store(spark, tmp_path / "old").read)
-    register_views(one_of_each(spark, tmp_path / "new").read)
+    register_views(make_store(spark, tmp_path / "old"))
+    register_views(one_of_each(spark, tmp_path / "new"))
     assert [spark.table(name).count() for name in VIEW_NAMES] == [1, 1, 1, 1, 1, 5]
 
 

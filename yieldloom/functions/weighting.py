@@ -38,3 +38,19 @@ NET_BORROW_INDEX = Index("net_borrow_index", "net_borrow_rate_f", "total_borrow_
 
 INDEXES = (SUPPLY_INDEX, BORROW_INDEX, NET_SUPPLY_INDEX, NET_BORROW_INDEX)
 INDEX_NAMES = tuple(index.name for index in INDEXES)
+
+
+def wide_sum(amount: str) -> str:
+    """The sum of 38-digit integers, as a double.
+
+    It is exact while it fits 38 digits, so the same rows give the very same double in any order,
+    which spotting frozen markets relies on. A larger sum falls back to adding doubles.
+    """
+    return f"coalesce(double(try_sum({amount})), sum(double({amount})))"
+
+
+def wide_mean(value: str, weight: str) -> str:
+    """The sum of ``weight * value`` over that of ``weight``, each exact like :func:`wide_sum`."""
+    product, rough = f"try_multiply({weight}, {value})", f"double({weight}) * double({value})"
+    exact_sum = f"IF(count({product}) = count({rough}), try_sum({product}), NULL)"
+    return f"try_divide(coalesce(double({exact_sum}), sum({rough})), {wide_sum(weight)})"

@@ -1,46 +1,60 @@
 """Handing results to their readers: SQL views, partitioned tables and CSV files."""
 
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analytics.indexes import rate_breakdown
-from yieldloom.frames import union_all
+from yieldloom.frames import side_by_side, union_all
 from yieldloom.operators.history import MARKET, market_history
 from yieldloom.operators.presentation import newest_first
+from yieldloom.operators.rate_views import VIEW_INPUTS, rate_statements
 from yieldloom.operators.rates import RATE_COLUMNS, market_rates
-from yieldloom.protocols import PROTOCOL_NAMES, PROTOCOLS
 from yieldloom.sources.csv_files import read_csv, write_csv
 from yieldloom.sources.schemas import Table, TableReader
-from yieldloom.sources.scratch import staged
+from yieldloom.sources.scratch import stage, staged
 from yieldloom.sources.store import Store
+from yieldloom.sources.views import create_view, expose_tables
 
-VIEW_NAMES = (*(f"{name}_rates" for name in PROTOCOL_NAMES), "all_markets")
+VIEW_NAMES = tuple(rate_statements())
+_VIEW_FIGURES = (
+    "count(*) AS row_count",
+    "count_if(hour IS NULL) AS rows_without_hour",
+    "count(DISTINCT block_number) AS blocks",
+    "max(hour) AS latest_hour",
+)
 
 RATE_EXPORT = Table("rates_csv", {"sort_rank": "bigint", **RATE_COLUMNS}, key=())
 
 
-def register_views(read: TableReader) -> None:
-    """Create or replace the session's ``VIEW_NAMES``. Views hold a plan, not rows."""
-    read_once = cache(read)
-    views = [market_rates(read_once, [protocol]) for protocol in PROTOCOLS]
-    for name, view in zip(VIEW_NAMES, [*views, union_all(views)], strict=True):
-        view.createOrReplaceTempView(name)
+def register_views(store: Store, permanent: bool = False) -> None:
+    """Create or replace the ``VIEW_NAMES``, and a view of each table beneath them.
+
+    The views are SQL text: each query sees every write that has finished by then, whichever job
+    made it. They last for the session, or go to the current database if ``permanent``.
+    """
+    expose_tables(store, VIEW_INPUTS, permanent)
+    for name, statement in rate_statements().items():
+        create_view(store.spark, name, statement, permanent)
 
 
 def view_freshness(spark: SparkSession) -> DataFrame:
     """Size and newest hour of each registered view per debt asset, asked through SQL."""
-    rows = " UNION ALL ".join(f"SELECT '{name}' AS view_name, * FROM {name}" for name in VIEW_NAMES)
-    return spark.sql(f"""
-        SELECT view_name,
-               coalesce(lower(debt_asset_address), 'unknown') AS debt_asset,
-               count(*) AS row_count,
-               count_if(hour IS NULL) AS rows_without_hour,
-               count(DISTINCT block_number) AS blocks,
-               max(hour) AS latest_hour,
-               max(total_supply_f) AS max_supply
-        FROM ({rows})
-        GROUP BY ALL""")
+    asset = "coalesce(lower(debt_asset_address), 'unknown') AS debt_asset"
+    return _ask_views(spark, asset, *_VIEW_FIGURES, "max(total_supply_f) AS max_supply")
+
+
+def view_totals(spark: SparkSession) -> DataFrame:
+    """One row per registered view, over the writes that have finished at the time of this call."""
+    return _ask_views(spark, *_VIEW_FIGURES, "sum(total_supply_f) AS supply_sum")
+
+
+def _ask_views(spark: SparkSession, *columns: str) -> DataFrame:
+    def ask(name: str) -> DataFrame:
+        figures = spark.sql(f"SELECT {', '.join(columns)} FROM {name} GROUP BY ALL")
+        return stage(figures.selectExpr(f"'{name}' AS view_name", "*"))
+
+    return union_all(side_by_side(spark, [partial(ask, name) for name in VIEW_NAMES]))
 
 
 def publish_history(store: Store) -> DataFrame:

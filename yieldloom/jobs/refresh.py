@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from yieldloom.frames import aggregate, side_by_side
 from yieldloom.functions.literals import quote_all
 from yieldloom.jobs.capture import CaptureRun, capture, due_blocks, rows_by_block
-from yieldloom.jobs.publishing import register_views
 from yieldloom.jobs.rate_tables import HOURLY_RATE_INDEX, update_rate_tables
 from yieldloom.jobs.timeline import extend_timeline
 from yieldloom.protocols import PROTOCOL_NAMES
@@ -18,9 +17,8 @@ from yieldloom.sources.store import Store
 def refresh(store: Store, node: Node, clock: datetime | None = None) -> DataFrame:
     """Extend the timeline, capture all protocols, publish the results and return the index.
 
-    Publishes the rate tables and ``run_report``, and points the session's views at the new rows.
-    Each step works out what is left to do from the stored tables, so resuming a stopped run is
-    just running again.
+    Publishes the rate tables and ``run_report``. Each step works out what is left to do from the
+    stored tables, so resuming a stopped run is just running again.
     """
     extend_timeline(store, clock)
     run = capture(store, node, blocks=due_blocks(store))
@@ -28,7 +26,6 @@ def refresh(store: Store, node: Node, clock: datetime | None = None) -> DataFram
         store.spark,
         [lambda: update_rate_tables(store), lambda: store.publish("run_report", run_report(run))],
     )
-    register_views(store.read)
     return store.read(HOURLY_RATE_INDEX)
 
 

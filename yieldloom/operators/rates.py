@@ -1,7 +1,8 @@
 """Each protocol's raw snapshots in one common form: token amounts and annual rates.
 
 The ``normalize_*`` functions know nothing of time. :func:`attach_hour` labels their union, so the
-timeline is joined once however many protocols there are.
+timeline is joined once however many protocols there are. The ``*_columns`` functions hold the
+formulas, which the SQL views share.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,7 @@ from yieldloom.frames import aggregate, union_all
 from yieldloom.functions import units
 from yieldloom.functions.literals import quote, quote_all
 from yieldloom.functions.units import scale_fixed_point
+from yieldloom.functions.weighting import wide_mean, wide_sum
 from yieldloom.operators.registry import coin_addresses
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, PROTOCOLS, SILO, Protocol
 from yieldloom.sources.schemas import (
@@ -48,10 +50,19 @@ FLUID_COINS = ("USDC", "USDT")
 SILO_COIN = "USDC"
 
 BLOCK_AND_COIN = ("block", "debt_token_name")
+BLOCK_RATE_COLUMNS = (
+    "underlying",
+    "block",
+    "market_name",
+    "vaults",
+    f"{scale_fixed_point('total_supply', 'decimals')} AS total_supply_f",
+    "supply_rate_f",
+    "total_borrow_f",
+    "borrow_rate_f",
+)
 
 
 def to_canonical(
-    rows: DataFrame,
     protocol: Protocol,
     *,
     name: str,
@@ -63,13 +74,13 @@ def to_canonical(
     supply_incentive: str | None = None,
     borrow_incentive: str | None = None,
     unit_value: str = "NULL",
-) -> DataFrame:
-    """Project a protocol's rows onto the common columns, given a SQL expression for each.
+) -> list[str]:
+    """The projection of a protocol's rows onto the common columns, given SQL for each.
 
     ``unit_value`` is what one unit of deposit has grown to, for protocols that report it.
     """
     snapshots = protocol.tables[0]
-    return rows.selectExpr(
+    return [
         f"'{protocol.name}' AS protocol",
         f"string({snapshots.market}) AS market_id",
         f"{snapshots.block} AS block_number",
@@ -82,18 +93,23 @@ def to_canonical(
         f"{units.net_supply_rate(supply_rate, supply_incentive)} AS net_supply_rate_f",
         f"{units.net_borrow_rate(borrow_rate, borrow_incentive)} AS net_borrow_rate_f",
         f"double({unit_value}) AS unit_value",
-    )
+    ]
 
 
-def stablecoin_filter(rows: DataFrame, symbol: str, allowed: Sequence[str]) -> DataFrame:
-    """Keep the rows whose ``symbol`` expression is on the list."""
-    return rows.where(f"{symbol} IN ({quote_all(allowed)})")
+def stablecoin_filter(symbol: str, allowed: Sequence[str]) -> str:
+    """SQL for whether the ``symbol`` expression is on the list."""
+    return f"{symbol} IN ({quote_all(allowed)})"
 
 
 def normalize_aave(snapshots: DataFrame) -> DataFrame:
-    """Stablecoin reserves, whose annual rates come at 1e27."""
+    """The stablecoin reserves."""
+    reserves = snapshots.where(stablecoin_filter("lower(symbol)", AAVE_SYMBOLS))
+    return reserves.selectExpr(*aave_columns())
+
+
+def aave_columns() -> list[str]:
+    """A reserve, whose annual rates come at 1e27."""
     return to_canonical(
-        stablecoin_filter(snapshots, "lower(symbol)", AAVE_SYMBOLS),
         AAVE,
         name="symbol",
         asset="underlying_asset",
@@ -106,10 +122,14 @@ def normalize_aave(snapshots: DataFrame) -> DataFrame:
 
 
 def normalize_compound(snapshots: DataFrame, listed: DataFrame) -> DataFrame:
-    """The ``listed`` markets, with per-second rates annualised and reward yields netted in."""
+    """The ``listed`` markets."""
+    return snapshots.join(listed, "market").selectExpr(*compound_columns())
+
+
+def compound_columns() -> list[str]:
+    """A listed market, with per-second rates annualised and reward yields netted in."""
     supply, borrow = scale_fixed_point("total_supply", 6), scale_fixed_point("total_borrow", 6)
     return to_canonical(
-        snapshots.join(listed, "market"),
         COMPOUND,
         name="market_name",
         asset="underlying",
@@ -143,13 +163,18 @@ def compound_incentives(snapshots: DataFrame) -> DataFrame:
 
 
 def normalize_dolomite(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
-    """Markets in a listed coin, with principals grown to balances and the lenders' rate derived."""
+    """The markets in a listed coin."""
+    in_coins = snapshots.join(assets, F.expr("lower(asset_address) = lower(addr)"))
+    return in_coins.selectExpr(*dolomite_columns())
+
+
+def dolomite_columns() -> list[str]:
+    """A market and its coin, with principals grown to balances and the lenders' rate derived."""
     supply = units.indexed_balance("supply_par", "supply_index", "decimals")
     borrow = units.indexed_balance("borrow_par", "borrow_index", "decimals")
     borrow_rate = units.annualize_rate("borrow_rate_per_second")
     lent_share = units.utilization(borrow, supply)
     return to_canonical(
-        snapshots.join(assets, F.expr("lower(asset_address) = lower(addr)")),
         DOLOMITE,
         name="symbol",
         asset="asset_address",
@@ -163,40 +188,39 @@ def normalize_dolomite(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
 
 def stablecoin_vaults(vaults: DataFrame, addresses: Mapping[str, str]) -> DataFrame:
     """Vault rows that owe one of ``FLUID_COINS``, labelled with its symbol. Case matters."""
-    tokens = {coin: _address_of(coin, addresses) for coin in FLUID_COINS}
-    labels = " ".join(f"WHEN {address} THEN '{coin}'" for coin, address in tokens.items())
-    return vaults.where(f"debt_token IN ({', '.join(tokens.values())})").selectExpr(
+    tokens = ", ".join(_address_of(coin, addresses) for coin in FLUID_COINS)
+    return vaults.where(f"debt_token IN ({tokens})").selectExpr(
         "vault",
         "block",
         "debt_token",
-        f"CASE debt_token {labels} END AS debt_token_name",
+        f"{label_token('debt_token', addresses)} AS debt_token_name",
         "total_borrowed",
         "borrow_rate",
     )
 
 
+def label_token(token: str, addresses: Mapping[str, str]) -> str:
+    """SQL for which of ``FLUID_COINS`` has exactly the address ``token``, else ``'other'``."""
+    labels = " ".join(f"WHEN {_address_of(coin, addresses)} THEN '{coin}'" for coin in FLUID_COINS)
+    return f"CASE {token} {labels} ELSE 'other' END"
+
+
 def _address_of(coin: str, addresses: Mapping[str, str]) -> str:
     return quote(addresses[coin]) if coin in addresses else "string(NULL)"
 
 
 def vault_borrow_rollup(vaults: DataFrame, by: Sequence[str] = BLOCK_AND_COIN) -> DataFrame:
-    """Debt and debt-weighted rate per group of :func:`stablecoin_vaults`.
+    """Debt and debt-weighted rate per group of :func:`stablecoin_vaults`."""
+    return aggregate(vaults, by, *rollup_columns())
 
-    Sums are exact while they fit 38 digits, so the same vaults give the very same doubles in any
-    row order, which spotting frozen markets relies on. Larger sums fall back to doubles.
-    """
-    interest = "try_multiply(total_borrowed, borrow_rate)"
-    rough_interest = "double(total_borrowed) * double(borrow_rate)"
-    debt_sum = "coalesce(double(try_sum(total_borrowed)), sum(double(total_borrowed)))"
-    exact_sum = f"IF(count({interest}) = count({rough_interest}), try_sum({interest}), NULL)"
-    interest_sum = f"coalesce(double({exact_sum}), sum({rough_interest}))"
-    return aggregate(
-        vaults,
-        by,
+
+def rollup_columns() -> list[str]:
+    """The aggregates of :func:`vault_borrow_rollup`."""
+    return [
         "count(*) AS vault_rows",
-        f"{scale_fixed_point(debt_sum, 6)} AS total_debt_f",
-        f"{scale_fixed_point(f'try_divide({interest_sum}, {debt_sum})', 4)} AS rate",
-    )
+        f"{scale_fixed_point(wide_sum('total_borrowed'), 6)} AS total_debt_f",
+        f"{scale_fixed_point(wide_mean('borrow_rate', 'total_borrowed'), 4)} AS rate",
+    ]
 
 
 def fluid_debts(vaults: DataFrame, addresses: Mapping[str, str], distinct: bool) -> DataFrame:
@@ -205,25 +229,31 @@ def fluid_debts(vaults: DataFrame, addresses: Mapping[str, str], distinct: bool)
     return vault_borrow_rollup(owing.distinct() if distinct else owing)
 
 
+def stablecoin_tokens(tokens: DataFrame) -> DataFrame:
+    """The lending tokens of ``FLUID_COINS``, with the coin as ``debt_token_name``."""
+    named = tokens.selectExpr("*", f"{units.underlying_symbol('symbol')} AS debt_token_name")
+    return named.where(stablecoin_filter("debt_token_name", FLUID_COINS))
+
+
 def join_supply_borrow(tokens: DataFrame, debts: DataFrame) -> DataFrame:
     """Stablecoin lending tokens, each with its block's :func:`vault_borrow_rollup` row.
 
     A coin without vaults has a debt and a borrow rate of zero. The join key is the rollup's group,
     so Spark skips the vault table altogether for a query that uses only the supply side.
     """
-    coins = stablecoin_filter(
-        tokens.selectExpr("*", f"{units.underlying_symbol('symbol')} AS debt_token_name"),
-        "debt_token_name",
-        FLUID_COINS,
-    )
-    return coins.join(debts, list(BLOCK_AND_COIN), "left").selectExpr(
-        *tokens.columns,
+    both = stablecoin_tokens(tokens).join(debts, list(BLOCK_AND_COIN), "left")
+    return both.selectExpr(*tokens.columns, *supply_borrow_columns())
+
+
+def supply_borrow_columns() -> list[str]:
+    """What :func:`join_supply_borrow` adds to a lending token."""
+    return [
         "debt_token_name AS market_name",
         "coalesce(vault_rows, 0) AS vaults",
         "IF(vault_rows IS NULL, 0, total_debt_f) AS total_borrow_f",
         "IF(vault_rows IS NULL, 0, rate) AS borrow_rate_f",
         f"{scale_fixed_point('supply_rate', 4)} AS supply_rate_f",
-    )
+    ]
 
 
 def fluid_block_rates(read: TableReader) -> DataFrame:
@@ -231,16 +261,7 @@ def fluid_block_rates(read: TableReader) -> DataFrame:
     tokens = read(FLUID_FTOKEN_RAW).distinct()
     addresses = coin_addresses(read(ASSETS), FLUID_COINS)
     debts = fluid_debts(read(FLUID_VAULT_RAW), addresses, distinct=True)
-    return join_supply_borrow(tokens, debts).selectExpr(
-        "underlying",
-        "block",
-        "market_name",
-        "vaults",
-        f"{scale_fixed_point('total_supply', 'decimals')} AS total_supply_f",
-        "supply_rate_f",
-        "total_borrow_f",
-        "borrow_rate_f",
-    )
+    return join_supply_borrow(tokens, debts).selectExpr(*BLOCK_RATE_COLUMNS)
 
 
 def normalize_fluid(
@@ -250,8 +271,12 @@ def normalize_fluid(
 
     Supply counts shares; pass ``supply_column="total_assets"`` for what they are worth.
     """
+    return join_supply_borrow(tokens, debts).selectExpr(*fluid_columns(supply_column))
+
+
+def fluid_columns(supply_column: str = "total_supply") -> list[str]:
+    """A row of :func:`join_supply_borrow`."""
     return to_canonical(
-        join_supply_borrow(tokens, debts),
         FLUID,
         name="market_name",
         asset="underlying",
@@ -268,11 +293,16 @@ def normalize_silo(
     snapshots: DataFrame, listed: DataFrame, addresses: Mapping[str, str], coin: str = SILO_COIN
 ) -> DataFrame:
     """Every silo, named if it is ``listed``, and reported under the address of ``coin``."""
+    named = snapshots.join(listed, F.expr("silo_address = market"), "left")
+    return named.selectExpr(*silo_columns(_address_of(coin, addresses)))
+
+
+def silo_columns(asset: str) -> list[str]:
+    """A silo and its name, reported under the address ``asset``."""
     return to_canonical(
-        snapshots.join(listed, F.expr("silo_address = market"), "left"),
         SILO,
         name="market_name",
-        asset=_address_of(coin, addresses),
+        asset=asset,
         supply=scale_fixed_point("total_deposits_with_interest", 6),
         borrow=scale_fixed_point("total_borrow_amount_with_interest", 6),
         supply_rate=scale_fixed_point("deposit_apy", 18),

@@ -2,14 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldloom.analytics import liquidity
+from yieldloom.frames import union_all
 from yieldloom.jobs import publishing
-from yieldloom.operators import rates
+from yieldloom.jobs.capture import capture
+from yieldloom.jobs.refresh import refresh
+from yieldloom.operators import balances, formulas, rates
 from yieldloom.operators.history import HISTORY_COLUMNS
 from yieldloom.operators.registry import coin_addresses
-from yieldloom.plans.inputs import reader
+from yieldloom.plans.inputs import reader, recorded_node
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, SILO
-from yieldloom.sources.schemas import ASSETS, COMPOUND_RAW, FLUID_VAULT_RAW
+from yieldloom.sources.colocated import colocate, read_colocated
+from yieldloom.sources.schemas import (
+    ASSETS,
+    COMPOUND_RAW,
+    DOLOMITE_RAW,
+    FLUID_VAULT_RAW,
+    SNAPSHOT_TABLES,
+)
 from yieldloom.sources.store import Store
+from yieldloom.sources.views import expose_tables
 
 
 def aave_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,10 +81,59 @@ def compound_incentives(
 
 def register_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the six rate views for SQL users and report how fresh each is."""
-    publishing.register_views(reader(spark, data_dir, output_dir))
+    publishing.register_views(Store(spark, data_dir, output_dir))
     return publishing.view_freshness(spark)
 
 
+def views_stay_current(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the views once, and total them then, after an aave capture and after a refresh."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    steps = {
+        "published": lambda: publishing.register_views(store),
+        "captured": lambda: capture(store, recorded_node(store), [AAVE]),
+        "refreshed": lambda: refresh(store, recorded_node(store)),
+    }
+    totals = []
+    for name, step in steps.items():
+        step()
+        totals.append(publishing.view_totals(spark).selectExpr(f"'{name}' AS stage", "*"))
+    return union_all(totals)
+
+
+def sql_rate_formulas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the formulas as SQL functions, and rate every market and vault with them."""
+    store = Store(spark, data_dir, output_dir)
+    formulas.register_formulas(store.read(ASSETS))
+    expose_tables(store, SNAPSHOT_TABLES)
+    return spark.sql(formulas.SNAPSHOT_RATES)
+
+
+def exact_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Dolomite's deposits and debt to the last digit, for accounting."""
+    read = reader(spark, data_dir, output_dir)
+    return balances.exact_balances(read(DOLOMITE_RAW), read(ASSETS))
+
+
+def fluid_token_liquidity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store fluid's tables alike by block, and set each token's deposits against its debt."""
+    return liquidity.token_liquidity(*_colocated(Store.working_copy(spark, data_dir, output_dir)))
+
+
+def colocated_fluid_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fluid's stablecoin rates per block from its co-located tables, joined without a shuffle."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    addresses = coin_addresses(store.read(ASSETS), rates.FLUID_COINS)
+    return liquidity.stablecoin_sides(*_colocated(store), addresses)
+
+
 def market_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean history, one row per market and hour, as a table partitioned by day."""
     store = Store.working_copy(spark, data_dir, output_dir)
@@ -85,3 +146,8 @@ def export_rates_newest_first(
     """Export all rates as CSV files, newest hour first."""
     store = Store.working_copy(spark, data_dir, output_dir)
     return publishing.export_rates(store.read, store.new_path(publishing.RATE_EXPORT.name))
+
+
+def _colocated(store: Store) -> list[DataFrame]:
+    colocate(store, FLUID.tables)
+    return [read_colocated(store, table) for table in FLUID.tables]
