@@ -63,5 +63,7 @@ def test_query_runs_before_anything_is_captured(spark, new_deployment, name):
     rows = QUERIES[name](spark, new_deployment).collect()
     if name == "validate_raw_tables":
         assert [(row.rows_checked, row.rows_failed) for row in rows] == [(0, 0)] * 22
+    elif name == "views_stay_current":
+        assert [tuple(row)[2:] for row in rows] == [(0, 0, 0, None, None)] * 18
     else:
         assert rows == []

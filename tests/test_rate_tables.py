@@ -97,7 +97,23 @@ def test_analyses_read_the_published_history_only_while_it_is_current(spark, sto
         (HOURLY_BLOCKS, hour_row(at(1), 99)),
     ],
 )
-def test_edited_list_or_hour_reaches_rows_published_before(spark, store, table, row):
+def test_edited_list_or_hour_reaches_rows_published_before(spark, store, tmp_path, table, row):
     store.upsert(table, frame(spark, table, [row]))
     update_rate_tables(store)
     assert_up_to_date(store)
+    assert len(list(tmp_path.glob("output/all_markets/*-full-*"))) == 1
+
+
+def test_delisted_market_leaves_all_three_tables(spark, tmp_path):
+    listed = [{"market": "0xM", "protocol": "compound"}]
+    store = make_store(
+        spark,
+        tmp_path,
+        markets=listed,
+        hourly_blocks=[hour_row(at(0), 1)],
+        compound_raw=[{"market": "0xM", "block_number": 1}],
+    )
+    update_rate_tables(store)
+    store.delete(MARKETS, frame(spark, MARKETS, listed))
+    update_rate_tables(store)
+    assert all(store.read(t).isEmpty() for t in (ALL_MARKETS, RATE_HISTORY, HOURLY_RATE_INDEX))

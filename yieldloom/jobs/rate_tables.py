@@ -6,15 +6,18 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from yieldloom.analytics.indexes import hourly_rate_index
-from yieldloom.frames import side_by_side, union_all
+from yieldloom.frames import aggregate, side_by_side, union_all
+from yieldloom.functions.clock import EPOCH, epoch_seconds
 from yieldloom.functions.weighting import INDEX_NAMES
 from yieldloom.operators.history import market_history
-from yieldloom.operators.rates import MEASURES, RATE_COLUMNS, market_rates
+from yieldloom.operators.rates import MEASURES, RATE_COLUMNS, attach_hour, market_rates
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import (
     ASSETS,
+    COMPOUND_RAW,
     HOURLY_BLOCKS,
     MARKETS,
+    SILO_RAW,
     SNAPSHOT_TABLES,
     Table,
     TableReader,
@@ -55,23 +58,29 @@ PUBLISHED_INPUTS = Table(
     key=("source", "path", "block", "digest"),
 )
 
+_HOURS = "hours"
+_NAMED_BY_REGISTRY = (COMPOUND_RAW, SILO_RAW)
+
 
 def update_rate_tables(store: Store) -> None:
-    """Bring the three tables up to date, recomputing only blocks that gained snapshots or hours.
+    """Bring the three tables up to date, recomputing only what their inputs' changes reach.
 
-    New snapshots are those in files that the last update did not see. The tables are rebuilt the
-    first time, and when a file, a hand-kept list or a published hour has been replaced. A summary
-    of the inputs is written last, so a stopped update is simply redone.
+    Those are snapshots in files that the last update did not see, hours that were added or moved to
+    another block, and markets whose registry rows changed. The tables are rebuilt the first time,
+    and when a snapshot file or the list of assets has been replaced. A summary of the inputs is
+    written last, so a stopped update is simply redone.
     """
     published = store.read(PUBLISHED_INPUTS)
     with staged(_input_summary(store)) as current:
-        if published.isEmpty() or not published.subtract(current).isEmpty():
+        gone = published.subtract(current)
+        replaced = gone.where(f"source NOT IN ('{_HOURS}', '{MARKETS.name}')")
+        if published.isEmpty() or not replaced.isEmpty():
             _write_tables(store.replace, store.read)
-        elif (added := current.subtract(published)).isEmpty():
-            return
         else:
-            with staged(_touched_blocks(store, added)) as stale:
-                _write_tables(store.upsert, partial(store.read, blocks=BlockScope(stale)))
+            with staged(gone.unionByName(current.subtract(published))) as changes:
+                if changes.isEmpty():
+                    return
+                _restate(store, changes)
         store.replace(PUBLISHED_INPUTS, current)
 
 
@@ -97,19 +106,45 @@ def _write_tables(write: Callable[[Table, DataFrame], DataFrame], read: TableRea
     )
 
 
-def _touched_blocks(store: Store, added: DataFrame) -> DataFrame:
-    """The blocks of the hours and files that were ``added`` to the input summary."""
-    files = added.where("path IS NOT NULL").collect()
-    in_files = (
-        store.read_files(table, [file.path for file in files if file.source == table.name])
-        .selectExpr(f"{table.block} AS block")
-        for table in SNAPSHOT_TABLES
+def _restate(store: Store, changes: DataFrame) -> None:
+    """Revise the blocks and hours that ``changes`` reach, and remove those left without rows."""
+    moved = changes.where(f"source = '{_HOURS}'").selectExpr(
+        "block", f"{EPOCH} + digest * INTERVAL 1 SECOND AS hour"
     )
-    return union_all([added.where("block IS NOT NULL").select("block"), *in_files]).distinct()
+    timeline = store.read(HOURLY_BLOCKS)
+    touched = attach_hour(_touched_blocks(store, changes), timeline, "block")
+    with staged(moved.unionByName(touched)) as stale:
+        read = partial(store.read, blocks=BlockScope(stale))
+        keys = stale.withColumnRenamed("block", "block_number")
+
+        def revise(table: Table, rows: DataFrame) -> DataFrame:
+            key = list(table.key)
+            before = read(table).join(keys, key, "left_semi")
+            written = store.upsert(table, rows.join(keys, key, "left_semi"))
+            store.delete(table, before.select(key).subtract(written.select(key)))
+            return written
+
+        _write_tables(revise, read)
+
+
+def _touched_blocks(store: Store, changes: DataFrame) -> DataFrame:
+    """The blocks in new files, and those that hold a market whose registry rows have changed."""
+    files = changes.where(f"source NOT IN ('{_HOURS}', '{MARKETS.name}')").collect()
+    snapshots = [
+        (table, store.read_files(table, [file.path for file in files if file.source == table.name]))
+        for table in SNAPSHOT_TABLES
+    ]
+    relisted = changes.where(f"source = '{MARKETS.name}'").select("path")
+    if not relisted.isEmpty():
+        snapshots += [
+            (table, store.read(table).join(relisted.toDF(table.market), table.market, "left_semi"))
+            for table in _NAMED_BY_REGISTRY
+        ]
+    return union_all(rows.select(table.block).toDF("block") for table, rows in snapshots).distinct()
 
 
 def _input_summary(store: Store) -> DataFrame:
-    """Each snapshot file, each sampled hour, and a checksum of each hand-kept list."""
+    """Each snapshot file and sampled hour, and a checksum of each market and of the assets."""
 
     def entries(source: str, rows: DataFrame, path: str, block: str, digest: str) -> DataFrame:
         return rows.selectExpr(
@@ -123,7 +158,12 @@ def _input_summary(store: Store) -> DataFrame:
     files = (entries(t.name, store.list_files(t), "path", "NULL", version) for t in SNAPSHOT_TABLES)
     sampled = store.read(HOURLY_BLOCKS).where("first_block IS NOT NULL")
     checksum = "coalesce(sum(hash(to_json(struct(*)))), 0)"
-    lists = (entries(t.name, store.read(t), "NULL", "NULL", checksum) for t in (ASSETS, MARKETS))
+    markets = aggregate(store.read(MARKETS), ["market"], f"{checksum} AS checksum")
     return union_all(
-        [*files, entries("hours", sampled, "NULL", "first_block", "timestamp"), *lists]
+        [
+            *files,
+            entries(_HOURS, sampled, "NULL", "first_block", epoch_seconds("hour")),
+            entries(MARKETS.name, markets, "market", "NULL", "checksum"),
+            entries(ASSETS.name, store.read(ASSETS), "NULL", "NULL", checksum),
+        ]
     )

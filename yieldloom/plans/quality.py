@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.frames import side_by_side
-from yieldloom.jobs import maintenance
-from yieldloom.plans.inputs import history, reader
+from yieldloom.jobs import maintenance, recheck, repair
+from yieldloom.plans.inputs import history, reader, recorded_node
 from yieldloom.quality import continuity, node, snapshots
 from yieldloom.sources import schemas
 from yieldloom.sources.store import Store
@@ -45,6 +45,19 @@ def timeline_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return continuity.timeline_audit(read(schemas.HOURLY_BLOCKS), read(schemas.BLOCK_HEADERS))
 
 
+def repair_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the timeline's failed and wrong lookups, restate their hours and queue their blocks."""
+    return repair.repair_timeline(Store.working_copy(spark, data_dir, output_dir))
+
+
+def recheck_stored_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read the stored blocks again, and replace the snapshots that the node contradicts."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    return recheck.recheck_snapshots(store, recorded_node(store))
+
+
 def capture_gap_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

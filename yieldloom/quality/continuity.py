@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from yieldloom.functions.clock import epoch_hours, hour_start
 from yieldloom.operators.history import MARKET, consecutive_runs, market_series, over_market
-from yieldloom.operators.timeline import hourly_minima
+from yieldloom.operators.timeline import hourly_minima, timeline_rows
 
 
 def timeline_audit(timeline: DataFrame, headers: DataFrame) -> DataFrame:
@@ -36,6 +36,26 @@ def timeline_audit(timeline: DataFrame, headers: DataFrame) -> DataFrame:
     return inconsistent.unionByName(too_early)
 
 
+def faulty_hours(timeline: DataFrame, headers: DataFrame) -> DataFrame:
+    """The timeline rows whose lookup failed or that a header contradicts, as they should be.
+
+    ``old_block`` is the stored block. An hour outside the span of the headers keeps it.
+    """
+    findings = timeline_audit(timeline, headers)
+    faults = findings.where("finding IN ('no_block', 'not_first', 'too_early')")
+    rebuilt = timeline_rows(headers).selectExpr("hour", "first_block AS header_block")
+    return (
+        timeline.join(faults, "hour", "left_semi")
+        .join(rebuilt, "hour", "left")
+        .selectExpr(
+            "timestamp",
+            "hour",
+            "first_block AS old_block",
+            "coalesce(header_block, first_block) AS first_block",
+        )
+    )
+
+
 def capture_gap_runs(history: DataFrame) -> DataFrame:
     """Each hole in a market's history, with how much of it was an outage of the whole protocol.
 
