@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analytics import alerts, comparison, downsampling, markets, vaults
 from yieldloom.operators.history import market_history
+from yieldloom.operators.versions import PARAMETER_HISTORY, parameter_history
 from yieldloom.plans.inputs import history, reader
 from yieldloom.protocols import AAVE, DOLOMITE, FLUID
 from yieldloom.sources.schemas import ASSETS, FLUID_VAULT_RAW, HOURLY_BLOCKS, MARKETS, SILO_RAW
@@ -17,6 +18,14 @@ def latest_market_rates(
     return markets.latest_market_rates(history(spark, data_dir, output_dir, named=True))
 
 
+def market_parameter_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each market's settings as versions, with the blocks for which each held."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    return store.replace(PARAMETER_HISTORY, parameter_history(store.read))
+
+
 def best_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The three best sizeable markets to lend in and to borrow from, per hour and coin."""
     return comparison.best_markets(history(spark, data_dir, output_dir))
