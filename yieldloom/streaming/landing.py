@@ -41,15 +41,22 @@ class Landing:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, resuming from the checkpoint kept in ``store``."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
-            handle(batch)
+        return self.start_numbered(store, name, stream, lambda rows, _: handle(rows), output_mode)
 
+    def start_numbered(
+        self,
+        store: Store,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Like :meth:`start`, with each batch's number, which stays the same if it is run again."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", store.output_path(f"checkpoints/{name}"))
             .trigger(**trigger)
-            .foreachBatch(on_batch)
+            .foreachBatch(handle)
             .start()
         )
