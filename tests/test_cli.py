@@ -61,3 +61,19 @@ def test_stream_processes_landed_files_and_stops(spark, tmp_path):
     landing = ["--landing", str(tmp_path / "landing"), "--files-per-batch", "1"]
     cli.main(["stream", "hourly_blocks", "--data", data, "--output", output, *landing])
     assert Store(spark, data, output).read(HOURLY_BLOCKS).count() == 2
+
+
+def test_capture_recheck_and_ask_in_sql(spark, tmp_path, capsys):
+    data = write_tables(
+        tmp_path / "input",
+        markets=[{"market": "s", "protocol": "silo", "contract": "0xLens", "block_live": 0}],
+        hourly_blocks=timeline(1, 2, 3),
+        silo_raw=[{"silo_address": "s", "block": block} for block in (1, 2)],
+    )
+    folders = ["--data", data, "--output", str(tmp_path / "output")]
+    reading = [*folders, "--client", f"{__name__}:constant_client", "--protocols", "silo"]
+    cli.main(["capture", *reading])
+    cli.main(["recheck", *reading, "--since", at(1).isoformat()])
+    asked = "SELECT block_number, utilization(total_borrow_f, total_supply_f) FROM silo_rates"
+    cli.main(["sql", f"{asked} ORDER BY 1", *folders])
+    assert "|1|NULL|\n|2|1.0|\n|3|1.0|" in capsys.readouterr().out.replace(" ", "")

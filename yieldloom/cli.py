@@ -1,25 +1,36 @@
-"""Run the named queries, the periodic refresh and the streams from the command line."""
+"""Run the named queries, the periodic jobs and the streams from the command line."""
 
 import argparse
 import inspect
 import pkgutil
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+
+from yieldloom.jobs.capture import capture_concurrently, withheld_blocks
+from yieldloom.jobs.publishing import register_views
+from yieldloom.jobs.recheck import recheck_snapshots
 from yieldloom.jobs.refresh import refresh
+from yieldloom.operators.formulas import register_formulas
 from yieldloom.plans.catalog import QUERIES
 from yieldloom.plans.inputs import recorded_node
+from yieldloom.protocols import PROTOCOL_NAMES, PROTOCOLS, Protocol
 from yieldloom.session import build_session
+from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.csv_files import read_csv
 from yieldloom.sources.known_markets import SILO_LIST_SCHEMA, known_assets, known_markets
 from yieldloom.sources.node import LiveNode, Node
+from yieldloom.sources.schemas import ASSETS, HOURLY_BLOCKS
 from yieldloom.sources.store import Store
-from yieldloom.streaming import alerts, ingest, rates
+from yieldloom.streaming import alerts, closed_hours, ingest, rates, retries
 from yieldloom.streaming.landing import Landing
 
 STREAMS = {
     "hourly_blocks": ingest.stream_hourly_blocks,
+    "closed_hours": closed_hours.stream_closed_hours,
     "capture": ingest.stream_capture,
+    "capture_retries": retries.stream_capture_retries,
     "api_snapshots": ingest.stream_api_snapshots,
     "rate_index": rates.stream_rate_index,
     "fluid_rates": rates.stream_fluid_rates,
@@ -49,23 +60,67 @@ def _initialize(options: argparse.Namespace) -> None:
 
 def _run_query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(options.master), options.data, options.output)
+    _deliver(result, options)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    store = _store(options)
+    register_views(store)
+    register_formulas(store.read(ASSETS))
+    _deliver(store.spark.sql(options.statement), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _run_capture(options: argparse.Namespace) -> None:
+    store = _store(options)
+    capture_concurrently(store, _node(options, store), _protocols(options))
+    withheld_blocks(store).groupBy("protocol", "verdict").count().orderBy("protocol").show()
+
+
+def _run_recheck(options: argparse.Namespace) -> None:
+    store, blocks = _store(options), None
+    if options.since:
+        recent = store.read(HOURLY_BLOCKS).where(f"hour >= TIMESTAMP_NTZ '{options.since}'")
+        blocks = BlockScope(recent.selectExpr("first_block AS block").dropna())
+    report = recheck_snapshots(store, _node(options, store), _protocols(options), blocks)
+    report.drop("block").groupBy("table_name").sum().orderBy("table_name").show()
+
+
 def _run_refresh(options: argparse.Namespace) -> None:
-    store = Store(build_session(options.master), options.data, options.output)
+    store = _store(options)
     refresh(store, _node(options, store), options.clock)
     store.read_undeclared("run_report").orderBy("protocol").show()
 
 
 def _run_stream(options: argparse.Namespace) -> None:
-    store = Store(build_session(options.master), options.data, options.output)
+    store, start = _store(options), STREAMS[options.name]
     landing = Landing(options.landing, options.interval, options.files_per_batch)
-    node = [_node(options, store)] if options.name == "capture" else []
-    STREAMS[options.name](store, landing, *node).awaitTermination()
+    if start is retries.stream_capture_retries:
+        node = _node(options, store)
+        node_for = (lambda _: node) if options.client else retries.recorded_rounds(node.log)
+        policy = retries.RetryPolicy(timedelta(seconds=options.retry_seconds), options.rounds)
+        query = start(store, landing, node_for, policy)
+        if not options.interval:
+            retries.await_settled(store, query)
+    elif start is ingest.stream_capture:
+        query = start(store, landing, _node(options, store))
+    else:
+        query = start(store, landing)
+    query.awaitTermination()
+
+
+def _store(options: argparse.Namespace) -> Store:
+    return Store(build_session(options.master), options.data, options.output)
+
+
+def _protocols(options: argparse.Namespace) -> list[Protocol]:
+    return [protocol for protocol in PROTOCOLS if protocol.name in options.protocols]
 
 
 def _node(options: argparse.Namespace, store: Store) -> Node:
@@ -89,9 +144,29 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    _add_store_options(query, needs_output=False)
-    query.add_argument("--save", help="write the result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=20, help="rows to show without --save")
+
+    sql = commands.add_parser("sql", help="run SQL over the tables, rate views and formulas")
+    sql.set_defaults(command=_run_sql)
+    sql.add_argument("statement")
+
+    for asking in (query, sql):
+        _add_store_options(asking, needs_output=False)
+        asking.add_argument("--save", help="write the result to this new Parquet folder")
+        asking.add_argument("--rows", type=int, default=20, help="rows to show without --save")
+
+    capture = commands.add_parser("capture", help="capture missing blocks, a job per protocol")
+    capture.set_defaults(command=_run_capture)
+
+    recheck = commands.add_parser("recheck", help="read stored blocks again and correct them")
+    recheck.set_defaults(command=_run_recheck)
+    recheck.add_argument("--since", type=datetime.fromisoformat, help="first hour, in UTC")
+
+    for reading in (capture, recheck):
+        _add_store_options(reading, needs_output=True)
+        _add_node_options(reading)
+        reading.add_argument(
+            "--protocols", nargs="+", choices=PROTOCOL_NAMES, default=PROTOCOL_NAMES
+        )
 
     periodic = commands.add_parser("refresh", help="extend the timeline, capture and publish")
     periodic.set_defaults(command=_run_refresh)
@@ -109,6 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with one subfolder per table")
     stream.add_argument("--interval", help="keep running and poll this often, as in '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="most files of a table in one batch")
+    stream.add_argument(
+        "--retry-seconds",
+        type=float,
+        default=retries.RetryPolicy.delay.total_seconds(),
+        help="delay between the rounds of capture_retries",
+    )
+    stream.add_argument(
+        "--rounds", type=int, default=retries.RetryPolicy.rounds, help="tries before giving up"
+    )
     return parser
 
 
