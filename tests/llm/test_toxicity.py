@@ -1,6 +1,8 @@
 """The Kneser-Ney pair and the toxicity scores. The insults here are made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -9,25 +11,95 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.llm.building import documents, invented_words, odd_rows
+from tests.llm.building import documents, invented_words, odd_rows, prose
 from yieldloom.llm import queries
-from yieldloom.llm.kneser_ney import ModelPair
-from yieldloom.llm.toxicity import drop_toxic, train_toxicity
-
-
-def test_probabilities_of_a_worked_model():
-    # Over three symbols the first class has seen 0 1 twice and 1 1 once, the second 0 2 four times.
-    pair = ModelPair(3, *np.array([[4, 2, 1], [1, 0, 2], [0, 4, 0]]))
-    shared = np.array([1, 4, 5]) / 10
-    lower = np.array([0, 1.25 / 2, 0]) + 0.75 / 2 * shared
-    assert pair.first.probabilities(np.arange(3)) == pytest.approx(
-        [0, 1.25 / 2, 0] + 0.75 / 2 * lower
-    )
-    assert pair.first.probabilities(np.arange(6, 9)) == pytest.approx(lower)
-    for model in (pair.first, pair.second):
-        probabilities = model.probabilities(np.arange(9)).reshape(3, 3)
-        assert probabilities.min() > 0 and probabilities.sum(axis=1) == pytest.approx(1)
-    assert pair.log_ratios(np.array([1]))[0] > 0 > pair.log_ratios(np.array([2]))[0]
+from yieldloom.llm.kneser_ney import ALWAYS_SHARED, DISCOUNT, LAST_DISCOUNT, ModelPair
+from yieldloom.llm.toxicity import STEM_CHARS, TOXIC_WEIGHT, drop_toxic, train_toxicity
+
+
+class PlainPair:
+    """The two Kneser-Ney models, level by level from sets of n-grams."""
+
+    def __init__(self, *classes):
+        self.bigrams, self.words, self.stems = zip(*map(self.continuations, classes), strict=True)
+        _, self.all_words, _ = self.continuations(sum(classes, []))
+        self.shared, self.all_stems = (
+            {key: max(4 * a[key] * b[key] / n, min(n, ALWAYS_SHARED)) for key, n in (a + b).items()}
+            for a, b in (self.bigrams, self.stems)
+        )
+
+    @staticmethod
+    def continuations(texts):
+        padded = [["", "", *text.split()] for text in texts]
+        trigrams = {three for words in padded for three in zip(words, words[1:], words[2:])}
+        bigrams = Counter(three[1:] for three in trigrams)
+        words = Counter(word for _, word in bigrams)
+        return bigrams, words, Counter(word[:STEM_CHARS] for word in words)
+
+    @staticmethod
+    def level(by_class, key, discount, below):
+        least_left = 0
+        for counts, lower in zip(by_class, below, strict=True):
+            kept = sum(max(count - discount, 0) for count in counts.values())
+            left = least_left = max(1 - kept / (sum(counts.values()) or 1), least_left)
+            yield (1 - left) * max(counts.get(key, 0) - discount, 0) / (kept or 1) + left * lower
+
+    def probabilities(self, previous, word):
+        def after(bigrams):
+            return {second: n for (first, second), n in bigrams.items() if first == previous}
+
+        stem = word[:STEM_CHARS]
+        kin = {other: n for other, n in self.all_words.items() if other[:STEM_CHARS] == stem}
+        (in_stem,) = self.level([kin], word, LAST_DISCOUNT, [word not in kin])
+        (pooled,) = self.level([self.all_stems], stem, LAST_DISCOUNT, [not kin])
+        chances = [in_stem * own for own in self.level(self.stems, stem, DISCOUNT, [pooled] * 2)]
+        for counts in (self.words, [after(self.shared)] * 2, map(after, self.bigrams)):
+            chances = list(self.level(counts, word, DISCOUNT, chances))
+        return chances
+
+
+def test_log_ratios_equal_those_of_plain_models(spark):
+    dice = random.Random(1)
+    vocabulary = [*invented_words(dice, 60), *(f"zorkl{n}" for n in range(12))]
+
+    def text(order):
+        return " ".join(dice.choices(vocabulary[::order], [1 / n for n in range(1, 73)], k=20))
+
+    toxic, ordinary = [text(-1) for _ in range(15)], [text(1) for _ in range(40)]
+    plain = PlainPair(toxic, ordinary)
+
+    def log_ratio(text):
+        both = np.array([plain.probabilities(*two) for two in pairwise(["", *text.split()])])
+        return np.log(both @ [TOXIC_WEIGHT, 1 - TOXIC_WEIGHT] / both[:, 1]).mean()
+
+    rows = list(enumerate(toxic + ordinary))
+    labels = labelled(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    model = train_toxicity(documents(spark, rows), labels)
+    asked = [*rows, (90, "zorklnew unheard zorkl11"), (91, text(1))]
+    found = documents(spark, asked).select("doc_id", model.log_ratio(F.col("text")))
+    assert_rows(found, [(doc_id, log_ratio(text)) for doc_id, text in asked])
+
+
+def test_phrase_of_common_words_is_caught_in_posts_that_share_a_footer(spark):
+    dice, phrase = random.Random(2), "go back home now"
+    common, footer = [*phrase.split(), *invented_words(dice, 150)], prose(3, 60)
+
+    def post(toxic):
+        while True:
+            words = dice.choices(common, k=30)
+            if not set(pairwise(words)) & set(pairwise(phrase.split())):
+                return " ".join([*words[:15], *[phrase] * toxic, *words[15:], footer])
+
+    docs = documents(spark, [(n, post(n % 5 == 0)) for n in range(1200)])
+    model = train_toxicity(docs, labelled(spark, [(n, int(n % 5 == 0)) for n in range(1000)]))
+    kept = drop_toxic(docs.where("doc_id >= 1000"), model).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(1000, 1200) if n % 5])
+
+
+def test_bound_on_the_sample_bounds_the_model(spark):
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(200)])
+    model = train_toxicity(docs, labelled(spark, [(n, n % 2) for n in range(200)]), 2_000)
+    assert 400 < len(ModelPair(*model.classes.value).words) <= 601
 
 
 def text_with(dice, insults, length=100):

@@ -1,51 +1,162 @@
-"""Two interpolated Kneser-Ney bigram models that back off to the same counts."""
+"""Two interpolated Kneser-Ney bigram models that back off to the same counts.
+
+Every level counts continuations. A bigram counts once per distinct word that it follows, a word
+once per bigram that it ends, and a stem once per word that has it. So a passage counts the same
+whether it is copied a thousand times or not at all. Below its own bigrams and its own stems, each
+class falls back on counts that the two share. So a rare expression is about as likely in either,
+and what a class has never shown is unlikely there, but not impossible.
+
+The class with fewer examples falls back more, and would claim every unfamiliar text. Therefore the
+second class always leaves at least as much to the level below as the first.
+
+A word is a 64-bit key whose upper half is that of its stem. All unseen words of a stem are one
+symbol, and so are all words of unseen stems.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from yieldloom.frames import aggregate
+from yieldloom.sources.scratch import staged
 
-DISCOUNT = 0.75
+STEM_SHIFT = 32
+# What has been seen only twice may be chance, and is left wholly to the level below.
+DISCOUNT = 2
+# The last level leaves something to every word and stem that it knows.
+LAST_DISCOUNT = 0.75
+# A shared count is twice the harmonic mean of the classes' counts, which is their sum if they are
+# equal. But this much is shared even if one class has shown it all.
+ALWAYS_SHARED = 8
+_CLASSES_AND_SHARED = ("a", "b", f"greatest(4 * a * b / (a + b), least(a + b, {ALWAYS_SHARED}))")
 
 
-class ClassModel:
-    """The bigram model of one class, over the symbols of ``backoff``, a probability for each."""
+class ModelPair(NamedTuple):
+    """Both models, over the sorted keys of all ``words``, ``stems`` and undiscounted ``bigrams``.
 
-    def __init__(self, bigrams: np.ndarray, counts: np.ndarray, backoff: np.ndarray):
-        """``bigrams`` are sorted, each ``previous * len(backoff) + symbol``."""
-        size = len(backoff)
-        seen = counts > 0
-        previous, symbol = np.divmod(bigrams[seen], size)
-        uses = np.bincount(previous, counts[seen], size)
-        followers = np.bincount(previous, minlength=size)
-        contexts = np.bincount(symbol, minlength=size)
+    The other arrays have a row per class, a column per key, and a last column for unknown keys.
+    The two of the bigram level have a third row, for the shared counts.
+    """
 
-        self._size = size
-        self._bigrams = np.append(bigrams[seen], size * size)
-        self._own = np.append((counts[seen] - DISCOUNT) / uses[previous], 0)
-        self._left_over = np.where(uses > 0, DISCOUNT * followers / np.maximum(uses, 1), 1)
-        continuation = np.maximum(contexts - DISCOUNT, 0) / max(len(symbol), 1)
-        self._lower = continuation + (1 - continuation.sum()) * backoff
+    words: np.ndarray
+    stems: np.ndarray
+    bigrams: np.ndarray
+    of_bigram: np.ndarray
+    left_after_word: np.ndarray
+    of_word: np.ndarray
+    of_new_word_with_stem: np.ndarray
 
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's symbol after its previous one."""
-        previous, symbol = np.divmod(bigrams, self._size)
-        at = np.searchsorted(self._bigrams, bigrams)
-        own = self._own[at] * (self._bigrams[at] == bigrams)
-        return own + self._left_over[previous] * self._lower[symbol]
+    def probabilities(
+        self, vocabulary: np.ndarray, previous: np.ndarray, words: np.ndarray
+    ) -> np.ndarray:
+        """Per class, each word's probability after the previous; both index the keys given."""
+        known = _places(self.words, vocabulary)
+        if_new = self.of_new_word_with_stem[:, _places(self.stems, vocabulary >> STEM_SHIFT)]
+        alone = np.where(known < len(self.words), self.of_word[:, known], if_new)
+        bigram = _places(self.bigrams, _bigram_keys(known[previous], known[words]))
+        own = self.of_bigram.take(bigram, axis=1)
+        left = self.left_after_word[:, known].take(previous, axis=1)
+        return own[:2] + left[:2] * (own[2] + left[2] * alone.take(words, axis=1))
 
 
-class ModelPair:
-    """A model for each of two classes.
+def fit_pair(trigrams: DataFrame) -> ModelPair:
+    """Count rows of ``before``, ``previous``, ``word`` and whether they are of the ``first`` class.
 
-    Below its own continuation counts, each falls back on the counts of both classes together.
-    So an expression that one class has never shown is unlikely there, but not impossible.
+    One row per word comes to the driver, and one per bigram that outlasts the discount. The other
+    bigrams have no probability of their own, and act only through their words' rows.
     """
+    counts = aggregate(
+        trigrams.distinct(), ["previous", "word"], "count_if(first) AS a", "count_if(!first) AS b"
+    )
+    with staged(counts) as bigrams:
+        per_word = aggregate(
+            bigrams.selectExpr("a", "b", "stack(2, word, true, previous, false) AS (word, ends)"),
+            ["word"],
+            "count_if(ends)",
+            *(f"count_if(ends AND {side} > 0)" for side in "ab"),
+            *(f"sum(IF(ends, 0, {side}))" for side in _CLASSES_AND_SHARED),
+            *(f"sum(IF(ends, 0, least({side}, {DISCOUNT})))" for side in _CLASSES_AND_SHARED),
+        )
+        words, ends, *sums = map(np.asarray, per_word.toArrow().sort_by("word").columns)
+        strong = bigrams.where(f"a + b > {DISCOUNT}").selectExpr("*", _CLASSES_AND_SHARED[-1])
+        previous, word, *uses = map(np.asarray, strong.toArrow().columns)
+    class_ends, starts, discounted = np.split(np.array(sums), [2, 5])
+
+    context = _places(words, previous)
+    keys = _bigram_keys(context, _places(words, word))
+    order = np.argsort(keys)
+    of_bigram = np.maximum(np.array(uses) - DISCOUNT, 0) / np.maximum(starts[:, context], 1)
+    left = np.where(starts > 0, discounted / np.maximum(starts, 1), 1)
+    _leave_as_much(of_bigram, left, context)
+
+    stems, stem = np.unique(words >> STEM_SHIFT, return_inverse=True)
+    of_word, of_new_word = _lower_levels(class_ends, ends, stem, len(stems) + 1)
+    return ModelPair(
+        words,
+        stems,
+        keys[order],
+        _with_unknown(of_bigram[:, order], 0),
+        _with_unknown(left, 1),
+        _with_unknown(of_word, 0),
+        of_new_word,
+    )
+
+
+def _lower_levels(
+    by_class: np.ndarray, pooled: np.ndarray, stem: np.ndarray, stems: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per class, the probability of each word and of a new word of each stem."""
+
+    def level(counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        discounted = (_discount(own, DISCOUNT) for own in counts)
+        shares, left = map(np.array, zip(*discounted, strict=True))
+        _leave_as_much(shares, left, 0)
+        return shares, left
+
+    in_stem, new_in_stem = _discount(pooled, LAST_DISCOUNT, stem, stems)
+    a, b = (np.bincount(stem, own > 0, stems) for own in by_class)
+    shared = np.maximum(4 * a * b / np.maximum(a + b, 1), np.minimum(a + b, ALWAYS_SHARED))
+    shared_stem, new_stem = _discount(shared, LAST_DISCOUNT)
+    shared_stem[-1:] = new_stem
+    own_stem, left_by_stems = level([a, b])
+    own_word, left_by_words = level(by_class)
+    by_stem = left_by_words * (own_stem + left_by_stems * shared_stem)
+    return own_word + by_stem[:, stem] * in_stem, by_stem * new_in_stem
+
+
+def _leave_as_much(shares: np.ndarray, left: np.ndarray, group: np.ndarray | int) -> None:
+    """Shrink the second class's ``shares`` in each group where it has less ``left``."""
+    less = left[1] < left[0]
+    shares[1] *= np.divide(1 - left[0], 1 - left[1], where=less, out=np.ones(len(less)))[group]
+    left[1, less] = left[0, less]
+
+
+def _discount(
+    counts: np.ndarray, discount: float, group: np.ndarray | int = 0, groups: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each count's discounted share of its group, and the share that each group has left."""
+    group = np.broadcast_to(group, counts.shape)
+    totals = np.maximum(np.bincount(group, counts, groups), 1)
+    shares = np.maximum(counts - discount, 0) / totals[group]
+    return shares, 1 - np.bincount(group, shares, groups)
+
+
+def _with_unknown(by_class: np.ndarray, value: float) -> np.ndarray:
+    return np.pad(by_class, [(0, 0), (0, 1)], constant_values=value)
+
+
+def _bigram_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return previous << 32 | word
 
-    def __init__(self, size: int, bigrams: np.ndarray, first: np.ndarray, second: np.ndarray):
-        """``first`` and ``second`` count the distinct ``bigrams`` over ``size`` symbols."""
-        order = np.argsort(bigrams)
-        shared = np.bincount(bigrams % size, first + second, size) + 1.0
-        self.first = ClassModel(bigrams[order], first[order], shared / shared.sum())
-        self.second = ClassModel(bigrams[order], second[order], shared / shared.sum())
 
-    def log_ratios(self, bigrams: np.ndarray) -> np.ndarray:
-        """How much likelier each bigram is in the first class than in the second, in nats."""
-        return np.log(self.first.probabilities(bigrams) / self.second.probabilities(bigrams))
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in the sorted ``known``, else just past them. Sorting speeds the search."""
+    order = np.argsort(keys)
+    found = np.searchsorted(known, keys[order])
+    if len(known):
+        found[known.take(found, mode="clip") != keys[order]] = len(known)
+    places = np.empty_like(found)
+    places[order] = found
+    return places

@@ -1,103 +1,87 @@
 """Scoring toxicity by how much better a toxic language model explains a text than an ordinary one.
 
-Toxic words are a few in a hundred even in toxic text, and what the two classes' samples happen to
-differ in otherwise, such as their mix of languages, would drown them. So the models' vocabulary is
-learnt too: the words and stems that lean to the toxic class. All other words share one symbol.
+Both are Kneser-Ney models over all words of their examples. Even toxic text is ordinary in all but
+a few words, so the toxic model is interpolated with the ordinary one. What the two samples merely
+happen to differ in, such as their mix of languages, then hardly counts, and an expression that is
+a hundred times likelier in toxic text counts in full.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
-from yieldloom.llm.arrays import owners, run_bounds, text_chunks
-from yieldloom.llm.bounded import hashed_sample
+from yieldloom.llm.arrays import owners, text_chunks
 from yieldloom.llm.columns import id_and_text
-from yieldloom.llm.kneser_ney import ModelPair
-from yieldloom.llm.shingles import smallest_shingles
-from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, Words, split_words
+from yieldloom.llm.kneser_ney import STEM_SHIFT, ModelPair, fit_pair
+from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, split_words
+from yieldloom.operators.ordered import running_totals
 from yieldloom.sources.scratch import staged
 
-_OTHER, _START, _RESERVED = 0, 1, 2
-_TERM_CHARS = range(12, 2, -1)
-_COUNTING_BYTES = 2 << 20
+STEM_CHARS = 5
+TOXIC_WEIGHT = 0.01
+_START = 0
+_TRIGRAM_SCHEMA = "before int, previous long, word long, first boolean"
+_CHUNK_BYTES = 2 << 20
+# Charged for each example on top of its text, so that the bound on bytes also bounds the rows.
+_ROW_BYTES = 64
 _CALIBRATION_DIGITS = 4
 
 
-@dataclass(frozen=True)
-class TrainingLimits:
-    """The bounds on training, and so on the size of a model.
-
-    At most ``max_examples`` labels are drawn, by hash. A word or stem gets a symbol if toxic
-    examples use it ``min_lift`` times as much as ordinary ones, with a G statistic of
-    ``min_evidence``. The model keeps the ``max_terms`` best and their ``max_bigrams`` commonest
-    pairs.
-    """
-
-    max_examples: int = 500_000
-    max_terms: int = 20_000
-    max_bigrams: int = 1_000_000
-    min_lift: float = 20.0
-    min_evidence: float = 15.0
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms that have symbols, both classes' models, and a logistic curve over their ratio."""
+    """The arrays of both classes' models, and a logistic curve over their log-ratio."""
 
-    terms: pa.Array
-    classes: ModelPair
-    slope: float = 100.0
-    intercept: float = -4.0
+    classes: Broadcast
+    slope: float = 1000.0
+    intercept: float = -5.0
 
     def log_ratio(self, text: Column) -> Column:
         """The toxic minus the ordinary log-likelihood per word; null for a text without words."""
+        classes = self.classes
 
         @F.arrow_udf("double")
         def ratios(texts: pa.Array) -> pa.Array:
-            chunks = text_chunks([pa.record_batch({"text": texts})])
-            return pa.concat_arrays([self._mean_log_ratios(chunk["text"]) for chunk in chunks])
+            pair = ModelPair(*classes.value)
+            chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+            return pa.concat_arrays([_mean_log_ratios(pair, chunk["text"]) for chunk in chunks])
 
         return ratios(F.coalesce(text, F.lit("")))
 
     def score(self, text: Column) -> Column:
-        """The probability that ``text`` is toxic; 0 if it is null or has no words."""
+        """The probability that ``text``, however long, is toxic; 0 if null or without words."""
         logit = self.slope * self.log_ratio(text) + self.intercept
         return F.coalesce(1 / (1 + F.exp(-logit)), F.lit(0.0))
 
-    def _mean_log_ratios(self, texts: pa.Array) -> pa.Array:
-        bigrams, bounds = _bigrams(self.terms, texts)
-        distinct = pa.array(bigrams).dictionary_encode()
-        ratios = self.classes.log_ratios(distinct.dictionary.to_numpy())[distinct.indices]
-        lengths = np.diff(bounds)
-        totals = np.bincount(owners(bounds), ratios, len(texts))
-        return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
-
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()
+    docs: DataFrame, labels: DataFrame, max_class_bytes: int = 48 << 20
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Copies and most near copies count once, or one much copied text would pass its words off as
-    toxic. Labels or ids that are null are skipped, and of conflicting labels the toxic one wins.
-    If no term tells the classes apart, as when one has no examples, every score is close to 0.
+    Each class's labelled documents are drawn, whole and by hash, until they hold
+    ``max_class_bytes``. That sample is the only bound, and it bounds the model that is broadcast.
+
+    Labels or ids that are null are skipped, and of conflicting labels the toxic one wins. Repeated
+    rows and copies add nothing to the counts. Other columns are ignored. If a class has no text,
+    as with an empty table, every score is close to 0.
     """
-    with staged(_examples(docs, labels, limits.max_examples)) as examples:
-        with staged(_class_counts(examples, _count_terms, "term string")) as term_counts:
-            terms = _choose_terms(term_counts, limits)
-        if not len(terms):
-            return ToxicityModel(terms, ModelPair(_RESERVED, *np.empty((3, 0), np.int64)))
-        model = _fit(examples, terms, limits)
+    with staged(_examples(docs, labels, max_class_bytes)) as examples:
+        trigrams = examples.mapInArrow(_trigrams, _TRIGRAM_SCHEMA)
+        model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tuple(fit_pair(trigrams))))
         ratio = F.round(F.tanh(model.log_ratio(F.col("text"))), _CALIBRATION_DIGITS)
-        binned = examples.groupBy(ratio.alias("ratio"), "toxic").count().dropna()
-        slope, intercept = _fit_curve(binned.toArrow(), model)
+        binned = examples.groupBy(ratio.alias("ratio"), "toxic").sum("weight").toArrow().drop_null()
+    if len(binned["toxic"].unique()) < 2:
+        return replace(model, slope=0.0)
+    slope, intercept = _fit_curve(binned, model)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -106,101 +90,67 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     return docs.where(model.score(docs["text"]) < threshold)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts, one for each label and smallest shingle, which is their ``signature``."""
+def _examples(docs: DataFrame, labels: DataFrame, max_class_bytes: int) -> DataFrame:
+    """The drawn texts, each with the ``weight`` of the labelled texts that it stands for."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = aggregate(known, ["doc_id"], "max(CAST(toxic AS BOOLEAN)) AS toxic")
-    drawn = hashed_sample(known, max_examples)
-    signature = F.arrow_udf(smallest_shingles, "long")("text")
-    signed = id_and_text(docs).join(F.broadcast(drawn), "doc_id").withColumn("signature", signature)
-    return aggregate(signed, ["signature", "toxic"], "min(text) AS text")
-
-
-def _fit(examples: DataFrame, terms: pa.Array, limits: TrainingLimits) -> ToxicityModel:
-    counts = (
-        _class_counts(examples, partial(_count_bigrams, terms), "bigram long")
-        .orderBy(F.expr("-(toxic + ordinary)"), "bigram")
-        .limit(limits.max_bigrams)
-        .toArrow()
+    texts = id_and_text(docs)
+    sizes = aggregate(texts, ["doc_id"], f"sum(octet_length(text) + {_ROW_BYTES}L) AS bytes")
+    shuffled = known.join(sizes, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    drawn = (
+        running_totals(shuffled, ["toxic"], ["draw", "doc_id"], ["bytes"])
+        .where(F.col("bytes_before") < max_class_bytes)
+        .selectExpr("doc_id", "toxic", f"greatest(bytes_total / {max_class_bytes}, 1D) AS weight")
     )
-    columns = (column.to_numpy() for column in counts.columns)
-    return ToxicityModel(terms, ModelPair(len(terms) + _RESERVED, *columns))
+    return texts.join(F.broadcast(drawn), "doc_id").drop("doc_id")
 
 
-def _class_counts(examples: DataFrame, count: Callable[[pa.Array], tuple], key: str) -> DataFrame:
-    """The sums, by key, of what ``count`` finds in ``toxic`` texts and in ``ordinary`` ones."""
+class _Keyed(NamedTuple):
+    """Texts as places in ``vocabulary``, whose last key stands before each text's first word."""
 
-    def by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
-            for toxic in (True, False):
-                keys, uses = count(chunk["text"].filter(pc.equal(chunk["toxic"], toxic)))
-                yield pa.record_batch([keys, uses * toxic, uses * (not toxic)], names)
+    vocabulary: np.ndarray
+    words: np.ndarray
+    bounds: np.ndarray
 
-    names = [key.split()[0], "toxic", "ordinary"]
-    counted = examples.mapInArrow(by_class, f"{key}, toxic long, ordinary long")
-    return aggregate(counted, names[:1], "sum(toxic) AS toxic", "sum(ordinary) AS ordinary")
+    def shifted(self, places: np.ndarray) -> np.ndarray:
+        """For each word, the entry of ``places`` at the word before it."""
+        earlier = np.append(0, places)
+        earlier[self.bounds] = len(self.vocabulary) - 1
+        return earlier[:-1]
 
 
-def _choose_terms(counts: DataFrame, limits: TrainingLimits) -> pa.Array:
-    all_toxic, all_ordinary = counts.selectExpr("sum(toxic)", "sum(ordinary)").first()
-    if not (all_toxic and all_ordinary):
-        return pa.array([], pa.string())
+def _keyed(texts: pa.Array) -> _Keyed:
+    def hashes(strings: pa.Array) -> np.ndarray:
+        spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64, len(strings))
 
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    share = (toxic + ordinary) / (all_toxic + all_ordinary)
-    evidence = 2 * sum(
-        own * F.coalesce(F.log(own / (share * total)), F.lit(0))
-        for own, total in ((toxic, all_toxic), (ordinary, all_ordinary))
-    )
-    chosen = (
-        counts.where(toxic / all_toxic >= limits.min_lift * ordinary / all_ordinary)
-        .where(evidence >= limits.min_evidence)
-        .orderBy(-evidence, "term")
-        .limit(limits.max_terms)
-    )
-    # A stem says no more than its longer form if no further toxic text holds it.
-    holders = dict(chosen.select("term", "toxic").collect())
-    redundant = {term[:-1] for term, count in holders.items() if holders.get(term[:-1]) == count}
-    return pa.array([term for term in holders if term not in redundant], pa.string())
-
-
-def _terms(words: Words) -> Iterator[pa.Array]:
-    """Ever shorter beginnings of each word of the vocabulary, or null if it is too short.
-
-    A space marks the end of a word, so the longest beginning of a short word is the word itself.
-    """
-    whole = pc.binary_join_element_wise(pc.utf8_lower(words.vocabulary), "", " ")
-    lengths = pc.utf8_length(whole)
-    for length in _TERM_CHARS:
-        long_enough = pc.if_else(pc.greater_equal(lengths, length), whole, None)
-        yield pc.utf8_slice_codeunits(long_enough, 0, length)
-
-
-def _count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each word and stem, and how many of the texts hold it."""
-    words = split_words(texts, NON_ALPHANUMERIC_BYTES)
-    terms, holders, text = [], [], owners(words.bounds) << 32
-    for beginnings in map(pc.dictionary_encode, _terms(words)):
-        codes = beginnings.indices.fill_null(-1).to_numpy()[words.codes]
-        pairs = np.sort((text | codes)[codes >= 0])
-        held = pairs[run_bounds(pairs)[:-1]] & 0xFFFFFFFF
-        terms.append(beginnings.dictionary)
-        holders.append(np.bincount(held, minlength=len(beginnings.dictionary)))
-    return pa.concat_arrays(terms), np.concatenate(holders)
-
-
-def _bigrams(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, its symbol joined with the one before it; and the bounds of each text."""
     words = split_words(texts, NON_ALPHANUMERIC_BYTES)
-    known = pc.coalesce(*(pc.index_in(candidates, terms) for candidates in _terms(words)))
-    symbols = pc.add(known, _RESERVED).fill_null(_OTHER).to_numpy()[words.codes]
-    previous = np.append(_START, symbols)
-    previous[words.bounds] = _START
-    return previous[:-1] * (len(terms) + _RESERVED) + symbols, words.bounds
-
-
-def _count_bigrams(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_bigrams(terms, texts)[0], return_counts=True)
+    whole = pc.utf8_lower(words.vocabulary)
+    keys = hashes(pc.utf8_slice_codeunits(whole, 0, STEM_CHARS)) << STEM_SHIFT | hashes(whole)
+    return _Keyed(np.append(keys, _START), words.codes, words.bounds)
+
+
+def _trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        texts = _keyed(chunk["text"])
+        previous = texts.shifted(texts.words)
+        yield pa.record_batch(
+            {
+                "before": texts.vocabulary.astype(np.int32)[texts.shifted(previous)],
+                "previous": texts.vocabulary[previous],
+                "word": texts.vocabulary[texts.words],
+                "first": chunk["toxic"].take(owners(texts.bounds)),
+            }
+        )
+
+
+def _mean_log_ratios(pair: ModelPair, texts: pa.Array) -> pa.Array:
+    keyed = _keyed(texts)
+    toxic, ordinary = pair.probabilities(keyed.vocabulary, keyed.shifted(keyed.words), keyed.words)
+    ratios = np.log(TOXIC_WEIGHT * toxic / ordinary + (1 - TOXIC_WEIGHT))
+    lengths = np.diff(keyed.bounds)
+    totals = np.bincount(owners(keyed.bounds), ratios, len(texts))
+    return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
 
 
 def _fit_curve(binned: pa.Table, start: ToxicityModel) -> tuple[float, float]:
