@@ -55,6 +55,13 @@ def prose(seed: int, words: int) -> str:
     return " ".join(invented_words(random.Random(seed), words))
 
 
+def patchwork(count: int) -> list[tuple[int, str]]:
+    """Texts of 40 slots, each one of two passages and four fixed words: alike, but not copies."""
+    dice = random.Random(8)
+    slots = [[f"{prose(n + side, 25)} {prose(-n, 4)}" for side in (100, 200)] for n in range(1, 41)]
+    return [(n, " ".join(map(dice.choice, slots))) for n in range(count)]
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """The odd texts, a very long one, a repeated row, a shared id and rows without an id."""
     rows = [*enumerate(ODD_TEXTS), (-(2**62), prose(1, 30_000))]

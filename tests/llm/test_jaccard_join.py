@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.building import ODD_TEXTS, documents, invented_words, prose
+from tests.llm.building import ODD_TEXTS, documents, invented_words, patchwork, prose
 from yieldloom.llm import jaccard_join, queries
 from yieldloom.llm.components import connected_components
 from yieldloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
@@ -98,19 +98,35 @@ def test_exactly_eighty_percent_links_and_unnameable_rows_stay_alone(spark):
     assert_rows(kept.select("doc_id"), [(1,), (3,), (4,), (5,), (None,), (0,), (0,)])
 
 
-def test_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    dice = random.Random(4)
-    original = invented_words(dice, 200)
-    rows = [
-        (n, " ".join([*original[: n % 200], f"own{n}", *original[n % 200 :]])) for n in range(3_000)
-    ]
-    verify, compared = JaccardJoin._verify, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of candidates whose overlaps get counted."""
+    verify, counts = JaccardJoin._verify, []
 
     def counting(join, candidates):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return verify(join, candidates)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_long_texts_that_share_passages_are_not_all_compared(spark, compared):
+    rows = patchwork(300)
+    rows += [(1000 + n, f"{text} {prose(n, 100)}") for n, text in rows[:10]]
+    rows += [(2000 + n, " ".join(text.split()[:1000])) for n, text in rows[:10]]
+    links, components = every_pair(rows, 5, 80)
+    assert len(links) >= 20
+    assert_rows(JaccardJoin(documents(spark, rows)).components(), components)
+    assert sum(compared) < 30 * len(rows)
+
+
+def test_large_group_of_near_copies_takes_few_comparisons(spark, compared):
+    dice = random.Random(4)
+    original = invented_words(dice, 200)
+    rows = [
+        (n, " ".join([*original[: n % 200], f"own{n}", *original[n % 200 :]])) for n in range(3_000)
+    ]
     components = JaccardJoin(documents(spark, rows), slice_ngrams=10_000).components()
     assert_rows(components.groupBy("component_id").count(), [(0, 3_000)])
     assert sum(compared) < 10 * len(rows)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.building import documents, invented_words
 from yieldloom.llm.columns import id_and_text
-from yieldloom.llm.ngram_slices import Slicing, unpack
+from yieldloom.llm.ngram_slices import Slicing, deal, unpack
 from yieldloom.llm.shingles import shingle_sets
 
 NONE_HOT = np.empty(0, np.uint64)
@@ -39,7 +39,7 @@ def test_every_ngram_arrives_once_in_its_own_slice(spark, fan_out, most_rows):
     ngrams, bounds = shingle_sets(pa.array(texts))
     hot, _ = shingle_sets(pa.array([common]))
     docs = id_and_text(documents(spark, list(enumerate(texts)))).repartition(16, "doc_id")
-    dealt = Slicing(50, hot, fan_out).deal(docs, 5)
+    dealt = deal(docs, 5, Slicing(50, hot, fan_out))
     found = dealt.applyInArrow(listed, "doc_id long, ngram long, slice long, rows long").toPandas()
 
     holders = np.arange(len(texts)).repeat(np.diff(bounds))

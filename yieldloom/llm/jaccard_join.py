@@ -5,8 +5,8 @@ overlap of a pair is counted in each fragment separately, and the counts are sum
 
 Only pairs that can reach the threshold are counted. Such a pair's first common n-gram lies early in
 both sets, and leaves both enough n-grams for the overlap they need: the prefix and position filters
-of Xiao et al. (2008). Nor can it differ in many bits of the sets' parity bitmaps (Sandes et al.,
-2020). Documents with equal sets take part once.
+of Xiao et al. (2008). Nor can it differ in many bits of the sets' parity bitmaps. Documents with
+equal sets take part once.
 
 A crowded n-gram or group of copies is reduced before it is shuffled. Its summary is stored and then
 joined back, because adaptive execution can split a hot key only in a join of two plain tables.
@@ -18,24 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate
+from yieldloom.llm.bitmap_filter import parity_bitmaps, plausible_pairs
 from yieldloom.llm.components import connected_components
-from yieldloom.llm.ngram_order import HASH_BITS, order_ngrams
+from yieldloom.llm.fragments import summed_overlaps
+from yieldloom.llm.ngram_order import OWN_BITS, order_ngrams
 from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
 
-# A fragment is a quarter of the hashes of one frequency class.
-_FRAGMENT_SHIFT = HASH_BITS - 2
 _TILE_SETS = 1024
-_BITMAP = [f"bits_{word}" for word in range(8)]
 
 
 class JaccardJoin:
     """Links the documents whose sets of ``words``-word shingles are ``percent`` % alike or more.
 
     A text that is null or has no words links with nothing. Repeated rows count once. A row whose id
-    is null, or is also that of another set, cannot be named in a link and stays alone. Other
-    columns are ignored. A task counts about ``slice_ngrams`` n-grams at a time, and a shuffle
-    splits a batch of them at most ``fan_out`` ways; neither changes a result.
+    is null, or is also that of another set, cannot be named in a link and stays alone. A very long
+    text is compared whole. Other columns are ignored, and no documents give no rows.
+
+    A task counts about ``slice_ngrams`` n-grams at a time, and a shuffle splits a batch of them at
+    most ``fan_out`` ways; neither changes a result.
     """
 
     def __init__(
@@ -46,21 +47,15 @@ class JaccardJoin:
         slice_ngrams: int = 1_500_000,
         fan_out: int = 4096,
     ):
-        self._percent = percent
+        self._percent, self._slice_ngrams = percent, slice_ngrams
         self.membership, shared = order_ngrams(docs, words, slice_ngrams, fan_out)
         distinct = self.membership.where("doc_id = set_id").select("doc_id", "n_shingles")
-        parities = (
-            f"bit_xor(IF(rank div 64 % {len(_BITMAP)} = {word}, shiftleft(1L, int(rank % 64)), 0)) "
-            f"AS {name}"
-            for word, name in enumerate(_BITMAP)
-        )
         self._sets = stage(
             aggregate(
                 shared.join(distinct, "doc_id"),
                 ["doc_id", "n_shingles"],
                 "sort_array(collect_list(rank)) AS ranks",
                 "count(*) AS shared",
-                *parities,
             ).where(f"100 * shared >= {percent} * n_shingles")
         )
 
@@ -96,7 +91,8 @@ class JaccardJoin:
         """The n-grams that can be the first that a set has in common with a linked one.
 
         ``reach`` is the size of the largest set that the n-grams from there on suffice for. The
-        ``leader`` of an n-gram is the set whose reach exceeds its own size most.
+        ``leader`` of an n-gram is the set whose reach exceeds its own size most. Of n-grams that
+        the same documents hold, the first stands for all.
         """
         percent = self._percent
         prefixes = self._sets.selectExpr(
@@ -104,9 +100,10 @@ class JaccardJoin:
             "n_shingles",
             "shared",
             f"slice(ranks, 1, shared + 1 - ({percent} * n_shingles + 99) div 100) AS prefix",
-        )
-        postings = prefixes.selectExpr("*", "posexplode(prefix) AS (position, rank)").selectExpr(
-            "rank",
+        ).selectExpr("*", "posexplode(prefix) AS (position, rank)")
+        opens = f"position = 0 OR shiftright(rank ^ prefix[position - 1], {OWN_BITS}) != 0"
+        postings = prefixes.where(opens).selectExpr(
+            f"shiftright(rank, {OWN_BITS}) AS rank",
             "doc_id",
             "n_shingles",
             f"{100 + percent}L * (shared - position) div {percent} - n_shingles AS reach",
@@ -137,23 +134,28 @@ class JaccardJoin:
         One set of such a pair is outside its leader's component, so only those sets look for
         partners.
         """
-        labels = labelled_sets.select("doc_id", "component_id", "shared", *_BITMAP)
-        postings = stage(self._postings.join(labels, "doc_id"))
+        postings = stage(self._postings.join(labelled_sets["doc_id", "component_id"], "doc_id"))
         leaders = postings.where("doc_id = leader.doc_id").select("rank", "component_id")
-        outsiders = postings.join(leaders, leaders.columns, "left_anti")
-        seekers = outsiders.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-        members = postings.withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
-        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
-        most_overlap = F.expr(f"(a.shared + b.shared - ({differing})) div 2")
-        least_union = F.col("a.n_shingles") + F.col("b.n_shingles") - most_overlap
-        return (
-            seekers.alias("a")
-            .join(members.alias("b"), ["rank", "tile"])
-            .where("a.component_id != b.component_id")
-            .where("a.reach >= b.n_shingles AND b.reach >= a.n_shingles")
-            .where(100 * most_overlap >= self._percent * least_union)
-            .select("a.doc_id", "b.doc_id")
-        )
+        outsiders = stage_narrow(postings.join(leaders, leaders.columns, "left_anti"))
+        contested = aggregate(outsiders, ["rank"], f"count(*) div {_TILE_SETS} + 1 AS seeker_tiles")
+
+        def placed(side: DataFrame, seeks: bool) -> DataFrame:
+            own, other = ("seeker_tiles", "tiles") if seeks else ("tiles", "seeker_tiles")
+            return (
+                side.join(contested, "rank")
+                .withColumn(own, F.pmod(F.xxhash64("doc_id"), own))
+                .withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+                .selectExpr(
+                    "xxhash64(rank, seeker_tiles, tiles) AS bucket",
+                    "doc_id",
+                    "reach",
+                    f"{seeks} AS seeks",
+                )
+            )
+
+        entries = stage(placed(outsiders, seeks=True).union(placed(postings, seeks=False)))
+        bitmap = F.arrow_udf(parity_bitmaps, "binary")("ranks")
+        return plausible_pairs(entries, labelled_sets.withColumn("bitmap", bitmap), self._percent)
 
     def _linked(self, candidates: DataFrame) -> DataFrame:
         return stage_narrow(self._verify(candidates).select("first", "second"))
@@ -162,35 +164,20 @@ class JaccardJoin:
         """The pairs of ids whose partial overlaps add up to a link."""
         ends = ["least(a, b) AS first", "greatest(a, b) AS second"]
         pairs = stage_narrow(candidates.toDF("a", "b").selectExpr(*ends).distinct())
-        sets = self._sets.select("doc_id", "n_shingles", "ranks")
-        firsts = sets.toDF("first", "first_size", "first_ranks")
-        seconds = sets.toDF("second", "second_size", "second_ranks")
-        firsts = firsts.join(pairs.select("first").distinct(), "first", "left_semi")
-        in_fragments = _segments(firsts, "first_ranks").join(
-            _segments(seconds.join(pairs, "second"), "second_ranks"), ["first", "fragment"]
-        )
-        return (
-            aggregate(
-                in_fragments,
-                ["first", "second", "first_size + second_size AS sizes"],
-                "sum(size(array_intersect(first_ranks, second_ranks))) AS overlap",
-            )
-            .selectExpr("first", "second", "overlap", "sizes - overlap AS union")
-            .where(100 * F.col("overlap") >= self._percent * F.col("union"))
-        )
+        overlaps = summed_overlaps(pairs, self._sets, self._slice_ngrams)
+        return overlaps.where(100 * F.col("overlap") >= self._percent * F.col("union"))
 
 
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each of the ``components``, that of its smallest id."""
+    """One whole row of ``docs`` for each of the ``components``, that of its smallest id.
+
+    Only rows that share their id are compared by text, to keep one of each repeated row.
+    """
     others = stage(components.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
-
-
-def _segments(sets: DataFrame, ranks: str) -> DataFrame:
-    """Each row once per ``fragment`` that its ``ranks`` reach, with those in that fragment."""
-    fragment_of = f"shiftright(rank, {_FRAGMENT_SHIFT})"
-    fragments = f"array_distinct(transform({ranks}, rank -> {fragment_of}))"
-    return sets.selectExpr("*", f"explode({fragments}) AS fragment").withColumn(
-        ranks, F.expr(f"filter({ranks}, rank -> {fragment_of} = fragment)")
-    )
+    shared = stage(aggregate(docs, ["doc_id"], "count(*) AS rows").where("rows > 1"))
+    if shared.isEmpty():
+        return kept
+    in_doubt = docs["doc_id"].eqNullSafe(shared["doc_id"])
+    once = kept.join(shared, in_doubt, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(shared, in_doubt, "left_anti").union(once)

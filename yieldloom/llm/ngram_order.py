@@ -2,8 +2,8 @@
 
 N-grams are counted over the whole corpus in slices of the hash space. Most occur in one document
 only; they come first in the order, can be in no overlap, and are dropped where they are counted.
-Any other n-gram becomes a ``rank``: the bit length of its document frequency, then the top of its
-hash.
+Any other n-gram becomes a ``rank``: the bit length of its document frequency, a hash of the
+documents that hold it, and then its own hash. So the n-grams of a shared passage lie side by side.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, shuffle_partitions
-from yieldloom.llm.arrays import as_lists, owners, run_bounds, text_chunks
+from yieldloom.llm.arrays import as_lists, bounds_of, ranges, run_bounds, text_chunks
 from yieldloom.llm.columns import id_and_text
-from yieldloom.llm.ngram_slices import Slicing, unpack
+from yieldloom.llm.ngram_slices import Slicing, deal, unpack
 from yieldloom.llm.shingles import mix, shingle_sets
 from yieldloom.llm.staging import stage_narrow
 from yieldloom.sources.scratch import stage
 
 HASH_BITS = 57
+# The low bits of a rank, which tell apart the n-grams that the same documents hold.
+OWN_BITS = 25
 _HOT_CLASS = 63
 _SAMPLE_ONE_IN = 1024
 _MAX_HOT_NGRAMS = 1_000_000
@@ -56,7 +58,7 @@ def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int, fan_out: int) -
     slices = tasks * (total // (slice_ngrams * tasks) + 1)
     hot = _hot_ngrams(profiles, min(slice_ngrams, total // slices) // 4)
     slicing = Slicing(slices, hot, fan_out)
-    shared = slicing.deal(texts.where("doc_id IS NOT NULL"), words).applyInArrow(
+    shared = deal(texts.where("doc_id IS NOT NULL"), words, slicing).applyInArrow(
         lambda dealt: _rank_shared(dealt, slicing), "doc_id long, rank long"
     )
     return OrderedSets(_equal_sets(profiles.drop("sampled")), shared)
@@ -111,10 +113,14 @@ def _rank_shared(dealt: pa.Table, slicing: Slicing) -> pa.Table:
     ngrams = ngrams[order]
     runs = run_bounds(ngrams)
     _, bit_length = np.frexp(np.diff(runs))
-    classes = np.where(slicing.is_hot(ngrams[runs[:-1]]), _HOT_CLASS, bit_length)[owners(runs)]
+    classes = np.where(slicing.is_hot(ngrams[runs[:-1]]), _HOT_CLASS, bit_length)
 
     shared = np.flatnonzero(classes > 1)
-    shared = shared[np.argsort(holders[order[shared]])]
-    holders = holders[order[shared]]
-    ranks = classes[shared].astype(np.uint64) << HASH_BITS | ngrams[shared] >> 64 - HASH_BITS
-    return pa.table({"doc_id": holders, "rank": ranks.view(np.int64)})
+    classes, ngrams, counts = classes[shared], ngrams[runs[shared]], np.diff(runs)[shared]
+    holders = holders[order[ranges(runs[shared], counts)]]
+    company = np.add.reduceat(mix(mix(mix(~holders.view(np.uint64)))), bounds_of(counts)[:-1])
+    # A slice sees only some holders of a hot n-gram, which therefore keeps company with none.
+    company = np.where(classes == _HOT_CLASS, mix(ngrams), company) >> 64 - HASH_BITS + OWN_BITS
+    ranks = classes.astype(np.uint64) << HASH_BITS | company << OWN_BITS | ngrams >> 64 - OWN_BITS
+    order = np.argsort(holders)
+    return pa.table({"doc_id": holders[order], "rank": ranks.view(np.int64).repeat(counts)[order]})

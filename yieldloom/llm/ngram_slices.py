@@ -48,33 +48,16 @@ class Slicing:
         ways = min(self.fan_out, math.ceil(self.slices ** (1 / shuffles)))
         return [ways**left for left in reversed(range(shuffles))]
 
-    def deal(self, texts: DataFrame, words: int) -> GroupedData:
-        """The ``words``-word shingles of ``texts`` by ``slice``, in rows for :func:`unpack`."""
-        widest, *narrower = self.spans()
-        # A route must not depend on the order of rows, which may differ when a lost task is rerun.
-        rows = texts.withColumn("sender", F.spark_partition_id()).mapInArrow(
-            partial(self._shingle, words, widest), _ROW_SCHEMA
-        )
-        for span in narrower:
-            rows = self._relay(rows, span)
-        return _by_slice(rows)
-
-    def _shingle(
+    def shingle(
         self, words: int, span: int, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """The texts' ``words``-word shingles, packed for the first shuffle."""
         for chunk in text_chunks(batches):
             ngrams, bounds = shingle_sets(chunk["text"], words)
             holders = chunk["doc_id"].to_numpy().repeat(np.diff(bounds))
-            yield self._pack(ngrams, holders, chunk["sender"][0].as_py(), span)
-
-    def _relay(self, rows: DataFrame, span: int) -> DataFrame:
-        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield self._pack(*unpack(pa.table(batch)), batch["slice"][0].as_py(), span)
+            yield self.pack(ngrams, holders, chunk["sender"][0].as_py(), span)
 
-        return _by_slice(rows).applyInArrow(repack, _ROW_SCHEMA)
-
-    def _pack(
+    def pack(
         self, ngrams: np.ndarray, holders: np.ndarray, sender: int, span: int
     ) -> pa.RecordBatch:
         """One row for each span that has n-grams. Senders take turns with a span's slices."""
@@ -94,12 +77,32 @@ class Slicing:
         )
 
 
+def deal(texts: DataFrame, words: int, slicing: Slicing) -> GroupedData:
+    """The ``words``-word shingles of ``texts`` by ``slice``, in rows for :func:`unpack`."""
+    widest, *narrower = slicing.spans()
+    # A route must not depend on the order of rows, which may differ when a lost task is rerun.
+    rows = texts.withColumn("sender", F.spark_partition_id()).mapInArrow(
+        partial(slicing.shingle, words, widest), _ROW_SCHEMA
+    )
+    for span in narrower:
+        rows = _relay(rows, slicing, span)
+    return _by_slice(rows)
+
+
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams in ``rows``, and the id of each one's document."""
     ngrams, bounds = from_binaries(rows["ngrams"].combine_chunks(), "=u8")
     return ngrams, np.concatenate([*map(_unpack_ids, rows["holders"].to_pylist(), np.diff(bounds))])
 
 
+def _relay(rows: DataFrame, slicing: Slicing, span: int) -> DataFrame:
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield slicing.pack(*unpack(pa.table(batch)), batch["slice"][0].as_py(), span)
+
+    return _by_slice(rows).applyInArrow(repack, _ROW_SCHEMA)
+
+
 def _by_slice(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), "slice").groupBy("slice")
 

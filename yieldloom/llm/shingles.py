@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from yieldloom.llm.arrays import bounds_of, owners, ranges, text_chunks
+from yieldloom.llm.arrays import bounds_of, owners, ranges
 from yieldloom.llm.words import BLANK_BYTES, split_words
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -46,12 +46,3 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     first[1:-1] = shingles[1:] != shingles[:-1]
     first[bounds] = True
     return shingles[first[:-1]], bounds_of(first[:-1])[bounds]
-
-
-def smallest_shingles(texts: pa.Array) -> pa.Array:
-    """Each text's smallest shingle, which its near copies mostly share; 0 without words."""
-    found = []
-    for chunk in text_chunks([pa.record_batch({"text": texts})]):
-        shingles, bounds = shingle_sets(chunk["text"])
-        found.append(np.append(shingles.view(np.int64), 0)[bounds[:-1]] * (np.diff(bounds) > 0))
-    return pa.array(np.concatenate(found))
