@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.llm.building import invented_words
 from yieldloom.llm import queries
-from yieldloom.llm.url_filter import Rule, UrlModel, filter_urls, lexical_features, train_url_model
+from yieldloom.llm.url_filter import (
+    Rule,
+    UrlModel,
+    filter_urls,
+    label_by_host,
+    lexical_features,
+    train_url_model,
+)
 
 
 def pages(spark, urls):
@@ -53,7 +61,7 @@ def test_no_rules_allow_and_tied_rules_block(spark, rules, verdict):
 def test_features_of_a_worked_url(spark):
     url = spark.sql("SELECT 'h://a.a1/b/c?x=%&y#-&' AS url, 'a.a1' AS host, '/b/c' AS path")
     features = url.select(*lexical_features().values()).first()
-    assert features == pytest.approx([21, 4, 4, 5, 2, 2, 0.25, 0, 1.5, 1.5, 2, 1, 1])
+    assert features == pytest.approx([21, 4, 4, 5, 2, 2, 0.25, 0, 1.5, 1.5, 2, 0, 1, 1])
 
 
 def test_trees_tell_unseen_spam_from_unseen_sites(spark):
@@ -74,6 +82,26 @@ def test_trees_tell_unseen_spam_from_unseen_sites(spark):
     assert all(0 <= row.block_score <= 1 for row in verdicts)
     assert sum((row.verdict == "block") == row.page_id % 2 for row in verdicts[:300]) >= 290
 
+    given = pages(spark, unseen[:1]).withColumns(dict.fromkeys(["fold", "probability"], F.lit(0)))
+    assert_rows(model.score(given).drop("block_score"), given.collect())
+
+
+def test_hosts_are_labelled_by_whole_words(spark):
+    urls = ["x://best-CASINO24.com/", "x://alphabets.com/casino", None]
+    labels = label_by_host(pages(spark, urls), queries.SPAM_WORDS).collect()
+    assert [row.blocked for row in labels] == [True, False, False]
+
+
+def test_held_out_hosts_of_the_large_sample_are_told_apart(spark, data_dir):
+    sample = queries.read_table(spark, str(Path(data_dir).with_name("sf0.1")), "pages")
+    labels = label_by_host(sample, queries.SPAM_WORDS)
+    held_out = F.crc32(F.split("url", "/")[2]) % 3 == 0
+    model = train_url_model(labels.where(~held_out))
+    unseen = labels.where(held_out).withColumnRenamed("blocked", "page_id")
+    by_label = filter_urls(unseen, [], model).groupBy("page_id")
+    shares = dict(by_label.agg(F.avg((F.col("verdict") == "block").cast("int"))).collect())
+    assert shares[True] >= 0.9 and shares[False] <= 0.01
+
 
 def test_sample_pages_follow_the_rules(spark, data_dir, corpus):
     urls = dict(corpus.sql("SELECT page_id, url FROM pages").fetchall())
@@ -85,9 +113,10 @@ def test_sample_pages_follow_the_rules(spark, data_dir, corpus):
         )[0].partition("/")
         assert (row.host, row.path) == (host.lower(), slash + path)
         fitting = {
-            rule.host + rule.path: [rule.verdict]
+            rule.host + rule.path: rule.verdict
             for rule in queries.URL_RULES
             if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
         }
         assert row.rule == max(fitting, key=len, default=None)
-        assert row.verdict in fitting.get(row.rule, ["allow", "block"])
+        spam = set(re.findall("[a-z]+", row.host)) & set(queries.SPAM_WORDS)
+        assert row.verdict == fitting.get(row.rule, "block" if spam else "allow")

@@ -20,7 +20,7 @@ from yieldloom.llm.token_counts import count_tokens
 from yieldloom.llm.token_files import read_token_files, write_token_files
 from yieldloom.llm.tokenizing import tokenizer_file
 from yieldloom.llm.toxicity import ToxicityModel, train_toxicity
-from yieldloom.llm.url_filter import Rule, filter_urls
+from yieldloom.llm.url_filter import Rule, filter_urls, label_by_host, train_url_model
 from yieldloom.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -36,6 +36,8 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+# Words that mark a host as a gambling, adult, pharmacy, advertising or spam site.
+SPAM_WORDS = "casino bets poker adult porn xxx pills viagra ads tracker spam".split()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,8 +112,9 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by a rule or by trees that have learnt from the rules."""
-    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page is allowed, by a rule or by trees that have learnt from spam hosts."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, train_url_model(label_by_host(pages, SPAM_WORDS)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

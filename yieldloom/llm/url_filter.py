@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by rule where one fits, and by gradient-boosted trees elsewhere."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -20,8 +20,11 @@ _SUFFIXES = {
     "domain": ("host", r"(?:^|\.)([^.]*\.[^.]*)\z"),
     "extension": ("path", r"\.([^./]*)\z"),
 }
-# The statistics of a rarer suffix would hand the trees the labels of its few examples.
-_MIN_SUFFIX_EXAMPLES = 20
+# An example sees the suffix statistics of the other folds of hosts only, never its own label.
+# A URL to be scored is in none of the folds.
+_FOLDS = 5
+# A suffix's share of blocked examples is smoothed by this many examples at the overall share.
+_PRIOR_EXAMPLES = 10
 _EXAMPLES_PER_TASK = 25_000
 
 
@@ -43,7 +46,8 @@ def filter_urls(
     ``model``, one is learnt from the URLs that the rules decide.
 
     A URL that is null or has no ``://`` has an empty host and path, and is left to the model.
-    Repeated rows get the same verdict. Columns other than ``page_id`` and ``url`` are ignored.
+    A very long one is measured whole. Repeated rows get the same verdict, and no pages give no
+    rows. Columns other than ``page_id`` and ``url`` are ignored.
     """
     ruled = _located(pages.select("page_id", "url")).withColumn("fit", _longest_fit(rules))
     if model is None:
@@ -59,6 +63,17 @@ def filter_urls(
     )
 
 
+def label_by_host(urls: DataFrame, words: Collection[str]) -> DataFrame:
+    """Each ``url``, ``blocked`` if one of the lower-case ``words`` stands in its host's name.
+
+    A keyword list gives labels where nobody has judged pages. Trees learnt from them go by how such
+    URLs are built, and so also catch hosts that use none of the words.
+    """
+    listed = F.lit(list(words)).cast("array<string>")
+    blocked = F.arrays_overlap(F.split("host", "[^a-z]+"), listed)
+    return _located(urls.select("url")).select("url", blocked.alias("blocked"))
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Trees with their suffix statistics. Examples of one class give no trees, only ``prior``."""
@@ -68,11 +83,17 @@ class UrlModel:
     trees: GBTClassificationModel | None
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """Add ``block_score``, from 0 to 1, to rows with ``url``, ``host`` and ``path``."""
+        """Add ``block_score``, from 0 to 1, to rows with ``url``, ``host`` and ``path``.
+
+        A column of that name is replaced; all others pass through, whatever their names.
+        """
         if self.trees is None:
             return urls.withColumn("block_score", F.lit(self.prior))
-        scored = self.trees.transform(_with_features(urls, self.suffixes, self.prior))
-        return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
+        given = F.struct("*").alias("given")
+        rows = urls.drop("block_score").select("url", "host", "path", given)
+        rows = _with_features(rows.withColumn("fold", F.lit(_FOLDS)), self.suffixes, self.prior)
+        scored = self.trees.transform(rows)
+        return scored.select("given.*", vector_to_array("probability")[1].alias("block_score"))
 
 
 def train_url_model(
@@ -84,16 +105,19 @@ def train_url_model(
     suffix statistics, which are broadcast.
     """
     known = labelled.where("blocked IS NOT NULL").selectExpr("url", "double(blocked) AS label")
-    examples = stage(_located(hashed_sample(known.distinct(), max_examples)))
+    drawn = _located(hashed_sample(known.distinct(), max_examples))
+    examples = stage(drawn.withColumn("fold", F.pmod(F.hash("host"), F.lit(_FOLDS))))
     count, prior = examples.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
     if prior in (0, 1):
         return UrlModel(prior, {}, None)
 
+    seen_from = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(_FOLDS)), F.col("fold")))
+    blocked = (F.sum("label") + _PRIOR_EXAMPLES * prior) / (F.count("*") + _PRIOR_EXAMPLES)
     suffixes = {
         name: stage(
-            examples.groupBy(_suffix(name))
-            .agg(F.avg("label").alias(f"{name}_blocked"), F.count("*").alias(f"{name}_examples"))
-            .where(F.col(f"{name}_examples") >= _MIN_SUFFIX_EXAMPLES)
+            examples.withColumn("fold", seen_from)
+            .groupBy(_suffix(name), "fold")
+            .agg(blocked.alias(f"{name}_blocked"), F.count("*").alias(f"{name}_examples"))
         )
         for name in _SUFFIXES
     }
@@ -124,6 +148,7 @@ def lexical_features() -> dict[str, Column]:
         "host_entropy": _entropy(F.col("host")),
         "path_entropy": _entropy(F.col("path")),
         "parameters": F.regexp_count(query, F.lit("[^&]+")),
+        "host_hyphens": occurrences("host", "-"),
         "hyphens": occurrences("url", "-"),
         "escapes": occurrences("url", "%"),
     }
@@ -167,7 +192,7 @@ def _suffix(name: str) -> Column:
 def _with_features(urls: DataFrame, suffixes: Mapping[str, DataFrame], prior: float) -> DataFrame:
     features = list(lexical_features().values())
     for name, statistics in suffixes.items():
-        urls = urls.select("*", _suffix(name)).join(F.broadcast(statistics), name, "left")
+        urls = urls.select("*", _suffix(name)).join(F.broadcast(statistics), [name, "fold"], "left")
         features.append(F.coalesce(f"{name}_blocked", F.lit(prior)))
         features.append(F.coalesce(f"{name}_examples", F.lit(0)))
     return urls.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
