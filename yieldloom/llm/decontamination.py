@@ -4,14 +4,15 @@ Each task indexes its documents shard by shard and searches all test phrases in
 text is shuffled and the work does not depend on how often a phrase is copied.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +41,22 @@ def find_contamination(
     ``text``), or all its words if it has fewer. ``spans`` are the merged occurrences, each with the
     ``word`` and ``byte`` of its ``start`` and ``end``. ``items`` are sorted as strings.
 
-    The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with one pass
-    over the documents for each.
+    The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item. Each shard is
+    indexed once; for more than one block, the indexes are stored and every block is run past them.
 
-    A null text has no words, and a null ``item_id`` is the empty string. There is one row per
-    distinct pair of id and text, null ids included. Other columns are ignored.
+    A null text has no words, a very long one is searched whole, and a null ``item_id`` is the empty
+    string. There is one row per distinct pair of id and text, null ids included. An empty benchmark
+    hits nothing, and no documents give no rows. Other columns are ignored.
     """
     docs = id_and_text(docs)
     docs = docs.select("doc_id", *identity(docs), "text")
-    passes = []
-    for block in _benchmark_blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        passes.append(stage(docs.mapInArrow(partial(_search_shards, shared, window), _HIT_SCHEMA)))
+    blocks, shards, passes = _benchmark_blocks(benchmark, block_bytes), _index_shards, []
+    if len(blocks) > 1:
+        docs, shards = stage(docs.mapInArrow(_store_shards, "shard binary")), _load_shards
+    for block in blocks:
+        shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
+        search = partial(_search_shards, shards, shared, window)
+        passes.append(stage(docs.mapInArrow(search, _HIT_SCHEMA)))
         shared.unpersist()
 
     gathered = aggregate(
@@ -116,15 +121,42 @@ def _merge_sorted_edges(edges: Column) -> Column:
     )
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.selectExpr(
         "coalesce(CAST(item_id AS STRING), '') AS item", "coalesce(text, '') AS text"
     ).withColumn("bytes", F.octet_length("item") + F.octet_length("text") + 8)
     placed = stage(running_totals(items.distinct(), [], ["item", "text"], ["bytes"]))
     last_start = placed.selectExpr("coalesce(max(bytes_before), 0)").first()[0]
-    for start in range(0, last_start + 1, block_bytes):
-        block = placed.where(F.col("bytes_before").between(start, start + block_bytes - 1))
-        yield block.select("item", "text").toArrow()
+    return [
+        placed.where(F.col("bytes_before").between(start, start + block_bytes - 1))["item", "text"]
+        for start in range(0, last_start + 1, block_bytes)
+    ]
+
+
+class _Shard(NamedTuple):
+    rows: pa.RecordBatch
+    words: Words
+    index: FmIndex
+
+
+def _index_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
+    """Each document ends with a symbol of its own, so no match or comparison runs past it."""
+    for rows in text_chunks(batches):
+        words = split_words(rows["text"], NON_ALPHANUMERIC_BYTES)
+        symbols = np.insert(words.codes + len(rows), words.bounds[1:], np.arange(len(rows)))
+        yield _Shard(rows, words, FmIndex(symbols))
+
+
+def _store_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, words, index in _index_shards(batches):
+        # A slice would bring its whole batch along, and the index has taken the codes' place.
+        lean = _Shard(rows.take(np.arange(len(rows))), words._replace(codes=None), index)
+        yield pa.record_batch({"shard": [cloudpickle.dumps(lean)]})
+
+
+def _load_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
+    for batch in batches:
+        yield from (cloudpickle.loads(stored.as_buffer()) for stored in batch["shard"])
 
 
 class _Phrases:
@@ -141,12 +173,11 @@ class _Phrases:
 
 
 def _search_shards(
-    block: Broadcast, window: int, batches: Iterable[pa.RecordBatch]
+    shards: Callable, block: Broadcast, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     phrases = _Phrases(block.value, window)
-    for shard in text_chunks(batches):
-        words = split_words(shard["text"], NON_ALPHANUMERIC_BYTES)
-        occurrences, quoted = _search(words, phrases)
+    for shard, words, index in shards(batches):
+        occurrences, quoted = _search(words, index, phrases)
         starts, ends = _merged_spans(shard["text"], words, occurrences)
         pairs = occurrences[["row", "phrase"]].drop_duplicates().merge(quoted)
         pairs = pairs[["row", "item"]].drop_duplicates().sort_values("row")
@@ -160,12 +191,9 @@ def _search_shards(
         )
 
 
-def _search(words: Words, phrases: _Phrases) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _search(words: Words, index: FmIndex, phrases: _Phrases) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Every occurrence of each distinct phrase in a shard, and the items that have that phrase."""
-    # Each document ends with a symbol of its own, so no match or suffix comparison runs past it.
     documents = len(words.bounds) - 1
-    index = FmIndex(np.insert(words.codes + documents, words.bounds[1:], np.arange(documents)))
-
     in_shard = pc.index_in(phrases.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()
     codes = in_shard[phrases.words.codes]
     absent = bounds_of(codes < 0)
