@@ -1,11 +1,18 @@
 """Folding chat events and rendering them. All turns here are made up for the tests."""
 
-from itertools import product
+import hashlib
+from itertools import groupby, product
 
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plan_of
-from yieldloom.llm.chat import fold_events, format_chats, masked_texts, parse_turns
+from yieldloom.llm.chat import (
+    conversation_digests,
+    fold_events,
+    format_chats,
+    masked_texts,
+    parse_turns,
+)
 
 EVENT = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 
@@ -78,3 +85,17 @@ def test_messages_that_share_a_turn_are_ordered_by_role_and_text(spark):
 
 def test_empty_log_gives_no_rows(spark):
     assert format_chats(log(spark, [])).collect() == []
+
+
+def test_digests_read_back_equal_those_of_the_given_turns(spark, corpus):
+    given = sorted(corpus.sql("SELECT conv_id, turn, role, text FROM conversations").fetchall())
+    events = log(spark, [(conv, turn, 0, 0, "message", *said) for conv, turn, *said in given])
+    expected = []
+    for conv, rows in groupby(given, lambda row: row[0]):
+        turns = [(role, text) for _, _, role, text in rows]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv, len(turns), digests[0], len(loss), digests[1]))
+    found = conversation_digests(format_chats(events, turns_per_part=3))
+    assert_rows(found.drop("formatted_chars"), expected)

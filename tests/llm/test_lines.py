@@ -1,5 +1,7 @@
 """Line deduplication and the quality rules, which both count lines across documents."""
 
+from collections import defaultdict
+
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.building import CLASHING, ODD_TEXTS, documents, odd_rows, prose
 from yieldloom.llm import queries
@@ -102,3 +104,32 @@ def test_boilerplate_is_counted_per_host_and_depletes_documents(spark):
     assert {
         (row.doc_id, row.depleted) for row in verdicts if not row.kept
     } == {(20, True), (None, False)}
+
+
+def test_sample_lines_match_a_plain_loop(spark, data_dir, sample_rows):
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    holders = defaultdict(set)
+    for doc_id, text in sample_rows:
+        for line in text.split("\n"):
+            holders[key(line)].add(doc_id)
+
+    def kept(doc_id, line):
+        own = holders[key(line)]
+        return len(key(line)) < 40 or len(own) < 5 or doc_id == max(own)
+
+    expected = [
+        (doc_id, "\n".join(line for line in text.split("\n") if kept(doc_id, line)))
+        for doc_id, text in sample_rows
+    ]
+    docs = queries.read_table(spark, data_dir, "documents")
+    assert_rows(dedup_lines(docs).select("doc_id", "text"), expected)
+
+
+def test_count_replaces_its_namesake_and_a_textual_n_chars_passes_through(spark):
+    docs = documents(spark, [(n, FORTY) for n in range(5)]).selectExpr(
+        "doc_id", "text", "'many' AS n_chars", "score"
+    )
+    expected = [*((n, "", "many", 1) for n in range(4)), (4, FORTY, "many", 0)]
+    assert_rows(dedup_lines(docs, count_as="score"), expected)

@@ -100,3 +100,8 @@ def test_sample_documents_are_packed_whole_and_tightly(spark, data_dir, sample_r
             for *key, ids in pieces_of(sample_rows, library_ids, 4096)
         ],
     )
+
+
+def test_placing_again_replaces_the_old_places(spark):
+    placed = spark.sql("SELECT 1L doc_id, 0L start, 5L length, 'old' offset, 9 sequence_id")
+    assert_rows(place_pieces(placed).select("sequence_id", "offset"), [(0, 0)])

@@ -113,3 +113,36 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(
         loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
     )
+
+
+def conversation_digests(parts: DataFrame) -> DataFrame:
+    """Sizes and digests of each conversation's turns and loss text, read back from its ``parts``.
+
+    A digest needs its whole input, so here, unlike in formatting, a conversation must fit one row.
+    """
+    formatted = F.col("formatted")
+    read_back = parts.withColumn("turns", parse_turns(formatted)).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.expr(r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS whole"),
+        F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("chars"),
+    )
+    return (
+        read_back.groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum("chars").alias("formatted_chars"),
+            F.sort_array(F.collect_list(F.struct("part", "whole", "loss"))).alias("parts"),
+        )
+        .selectExpr(
+            "conv_id",
+            "n_turns",
+            "sha2(array_join(parts.whole, ''), 256) AS turns_sha256",
+            "loss_chars",
+            "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+            "formatted_chars",
+        )
+    )

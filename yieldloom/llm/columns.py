@@ -30,11 +30,13 @@ def same_document(docs: DataFrame, findings: DataFrame) -> list[Column]:
 
 
 def with_text(docs: DataFrame, changed: Column, text: Column) -> list[Column]:
-    """The columns of ``docs``, with a new ``text`` and ``n_chars`` in the ``changed`` rows."""
+    """The columns of ``docs``, with a new ``text`` and integer ``n_chars`` where ``changed``."""
     columns = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
-    for name, value in (("text", text), ("n_chars", F.length(text))):
-        if name in columns:
-            columns[name] = F.when(changed, value).otherwise(columns[name]).alias(name)
+    new = {"text": text}
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        new["n_chars"] = F.length(text)
+    for name, value in new.items():
+        columns[name] = F.when(changed, value).otherwise(columns[name]).alias(name)
     return list(columns.values())
 
 

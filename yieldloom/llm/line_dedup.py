@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.llm.columns import IDENTITY, ascii_lower, same_document, with_text
+from yieldloom.llm.columns import BLANKS, IDENTITY, ascii_lower, same_document, with_text
 from yieldloom.llm.lines import (
     SALTED_LINE,
     explode_lines,
@@ -15,24 +15,33 @@ from yieldloom.sources.scratch import stage, staged
 
 
 def dedup_lines(
-    docs: DataFrame, min_chars: int = 40, min_documents: int = 5, count_as: str | None = None
+    docs: DataFrame,
+    min_chars: int = 40,
+    min_documents: int = 5,
+    count_as: str | None = None,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents share.
 
     Lines are compared stripped of blanks and with A-Z lower-cased; those shorter than ``min_chars``
     code points always stay. The largest ``doc_id`` that holds a shared line keeps all its copies.
-    ``n_chars``, if present, follows the text, and ``count_as`` names a new column for the number
-    of dropped lines. All other columns pass through, whatever their names.
+    An integer ``n_chars`` follows the text. ``count_as`` names a column for the number of dropped
+    lines, which replaces any of that name. All other columns pass through, whatever their names.
 
-    Every row comes back, with an empty text if it lost all its lines. A null text stays null. Rows
-    with one id count as one document, and so do all rows without an id, as the smallest id.
+    A row that loses all but blank lines comes back with those, unless ``drop_emptied``. A null or
+    blank text stays as it is, and a very long one is split whole. Rows with one id count as one
+    document, and so do all rows without an id, as the smallest id. No documents give no rows.
     """
     drops = _repeated_lines(docs, min_chars, min_documents)
     positions = drops["positions"]
-    columns = with_text(docs, positions.isNotNull(), without_lines(docs["text"], positions))
+    remaining = without_lines(docs["text"], positions)
+    columns = with_text(docs.drop(count_as) if count_as else docs, positions.isNotNull(), remaining)
     if count_as:
         columns.append(F.coalesce(F.array_size(positions), F.lit(0)).cast("long").alias(count_as))
-    return docs.join(drops, same_document(docs, drops), "left").select(*columns)
+    joined = docs.join(drops, same_document(docs, drops), "left")
+    if drop_emptied:
+        joined = joined.where(positions.isNull() | (F.btrim(remaining, F.lit(BLANKS)) != ""))
+    return joined.select(*columns)
 
 
 def _repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:

@@ -64,9 +64,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096, lane_rows: int = 256)
 
     Sequences are numbered from 0 and have no gaps. Pieces of one length are ranked in hashed lanes
     of about ``lane_rows``, so the commonest length spreads over many tasks, and the result does not
-    depend on partitioning.
+    depend on partitioning. Columns that already have one of the two names are replaced.
     """
-    pieces = stage(pieces)
+    pieces = stage(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     slots = np.array(list(_slots(plan_patterns(histogram, capacity))), np.int64)
     spark = pieces.sparkSession

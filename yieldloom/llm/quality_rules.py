@@ -52,7 +52,8 @@ def apply_quality_rules(
     ``depleted``. Lines are compared stripped, lower-cased and with all numbers alike.
 
     A null text is empty, and so fails. Rows without a ``host`` share one. Rows with one id, or with
-    none, count as one document towards a line's frequency. Other columns are ignored.
+    none, count as one document towards a line's frequency. A very long text is measured whole.
+    Other columns are ignored, and no documents give no rows.
     """
     docs = docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(host).alias("host")

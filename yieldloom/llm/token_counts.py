@@ -37,7 +37,8 @@ def count_tokens(
     rest of the vocabulary. The result does not depend on that number.
 
     A null text is empty and has no tokens. There is one row per distinct pair of id and text, null
-    ids included. Other columns are ignored.
+    ids included, and none for an empty table. A very long text is counted whole. Other columns are
+    ignored.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     texts = id_and_text(docs).selectExpr(

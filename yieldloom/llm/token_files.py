@@ -43,7 +43,8 @@ def write_token_files(
 
     Longer blocks compress better; shorter ones are coded faster. Every row is a document: null ids
     come first, and rows with one id follow each other by text. A null or empty text is just
-    ``end_id``. Other columns are ignored, and no documents give a folder that reads as empty.
+    ``end_id``, and a very long one fills several blocks. Other columns are ignored, and no
+    documents give a folder that reads as empty.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     (
