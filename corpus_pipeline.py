@@ -3,14 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given. A null or empty text passes every filter and is
 packed as the end id alone; rows that repeat leave with the other copies; no documents give no rows.
-
-Stages that run Python lower the session's Arrow batch size if it has none set, to save memory.
+A very long text is judged whole by every filter and packed in several pieces.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.llm.arrays import limit_batches
 from yieldloom.llm.decontamination import drop_contaminated, find_contamination
 from yieldloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from yieldloom.llm.line_dedup import dedup_lines
@@ -18,35 +18,31 @@ from yieldloom.llm.packing import pack_documents
 from yieldloom.llm.queries import END_ID, TOKENIZER, TOXIC_FROM, read_table, toxicity_model
 from yieldloom.llm.tokenizing import tokenizer_file
 from yieldloom.llm.toxicity import drop_toxic
-from yieldloom.sources.scratch import stage
+from yieldloom.sources.scratch import stage, staged
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
-    limit_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each long line that five documents share in only one of them."""
-    return dedup_lines(docs)
+    """Keep each long line that five documents share in one of them; drop those left blank."""
+    return dedup_lines(docs, drop_emptied=True)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies."""
-    limit_batches(spark)
     return drop_near_duplicates(docs, JaccardJoin(docs).components())
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark, as the text around a quote may answer it."""
-    limit_batches(spark)
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece, with its ``ids``, a place in a sequence of 4,096 tokens."""
-    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID).select(
         "doc_id",
         "start",
@@ -69,8 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to shared storage."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written to shared storage, and removed once the next one has been.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with ExitStack() as previous:
+        for _, apply in filters:
+            with ExitStack() as current:
+                docs = current.enter_context(staged(apply(spark, docs, sf_dir)))
+                previous.close()
+                previous.push(current.pop_all())
+        return stage(last(spark, docs, sf_dir))
