@@ -1,6 +1,9 @@
 """The pipeline on the sample corpus with planted cases, and every query on empty tables."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,12 +24,14 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir
     planted = {
         -1: f"{prose(1, 30)} you stupid worthless idiot, pathetic moron, loser scum",
         **{-n: f"{prose(n, 50)}\n{passage}" for n in range(10, 15)},
+        -15: f"{passage}\n ",
         -20: prose(20, 200),
         -21: prose(20, 200),
         -22: prose(20, 210),
         -30: f"{prose(30, 50)} {item} {prose(31, 50)}",
         -40: None,
         -41: "",
+        -42: prose(42, 60_000),
     }
     rows = [*planted.items(), (-41, ""), (None, prose(50, 20))]
     docs = queries.read_table(spark, data_dir, "documents").unionByName(
@@ -36,7 +41,7 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir
 
     expected, columns = dict(rows), docs.dtypes
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, apply), gone in zip(filters, ([-1], [], [-20, -21], [-30]), strict=True):
+    for (name, apply), gone in zip(filters, ([-1], [-15], [-20, -21], [-30]), strict=True):
         before, docs = docs.count(), stage(apply(spark, docs, data_dir))
         expected = {key: text for key, text in expected.items() if key not in gone}
         if name == "line_dedup":
@@ -49,6 +54,32 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir
     assert packed.count() == packed.distinct().count() == docs.count()
 
 
+WITHOUT_THE_PACKAGE = """
+import sys
+from importlib.util import find_spec
+
+sys.path.insert(0, sys.argv[1])
+import corpus_pipeline
+from yieldloom.llm.queries import QUERIES
+from yieldloom.session import build_session
+
+spark = build_session("local[4]", {"spark.sql.shuffle.partitions": "4"})
+if spark.sparkContext.parallelize([0]).map(lambda _: find_spec("yieldloom")).first():
+    sys.exit(77)
+for query in (*QUERIES.values(), corpus_pipeline.run):
+    assert query(spark, sys.argv[2]).collect()
+"""
+
+
+def test_every_query_runs_on_workers_that_lack_the_package(data_dir, tmp_path, monkeypatch):
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    folders = Path(corpus_pipeline.__file__).parent, Path(data_dir).with_name("sf0.001")
+    run = subprocess.run([sys.executable, "-c", WITHOUT_THE_PACKAGE, *folders], cwd=tmp_path)
+    if run.returncode == 77:
+        pytest.skip("the package is installed for the workers")
+    assert run.returncode == 0
+
+
 def test_command_writes_a_querys_rows(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command, "build_session", lambda: spark)
     command.main(["deduplicated_lines", "--data", data_dir, "--output", str(tmp_path / "lines")])

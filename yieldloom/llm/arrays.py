@@ -6,19 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4 << 20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """From now on, hand Python tasks one chunk at a time, unless the session has its own limit.
-
-    Spark's default is sixteen chunks, and both the executor and its worker hold a batch twice over.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def text_chunks(
