@@ -286,7 +286,7 @@ class Store:
     ) -> DataFrame:
         """Write ``rows`` in the table's layout and read them back.
 
-        An empty write is not kept, unless a query on a view may have listed its files already.
+        An empty write is not kept, unless a query on a view may have listed its file already.
         """
         layout = [BUCKET_COLUMN] if table.block else []
         if layout:
@@ -295,13 +295,13 @@ class Store:
             )
         entry = _new_entry(table.name, kind, number, span)
         self._write(entry, rows, layout)
-        self.issue_receipts(table.name)
         written = self.read_files(table, [self.output_path(entry)])
-        if not written.isEmpty():
-            return written
-        if not self._exposed(table.name):
-            self.output.discard(entry)
-        return empty_frame(self.spark, table.columns)
+        if written.isEmpty():
+            if not (written.inputFiles() and self._exposed(table.name)):
+                self.output.discard(entry)
+            written = empty_frame(self.spark, table.columns)
+        self.issue_receipts(table.name)
+        return written
 
     def _parquet(self, schema: str | StructType, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
