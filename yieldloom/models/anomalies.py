@@ -31,7 +31,8 @@ SIGNALS = (*_JUMPS, *_LEVELS)
 _DEVIATIONS_IN_BAND = 3.29
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
-# With fewer hours than this, one incident can be all of a 5% tail.
+# With fewer hours than this, one incident can be all of a 5% tail. Around it, the band passes
+# smoothly from what the quartiles suggest to the tails themselves.
 _HOURS_FOR_TAILS = 120
 
 # A market's own band weighs as much as its protocol's once it has this many hours.
@@ -80,7 +81,8 @@ def learn_norms(signals: DataFrame) -> DataFrame:
     def own_reach(signal: str, side: str) -> str:
         tail = f"{signal}[2] - {signal}[0]" if side == "below" else f"{signal}[4] - {signal}[2]"
         deviation = f"({signal}[3] - {signal}[1]) / {_DEVIATIONS_BETWEEN_QUARTILES}"
-        return f"IF(hours >= {_HOURS_FOR_TAILS}, {tail}, {deviation} * {_DEVIATIONS_IN_BAND} / 2)"
+        odds = f"pow(hours / {_HOURS_FOR_TAILS}, 6)"
+        return f"({odds} * ({tail}) + {deviation} * {_DEVIATIONS_IN_BAND} / 2) / ({odds} + 1)"
 
     def reach(signal: str, side: str) -> str:
         weighted = f"hours * {signal}_{side} + {_HOURS_OF_EQUAL_WEIGHT} * usual_{signal}_{side}"
