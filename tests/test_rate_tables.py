@@ -5,10 +5,12 @@ import pytest
 from tests.building import Stop, at, frame, hour_row, make_store, spoil, stop_before, written_files
 from tests.comparing import assert_rows
 from yieldloom.analytics.indexes import hourly_rate_index
+from yieldloom.jobs.maintenance import compact
 from yieldloom.jobs.rate_tables import (
     ALL_MARKETS,
     HOURLY_RATE_INDEX,
     RATE_HISTORY,
+    published_history,
     update_rate_tables,
 )
 from yieldloom.operators.history import market_history
@@ -117,3 +119,48 @@ def test_delisted_market_leaves_all_three_tables(spark, tmp_path):
     store.delete(MARKETS, frame(spark, MARKETS, listed))
     update_rate_tables(store)
     assert all(store.read(t).isEmpty() for t in (ALL_MARKETS, RATE_HISTORY, HOURLY_RATE_INDEX))
+
+
+def restated_blocks(spark, tmp_path):
+    assert len(list(tmp_path.glob("output/all_markets/*-full-*"))) == 1
+    revisions = map(str, tmp_path.glob("output/all_markets/*-upsert-*"))
+    return {row.block_number for path in revisions for row in spark.read.parquet(path).collect()}
+
+
+def test_compaction_restates_only_blocks_that_lost_a_copy_or_were_unseen(spark, tmp_path):
+    store = make_store(
+        spark,
+        tmp_path,
+        hourly_blocks=[hour_row(at(n), n + 1) for n in range(3)],
+        silo_raw=[silo("a", 1), silo("a", 2), silo("a", 2)],
+    )
+    update_rate_tables(store)
+    store.append(SILO_RAW, frame(spark, SILO_RAW, [silo("a", 3)]))
+    compact(store, SILO_RAW)
+    update_rate_tables(store)
+    assert restated_blocks(spark, tmp_path) == {2, 3}
+    assert_up_to_date(store)
+
+    files = written_files(tmp_path, ALL_MARKETS.name)
+    compact(store, SILO_RAW)
+    update_rate_tables(store)
+    assert written_files(tmp_path, ALL_MARKETS.name) == files
+    assert published_history(store) is not None
+
+
+def test_rewritten_table_is_compared_by_block_also_after_a_stop(spark, tmp_path, monkeypatch):
+    old, new = (silo("a", 2) | {name: None} for name in ("deposit_apy", "borrow_apy"))
+    store = make_store(
+        spark,
+        tmp_path,
+        hourly_blocks=[hour_row(at(n), n + 1) for n in range(3)],
+        silo_raw=[silo("a", 1), old, old, silo("a", 3)],
+    )
+    update_rate_tables(store)
+    store.replace(SILO_RAW, frame(spark, SILO_RAW, [silo("a", 1), new, new]))
+    stop_before(monkeypatch, "upsert", HOURLY_RATE_INDEX.name)
+    with pytest.raises(Stop):
+        update_rate_tables(store)
+    update_rate_tables(store)
+    assert restated_blocks(spark, tmp_path) == {2, 3}
+    assert_up_to_date(store)

@@ -11,6 +11,7 @@ from yieldloom.functions.clock import EPOCH, epoch_seconds
 from yieldloom.functions.weighting import INDEX_NAMES
 from yieldloom.operators.history import market_history
 from yieldloom.operators.rates import MEASURES, RATE_COLUMNS, attach_hour, market_rates
+from yieldloom.quality.differences import block_digests
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.schemas import (
     ASSETS,
@@ -19,6 +20,7 @@ from yieldloom.sources.schemas import (
     MARKETS,
     SILO_RAW,
     SNAPSHOT_TABLES,
+    SnapshotTable,
     Table,
     TableReader,
 )
@@ -58,6 +60,14 @@ PUBLISHED_INPUTS = Table(
     key=("source", "path", "block", "digest"),
 )
 
+# What each snapshot table held at each block, to tell a rewritten file from rewritten rows.
+PUBLISHED_DIGESTS = Table(
+    "published_digests",
+    {"source": "string", "block_number": "bigint", "digest": "decimal(38,0)"},
+    key=("block_number",),
+    bucketed_by="block_number",
+)
+
 _HOURS = "hours"
 _NAMED_BY_REGISTRY = (COMPOUND_RAW, SILO_RAW)
 
@@ -66,18 +76,20 @@ def update_rate_tables(store: Store) -> None:
     """Bring the three tables up to date, recomputing only what their inputs' changes reach.
 
     Those are snapshots in files that the last update did not see, hours that were added or moved to
-    another block, and markets whose registry rows changed. The tables are rebuilt the first time,
-    and when a snapshot file or the list of assets has been replaced. A summary of the inputs is
+    another block, and markets whose registry rows changed. A snapshot table whose files have been
+    replaced, as by a compaction, is scanned once for the blocks whose rows differ. The tables are
+    rebuilt only the first time and when the list of assets changes. What is known of the inputs is
     written last, so a stopped update is simply redone.
     """
     published = store.read(PUBLISHED_INPUTS)
     with staged(_input_summary(store)) as current:
-        gone = published.subtract(current)
-        replaced = gone.where(f"source NOT IN ('{_HOURS}', '{MARKETS.name}')")
-        if published.isEmpty() or not replaced.isEmpty():
+        gone = published.subtract(current).selectExpr("*", "true AS gone")
+        new = current.subtract(published).selectExpr("*", "false AS gone")
+        first_time = published.isEmpty() or not store.last_rewrite(PUBLISHED_DIGESTS.name)
+        if first_time or not gone.where(f"source = '{ASSETS.name}'").isEmpty():
             _write_tables(store.replace, store.read)
         else:
-            with staged(gone.unionByName(current.subtract(published))) as changes:
+            with staged(gone.unionByName(new)) as changes:
                 if changes.isEmpty():
                     return
                 _restate(store, changes)
@@ -89,9 +101,8 @@ def published_history(store: Store) -> DataFrame | None:
     published = store.read(PUBLISHED_INPUTS)
     if not published.inputFiles():
         return None
-    both = published.unionByName(_input_summary(store))
-    unmatched = both.groupBy(*both.columns).count().where("count = 1")
-    return store.read(RATE_HISTORY) if unmatched.isEmpty() else None
+    current = _unmatched(published, _input_summary(store)).isEmpty()
+    return store.read(RATE_HISTORY) if current else None
 
 
 def _write_tables(write: Callable[[Table, DataFrame], DataFrame], read: TableReader) -> None:
@@ -104,6 +115,7 @@ def _write_tables(write: Callable[[Table, DataFrame], DataFrame], read: TableRea
             lambda: write(HOURLY_RATE_INDEX, hourly_rate_index(write(RATE_HISTORY, history))),
         ],
     )
+    write(PUBLISHED_DIGESTS, union_all(block_digests(t, read(t)) for t in SNAPSHOT_TABLES))
 
 
 def _restate(store: Store, changes: DataFrame) -> None:
@@ -114,7 +126,9 @@ def _restate(store: Store, changes: DataFrame) -> None:
     timeline = store.read(HOURLY_BLOCKS)
     touched = attach_hour(_touched_blocks(store, changes), timeline, "block")
     with staged(moved.unionByName(touched)) as stale:
-        read = partial(store.read, blocks=BlockScope(stale))
+        if not (scope := BlockScope(stale)):
+            return
+        read = partial(store.read, blocks=scope)
         keys = stale.withColumnRenamed("block", "block_number")
 
         def revise(table: Table, rows: DataFrame) -> DataFrame:
@@ -128,12 +142,17 @@ def _restate(store: Store, changes: DataFrame) -> None:
 
 
 def _touched_blocks(store: Store, changes: DataFrame) -> DataFrame:
-    """The blocks in new files, and those that hold a market whose registry rows have changed."""
-    files = changes.where(f"source NOT IN ('{_HOURS}', '{MARKETS.name}')").collect()
-    snapshots = [
-        (table, store.read_files(table, [file.path for file in files if file.source == table.name]))
-        for table in SNAPSHOT_TABLES
-    ]
+    """The blocks with new or changed snapshots, or with a market whose registry rows changed."""
+    files = changes.where(f"source NOT IN ('{_HOURS}', '{MARKETS.name}')")
+    rewritten = [row.source for row in files.where("gone").select("source").distinct().collect()]
+    added = files.where(~files["source"].isin(rewritten)).collect()
+
+    def changed(table: SnapshotTable) -> DataFrame:
+        if table.name in rewritten:
+            return _differing_blocks(store, table)
+        return store.read_files(table, [file.path for file in added if file.source == table.name])
+
+    snapshots = [(table, changed(table)) for table in SNAPSHOT_TABLES]
     relisted = changes.where(f"source = '{MARKETS.name}'").select("path")
     if not relisted.isEmpty():
         snapshots += [
@@ -143,6 +162,18 @@ def _touched_blocks(store: Store, changes: DataFrame) -> DataFrame:
     return union_all(rows.select(table.block).toDF("block") for table, rows in snapshots).distinct()
 
 
+def _differing_blocks(store: Store, table: SnapshotTable) -> DataFrame:
+    """The blocks at which the table has gained, lost or changed a row since the last update."""
+    then = store.read(PUBLISHED_DIGESTS).where(f"source = '{table.name}'")
+    differing = _unmatched(then, block_digests(table, store.read(table)))
+    return differing.selectExpr(f"block_number AS {table.block}")
+
+
+def _unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two frames without repeats has."""
+    return left.unionByName(right).groupBy(*left.columns).count().where("count = 1")
+
+
 def _input_summary(store: Store) -> DataFrame:
     """Each snapshot file and sampled hour, and a checksum of each market and of the assets."""
 

@@ -14,7 +14,7 @@ from yieldloom.operators import backlog, calls
 from yieldloom.operators.backlog import PROTOCOL_BLOCK
 from yieldloom.operators.snapshots import build_snapshots
 from yieldloom.protocols import PROTOCOLS, Protocol
-from yieldloom.quality.differences import compare_snapshots
+from yieldloom.quality.differences import compare_snapshots, row_digest
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.node import Node
 from yieldloom.sources.schemas import HOURLY_BLOCKS, SNAPSHOT_TABLES, SnapshotTable, TableReader
@@ -70,7 +70,7 @@ def _stored_rows(read: TableReader, protocols: Sequence[Protocol]) -> DataFrame:
             f"'{table.name}' AS table_name",
             f"{table.block} AS block",
             f"string({table.market}) AS market",
-            "xxhash64(*) AS content",
+            f"{row_digest(table)} AS content",
         )
         for protocol in protocols
         for table in protocol.tables

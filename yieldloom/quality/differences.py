@@ -1,4 +1,4 @@
-"""Comparing stored snapshots with a second reading of them."""
+"""Comparing stored snapshots with a second reading of them, or with their own past."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,19 @@ from yieldloom.frames import aggregate
 from yieldloom.sources.schemas import SnapshotTable
 
 
+def row_digest(table: SnapshotTable) -> str:
+    """SQL for a 64-bit hash of a row. Spark's hashes skip nulls, so their places go in too."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in table.columns)})"
+
+
+def block_digests(table: SnapshotTable, rows: DataFrame) -> DataFrame:
+    """A ``digest`` per ``block_number``: copies count, but not the order or the files of rows."""
+    total = f"sum(CAST({row_digest(table)} AS DECIMAL(28, 0))) AS digest"
+    return aggregate(rows, [f"{table.block} AS block_number"], total).selectExpr(
+        f"'{table.name}' AS source", "*"
+    )
+
+
 def compare_snapshots(table: SnapshotTable, stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each distinct stored row whose market and block have exactly one distinct fresh row.
 
