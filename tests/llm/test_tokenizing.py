@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_rows
 from tests.llm.building import ODD_TEXTS, documents, odd_rows
-from yieldloom.llm import queries
+from yieldloom.llm import queries, token_counts
 from yieldloom.llm.arrays import as_binaries
 from yieldloom.llm.token_counts import count_tokens
 from yieldloom.llm.tokenizing import SharedTokenizer, tokenizer_file
@@ -92,3 +92,18 @@ def test_odd_rows_are_counted_however_little_is_broadcast(
 def test_sample_documents_are_counted_like_the_library(spark, data_dir, sample_rows, library_ids):
     expected = [(*row, row[2] > 2048) for row in counted(sample_rows, library_ids)]
     assert_rows(queries.token_counts(spark, data_dir), expected)
+
+
+def test_common_long_pre_token_is_not_shuffled(spark, vocabulary, library_ids, monkeypatch):
+    staged_tables, stage = [], token_counts.stage
+
+    def recording_stage(rows):
+        staged_tables.append(stage(rows))
+        return staged_tables[-1]
+
+    monkeypatch.setattr(token_counts, "stage", recording_stage)
+    rows = [*((n, "=" * 200) for n in range(50)), *((n, "=" * n) for n in (64, 65, 201))]
+    result = count_tokens(documents(spark, rows), vocabulary, broadcast_entries=1)
+    assert_rows(result, counted(rows, library_ids))
+    tail = staged_tables[-1].where("pre_token IS NOT NULL")
+    assert_rows(tail.select("doc_id"), [(64,), (65,), (201,)])

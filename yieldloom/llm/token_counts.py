@@ -24,7 +24,8 @@ _FREQUENCY_SCHEMA = (
     "doc_id long, text_hash long, n_bytes long, "
     "frequencies array<struct<pre_token: string, uses: long>>"
 )
-_MAX_BROADCAST_BYTES = 64
+# A long pre-token is joined by its digest, made one byte longer than any short pre-token.
+_JOIN_KEY = "IF(octet_length(pre_token) <= 64, pre_token, '#' || sha2(pre_token, 256))"
 
 
 def count_tokens(
@@ -32,9 +33,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens``: what the tokenizer gives with no tokens added.
 
-    Word frequencies are as skewed as keys get. So at most ``broadcast_entries`` frequent, short
-    pre-tokens are joined where the text is read, and only the thin tail is shuffled to meet the
-    rest of the vocabulary. The result does not depend on that number.
+    Word frequencies are as skewed as keys get. So at most ``broadcast_entries`` frequent pre-tokens
+    of any length are joined where the text is read, by keys of at most 65 bytes, and only the thin
+    tail is shuffled to meet the rest of the vocabulary. The result does not depend on that number.
 
     A null text is empty and has no tokens. There is one row per distinct pair of id and text, null
     ids included, and none for an empty table. A very long text is counted whole. Other columns are
@@ -48,16 +49,16 @@ def count_tokens(
         partial(_chunk_frequencies, tokenizer), "pre_token string, uses long"
     )
     vocabulary = stage(
-        aggregate(seen, ["pre_token"], "sum(uses) AS uses").mapInArrow(
-            partial(_with_pieces, tokenizer), "pre_token string, uses long, pieces long"
-        )
+        aggregate(seen, ["pre_token"], "sum(uses) AS uses")
+        .mapInArrow(partial(_with_pieces, tokenizer), "pre_token string, uses long, pieces long")
+        .withColumn("pre_token", F.expr(_JOIN_KEY))
     )
-    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
-    head = commonest(short, "uses", broadcast_entries).drop("uses")
+    head = commonest(vocabulary, "uses", broadcast_entries).drop("uses")
     frequencies = (
         texts.mapInArrow(partial(_document_frequencies, tokenizer), _FREQUENCY_SCHEMA)
         .selectExpr(*_DOCUMENT, "posexplode_outer(frequencies) AS (place, entry)")
         .selectExpr(*_DOCUMENT, "entry.*", "coalesce(place, 0) = 0 AS starts_row")
+        .withColumn("pre_token", F.expr(_JOIN_KEY))
     )
     # One row per document for all that the head knows, and one for each other pre-token.
     partial_sums = stage(
