@@ -3,6 +3,7 @@
 import hashlib
 from itertools import groupby, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, plan_of
@@ -83,6 +84,25 @@ def test_messages_that_share_a_turn_are_ordered_by_role_and_text(spark):
     assert format_chats(events).select(parse_turns(F.col("formatted"))).first()[0] == sorted(turns)
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_tied_and_missing_turns_are_cut_into_bounded_parts(spark, many_tasks, conv_id):
+    crowd = [(role, f"said {n % 9}") for role in ("user", "assistant") for n in range(30)]
+    crowd += [("user", "again")] * 45
+    turns = [
+        (0, "user", "first"),
+        *((turn, *said) for turn in (25, None) for said in crowd),
+        (26, "assistant", "next"),
+        (90, "user", "later"),
+    ]
+    rows = [(conv_id, turn, n, 0, "message", *said) for n, (turn, *said) in enumerate(turns)]
+    events = log(spark, [*rows, *rows[:50], (2, 25, 0, 0, "message", "user", "other")])
+    formatted = format_chats(events, turns_per_part=10).orderBy("conv_id", "part")
+    parts = [own for (own,) in formatted.select(parse_turns(F.col("formatted"))).collect()]
+    assert list(map(len, parts)) == [1, *[10] * 10, 6, 1, *[10] * 10, 5, 1]
+    in_order = sorted(turns, key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))
+    assert [tuple(turn) for own in parts[:-1] for turn in own] == [turn[1:] for turn in in_order]
+
+
 def test_empty_log_gives_no_rows(spark):
     assert format_chats(log(spark, [])).collect() == []
 

@@ -3,8 +3,9 @@
 A log has one row per event: ``conv_id``, the ``turn`` and ``message_id`` of the message it is
 about, its place ``seq`` in that message's history, its ``kind``, and a ``role`` and ``text``.
 
-Conversations are handled in parts of a fixed number of turns, so that a very long one spreads over
-many tasks. Folding and rendering share one shuffle.
+Conversations are handled in parts of a bounded number of messages, so that a very long one spreads
+over many tasks. A part is a stretch of turn numbers, and folding and rendering share one shuffle.
+A stretch that is crowded by messages with equal or missing turns is cut further, by their rank.
 """
 
 import re
@@ -12,11 +13,15 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldloom.operators.ordered import running_totals
+from yieldloom.sources.scratch import stage
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "retract")
 _PART = ["conv_id", "part"]
-_LAST_PART = 2**63 - 1
+_MESSAGE = [*_PART, "turn", "message_id"]
+_LAST_STRETCH = 2**63 - 1
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -26,17 +31,47 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     its text afresh, ``delta`` appends to it, and ``retract`` withdraws it until it is started
     again. Its role is the last one given.
 
+    A ``part`` holds at most ``turns_per_part`` messages. It is a ``stretch`` of turns and a
+    ``piece`` of that stretch, and sorts in the order of the conversation.
+
     An event delivered twice counts once. A null ``seq`` comes first, and events that tie on it
     apply with deltas last, then by kind, role and text. Events of any other kind are ignored, as
     are other columns. A null text or role is empty. Null keys are keys like any other, and
-    messages without a turn form the last part.
+    messages without a turn come last.
     """
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART))
+    stretch = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_STRETCH))
+    part = F.struct(stretch.alias("stretch"), F.lit(0).cast("long").alias("piece"))
+    events = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
+        "conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text"
+    )
+    sizes = events.select(*_MESSAGE).distinct().groupBy(*_PART).count()
+    crowded = stage(sizes.where(F.col("count") > turns_per_part).select(_crowd()))
+    if crowded.isEmpty():
+        return _fold(events.repartition(*_PART))
+    events = events.select("*", _crowd())
+    fitting, rest = (events.join(crowded, "crowd", how) for how in ("left_anti", "left_semi"))
+    return _fold(fitting.repartition(*_PART)).unionByName(_cut_by_rank(_fold(rest), turns_per_part))
+
+
+def _crowd() -> Column:
+    """A conversation's part as one key, in which nulls equal each other."""
+    return F.struct(*_PART).alias("crowd")
+
+
+def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the pieces of each stretch. Equal messages are told apart, so they too spread out."""
+    counted = messages.select(
+        "*", _crowd(), F.monotonically_increasing_id().alias("copy"), F.lit(1).alias("messages")
+    )
+    order = ["turn", "role", "text", "copy"]
+    ranked = running_totals(stage(counted), ["crowd"], order, ["messages"])
+    part = F.col("part").withField("piece", F.expr(f"messages_before div {turns_per_part}"))
+    return ranked.withColumn("part", part).select(messages.columns)
+
+
+def _fold(events: DataFrame) -> DataFrame:
     return (
-        events.where(F.col("kind").isin(*EVENT_KINDS))
-        .select("conv_id", part.alias("part"), "turn", "message_id", "seq", "kind", "role", "text")
-        .repartition(*_PART)
-        .groupBy(*_PART, "turn", "message_id")
+        events.groupBy(*_MESSAGE)
         .agg(
             F.expr("sort_array(collect_set(struct(seq, kind = 'delta', kind, role, text))) AS log")
         )
