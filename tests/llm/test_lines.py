@@ -1,12 +1,13 @@
 """Line deduplication and the quality rules, which both count lines across documents."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.building import CLASHING, ODD_TEXTS, documents, odd_rows, prose
 from yieldloom.llm import queries
 from yieldloom.llm.line_dedup import dedup_lines
-from yieldloom.llm.quality_rules import apply_quality_rules
+from yieldloom.llm.quality_rules import QualityLimits, apply_quality_rules
 from yieldloom.llm.statements import BASE_QUALITY_SIGNALS_SQL, DEDUPLICATED_LINES_SQL
 
 FORTY = "a line of just forty code points, é 😀 ok"
@@ -106,12 +107,12 @@ def test_boilerplate_is_counted_per_host_and_depletes_documents(spark):
     } == {(20, True), (None, False)}
 
 
-def test_sample_lines_match_a_plain_loop(spark, data_dir, sample_rows):
+def without_shared_lines(rows):
     def key(line):
         return line.encode().strip().lower().decode()
 
     holders = defaultdict(set)
-    for doc_id, text in sample_rows:
+    for doc_id, text in rows:
         for line in text.split("\n"):
             holders[key(line)].add(doc_id)
 
@@ -119,12 +120,54 @@ def test_sample_lines_match_a_plain_loop(spark, data_dir, sample_rows):
         own = holders[key(line)]
         return len(key(line)) < 40 or len(own) < 5 or doc_id == max(own)
 
-    expected = [
+    return [
         (doc_id, "\n".join(line for line in text.split("\n") if kept(doc_id, line)))
-        for doc_id, text in sample_rows
+        for doc_id, text in rows
     ]
+
+
+def test_sample_lines_match_a_plain_loop(spark, data_dir, sample_rows):
     docs = queries.read_table(spark, data_dir, "documents")
-    assert_rows(dedup_lines(docs).select("doc_id", "text"), expected)
+    assert_rows(dedup_lines(docs).select("doc_id", "text"), without_shared_lines(sample_rows))
+
+
+def plain_verdicts(rows, limits=QualityLimits()):
+    def key(line):
+        return re.sub("[0-9]+", "0", line.encode().strip().decode().lower())
+
+    holders, hosted = defaultdict(set), defaultdict(set)
+    for doc_id, text, host in rows:
+        for line in filter(None, map(key, text.split("\n"))):
+            holders[host, line].add(doc_id)
+            hosted[host].add(doc_id)
+
+    def boilerplate(host, line):
+        count = len(holders[host, key(line)])
+        widespread = count > limits.max_line_share * len(hosted[host])
+        return count > limits.max_line_documents or (
+            widespread and count >= limits.min_line_documents
+        )
+
+    for doc_id, text, host in rows:
+        words = text.encode().split()
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        uses = Counter(windows)
+        repeated = {at + n for at, own in enumerate(windows) if uses[own] > 1 for n in range(5)}
+        repetitive = 100 * len(repeated) > limits.max_repeat_percent * len(words)
+        failed = len(words) < limits.min_words or repetitive
+        cleaned = "\n".join(line for line in text.split("\n") if not boilerplate(host, line))
+        enough = max(limits.min_kept_share * len(words), limits.min_words)
+        depleted = cleaned != text and len(cleaned.encode().split()) < enough
+        yield doc_id, failed, depleted, not (failed or depleted), cleaned
+
+
+def test_sample_verdicts_match_a_plain_loop(spark, corpus):
+    rows = corpus.sql("SELECT doc_id, text, source FROM documents").fetchall()
+    rows += [(-n, f"{prose(n, 3 * n)}\n{prose(0, 30)} page {n}", "small") for n in range(1, 8)]
+    expected = list(plain_verdicts(rows))
+    assert {row[1:3] for row in expected} >= {(False, False), (True, False), (False, True)}
+    verdicts = apply_quality_rules(documents(spark, rows))
+    assert_rows(verdicts.select("doc_id", "base_failed", "depleted", "kept", "text"), expected)
 
 
 def test_count_replaces_its_namesake_and_a_textual_n_chars_passes_through(spark):

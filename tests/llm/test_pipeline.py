@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 from tests.llm.building import CLASHING, prose
+from tests.llm.test_decontamination import words_of
+from tests.llm.test_jaccard_join import shingles_of, smallest_reachable
+from tests.llm.test_lines import without_shared_lines
+from tests.llm.test_packing import pieces_of, sequence_fills
 from yieldloom.llm import __main__ as command
 from yieldloom.llm import queries
 from yieldloom.sources.scratch import stage
@@ -54,6 +59,46 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, data_dir
     assert packed.count() == packed.distinct().count() == docs.count()
 
 
+def one_of_each_group(rows):
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in rows}
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b) for a, b, both in overlaps if both and 5 * both >= 4 * len(sets[a] | sets[b])]
+    roots = smallest_reachable(sets, links)
+    return [(doc_id, text) for doc_id, text in rows if roots[doc_id] == doc_id]
+
+
+def without_quotes(rows, items):
+    def windows(words, size):
+        return set(zip(*(words[step:] for step in range(size))))
+
+    phrases = set().union(*(windows(own, min(len(own), 10)) for own in map(words_of, items)))
+    sizes = set(map(len, phrases))
+    return [row for row in rows if not any(windows(words_of(row[1]), n) & phrases for n in sizes)]
+
+
+def test_whole_run_equals_its_steps_in_plain_python(spark, data_dir, corpus, library_ids):
+    """Only the toxicity scores are the library's own; they have a plain model elsewhere."""
+    given = dict(corpus.sql("SELECT doc_id, text FROM documents").fetchall())
+    items = [item for (item,) in corpus.sql("SELECT text FROM benchmark").fetchall()]
+    scores = queries.toxicity_scores(spark, data_dir).collect()
+    civil = [(row.doc_id, given[row.doc_id]) for row in scores if row.score < queries.TOXIC_FROM]
+    cut = [
+        (doc_id, text)
+        for doc_id, text in without_shared_lines(civil)
+        if text.encode().strip() or text == given[doc_id]
+    ]
+    unique = one_of_each_group(cut)
+    clean = without_quotes(unique, items)
+    assert all(a != b for a, b in pairwise(map(dict, (given, civil, cut, unique, clean))))
+
+    pieces = corpus_pipeline.run(spark, data_dir).collect()
+    sequence_fills(pieces, 4096)
+    assert_rows(
+        [(piece.doc_id, piece.start, piece.doc_tokens, bytes(piece.ids)) for piece in pieces],
+        pieces_of(clean, library_ids, 4096),
+    )
+
+
 WITHOUT_THE_PACKAGE = """
 import sys
 from importlib.util import find_spec
