@@ -80,8 +80,7 @@ def _runs(
         for name in settings
     )
     changes = (
-        rows.repartition("market_id", "stretch")
-        .distinct()
+        rows.distinct()
         .selectExpr("market_id", "stretch", "block", f"array({readings}) AS readings")
         .selectExpr("market_id", "stretch", "block", "inline(readings)")
         .where("value IS NOT NULL AND value IS DISTINCT FROM previous_value")
