@@ -37,7 +37,8 @@ def colocate(store: Store, tables: Sequence[SnapshotTable], buckets: int | None
 
     def write(table: SnapshotTable) -> tuple[str, str, int]:
         copy = f"{table.name}_by_block_{uuid.uuid4().hex[:12]}"
-        rows = store.read(table).repartition(buckets, table.block).distinct()
+        # Copies collapse where they are read, so that a heap of them crowds no bucket's task.
+        rows = store.read(table).distinct().repartition(buckets, table.block)
         writer = rows.write.bucketBy(buckets, table.block).sortBy(table.block)
         writer.saveAsTable(copy, "parquet", path=_path_of(store, copy))
         return table.name, copy, buckets
