@@ -27,8 +27,8 @@ def compare_snapshots(table: SnapshotTable, stored: DataFrame, fresh: DataFrame)
     and how many of those were ``nulls_filled``.
     """
     key, row = list(table.key), f"struct({', '.join(table.columns)})"
+    old = aggregate(stored, table.columns, "count(*) AS copies")
     # One shuffle by key serves removing repeats, counting rivals and the join.
-    old = aggregate(stored.repartition(*key), table.columns, "count(*) AS copies")
     new = fresh.repartition(*key).distinct().selectExpr(
         *key, f"{row} AS fresh", f"count(*) OVER (PARTITION BY {', '.join(key)}) AS rivals"
     )
