@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldloom.operators.wide_integers import multiply, subtract, with_point
+from yieldloom.operators.wide_integers import multiply, subtract, totals, with_point
 from yieldloom.sources.schemas import DOLOMITE_RAW
 
 _INDEX_DIGITS = 18
+_PRODUCTS = ("supply_product", "borrow_product")
 
 
 def exact_balances(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
@@ -15,17 +16,33 @@ def exact_balances(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
     For a listed coin, the two products and what is ``available`` between them are also given in
     token units, with every digit. A null input makes only what is computed from it null.
     """
+    rows = _products(snapshots, assets, "left")
+    return _in_token_units(rows, [*DOLOMITE_RAW.key, "symbol AS coin", *_PRODUCTS], digits=76)
+
+
+def exact_coin_totals(snapshots: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each listed coin's deposits, debt and their difference per block, with every digit.
+
+    Repeated rows count once. Each side skips the markets where it is null, and is null without any.
+    """
+    rows = _products(snapshots, assets, "inner")
+    summed = totals(rows, ["block", "symbol", "decimals"], _PRODUCTS, "count(*) AS markets")
+    return _in_token_units(summed, ["block", "symbol AS coin", "markets"], digits=99)
+
+
+def _products(snapshots: DataFrame, assets: DataFrame, how: str) -> DataFrame:
     rows = snapshots.dropDuplicates(DOLOMITE_RAW.key).join(
-        assets, F.expr("lower(asset_address) = lower(addr)"), "left"
+        assets, F.expr("lower(asset_address) = lower(addr)"), how
     )
     for side in ("supply", "borrow"):
         rows = multiply(rows, f"{side}_product", f"{side}_par", f"{side}_index")
+    return rows
+
+
+def _in_token_units(rows: DataFrame, kept: list[str], digits: int) -> DataFrame:
     places = f"{_INDEX_DIGITS} + decimals"
-    return subtract(rows, "unlent", "supply_product", "borrow_product").selectExpr(
-        *DOLOMITE_RAW.key,
-        "symbol AS coin",
-        "supply_product",
-        "borrow_product",
+    return subtract(rows, "unlent", *_PRODUCTS, digits).selectExpr(
+        *kept,
         f"{with_point('supply_product', places)} AS total_supply",
         f"{with_point('borrow_product', places)} AS total_borrow",
         f"{with_point('unlent', places)} AS available",

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from yieldloom.frames import aggregate
+
 _LIMB_DIGITS = 9
 _BASE = 10**_LIMB_DIGITS
 # Nine products of two limbs and a carry stay below 2^63. That covers the 78 digits of 256 bits.
@@ -30,7 +32,7 @@ def multiply(rows: DataFrame, name: str, left: str, right: str, digits: int = 38
     """Add ``left * right`` as the column ``name``. Each factor has at most ``digits`` digits."""
     if digits > MAX_FACTOR_DIGITS:
         raise ValueError(f"a factor may have at most {MAX_FACTOR_DIGITS} digits")
-    cut, a, b = _cut(rows, left, right, digits)
+    cut, (a, b) = _cut(rows, [left, right], digits)
     terms = [["0"] for _ in (*a.limbs, *b.limbs)]
     for i, one in enumerate(a.limbs):
         for j, other in enumerate(b.limbs):
@@ -41,7 +43,7 @@ def multiply(rows: DataFrame, name: str, left: str, right: str, digits: int = 38
 
 def subtract(rows: DataFrame, name: str, left: str, right: str, digits: int = 76) -> DataFrame:
     """Add ``left - right`` as the column ``name``. Each side has at most ``digits`` digits."""
-    cut, a, b = _cut(rows, left, right, digits)
+    cut, (a, b) = _cut(rows, [left, right], digits)
     # The larger magnitude decides the sign; with that taken out, the limbs sum to zero or more.
     signed = _with(cut, {"_sign": f"IF({a.digits} >= {b.digits}, {a.sign}, -{b.sign})"})
     sums = [
@@ -51,6 +53,39 @@ def subtract(rows: DataFrame, name: str, left: str, right: str, digits: int = 76
     return _carry(signed, name, "_sign", [*sums, "0"]).select(*rows.columns, name)
 
 
+def totals(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], *measures: str, digits: int = 76
+) -> DataFrame:
+    """Each group's sums of ``columns``, under the same names, after any other ``measures``.
+
+    Like ``sum``, it skips nulls and is null without a value. Limbs are summed apart and carried
+    only at the end, so a group of any size is added up in the tasks that read it.
+    """
+    cut, operands = _cut(rows, columns, digits)
+    signs = {limb: operand.sign for operand in operands for limb in operand.limbs}
+    sums = (f"sum(({sign} * {limb})::decimal(18, 0)) AS {limb}" for limb, sign in signs.items())
+    summed = aggregate(cut, group, *measures, *sums)
+    kept = [name for name in summed.columns if name not in signs]
+
+    # A sum's overflow moves one limb up, which makes it a long again. Its sign is its own.
+    for name, operand in zip(columns, operands, strict=True):
+        low = [*(f"bigint({limb} % {_BASE})" for limb in operand.limbs), "0"]
+        high = ["0", *(f"{limb} DIV {_BASE}" for limb in operand.limbs)]
+        limbs = ", ".join(map(" + ".join, zip(low, high, strict=True)))
+        summed = _with(summed, {f"_{name}_limbs": f"array({limbs})"})
+    summed = summed.drop(*signs)
+
+    places = range(len(operands[0].limbs) + 1)
+    for name in columns:
+        for side, sign in (("_gains", "+"), ("_losses", "-")):
+            limbs = (f"{sign}_{name}_limbs[{place}]" for place in places)
+            parts = [*(f"IF({limb} < 0, 0, {limb})" for limb in limbs), "0", "0"]
+            summed = _carry(summed, side, "1", parts).select(*summed.columns, side)
+        summed = subtract(summed, name, "_gains", "_losses", (len(places) + 2) * _LIMB_DIGITS)
+        summed = summed.drop("_gains", "_losses")
+    return summed.select(*kept, *columns)
+
+
 def with_point(number: str, places: str) -> str:
     """SQL for the text of ``number / 10^places``, with a whole part and all ``places`` digits."""
     digits = f"trim(LEADING '-' FROM {number})"
@@ -63,12 +98,11 @@ def _with(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
 
 
-def _cut(
-    rows: DataFrame, left: str, right: str, digits: int
-) -> tuple[DataFrame, _Operand, _Operand]:
+def _cut(rows: DataFrame, values: Sequence[str], digits: int) -> tuple[DataFrame, list[_Operand]]:
     count = math.ceil(digits / _LIMB_DIGITS)
     operands = []
-    for text, value in (("_left", left), ("_right", right)):
+    for number, value in enumerate(values):
+        text = f"_operand{number}"
         operand = _Operand(f"{text}_sign", f"{text}_digits", [f"{text}_{n}" for n in range(count)])
         magnitude = f"trim(LEADING '-' FROM {text})"
         too_long = f"raise_error('a number has more than {digits} digits')"
@@ -83,7 +117,7 @@ def _cut(
         }
         rows = _with(_with(_with(rows, {text: f"string({value})"}), parts), limbs)
         operands.append(operand)
-    return rows, *operands
+    return rows, operands
 
 
 def _carry(rows: DataFrame, name: str, sign: str, sums: Sequence[str]) -> DataFrame:
