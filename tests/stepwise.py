@@ -30,6 +30,13 @@ def capture_in_duckdb(
         database.execute(f"INSERT INTO {table} {statement(CAPTURE_STATEMENTS[table])}")
 
 
+def after_capture(name: str, folder: str | Path) -> list[tuple]:
+    """The rows of the named statement once every protocol has been captured."""
+    database = load_tables(folder)
+    capture_in_duckdb(database)
+    return database.sql(statement(name)).fetchall()
+
+
 def view_totals_by_stage(folder: str | Path) -> list[tuple]:
     """The totals of the six views as given, after an aave capture, and after a refresh."""
     database = load_tables(folder)
@@ -138,17 +145,37 @@ def exact_balances(folder: str | Path) -> list[tuple]:
     def product(*factors):
         return None if None in factors else math.prod(map(int, factors))
 
-    def in_tokens(amount, decimals):
-        if None in (amount, decimals):
-            return None
-        whole, fraction = divmod(abs(amount), 10 ** (18 + decimals))
-        return f"{'-' * (amount < 0)}{whole}.{fraction:0{18 + decimals}d}"
-
     expected = []
     for index, block, coin, decimals, *factors in rows.fetchall():
         sides = product(*factors[:2]), product(*factors[2:])
-        available = None if None in sides else sides[0] - sides[1]
         texts = (None if side is None else str(side) for side in sides)
-        amounts = (in_tokens(amount, decimals) for amount in (*sides, available))
-        expected.append((index, block, coin, *texts, *amounts))
+        expected.append((index, block, coin, *texts, *_in_tokens(*sides, decimals)))
     return expected
+
+
+def exact_coin_totals(folder: str | Path) -> list[tuple]:
+    """Those balances summed per block and coin."""
+    decimals = dict(load_tables(folder).sql("SELECT symbol, decimals FROM assets").fetchall())
+    markets = defaultdict(list)
+    for _, block, coin, *texts in exact_balances(folder):
+        if coin is not None:
+            markets[block, coin].append(texts[:2])
+
+    def total(texts):
+        known = [int(text) for text in texts if text is not None]
+        return sum(known) if known else None
+
+    return [
+        (block, coin, len(own), *_in_tokens(*map(total, zip(*own)), decimals[coin]))
+        for (block, coin), own in markets.items()
+    ]
+
+
+def _in_tokens(supply: int | None, borrow: int | None, decimals: int | None) -> list[str | None]:
+    def text(amount):
+        if None in (amount, decimals):
+            return None
+        whole, fraction = divmod(abs(amount), 10 ** (18 + decimals))
+        return f"{'-' * (amount < 0)}{whole}.{fraction:0{18 + decimals}d}"
+
+    return [text(supply), text(borrow), text(None if None in (supply, borrow) else supply - borrow)]

@@ -5,13 +5,34 @@ from itertools import groupby
 
 import pytest
 
-from tests.building import make_store
+from tests.building import Stop, at, frame, make_store, spoil, stop_before, timeline
 from tests.comparing import assert_rows
+from tests.stepwise import after_capture
+from yieldloom.jobs.maintenance import compact
+from yieldloom.jobs.parameters import update_parameter_history
 from yieldloom.operators.versions import PARAMETER_HISTORY, parameter_history
-from yieldloom.plans.markets import market_parameter_history
-from yieldloom.sources.blocks import BLOCKS_PER_STRETCH
+from yieldloom.plans.markets import (
+    hourly_market_parameters,
+    incremental_parameter_history,
+    market_parameter_history,
+)
+from yieldloom.sources.blocks import BLOCKS_PER_BUCKET, BLOCKS_PER_STRETCH
+from yieldloom.sources.schemas import DOLOMITE_RAW
 
 HIGH, NEXT = 10**38 - 2, 10**38 - 1
+FAR = 2 * BLOCKS_PER_BUCKET
+
+
+def shares(by_block, market=7):
+    return [{"asset_index": market, "block": b, "get_earnings_rate": by_block[b]} for b in by_block]
+
+
+def written(store, by_block):
+    return frame(store.spark, DOLOMITE_RAW, shares(by_block))
+
+
+def updated(store):
+    return update_parameter_history(store).select("from_block", "to_block", "value", "snapshots")
 
 
 def test_versions_span_stretches_and_a_returning_value_opens_a_new_one(spark, tmp_path):
@@ -50,3 +71,45 @@ def test_stretch_length_changes_nothing(spark, tmp_path, many_tasks, stretch_blo
             for (value, own), (previous, _), (_, later) in zip(runs, befores, afters)
         ],
     )
+
+
+def test_late_row_splits_a_version_and_corrections_merge_and_end_them(spark, tmp_path):
+    store = make_store(spark, tmp_path, dolomite_raw=shares({1: 5, 9: 5}))
+    assert_rows(updated(store), [(1, None, 5, 2)])
+    store.append(DOLOMITE_RAW, written(store, {1: 5, 4: 6, FAR: 8}))
+    assert_rows(updated(store), [(1, 4, 5, 1), (4, 9, 6, 1), (9, FAR, 5, 1), (FAR, None, 8, 1)])
+    store.upsert(DOLOMITE_RAW, written(store, {4: 5}))
+    store.delete(DOLOMITE_RAW, written(store, {FAR: 8}))
+    assert_rows(updated(store), [(1, None, 5, 3)])
+    store.append(DOLOMITE_RAW, written(store, {-1: 5}))
+    compact(store, DOLOMITE_RAW)
+    assert_rows(updated(store), [(-1, None, 5, 4)])
+
+
+def test_update_opens_no_old_range_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    store = make_store(spark, tmp_path)
+    store.append(DOLOMITE_RAW, written(store, {1: 5}))
+    updated(store)
+    spoil(tmp_path, "dolomite_raw", bucket=0)
+    store.append(DOLOMITE_RAW, written(store, {FAR: 5, FAR + 1: 6}))
+    stop_before(monkeypatch, "replace", "dolomite_raw_seen_by_parameters")
+    with pytest.raises(Stop):
+        updated(store)
+    assert_rows(updated(store), [(1, FAR + 1, 5, 2), (FAR + 1, None, 6, 1)])
+
+
+def test_update_after_a_capture_matches_a_rebuild(spark, data_dir):
+    expected = after_capture("market_parameter_history", data_dir)
+    assert_rows(incremental_parameter_history(spark, data_dir), expected)
+
+
+def test_each_hour_gets_the_version_in_force_at_its_block(spark, tmp_path, many_tasks):
+    # The value 6 comes and goes between two hours, and market 8 begins after the last one.
+    rows = shares({10: 5, 12: 6, 14: 7, 20: None, 30: HIGH}) + shares({99: 1}, market=8)
+    hours = timeline(9, 10, None, 20, 20, 40, 30)
+    make_store(spark, tmp_path, dolomite_raw=rows * 2, hourly_blocks=hours)
+    hourly = hourly_market_parameters(spark, str(tmp_path / "input"))
+    assert_rows(
+        hourly.select("hour", "value", "from_block"),
+        [(at(1), 5, 10), (at(3), 7, 14), (at(4), 7, 14), (at(5), HIGH, 30), (at(6), HIGH, 30)],
+    )

@@ -5,12 +5,11 @@ within stretches of blocks first. Only a stretch's first and last version can go
 and only those two meet the rest of their series.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yieldloom.frames import aggregate, union_all
-from yieldloom.operators.ordered import EARLIER_ROWS
+from yieldloom.operators.ordered import EARLIER_ROWS, running_totals
 from yieldloom.protocols import COMPOUND, DOLOMITE, Protocol
 from yieldloom.sources.blocks import BLOCKS_PER_STRETCH, block_bucket
 from yieldloom.sources.schemas import WIDE, Table, TableReader
@@ -49,21 +48,50 @@ def parameter_history(read: TableReader, stretch_blocks: int = BLOCKS_PER_STRETC
     lasts. Nulls and gaps do not end it, repeated rows count once, and a value that returns after
     another opens a new version. ``stretch_blocks`` bounds a task's rows and changes no result.
     """
-    runs = stage(
-        union_all(
-            _runs(read(protocol.table), protocol, settings, stretch_blocks)
-            for protocol, settings in SETTINGS.items()
-        )
+    runs = (runs_by_stretch(read(p.table), p, stretch_blocks) for p in SETTINGS)
+    return join_runs(stage(union_all(runs)))
+
+
+def versions_by_hour(versions: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Each stored version once for every hour at whose block it held, captured there or not.
+
+    An hour without a block, or before a series' first reading, has no row. No version is compared
+    with an hour: its two ends are ranked among the sampled blocks, and it takes the ranks between.
+    The timeline, with its 8,760 rows a year, is broadcast.
+    """
+    hours = timeline.selectExpr("hour", "first_block AS block").dropna()
+    ends = versions.selectExpr("explode(array(from_block, to_block)) AS block", "0L AS sampled")
+    marks = ends.dropna().unionByName(hours.selectExpr("block", "1L AS sampled"))
+    marks = aggregate(marks, ["block"], "max(sampled) AS sampled")
+    ranks = stage(running_totals(marks, [], ["block"], ["sampled"]))
+
+    firsts = ranks.selectExpr("block AS from_block", "sampled_before AS first", "sampled_total")
+    beyond = ranks.selectExpr("block AS to_block", "sampled_before AS beyond")
+    ranked_hours = hours.join(ranks.selectExpr("block", "sampled_before AS rank"), "block")
+    return (
+        versions.join(firsts, "from_block")
+        .join(beyond, "to_block", "left")
+        .selectExpr("*", "coalesce(beyond, sampled_total) - 1 AS last")
+        .where("first <= last")
+        .selectExpr("*", "explode(sequence(first, last)) AS rank")
+        # Spark would size the other side as if it had not been exploded.
+        .join(F.broadcast(ranked_hours), "rank")
+        .select(*_SERIES, "hour", "block", "value", "from_block")
     )
+
+
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Whole versions from the stored runs of all stretches."""
     at_edge = "previous_value IS NULL OR to_block IS NULL"
     return runs.where(f"NOT ({at_edge})").unionByName(_stitch(runs.where(at_edge)))
 
 
-def _runs(
-    snapshots: DataFrame, protocol: Protocol, settings: Sequence[str], stretch_blocks: int
+def runs_by_stretch(
+    snapshots: DataFrame, protocol: Protocol, stretch_blocks: int = BLOCKS_PER_STRETCH
 ) -> DataFrame:
     """The versions as each stretch sees them. Settings get rows of their own only on a change."""
-    table, stretch = protocol.table, "PARTITION BY market_id, stretch"
+    table, settings = protocol.table, SETTINGS[protocol]
+    stretch = "PARTITION BY market_id, stretch"
     rows = snapshots.selectExpr(
         f"string({table.market}) AS market_id",
         f"{block_bucket(table.block, stretch_blocks)} AS stretch",

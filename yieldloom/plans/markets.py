@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldloom.analytics import alerts, comparison, downsampling, markets, vaults
+from yieldloom.jobs.capture import capture
+from yieldloom.jobs.parameters import update_parameter_history
 from yieldloom.operators.history import market_history
-from yieldloom.operators.versions import PARAMETER_HISTORY, parameter_history
-from yieldloom.plans.inputs import history, reader
+from yieldloom.operators.versions import SETTINGS, parameter_history, versions_by_hour
+from yieldloom.plans.inputs import history, reader, recorded_node
 from yieldloom.protocols import AAVE, DOLOMITE, FLUID
 from yieldloom.sources.schemas import ASSETS, FLUID_VAULT_RAW, HOURLY_BLOCKS, MARKETS, SILO_RAW
+from yieldloom.sources.scratch import stage
 from yieldloom.sources.store import Store
 
 
@@ -22,8 +25,25 @@ def market_parameter_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each market's settings as versions, with the blocks for which each held."""
+    return update_parameter_history(Store.working_copy(spark, data_dir, output_dir))
+
+
+def incremental_parameter_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Capture compound and dolomite, and work just the new blocks into the settings' versions."""
     store = Store.working_copy(spark, data_dir, output_dir)
-    return store.replace(PARAMETER_HISTORY, parameter_history(store.read))
+    update_parameter_history(store)
+    capture(store, recorded_node(store), list(SETTINGS))
+    return update_parameter_history(store)
+
+
+def hourly_market_parameters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The settings in force for each market at every hour, also where its capture has a gap."""
+    read = reader(spark, data_dir, output_dir)
+    return versions_by_hour(stage(parameter_history(read)), read(HOURLY_BLOCKS))
 
 
 def best_markets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
