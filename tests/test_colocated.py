@@ -1,10 +1,15 @@
 """Fluid's tables laid out alike by block."""
 
-from tests.building import USDC, frame, make_store
+import pytest
+
+from tests.building import USDC, Stop, frame, make_store, spoil, stop_before, written_files
 from tests.comparing import assert_rows, plan_of
+from tests.stepwise import after_capture
 from yieldloom.analytics.liquidity import stablecoin_sides, token_liquidity
+from yieldloom.plans.rates import incremental_token_liquidity
 from yieldloom.protocols import FLUID
-from yieldloom.sources.colocated import colocate, read_colocated
+from yieldloom.sources import colocated
+from yieldloom.sources.colocated import colocate, read_colocated, update_colocated
 from yieldloom.sources.schemas import FLUID_VAULT_RAW
 
 MOST = 10**38 - 1
@@ -65,3 +70,47 @@ def test_new_copy_takes_over_and_leaves_running_readers_their_files(spark, tmp_p
     store.append(FLUID_VAULT_RAW, frame(spark, FLUID_VAULT_RAW, [{"vault": "f", "block": 4}]))
     colocate(store, FLUID.tables)
     assert (before.count(), read_colocated(store, FLUID_VAULT_RAW).count()) == (5, 6)
+
+
+def assert_current(store):
+    update_colocated(store, [FLUID_VAULT_RAW])
+    copy = read_colocated(store, FLUID_VAULT_RAW)
+    assert_rows(copy, store.read(FLUID_VAULT_RAW).distinct().collect())
+    return {file.split("/")[-2] for file in copy.inputFiles()}
+
+
+def test_appends_are_added_then_merged_and_a_correction_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(colocated, "MERGE_AFTER_ADDITIONS", 3)
+    store = make_store(spark, tmp_path, fluid_vault_raw=VAULTS[:1])
+    base = assert_current(store)
+    for rows, pieces in [(VAULTS[:2] * 2, 2), (VAULTS[1:3], 3), (VAULTS, 2)]:
+        store.append(FLUID_VAULT_RAW, frame(spark, FLUID_VAULT_RAW, rows))
+        folders = assert_current(store)
+        assert base < folders and len(folders) == pieces
+
+    files = written_files(tmp_path, "colocated")
+    update_colocated(store, [FLUID_VAULT_RAW])
+    assert written_files(tmp_path, "colocated") == files
+    store.upsert(FLUID_VAULT_RAW, frame(spark, FLUID_VAULT_RAW, [VAULTS[0] | {"borrow_rate": 1}]))
+    assert base.isdisjoint(assert_current(store))
+
+
+def test_stopped_update_repeats_no_row_and_opens_no_old_snapshot(spark, tmp_path, monkeypatch):
+    store = make_store(spark, tmp_path)
+    store.append(FLUID_VAULT_RAW, frame(spark, FLUID_VAULT_RAW, VAULTS[:2]))
+    update_colocated(store, [FLUID_VAULT_RAW])
+    before = read_colocated(store, FLUID_VAULT_RAW)
+    spoil(tmp_path, "fluid_vault_raw", bucket=0)
+    store.append(FLUID_VAULT_RAW, frame(spark, FLUID_VAULT_RAW, VAULTS))
+    stop_before(monkeypatch, "replace", "fluid_vault_raw_seen_by_colocation")
+    with pytest.raises(Stop):
+        update_colocated(store, [FLUID_VAULT_RAW])
+    update_colocated(store, [FLUID_VAULT_RAW])
+    assert (before.count(), read_colocated(store, FLUID_VAULT_RAW).count()) == (2, 5)
+
+
+def test_copies_extended_by_a_capture_match_a_rebuild_without_a_shuffle(spark, data_dir):
+    result = incremental_token_liquidity(spark, data_dir)
+    assert_rows(result, after_capture("fluid_token_liquidity", data_dir))
+    assert len({file.split("/")[-2] for file in result.inputFiles()}) == 4
+    assert "Exchange" not in plan_of(result)

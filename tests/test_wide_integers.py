@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 from tests import stepwise
 from tests.building import DAI, USDC, frame, write_tables
 from tests.comparing import assert_rows, plan_of
-from yieldloom.operators.wide_integers import multiply, subtract
-from yieldloom.plans.rates import exact_balances
+from yieldloom.operators.wide_integers import multiply, subtract, totals
+from yieldloom.plans.rates import exact_balances, exact_coin_totals
 from yieldloom.sources.schemas import Table
 
 PAIRS = Table("pairs", {"a": "string", "b": "string"}, key=())
@@ -27,6 +27,23 @@ def test_products_and_differences_of_up_to_78_digits_are_exact(spark):
     assert_rows(both, [*expected, ("5", None, None, None)])
 
 
+def test_signed_totals_are_exact_and_summed_before_the_shuffle(spark, many_tasks):
+    dice = random.Random(2)
+    groups = {
+        "mixed": [dice.randrange(-(10**78) + 1, 10 ** dice.randint(1, 78)) for _ in range(500)],
+        "carried": [10**78 - 1] * 3000,
+        "borrowed": [10**77, -1, None],
+        "cancelled": [2**256 - 1, 1 - 2**256],
+        None: [-(10**9), 1],
+    }
+    listed = [{"a": name, "b": n and str(n)} for name, own in groups.items() for n in own]
+    rows = frame(spark, PAIRS, [*listed, {"a": "unknown"}]).repartition(5)
+    summed = totals(rows, ["a"], ["b"], "count(*) AS n", digits=78)
+    expected = [(name, len(own), str(sum(filter(None, own)))) for name, own in groups.items()]
+    assert_rows(summed, [*expected, ("unknown", 1, None)])
+    assert "partial_sum" in plan_of(summed) and "collect_list" not in plan_of(summed)
+
+
 def test_number_with_more_digits_than_declared_is_an_error(spark):
     rows = frame(spark, PAIRS, [{"a": "1" * 39, "b": "1"}])
     with pytest.raises(PySparkException, match="more than 38 digits"):
@@ -62,3 +79,32 @@ def test_sample_balances_are_exact_and_stay_in_the_jvm(spark, data_dir):
     balances = exact_balances(spark, data_dir)
     assert_rows(balances, stepwise.exact_balances(data_dir))
     assert "Python" not in plan_of(balances)
+
+
+def test_hand_worked_coin_totals(spark, tmp_path):
+    columns = ("block", "asset_address", "supply_par", "supply_index", "borrow_par", "borrow_index")
+    most = 10**38 - 1
+    snapshots = [
+        (1, USDC.upper(), 10**6, 10**18, 1, 1),
+        (1, USDC, 1, 1, None, 5),
+        (1, "0xUnlisted", 6, 7, 0, 0),
+        (2, USDC, None, 1, 2, 3),
+        *[(1, DAI, 0, 0, most, most)] * 2,
+    ]
+    rows = [dict(zip(columns, row), asset_index=n) for n, row in enumerate(snapshots)]
+    debt, zeros = str(2 * most**2), "0" * 23
+    in_dai = f"{debt[:41]}.{debt[41:]}"
+    assert_rows(
+        exact_coin_totals(spark, write_tables(tmp_path, dolomite_raw=rows * 2)),
+        [
+            (1, "USDC", 2, f"1.{zeros}1", f"0.{zeros}1", f"1.{zeros}0"),
+            (2, "USDC", 1, None, f"0.{zeros}6", None),
+            (1, "DAI", 2, "0." + "0" * 36, in_dai, f"-{in_dai}"),
+        ],
+    )
+
+
+def test_sample_totals_are_exact_and_stay_in_the_jvm(spark, data_dir):
+    summed = exact_coin_totals(spark, data_dir)
+    assert_rows(summed, stepwise.exact_coin_totals(data_dir))
+    assert "Python" not in plan_of(summed)

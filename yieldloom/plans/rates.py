@@ -12,7 +12,7 @@ from yieldloom.operators.history import HISTORY_COLUMNS
 from yieldloom.operators.registry import coin_addresses
 from yieldloom.plans.inputs import reader, recorded_node
 from yieldloom.protocols import AAVE, COMPOUND, DOLOMITE, FLUID, SILO
-from yieldloom.sources.colocated import colocate, read_colocated
+from yieldloom.sources.colocated import read_colocated, update_colocated
 from yieldloom.sources.schemas import (
     ASSETS,
     COMPOUND_RAW,
@@ -118,6 +118,14 @@ def exact_balances(spark: SparkSession, data_dir: str, output_dir: str | None =
     return balances.exact_balances(read(DOLOMITE_RAW), read(ASSETS))
 
 
+def exact_coin_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Dolomite's deposits and debt per coin and block, summed to the last digit."""
+    read = reader(spark, data_dir, output_dir)
+    return balances.exact_coin_totals(read(DOLOMITE_RAW), read(ASSETS))
+
+
 def fluid_token_liquidity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +133,16 @@ def fluid_token_liquidity(
     return liquidity.token_liquidity(*_colocated(Store.working_copy(spark, data_dir, output_dir)))
 
 
+def incremental_token_liquidity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Capture fluid, add just its new rows to the co-located tables, and total each token."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    update_colocated(store, FLUID.tables)
+    capture(store, recorded_node(store), [FLUID])
+    return liquidity.token_liquidity(*_colocated(store))
+
+
 def colocated_fluid_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -149,5 +167,5 @@ def export_rates_newest_first(
 
 
 def _colocated(store: Store) -> list[DataFrame]:
-    colocate(store, FLUID.tables)
+    update_colocated(store, FLUID.tables)
     return [read_colocated(store, table) for table in FLUID.tables]

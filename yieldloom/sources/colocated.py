@@ -1,32 +1,45 @@
 """Copies of snapshot tables in which each block's rows lie together, and the planner knows it.
 
 The copies are Spark bucketed tables, hashed alike on their block and sorted by it. Whatever groups
-them by block, alone or together, then runs without a shuffle. They hold the rows of the moment when
-they were written.
+them by block, alone or together, then runs without a shuffle. Rows that are captured later are
+added as further pieces with the same buckets, which are read as partitions of one table.
 """
 
 import math
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import shuffle_partitions, side_by_side, union_all
-from yieldloom.functions.literals import quote
+from yieldloom.functions.literals import quote, quote_all
+from yieldloom.sources.blocks import BlockScope
+from yieldloom.sources.changes import Change, unseen
 from yieldloom.sources.schemas import SnapshotTable, Table
 from yieldloom.sources.store import Store
 
 # Where each table's latest copy lies. A catalog that has never seen the copy learns of it here.
 COLOCATED_COPIES = Table(
     "colocated_copies",
-    {"source": "string", "copy": "string", "buckets": "int"},
+    {"source": "string", "copy": "string", "buckets": "int", "additions": "array<string>"},
     key=("source",),
 )
 
+MERGE_AFTER_ADDITIONS = 32
+
 _BYTES_PER_BUCKET = 128 << 20
 
 
+class _Copy(NamedTuple):
+    table: SnapshotTable
+    base: str
+    buckets: int
+    additions: Sequence[str] = ()
+
+
 def colocate(store: Store, tables: Sequence[SnapshotTable], buckets: int | None = None) -> None:
     """Write a copy of each table with every distinct row once, in one file per bucket.
 
@@ -35,34 +48,84 @@ def colocate(store: Store, tables: Sequence[SnapshotTable], buckets: int | None
     """
     buckets = buckets or _buckets_for(store, tables)
 
-    def write(table: SnapshotTable) -> tuple[str, str, int]:
-        copy = f"{table.name}_by_block_{uuid.uuid4().hex[:12]}"
+    def write(table: SnapshotTable) -> _Copy:
         # Copies collapse where they are read, so that a heap of them crowds no bucket's task.
-        rows = store.read(table).distinct().repartition(buckets, table.block)
-        writer = rows.write.bucketBy(buckets, table.block).sortBy(table.block)
-        writer.saveAsTable(copy, "parquet", path=_path_of(store, copy))
-        return table.name, copy, buckets
+        rows = store.read(table).distinct()
+        return _Copy(table, _write_piece(store, table, rows, buckets), buckets)
 
-    copies = side_by_side(store.spark, [partial(write, table) for table in tables])
-    listed = store.spark.sql(f"VALUES {', '.join(map(str, copies))}")
-    store.upsert(COLOCATED_COPIES, listed.toDF(*COLOCATED_COPIES.columns).coalesce(1))
+    _announce(store, side_by_side(store.spark, [partial(write, table) for table in tables]))
+
+
+def update_colocated(store: Store, tables: Sequence[SnapshotTable]) -> None:
+    """Bring the tables' copies up to date together, writing only the rows that they lack.
+
+    They are written whole the first time, and after a table was corrected or compacted. Every
+    ``MERGE_AFTER_ADDITIONS`` additions are merged into one. A stopped update is simply redone.
+    """
+    with ExitStack() as following:
+        news = [following.enter_context(unseen(store, table, "colocation")) for table in tables]
+        if any(change > Change.APPENDED for change, _ in news):
+            colocate(store, tables)
+        elif grown := [(t, own.rows) for t, own in zip(tables, news, strict=True) if own.change]:
+            extend = [partial(_extend, store, table, rows) for table, rows in grown]
+            _announce(store, side_by_side(store.spark, extend))
 
 
 def read_colocated(store: Store, table: SnapshotTable) -> DataFrame:
     """The table's latest copy, entered in the session's catalog if it is not there yet."""
+    return _read(store, _latest_copy(store, table))
+
+
+def _latest_copy(store: Store, table: SnapshotTable) -> _Copy:
     entry = store.read(COLOCATED_COPIES).where(f"source = '{table.name}'").first()
     if entry is None:
         raise FileNotFoundError(f"table {table.name} has no co-located copy")
-    store.spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {entry["copy"]} ({table.ddl}) USING parquet
-        CLUSTERED BY ({table.block}) SORTED BY ({table.block}) INTO {entry["buckets"]} BUCKETS
-        LOCATION {quote(_path_of(store, entry["copy"]))}""")
-    return store.spark.table(entry["copy"])
+    return _Copy(table, entry["copy"], entry["buckets"], entry["additions"] or ())
 
 
-def _path_of(store: Store, copy: str) -> str:
+def _read(store: Store, copy: _Copy) -> DataFrame:
+    """The catalog's table is named after the newest piece, so running readers keep their rows."""
+    table, pieces = copy.table, [copy.base, *copy.additions]
+    name = f"{pieces[-1]}_whole"
+    store.spark.sql(f"""
+        CREATE TABLE IF NOT EXISTS {name} ({table.ddl}, piece string) USING parquet
+        PARTITIONED BY (piece)
+        CLUSTERED BY ({table.block}) SORTED BY ({table.block}) INTO {copy.buckets} BUCKETS
+        LOCATION {quote(_path_of(store, copy.base))}""")
+    placed = (f"PARTITION (piece = '{p}') LOCATION {quote(_path_of(store, p))}" for p in pieces)
+    store.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(placed)}")
+    return store.spark.table(name).drop("piece")
+
+
+def _extend(store: Store, table: SnapshotTable, appended: DataFrame) -> _Copy:
+    copy = _latest_copy(store, table)
+    scope = BlockScope(appended.selectExpr(f"{table.block} AS block"))
+    rows, kept = appended.subtract(scope.restrict(_read(store, copy), table.block)), copy.additions
+    if len(kept) + 1 >= MERGE_AFTER_ADDITIONS:
+        earlier = store.read_files(table, [_path_of(store, piece) for piece in kept])
+        rows, kept = rows.unionByName(earlier), ()
+    return copy._replace(additions=[*kept, _write_piece(store, table, rows, copy.buckets)])
+
+
+def _write_piece(store: Store, table: SnapshotTable, rows: DataFrame, buckets: int) -> str:
+    piece = f"{table.name}_by_block_{uuid.uuid4().hex[:12]}"
+    writer = rows.repartition(buckets, table.block).write.bucketBy(buckets, table.block)
+    writer.sortBy(table.block).saveAsTable(piece, "parquet", path=_path_of(store, piece))
+    return piece
+
+
+def _announce(store: Store, copies: Sequence[_Copy]) -> None:
+    entries = ", ".join(
+        f"('{table.name}', '{base}', {buckets}, array({quote_all(additions)})::array<string>)"
+        for table, base, buckets, additions in copies
+    )
+    listed = store.spark.sql(f"VALUES {entries}").toDF(*COLOCATED_COPIES.columns)
+    store.upsert(COLOCATED_COPIES, listed.coalesce(1))
+
+
+def _path_of(store: Store, piece: str) -> str:
     """The catalog would take a relative path to lie in its warehouse."""
-    return store.output.qualified(f"colocated/{copy}")
+    return store.output.qualified(f"colocated/{piece}")
 
 
 def _buckets_for(store: Store, tables: Sequence[SnapshotTable]) -> int:
