@@ -102,3 +102,24 @@ SELECT doc_id, n_shingles, min(source) AS component_id
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+HARD_NEGATIVES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scored AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS alike,
+           list_dot_product(a.vector, r.vector)::BIGINT AS score
+    FROM usable a JOIN usable r ON len(a.vector) = len(r.vector) AND a.vec_id <> r.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id, (row_number() OVER hardest)::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+WINDOW hardest AS (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)
+QUALIFY rank <= 5
+"""
