@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import mul
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -130,16 +131,37 @@ def _merge_suffixes(windows: DataFrame, kept: DataFrame, negatives: int) -> Data
     )
 
 
+class _Quantised(NamedTuple):
+    """Vectors of whole numbers, with their ids, their norms and a number for each one's label."""
+
+    ids: np.ndarray
+    values: np.ndarray
+    norms: np.ndarray
+    labels: np.ndarray
+
+    def only(self, places: slice | np.ndarray) -> "_Quantised":
+        """The vectors at these places."""
+        return self._make(column[places] for column in self)
+
+
 def _best_positives(mining: Mining, anchors: Vectors, rows: Vectors) -> Iterator[dict]:
-    for strip, scores, alike in _scored_strips(anchors, rows, mining.scale):
-        ids = anchors.ids[strip]
-        scores[~alike | (ids[:, None] == rows.ids)] = _NO_SCORE
-        place = -min(mining.positives, len(rows.ids))
+    """Both sides are put in label order, so a strip of anchors meets only its own labels' rows."""
+    left, right = (
+        side.only(np.argsort(side.labels, kind="stable"))
+        for side in _quantise(anchors, rows, mining.scale)
+    )
+    left = left.only(left.labels >= 0)
+    for strip in strips(len(left.ids), len(right.ids)):
+        some = left.only(strip)
+        near = right.only(slice(*np.searchsorted(right.labels, some.labels[[0, -1]] + [0, 1])))
+        scores = _scores(some, near)
+        scores[(some.labels[:, None] != near.labels) | (some.ids[:, None] == near.ids)] = _NO_SCORE
+        place = -min(mining.positives, len(near.ids))
         needed = np.maximum(np.partition(scores, place)[:, [place]], _NO_SCORE + 1)
-        anchor, row = np.nonzero(scores >= needed)
+        anchor, row = _pairs_where(scores >= needed)
         best = least_per_group(anchor, -scores[anchor, row], mining.positives)
         anchor, row = anchor[best], row[best]
-        yield {"anchor_id": ids[anchor], "vec_id": rows.ids[row], "score": scores[anchor, row]}
+        yield {"anchor_id": some.ids[anchor], "vec_id": near.ids[row], "score": scores[anchor, row]}
 
 
 def _best_per_slot(mining: Mining, anchors: Vectors, rows: Vectors) -> Iterator[dict]:
@@ -149,9 +171,11 @@ def _best_per_slot(mining: Mining, anchors: Vectors, rows: Vectors) -> Iterator[
         own[: len(slots)] = slots
     lowest = anchors.table["lowest"].to_numpy()
 
-    for strip, scores, alike in _scored_strips(anchors, rows, mining.scale):
+    left, right = _quantise(anchors, rows, mining.scale)
+    for strip in strips(len(left.ids), len(right.ids)):
+        scores = _scores(left.only(strip), right)
         within = (scores <= limits[strip, :1]) & (scores >= lowest[strip, None])
-        anchor, row = np.nonzero(within & ~alike)
+        anchor, row = _pairs_where(within & (left.labels[strip, None] != right.labels))
         score, anchor = scores[anchor, row], anchor + strip.start
         slot = (limits[anchor, 1:] >= score[:, None]).sum(axis=1)
         best = least_per_group(anchor * mining.positives + slot, -score, mining.negatives)
@@ -163,23 +187,28 @@ def _best_per_slot(mining: Mining, anchors: Vectors, rows: Vectors) -> Iterator[
         }
 
 
-def _scored_strips(
-    anchors: Vectors, rows: Vectors, scale: int
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few anchors at a time, their scores with all rows and whether the labels agree."""
-    known = rows.table["label"].unique()
-    anchor_labels, row_labels = (
-        pc.index_in(side.table["label"], known).fill_null(-1).to_numpy() for side in (anchors, rows)
-    )
-    limit = _LARGEST_COMPONENT / scale
-    left, right = (np.floor(side.values.clip(-limit, limit) * scale) for side in (anchors, rows))
-    left_norms, right_norms = (np.linalg.norm(side, axis=1) for side in (left, right))
-
-    for strip in strips(len(left), len(right)):
-        # No partial sum exceeds the product of the norms, so below this limit doubles are exact.
-        exact = np.outer(left_norms[strip], right_norms) < _EXACT_IN_DOUBLES
-        scores = (left[strip] @ right.T * exact).astype(np.int64)
-        for anchor, row in np.argwhere(~exact):
-            score = sum(map(mul, map(int, left[strip][anchor]), map(int, right[row])))
-            scores[anchor, row] = score if abs(score) < 2**63 else _NO_SCORE
-        yield strip, scores, anchor_labels[strip, None] == row_labels
+def _quantise(anchors: Vectors, rows: Vectors, scale: int) -> Iterator[_Quantised]:
+    """Both sides of a tile. An anchor's label is -1 if none of these rows has it."""
+    known, limit = rows.table["label"].unique(), _LARGEST_COMPONENT / scale
+    for side in (anchors, rows):
+        values = np.floor(side.values.clip(-limit, limit) * scale)
+        labels = pc.index_in(side.table["label"], known).fill_null(-1).to_numpy()
+        yield _Quantised(side.ids, values, np.linalg.norm(values, axis=1), labels)
+
+
+def _scores(anchors: _Quantised, rows: _Quantised) -> np.ndarray:
+    """No partial sum exceeds the product of the norms, so below a limit doubles are exact."""
+    products = anchors.values @ rows.values.T
+    if anchors.norms.max() * rows.norms.max() < _EXACT_IN_DOUBLES:
+        return products.astype(np.int64)
+    exact = np.outer(anchors.norms, rows.norms) < _EXACT_IN_DOUBLES
+    scores = (products * exact).astype(np.int64)
+    for anchor, row in np.argwhere(~exact):
+        score = sum(map(mul, map(int, anchors.values[anchor]), map(int, rows.values[row])))
+        scores[anchor, row] = score if abs(score) < 2**63 else _NO_SCORE
+    return scores
+
+
+def _pairs_where(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero``, which is many times slower on a matrix than on its flat form."""
+    return np.divmod(np.flatnonzero(chosen), chosen.shape[1])
