@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.llm.building import embeddings
 from yieldloom.llm.hard_negatives import Mining, mine_hard_negatives
 from yieldloom.llm.queries import hard_negatives
+from yieldloom.llm.statements import HARD_NEGATIVES_SQL
 from yieldloom.llm.vectors import TileSize
 
 SMALL_TILES = TileSize(queries=7, rows=40)
@@ -61,6 +62,15 @@ def test_tiles_agree_with_brute_force_on_ties_copies_and_a_hot_label(spark, mini
     assert_rows(found, expected)
 
 
+def test_labels_that_most_shards_lack_find_their_positives(spark):
+    dice = random.Random(5)
+    labels = dice.choices(range(900), k=1600)
+    rows = [(n, [dice.randint(0, 8) / 8 for _ in range(3)], own) for n, own in enumerate(labels)]
+    table = embeddings(spark, rows)
+    found = mine_hard_negatives(table.where("vec_id % 2 = 0"), table, size=TileSize(rows=800))
+    assert_rows(found, brute_force(rows, lambda n: n % 2 == 0))
+
+
 def test_odd_rows_take_no_part_and_large_scores_stay_exact(spark):
     big = 2.0**22 + 1 / 256
     rows = [
@@ -96,8 +106,8 @@ def test_window_above_its_positive_is_refused():
 
 def test_sample_matches_brute_force_without_pairing_rows(spark, data_dir, corpus):
     rows = corpus.sql("SELECT vec_id, embedding, label FROM embeddings").fetchall()
-    noisy = [(n, vector, label if n % 7 else (label + 1) % 10) for n, vector, label in rows]
     found = hard_negatives(spark, data_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "int", *["bigint"] * 3]
-    assert_rows(found, brute_force(noisy, lambda n: n % 100 == 0))
+    assert_rows(found, brute_force(rows, lambda n: n % 100 == 0))
+    assert_matches_sql(found, corpus, HARD_NEGATIVES_SQL)
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)

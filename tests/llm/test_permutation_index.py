@@ -74,6 +74,17 @@ def test_footrule_decides_which_rows_are_measured(spark):
     assert_rows(coarse.search(queries, reranked=1.0), expected)
 
 
+def test_widening_finds_the_neighbours_in_a_crowd_that_the_pivots_cannot_order(spark):
+    dice = np.random.default_rng(5)
+    spread = np.where(np.arange(1500) % 2, 1, 0.01)[:, None]
+    rows = list(enumerate((1 + spread * dice.normal(size=(1500, 32))).tolist()))
+    table = embeddings(spark, rows)
+    queries, expected = table.where("vec_id < 20"), list(brute_force(rows, lambda n: n < 20))
+    coarse = PermutationIndex.build(table, pivots=8, posted=4)
+    assert share_found(coarse.search(queries).collect(), expected) < 0.8
+    assert share_found(coarse.search(queries, widen=True).collect(), expected) >= 0.95
+
+
 def test_copies_tie_by_id_in_every_shard(spark):
     dice = np.random.default_rng(4)
     rows = [(n, dice.normal(size=8).tolist() if n % 3 else [1.0] * 8) for n in range(1800)]

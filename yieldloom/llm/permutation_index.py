@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldloom.llm.arrays import as_binaries, bounds_of, from_binaries, ranges
+from yieldloom.llm.arrays import as_binaries, from_binaries
 from yieldloom.llm.vectors import (
     TileSize,
     Vectors,
@@ -75,7 +76,12 @@ class PermutationIndex:
         self.rows.sparkSession.createDataFrame(settings).write.parquet(f"{path}/pivots")
 
     def search(
-        self, queries: DataFrame, k: int = 10, reranked: float = 0.2, size: TileSize = TileSize()
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        reranked: float = 0.2,
+        size: TileSize = TileSize(),
+        widen: bool = False,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score``.
 
@@ -83,9 +89,12 @@ class PermutationIndex:
         its own neighbour. Each shard measures the ``reranked`` share of its rows that is best by
         footrule, and at least ten per neighbour, so recall does not fall as the index grows. With
         a share of 1 the search is exact.
+
+        With ``widen`` that share is only the start. It doubles for a query while a neighbour lies
+        in the worse half of the rows measured, as in a crowd that the pivots hardly tell apart.
         """
         asked = _with_permutations(_usable(queries), self.pivots, self.posted)
-        probe = partial(_search_shard, len(self.pivots), k, reranked)
+        probe = partial(_search_shard, len(self.pivots), k, reranked, widen)
         return _nearest_first(in_tiles(stage(asked), self.rows, probe, _FOUND, size), k)
 
 
@@ -142,15 +151,21 @@ def _nearest_pivots(values: np.ndarray, pivots: list[list[float]], posted: int)
     return nearest
 
 
+class _Nearest(NamedTuple):
+    places: np.ndarray
+    distances: np.ndarray
+
+
 class _InvertedFiles:
     """For each pivot, the rows of one shard that list it, and how far from their list's end."""
 
     def __init__(self, permutations: np.ndarray, pivots: int):
         self._size, self._posted = permutations.shape
-        self._rows, positions = np.divmod(np.argsort(permutations, None, "stable"), self._posted)
-        self._heights = (self._posted - positions).astype(np.int16)
+        rows, positions = np.divmod(np.argsort(permutations, None, "stable"), self._posted)
         self._lengths = np.bincount(permutations.ravel(), minlength=pivots)
-        self._starts = bounds_of(self._lengths)
+        ends = self._lengths.cumsum()
+        self._rows = np.split(rows, ends)
+        self._heights = np.split((self._posted - positions).astype(np.int32), ends)
 
     def footrules(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's distance to ``permutation``. An unlisted pivot counts as just beyond a list.
@@ -158,30 +173,37 @@ class _InvertedFiles:
         Lists without a common pivot are as far apart as can be, and each common pivot takes twice
         the lesser of its two heights off that.
         """
-        lengths = self._lengths[permutation]
-        postings = ranges(self._starts[permutation], lengths)
-        heights = np.arange(self._posted, 0, -1, dtype=np.int16).repeat(lengths)
-        lesser = np.minimum(heights, self._heights[postings])
-        shared = np.bincount(self._rows[postings], lesser, self._size).astype(np.int64)
-        return self._posted * (self._posted + 1) - 2 * shared
+        listed = permutation.tolist()
+        rows = np.concatenate([self._rows[pivot] for pivot in listed])
+        heights = np.concatenate([self._heights[pivot] for pivot in listed])
+        own = np.arange(self._posted, 0, -1, dtype=np.int32).repeat(self._lengths[permutation])
+        shared = np.zeros(self._size, np.int32)
+        np.add.at(shared, rows, np.minimum(own, heights, out=own))
+        return self._posted * (self._posted + 1) - 2 * shared.astype(np.int64)
 
 
 def _search_shard(
-    pivots: int, k: int, reranked: float, queries: Vectors, rows: Vectors
+    pivots: int, k: int, reranked: float, widen: bool, queries: Vectors, rows: Vectors
 ) -> Iterator[dict]:
-    files, places = _InvertedFiles(_permutations(rows), pivots), np.arange(len(rows.ids))
-    wanted = max(math.ceil(reranked * len(places)), _LEAST_RERANKED_PER_NEIGHBOUR * k)
-    last = min(wanted, len(places)) - 1
+    files = _InvertedFiles(_permutations(rows), pivots)
+    wanted = max(math.ceil(reranked * len(rows.ids)), _LEAST_RERANKED_PER_NEIGHBOUR * k)
 
-    def best(permutation: np.ndarray) -> np.ndarray:
-        order = files.footrules(permutation) * len(places) + places
-        return np.flatnonzero(order <= np.partition(order, last)[last])
+    def search(own: int, vector: np.ndarray, permutation: np.ndarray) -> _Nearest:
+        footrules, measured = files.footrules(permutation), wanted
+        while True:
+            found = _nearest(own, vector, rows, _least(footrules, measured), k)
+            depth = np.count_nonzero(footrules <= footrules[found.places].max(initial=0))
+            if not widen or measured >= min(2 * depth, len(rows.ids)):
+                return found
+            measured *= 2
 
-    yield _measured(queries, rows, map(best, _permutations(queries)), k)
+    found = map(search, queries.ids, queries.values, _permutations(queries))
+    yield _as_columns(queries, rows, found)
 
 
 def _scan_shard(k: int, queries: Vectors, rows: Vectors) -> Iterator[dict]:
-    yield _measured(queries, rows, [np.arange(len(rows.ids))] * len(queries.ids), k)
+    scan = partial(_nearest, rows=rows, candidates=np.arange(len(rows.ids)), k=k)
+    yield _as_columns(queries, rows, map(scan, queries.ids, queries.values))
 
 
 def _permutations(side: Vectors) -> np.ndarray:
@@ -189,23 +211,37 @@ def _permutations(side: Vectors) -> np.ndarray:
     return numbers.reshape(len(side.ids), -1)
 
 
-def _measured(queries: Vectors, rows: Vectors, candidates: Iterable[np.ndarray], k: int) -> dict:
-    """Each query's ``k`` nearest among its candidates, which are ascending places in ``rows``."""
-    ids, scores = [], []
-    for own, vector, places in zip(queries.ids, queries.values, candidates, strict=True):
-        others = places[rows.ids[places] != own]
-        differences = rows.values[others] - vector
-        distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-        nearest = np.argsort(distances, kind="stable")[:k]
-        ids.append(rows.ids[others[nearest]])
-        scores.append(distances[nearest])
+def _nearest(
+    own: int, vector: np.ndarray, rows: Vectors, candidates: np.ndarray, k: int
+) -> _Nearest:
+    """A query's ``k`` nearest among its candidates, which are ascending places in ``rows``."""
+    others = candidates[rows.ids[candidates] != own]
+    differences = rows.values.take(others, axis=0)
+    differences -= vector
+    distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
+    nearest = _least(distances, k)
+    return _Nearest(others[nearest], distances[nearest])
+
+
+def _as_columns(queries: Vectors, rows: Vectors, found: Iterable[_Nearest]) -> dict:
+    places, distances = zip(*found, strict=True)
     return {
-        "query_id": queries.ids.repeat(list(map(len, ids))),
-        "vec_id": np.concatenate(ids),
-        "score": np.concatenate(scores),
+        "query_id": queries.ids.repeat(list(map(len, places))),
+        "vec_id": rows.ids[np.concatenate(places)],
+        "score": np.concatenate(distances),
     }
 
 
+def _least(values: np.ndarray, k: int) -> np.ndarray:
+    """The ascending places of the ``k`` least values; of equal ones, the earlier."""
+    if k >= len(values):
+        return np.arange(len(values))
+    beyond = np.partition(values, k)[k]
+    chosen = values < beyond
+    chosen[np.flatnonzero(values == beyond)[: k - np.count_nonzero(chosen)]] = True
+    return np.flatnonzero(chosen)
+
+
 def _nearest_first(found: DataFrame, k: int) -> DataFrame:
     ranked = first_per_group(found, ["query_id"], [F.asc("score"), F.asc("vec_id")], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

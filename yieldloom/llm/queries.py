@@ -128,12 +128,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hard negatives for each of five positives of every hundredth vector.
-
-    Every seventh label is moved on by one first, as mining has to cope with noisy labels.
-    """
-    noisy = F.expr("IF(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    rows = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    """Five hard negatives for each of five positives of every hundredth vector."""
+    rows = read_table(spark, data_dir, "embeddings")
     return mine_hard_negatives(rows.where(IS_QUERY), rows)
 
 
@@ -151,7 +147,7 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors that a permutation index finds for every hundredth one."""
     rows = read_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(rows).search(rows.where(IS_QUERY))
+    return PermutationIndex.build(rows).search(rows.where(IS_QUERY), widen=True)
 
 
 QUERIES = {
