@@ -1,5 +1,9 @@
 """SQL views that are published once and follow every later write."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.building import at, frame, hour_row, make_store, spoil, timeline
@@ -66,6 +70,18 @@ def test_tables_first_written_after_publishing_show_up(spark, tmp_path):
     assert before.count() == 0
 
 
+def test_views_show_what_another_application_captures(spark, tmp_path):
+    market = {"market": "s", "protocol": "silo", "contract": "0xLens", "block_live": 0}
+    register_views(make_store(spark, tmp_path, markets=[market], hourly_blocks=timeline(1, 2)))
+    assert spark.table("all_markets").isEmpty()
+    command = [sys.executable, "-m", "yieldloom", "capture", "--master", "local[2]"]
+    command += ["--data", tmp_path / "input", "--output", tmp_path / "output"]
+    command += ["--client", "tests.test_cli:constant_client", "--protocols", "silo"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    asked = spark.sql("SELECT hour, total_supply_f FROM all_markets")
+    assert_rows(asked, [(at(0), 1.0), (at(1), 1.0)])
+
+
 def test_unfinished_write_stays_hidden_and_a_lost_receipt_is_made_up_for(
     spark, tmp_path, monkeypatch
 ):
