@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 from duckdb import DuckDBPyConnection
@@ -85,8 +85,8 @@ def repaired_timeline(folder: str | Path) -> tuple[list[tuple], DuckDBPyConnecti
     return report.fetchall(), database
 
 
-def rechecked_snapshots(folder: str | Path) -> list[tuple]:
-    """The recheck's report, from what a capture into empty tables gives."""
+def _second_readings(folder: str | Path) -> Iterator[tuple]:
+    """Each table's distinct rows, with their fresh ones from a capture into empty tables."""
     database = load_tables(folder)
 
     def rows_of(table) -> list[dict]:
@@ -98,20 +98,40 @@ def rechecked_snapshots(folder: str | Path) -> list[tuple]:
         database.execute(f"DELETE FROM {table.name}")
     capture_in_duckdb(database)
 
-    tallies = defaultdict(Counter)
     for table, rows in stored.items():
         fresh = defaultdict(list)
         for row in rows_of(table):
             fresh[row[table.market], row[table.block]].append(row)
         for row in rows:
-            tally = tallies[table.name, row[table.block]]
-            tally["stored"] += 1
-            match fresh[row[table.market], row[table.block]]:
-                case [new]:
-                    tally["confirmed" if new == row else "corrected"] += 1
-                    tally["filled"] += sum(row[c] is None and new[c] is not None for c in row)
-                case _:
-                    tally["unverified"] += 1
+            yield table, row, fresh[row[table.market], row[table.block]]
+
+
+def corrected_fields(folder: str | Path) -> list[tuple]:
+    """The fields that a first recheck changes."""
+
+    def text(value):
+        return None if value is None else str(value)
+
+    return [
+        (table.name, str(old[table.market]), old[table.block], 1, c, text(old[c]), text(new[0][c]))
+        for table, old, new in _second_readings(folder)
+        for c in old
+        if len(new) == 1 and old[c] != new[0][c]
+    ]
+
+
+def rechecked_snapshots(folder: str | Path) -> list[tuple]:
+    """The recheck's report."""
+    tallies = defaultdict(Counter)
+    for table, row, fresh in _second_readings(folder):
+        tally = tallies[table.name, row[table.block]]
+        tally["stored"] += 1
+        match fresh:
+            case [new]:
+                tally["confirmed" if new == row else "corrected"] += 1
+                tally["filled"] += sum(row[c] is None and new[c] is not None for c in row)
+            case _:
+                tally["unverified"] += 1
     counts = ("stored", "confirmed", "corrected", "unverified", "filled")
     return [(*key, *(tally[name] for name in counts)) for key, tally in tallies.items()]
 

@@ -77,3 +77,7 @@ def test_capture_recheck_and_ask_in_sql(spark, tmp_path, capsys):
     asked = "SELECT block_number, utilization(total_borrow_f, total_supply_f) FROM silo_rates"
     cli.main(["sql", f"{asked} ORDER BY 1", *folders])
     assert "|1|NULL|\n|2|1.0|\n|3|1.0|" in capsys.readouterr().out.replace(" ", "")
+
+    cli.main(["restore", *folders, "--protocols", "silo"])
+    cli.main(["sql", f"{asked} ORDER BY 1", *folders])
+    assert "|1|NULL|\n|2|NULL|\n|3|1.0|" in capsys.readouterr().out.replace(" ", "")

@@ -4,15 +4,16 @@ import pytest
 
 from tests.building import Stop, attempt, frame, make_store, stop_before, timeline, written_files
 from tests.comparing import assert_rows
-from tests.stepwise import rechecked_snapshots
+from tests.stepwise import corrected_fields, rechecked_snapshots
 from yieldloom.jobs.rate_tables import ALL_MARKETS, update_rate_tables
-from yieldloom.jobs.recheck import REPLACED, recheck_snapshots
+from yieldloom.jobs.recheck import REPLACED, correction_log, recheck_snapshots, restore_snapshots
 from yieldloom.operators.rates import market_rates
 from yieldloom.plans.inputs import recorded_node
-from yieldloom.plans.quality import recheck_stored_snapshots
+from yieldloom.plans.quality import recheck_stored_snapshots, snapshot_corrections
 from yieldloom.protocols import SILO
 from yieldloom.quality.differences import compare_snapshots
 from yieldloom.sources.blocks import BlockScope
+from yieldloom.sources.node import LiveNode
 from yieldloom.sources.schemas import FLUID_VAULT_RAW, SILO_RAW
 
 TRUE = 10**38 - 1
@@ -53,7 +54,7 @@ def recheck(store, blocks=None):
 
 def assert_corrected(store):
     assert_rows(store.read(SILO_RAW), CORRECTED)
-    assert_rows(store.read(REPLACED[SILO_RAW]), [(*STORED[1], 3, list(SILO_RAW.columns)[1:4])])
+    assert_rows(store.read(REPLACED[SILO_RAW]), [(*STORED[1], 3, list(SILO_RAW.columns)[1:4], 1)])
 
 
 def test_wrong_row_and_its_copies_are_replaced_once(store, tmp_path):
@@ -84,6 +85,27 @@ def test_recheck_keeps_to_the_blocks_it_is_given(spark, store):
     assert_rows(store.read(SILO_RAW), STORED)
 
 
+def test_recheck_against_a_wrong_node_is_logged_and_can_be_undone(spark, store, tmp_path):
+    def borrow_rates():
+        log = correction_log(store).where("field = 'borrow_apy'")
+        return log.select("market", "block", "generation", "old_value", "new_value")
+
+    recheck(store)
+    # A broken node, made up for the test, that answers every call with 7.
+    recheck_snapshots(store, LiveNode(lambda: lambda _, calls: ["7"] * len(calls)), [SILO])
+    sound, unverified = ("b", 1, 1, None, str(TRUE)), ("a", 2, 1, None, "7")
+    spoilt = [("a", 1, 1, str(TRUE), "7"), ("b", 1, 2, str(TRUE), "7")]
+    assert_rows(borrow_rates(), [sound, unverified, *spoilt])
+
+    restore_snapshots(store, [SILO], BlockScope(spark.sql("SELECT 1L AS block")))
+    assert_rows(borrow_rates(), [sound, unverified])
+    restore_snapshots(store)
+    assert_rows(store.read(SILO_RAW), set(CORRECTED))
+    files = written_files(tmp_path, "silo_raw")
+    restore_snapshots(store, [SILO])
+    assert written_files(tmp_path, "silo_raw") == files
+
+
 def test_nulls_are_equal_and_rival_fresh_rows_verify_nothing(spark):
     def vaults(*rows):
         named = [{"vault": name, "borrow_rate": rate, "block": 1} for name, rate in rows]
@@ -99,3 +121,7 @@ def test_sample_matches_a_capture_into_empty_tables(spark, data_dir):
     expected = rechecked_snapshots(data_dir)
     assert any(corrected for *_, corrected, _, _ in expected)
     assert_rows(recheck_stored_snapshots(spark, data_dir), expected)
+
+
+def test_sample_log_has_every_field_that_differs(spark, data_dir):
+    assert_rows(snapshot_corrections(spark, data_dir), corrected_fields(data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from yieldloom.jobs.capture import capture_concurrently, withheld_blocks
 from yieldloom.jobs.publishing import register_views
-from yieldloom.jobs.recheck import recheck_snapshots
+from yieldloom.jobs.recheck import recheck_snapshots, restore_snapshots
 from yieldloom.jobs.refresh import refresh
 from yieldloom.operators.formulas import register_formulas
 from yieldloom.plans.catalog import QUERIES
@@ -84,14 +84,17 @@ def _run_capture(options: argparse.Namespace) -> None:
 
 
 def _run_recheck(options: argparse.Namespace) -> None:
-    store, blocks = _store(options), None
-    if options.since:
-        recent = store.read(HOURLY_BLOCKS).where(f"hour >= TIMESTAMP_NTZ '{options.since}'")
-        blocks = BlockScope(recent.selectExpr("first_block AS block").dropna())
+    store = _store(options)
+    blocks = _blocks_since(options, store)
     report = recheck_snapshots(store, _node(options, store), _protocols(options), blocks)
     report.drop("block").groupBy("table_name").sum().orderBy("table_name").show()
 
 
+def _run_restore(options: argparse.Namespace) -> None:
+    store = _store(options)
+    restore_snapshots(store, _protocols(options), _blocks_since(options, store))
+
+
 def _run_refresh(options: argparse.Namespace) -> None:
     store = _store(options)
     refresh(store, _node(options, store), options.clock)
@@ -123,6 +126,13 @@ def _protocols(options: argparse.Namespace) -> list[Protocol]:
     return [protocol for protocol in PROTOCOLS if protocol.name in options.protocols]
 
 
+def _blocks_since(options: argparse.Namespace, store: Store) -> BlockScope | None:
+    if not options.since:
+        return None
+    recent = store.read(HOURLY_BLOCKS).where(f"hour >= TIMESTAMP_NTZ '{options.since}'")
+    return BlockScope(recent.selectExpr("first_block AS block").dropna())
+
+
 def _node(options: argparse.Namespace, store: Store) -> Node:
     if options.client:
         return LiveNode(pkgutil.resolve_name(options.client), concurrency=options.concurrency)
@@ -159,14 +169,19 @@ def _parser() -> argparse.ArgumentParser:
 
     recheck = commands.add_parser("recheck", help="read stored blocks again and correct them")
     recheck.set_defaults(command=_run_recheck)
-    recheck.add_argument("--since", type=datetime.fromisoformat, help="first hour, in UTC")
 
-    for reading in (capture, recheck):
-        _add_store_options(reading, needs_output=True)
-        _add_node_options(reading)
-        reading.add_argument(
+    restore = commands.add_parser("restore", help="undo each snapshot's latest correction")
+    restore.set_defaults(command=_run_restore)
+
+    for writing in (capture, recheck, restore):
+        _add_store_options(writing, needs_output=True)
+        writing.add_argument(
             "--protocols", nargs="+", choices=PROTOCOL_NAMES, default=PROTOCOL_NAMES
         )
+    for reading in (capture, recheck):
+        _add_node_options(reading)
+    for mending in (recheck, restore):
+        mending.add_argument("--since", type=datetime.fromisoformat, help="first hour, in UTC")
 
     periodic = commands.add_parser("refresh", help="extend the timeline, capture and publish")
     periodic.set_defaults(command=_run_refresh)

@@ -14,18 +14,18 @@ from yieldloom.operators import backlog, calls
 from yieldloom.operators.backlog import PROTOCOL_BLOCK
 from yieldloom.operators.snapshots import build_snapshots
 from yieldloom.protocols import PROTOCOLS, Protocol
-from yieldloom.quality.differences import compare_snapshots, row_digest
+from yieldloom.quality.differences import changed_fields, compare_snapshots, row_digest
 from yieldloom.sources.blocks import BlockScope
 from yieldloom.sources.node import Node
 from yieldloom.sources.schemas import HOURLY_BLOCKS, SNAPSHOT_TABLES, SnapshotTable, TableReader
 from yieldloom.sources.scratch import stage, staged
 from yieldloom.sources.store import Store
 
-# Each raw table's quarantine: the rows as they were, so that an upsert can put them back.
+# Each raw table's quarantine: the rows as they were. A snapshot's generations count from 1.
 REPLACED = {
     table: SnapshotTable(
         f"{table.name}_replaced",
-        {**table.columns, "copies": "bigint", "changed": "array<string>"},
+        {**table.columns, "copies": "bigint", "changed": "array<string>", "generation": "int"},
         table.key,
     )
     for table in SNAPSHOT_TABLES
@@ -62,6 +62,40 @@ def recheck_snapshots(
         return store.publish("recheck_report", report)
 
 
+def restore_snapshots(
+    store: Store, protocols: Sequence[Protocol] = PROTOCOLS, blocks: BlockScope | None = None
+) -> None:
+    """Undo each snapshot's latest correction, everywhere or only at ``blocks``.
+
+    This is for a recheck against a node that turns out to have been wrong. A row comes back once,
+    without its copies, and stays in the quarantine, so a rerun changes nothing.
+    """
+
+    def restore(table: SnapshotTable) -> None:
+        replaced = store.read(REPLACED[table], blocks)
+        if scope := BlockScope(replaced.selectExpr(f"{table.block} AS block")):
+            rows = _latest(table, replaced).select(*table.columns)
+            store.upsert(table, rows.subtract(store.read(table, scope)))
+
+    side_by_side(store.spark, [partial(restore, table) for p in protocols for table in p.tables])
+
+
+def correction_log(store: Store) -> DataFrame:
+    """Every field that rechecks have changed, with its ``old_value`` and ``new_value`` as text.
+
+    Each quarantined row is set against its next generation, and the last against the stored row.
+    So a correction that was undone is not listed. Only blocks with a correction are read.
+    """
+
+    def log(table: SnapshotTable) -> DataFrame:
+        replaced = store.read(REPLACED[table])
+        scope = BlockScope(replaced.selectExpr(f"{table.block} AS block"))
+        current = store.read(table, scope).join(replaced, list(table.key), "left_semi").distinct()
+        return changed_fields(table, replaced.unionByName(current, allowMissingColumns=True))
+
+    return union_all(side_by_side(store.spark, [partial(log, t) for t in SNAPSHOT_TABLES]))
+
+
 def _stored_rows(read: TableReader, protocols: Sequence[Protocol]) -> DataFrame:
     """The distinct rows of each table and block, told apart by their market and a hash."""
     rows = union_all(
@@ -108,8 +142,7 @@ def _replace_rows(
     corrections = compared.where("correction IS NOT NULL").selectExpr("block", "correction.*")
     if scope := BlockScope(corrections):
         old = corrections.selectExpr("stored.*", "copies", "changed")
-        # A run that stopped between these two writes has quarantined its rows already.
-        store.append(REPLACED[table], old.subtract(store.read(REPLACED[table], scope)))
+        _quarantine(store, table, old, scope)
         store.upsert(table, corrections.selectExpr("fresh.*").distinct())
     return aggregate(
         compared,
@@ -118,3 +151,17 @@ def _replace_rows(
         "count(correction) AS corrected",
         "sum(nulls_filled) AS nulls_filled",
     ).selectExpr(f"'{table.name}' AS table_name", "*")
+
+
+def _quarantine(store: Store, table: SnapshotTable, old: DataFrame, scope: BlockScope) -> None:
+    """Add the rows as a new generation, unless a run that then stopped has added them already."""
+    latest, key = _latest(table, store.read(REPLACED[table], scope)), list(table.key)
+    rows = old.subtract(latest.select(old.columns))
+    rows = rows.join(latest.select(*key, "generation"), key, "left")
+    following = "coalesce(generation, 0) + 1 AS generation"
+    store.append(REPLACED[table], rows.selectExpr(*old.columns, following))
+
+
+def _latest(table: SnapshotTable, replaced: DataFrame) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY generation DESC)"
+    return replaced.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")

@@ -58,6 +58,15 @@ def recheck_stored_snapshots(
     return recheck.recheck_snapshots(store, recorded_node(store))
 
 
+def snapshot_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recheck the stored blocks, and list each field corrected so far with both its values."""
+    store = Store.working_copy(spark, data_dir, output_dir)
+    recheck.recheck_snapshots(store, recorded_node(store))
+    return recheck.correction_log(store)
+
+
 def capture_gap_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

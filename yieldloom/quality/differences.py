@@ -43,3 +43,24 @@ def compare_snapshots(table: SnapshotTable, stored: DataFrame, fresh: DataFrame)
             f"{' + '.join(filled)} AS nulls_filled",
         )
     )
+
+
+def changed_fields(table: SnapshotTable, generations: DataFrame) -> DataFrame:
+    """One row per field in which a snapshot differs from its next ``generation``; null is last."""
+    values = ", ".join(f"'{name}', string({name})" for name in table.columns)
+    in_order = "OVER (PARTITION BY market, block ORDER BY generation NULLS LAST)"
+    snapshot = ("table_name", "market", "block", "generation")
+    return (
+        generations.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"string({table.market}) AS market",
+            f"{table.block} AS block",
+            "generation",
+            f"map({values}) AS fields",
+        )
+        .selectExpr("*", f"lead(fields) {in_order} AS later")
+        .where("later IS NOT NULL")
+        .selectExpr("*", "explode(fields) AS (field, old_value)")
+        .selectExpr(*snapshot, "field", "old_value", "later[field] AS new_value")
+        .where("old_value IS DISTINCT FROM new_value")
+    )
