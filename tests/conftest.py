@@ -1,12 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import load_tables
 from yieldloom.session import build_session
+from yieldloom.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,16 @@ def settings(spark):
 def many_tasks(settings):
     """Keeps small shuffles spread over several tasks, as large ones are."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The frames that stores write during a test, by table name."""
+    frames, write = defaultdict(list), Store._write
+
+    def noting(store, entry, rows, partition_by):
+        frames[entry.partition("/")[0]].append(rows)
+        write(store, entry, rows, partition_by)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    return frames

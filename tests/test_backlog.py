@@ -95,3 +95,10 @@ def test_block_scope_reaches_the_scan_and_is_exact_at_any_size(spark, tmp_path):
         assert "LessThanOrEqual(block" in plan_of(narrowed)
         assert narrowed.count() == narrowed.where(condition).count() == count
     assert not BlockScope(store.read(SILO_RAW).where("block < 0"))
+
+
+def test_block_scope_excludes_exactly_its_blocks_at_any_size(spark):
+    rows = spark.range(-3, 9_000).selectExpr("nullif(id, 1) AS block")
+    for condition in ("false", "block IN (-2, 4, 7)", "block % 3 = 0"):
+        others = BlockScope(rows.where(condition)).exclude(rows)
+        assert_rows(others, rows.where(f"({condition}) IS NOT TRUE").collect())

@@ -257,3 +257,14 @@ def test_merged_daily_index_equals_a_rebuild(spark, data_dir, tmp_path):
     store = Store(spark, data_dir, str(tmp_path))
     merge_daily_index(store, rows_by_block(store.read_appended))
     assert_matches_sql(store.read(DAILY_INDEX), database, daily)
+
+
+def test_snapshots_are_built_without_joining_the_failed_reads(spark, tmp_path, writes):
+    log = [*silo_answers("a", 1), *silo_answers("b", 1), *silo_answers("a", 2)]
+    store = make_store(
+        spark, tmp_path, markets=SILOS, hourly_blocks=timeline(1, 2), call_results=log
+    )
+    run = capture(store, recorded_node(store), [SILO])
+    assert_rows(run.appended[SILO_RAW].select("silo_address", "block"), [("a", 1), ("b", 1)])
+    (snapshots,) = writes["silo_raw"]
+    assert not [file for file in snapshots.inputFiles() if "silo_blocking_reads" in file]

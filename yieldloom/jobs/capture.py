@@ -173,7 +173,8 @@ def _append_blocks(
     record, own = BLOCKING_READS[protocol], f"protocol = '{protocol.name}'"
     untried = store.read(record).join(work, PROTOCOL_BLOCK, "left_anti")
     blocking = store.replace(record, untried.unionByName(calls.failed_reads(answers.where(own))))
-    work, answers = (rows.join(blocking, PROTOCOL_BLOCK, "left_anti") for rows in (work, answers))
+    # Millions of failed reads make so small a file that a join would broadcast them all.
+    work, answers = map(BlockScope(blocking).exclude, (work, answers))
 
     appended = {}
     for table in protocol.tables:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
+from yieldloom.sources.scratch import stage
 
 BUCKET_COLUMN = "block_bucket"
 BLOCKS_PER_BUCKET = 10_000_000
@@ -10,6 +11,8 @@ BLOCKS_PER_BUCKET = 10_000_000
 # A market has one row per block, so this also bounds its rows in a window over one stretch.
 BLOCKS_PER_STRETCH = 500_000
 
+MAX_LISTED_BLOCKS = 2048
+
 
 def block_bucket(block: str, width: int = BLOCKS_PER_BUCKET) -> str:
     """SQL for the number of the fixed-width range that holds ``block``."""
@@ -19,16 +22,22 @@ def block_bucket(block: str, width: int = BLOCKS_PER_BUCKET) -> str:
 class BlockScope:
     """The blocks of a stored frame, for reading other tables only there. An empty scope is falsy.
 
-    Only the blocks' ``buckets`` and their range leave the cluster. They skip folders and row
-    groups, and a semi-join then keeps exactly the blocks.
+    The frame is reduced to its distinct blocks at once, however many rows each has. Their
+    ``buckets`` and their range skip folders and row groups. Up to ``MAX_LISTED_BLOCKS`` then become
+    a filter; more stay on the cluster, as a table of known size to join with.
     """
 
     def __init__(self, rows: DataFrame):
-        self._blocks = rows.selectExpr("block").distinct()
-        ranges = aggregate(rows, [block_bucket("block")], "min(block)", "max(block)").collect()
-        self.buckets = frozenset(bucket for bucket, _, _ in ranges)
-        self._lowest = min((lowest for _, lowest, _ in ranges), default=0)
-        self._highest = max((highest for _, _, highest in ranges), default=-1)
+        blocks = rows.selectExpr("block").dropna().distinct()
+        some = sorted(block for (block,) in blocks.take(MAX_LISTED_BLOCKS + 1))
+        if len(some) > MAX_LISTED_BLOCKS:
+            self._blocks = stage(blocks)
+            ends = aggregate(self._blocks, [block_bucket("block")], "min(block)", "max(block)")
+            some = [block for _, *both in ends.collect() for block in both]
+        else:
+            self._blocks = some
+        self.buckets = frozenset(block // BLOCKS_PER_BUCKET for block in some)
+        self._lowest, self._highest = min(some, default=0), max(some, default=-1)
 
     def __bool__(self) -> bool:
         return bool(self.buckets)
@@ -36,4 +45,16 @@ class BlockScope:
     def restrict(self, rows: DataFrame, column: str = "block") -> DataFrame:
         """The rows whose ``column`` holds one of the blocks."""
         in_range = rows.where(f"{column} BETWEEN {self._lowest} AND {self._highest}")
+        if isinstance(self._blocks, list):
+            return in_range.where(self._is_listed(column))
         return in_range.join(self._blocks.toDF(column), column, "left_semi").select(rows.columns)
+
+    def exclude(self, rows: DataFrame, column: str = "block") -> DataFrame:
+        """The rows that :meth:`restrict` leaves out."""
+        if isinstance(self._blocks, list):
+            return rows.where(f"({self._is_listed(column)}) IS NOT TRUE")
+        return rows.join(self._blocks.toDF(column), column, "left_anti").select(rows.columns)
+
+    def _is_listed(self, column: str) -> str:
+        listed = ", ".join(f"{block}L" for block in self._blocks)
+        return f"{column} IN ({listed})" if listed else "false"
