@@ -15,7 +15,7 @@ from tests.building import (
     timeline,
     written_files,
 )
-from tests.comparing import assert_matches_sql, assert_rows, load_tables
+from tests.comparing import assert_matches_sql, assert_rows, load_tables, plan_of
 from tests.stepwise import capture_in_duckdb
 from yieldloom.jobs.capture import (
     backfill_markets,
@@ -268,3 +268,14 @@ def test_snapshots_are_built_without_joining_the_failed_reads(spark, tmp_path, w
     assert_rows(run.appended[SILO_RAW].select("silo_address", "block"), [("a", 1), ("b", 1)])
     (snapshots,) = writes["silo_raw"]
     assert not [file for file in snapshots.inputFiles() if "silo_blocking_reads" in file]
+
+
+def test_second_capture_keeps_untried_blocks_without_broadcasting_its_work(spark, tmp_path, writes):
+    store = make_store(
+        spark, tmp_path, markets=SILOS, hourly_blocks=timeline(1, 2), call_results=[]
+    )
+    capture(store, recorded_node(store), [SILO])
+    again = spark.sql("SELECT 'silo' AS protocol, 2L AS block")
+    capture(store, recorded_node(store), [SILO], again)
+    assert_rows(withheld_blocks(store).select("block", "bad_reads"), [(1, 8), (2, 8)])
+    assert "Broadcast" not in plan_of(writes["silo_blocking_reads"][-1])

@@ -171,9 +171,10 @@ def _append_blocks(
     store: Store, protocol: Protocol, work: DataFrame, answers: DataFrame, scope: BlockScope
 ) -> dict[SnapshotTable, DataFrame]:
     record, own = BLOCKING_READS[protocol], f"protocol = '{protocol.name}'"
-    untried = store.read(record).join(work, PROTOCOL_BLOCK, "left_anti")
-    blocking = store.replace(record, untried.unionByName(calls.failed_reads(answers.where(own))))
-    # Millions of failed reads make so small a file that a join would broadcast them all.
+    work, answers = work.where(own), answers.where(own)
+    # Millions of work rows or failed reads make so small a file that a join would broadcast them.
+    untried = BlockScope(work).exclude(store.read(record))
+    blocking = store.replace(record, untried.unionByName(calls.failed_reads(answers)))
     work, answers = map(BlockScope(blocking).exclude, (work, answers))
 
     appended = {}
@@ -211,7 +212,7 @@ def _release_captured(store: Store, protocol: Protocol) -> None:
     blocking = store.read(BLOCKING_READS[protocol])
     if scope := BlockScope(blocking):
         stored = backlog.snapshot_keys(store.read(protocol.table, scope), protocol)
-        store.replace(BLOCKING_READS[protocol], blocking.join(stored, PROTOCOL_BLOCK, "left_anti"))
+        store.replace(BLOCKING_READS[protocol], BlockScope(stored).exclude(blocking))
 
 
 def rows_by_block(read: TableReader, protocols: Sequence[Protocol] = PROTOCOLS) -> DataFrame:
