@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns they were given. A null or empty text passes every filter and is
 packed as the end id alone; rows that repeat leave with the other copies; no documents give no rows.
 A very long text is judged whole by every filter and packed in several pieces.
+
+The stages that use Python lower the session's size of Arrow batches, which changes no result.
+:func:`run` puts the setting back; a stage called alone cannot, as its rows are computed later.
 """
 
 from contextlib import ExitStack
@@ -20,9 +23,17 @@ from yieldloom.llm.tokenizing import tokenizer_file
 from yieldloom.llm.toxicity import drop_toxic
 from yieldloom.sources.scratch import stage, staged
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """A batch is copied several times outside the heap, in memory that an executor then keeps."""
+    spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
+    _send_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
@@ -33,16 +44,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies."""
+    _send_small_batches(spark)
     return drop_near_duplicates(docs, JaccardJoin(docs).components())
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark, as the text around a quote may answer it."""
+    _send_small_batches(spark)
     return drop_contaminated(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece, with its ``ids``, a place in a sequence of 4,096 tokens."""
+    _send_small_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID).select(
         "doc_id",
         "start",
@@ -71,7 +85,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with ExitStack() as previous:
+    with ExitStack() as settings, ExitStack() as previous:
+        batch_bytes = spark.conf.get(_BATCH_BYTES_SETTING)
+        settings.callback(spark.conf.set, _BATCH_BYTES_SETTING, batch_bytes)
         for _, apply in filters:
             with ExitStack() as current:
                 docs = current.enter_context(staged(apply(spark, docs, sf_dir)))

@@ -20,6 +20,7 @@ from yieldloom.frames import aggregate, union_all
 from yieldloom.llm.arrays import as_lists, bounds_of, owners, ranges, text_chunks
 from yieldloom.llm.columns import IDENTITY, id_and_text, identity, let, same_document, with_text
 from yieldloom.llm.fm_index import FmIndex
+from yieldloom.llm.memory import tidy
 from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, Words, split_words, word_offsets
 from yieldloom.operators.ordered import running_totals
 from yieldloom.sources.scratch import stage
@@ -52,11 +53,11 @@ def find_contamination(
     docs = docs.select("doc_id", *identity(docs), "text")
     blocks, shards, passes = _benchmark_blocks(benchmark, block_bytes), _index_shards, []
     if len(blocks) > 1:
-        docs, shards = stage(docs.mapInArrow(_store_shards, "shard binary")), _load_shards
+        docs, shards = stage(docs.mapInArrow(tidy(_store_shards), "shard binary")), _load_shards
     for block in blocks:
         shared = docs.sparkSession.sparkContext.broadcast(block.toArrow())
         search = partial(_search_shards, shards, shared, window)
-        passes.append(stage(docs.mapInArrow(search, _HIT_SCHEMA)))
+        passes.append(stage(docs.mapInArrow(tidy(search), _HIT_SCHEMA)))
         shared.unpersist()
 
     gathered = aggregate(

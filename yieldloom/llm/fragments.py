@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from yieldloom.frames import aggregate
 from yieldloom.llm.arrays import bounds_of, ranges, run_bounds
+from yieldloom.llm.memory import release_freed_memory
 from yieldloom.llm.ngram_order import HASH_BITS
 
 # The ranks at which fragments begin: n-grams in 2, 4, 16 and 256 or more documents.
@@ -62,6 +63,7 @@ def _count(pairs: pa.Table, segments: pa.Table) -> pa.Table:
     places = pa.table({end: pc.index_in(pairs[end], ids) for end in ("first", "second")})
     first, second = map(np.asarray, places.drop_null().sort_by("first").columns)
     codes = lists.flatten().dictionary_encode().indices.to_numpy()
+    release_freed_memory()
     lengths = pc.list_value_length(lists).to_numpy()
     starts = bounds_of(lengths)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from yieldloom.frames import aggregate, shuffle_partitions
 from yieldloom.llm.arrays import as_lists, bounds_of, ranges, run_bounds, text_chunks
 from yieldloom.llm.columns import id_and_text
+from yieldloom.llm.memory import release_freed_memory, tidy
 from yieldloom.llm.ngram_slices import Slicing, deal, unpack
 from yieldloom.llm.shingles import mix, shingle_sets
 from yieldloom.llm.staging import stage_narrow
@@ -49,7 +50,7 @@ def order_ngrams(docs: DataFrame, words: int, slice_ngrams: int, fan_out: int) -
     texts = id_and_text(docs)
     profiles = stage(
         texts.mapInArrow(
-            partial(_profile, words),
+            tidy(partial(_profile, words)),
             "doc_id long, n_shingles long, high long, low long, sampled array<long>",
         )
     )
@@ -109,6 +110,7 @@ def _profile(words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 def _rank_shared(dealt: pa.Table, slicing: Slicing) -> pa.Table:
     """The ranks of a slice's n-grams that several documents have, by document."""
     ngrams, holders = unpack(dealt)
+    release_freed_memory()
     order = np.argsort(ngrams)
     ngrams = ngrams[order]
     runs = run_bounds(ngrams)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.frames import shuffle_partitions
 from yieldloom.llm.arrays import as_binaries, from_binaries, run_bounds, text_chunks
+from yieldloom.llm.memory import tidy
 from yieldloom.llm.shingles import mix, shingle_sets
 
 _ROW_SCHEMA = "slice int, ngrams binary, holders binary"
@@ -82,7 +83,7 @@ def deal(texts: DataFrame, words: int, slicing: Slicing) -> GroupedData:
     widest, *narrower = slicing.spans()
     # A route must not depend on the order of rows, which may differ when a lost task is rerun.
     rows = texts.withColumn("sender", F.spark_partition_id()).mapInArrow(
-        partial(slicing.shingle, words, widest), _ROW_SCHEMA
+        tidy(partial(slicing.shingle, words, widest)), _ROW_SCHEMA
     )
     for span in narrower:
         rows = _relay(rows, slicing, span)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from yieldloom.llm.arrays import as_binaries, bounds_of, owners, ranges, text_chunks
 from yieldloom.llm.columns import id_and_text
+from yieldloom.llm.memory import tidy
 from yieldloom.llm.tokenizing import ENCODE_BYTES, SharedTokenizer
 from yieldloom.operators.ordered import running_totals
 from yieldloom.sources.scratch import stage
@@ -56,7 +57,8 @@ def cut_pieces(
     just ``end_id``. Other columns are ignored.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-    return id_and_text(docs).mapInArrow(partial(_cut, tokenizer, end_id, capacity), _PIECE_SCHEMA)
+    cut = tidy(partial(_cut, tokenizer, end_id, capacity))
+    return id_and_text(docs).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 4096, lane_rows: int = 256) -> DataFrame:

@@ -22,6 +22,7 @@ from yieldloom.frames import aggregate
 from yieldloom.llm.arrays import owners, text_chunks
 from yieldloom.llm.columns import id_and_text
 from yieldloom.llm.kneser_ney import STEM_SHIFT, ModelPair, fit_pair
+from yieldloom.llm.memory import tidy
 from yieldloom.llm.words import NON_ALPHANUMERIC_BYTES, split_words
 from yieldloom.operators.ordered import running_totals
 from yieldloom.sources.scratch import staged
@@ -48,11 +49,16 @@ class ToxicityModel:
         """The toxic minus the ordinary log-likelihood per word; null for a text without words."""
         classes = self.classes
 
-        @F.arrow_udf("double")
-        def ratios(texts: pa.Array) -> pa.Array:
+        @tidy
+        def compare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             pair = ModelPair(*classes.value)
-            chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-            return pa.concat_arrays([_mean_log_ratios(pair, chunk["text"]) for chunk in chunks])
+            for texts in batches:
+                chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+                yield pa.concat_arrays([_mean_log_ratios(pair, chunk["text"]) for chunk in chunks])
+
+        @F.arrow_udf("double")
+        def ratios(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return compare(batches)
 
         return ratios(F.coalesce(text, F.lit("")))
 
@@ -75,7 +81,7 @@ def train_toxicity(
     as with an empty table, every score is close to 0.
     """
     with staged(_examples(docs, labels, max_class_bytes)) as examples:
-        trigrams = examples.mapInArrow(_trigrams, _TRIGRAM_SCHEMA)
+        trigrams = examples.mapInArrow(tidy(_trigrams), _TRIGRAM_SCHEMA)
         model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(tuple(fit_pair(trigrams))))
         ratio = F.round(F.tanh(model.log_ratio(F.col("text"))), _CALIBRATION_DIGITS)
         binned = examples.groupBy(ratio.alias("ratio"), "toxic").sum("weight").toArrow().drop_null()
