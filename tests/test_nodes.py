@@ -125,3 +125,12 @@ def test_live_node_bounds_clients_and_batches(spark):
     clients, blocks, sizes = zip(*(row.result.split() for row in answers), strict=True)
     assert len(answers) == 120 and len(set(clients)) == 3 and max(map(int, sizes)) == 5
     assert list(map(int, blocks)) == [row.block for row in answers]
+
+
+def test_live_node_sends_the_calls_of_one_contract_together(spark):
+    def send(_block, calls):
+        return [str(len({call.contract for call in calls}))] * len(calls)
+
+    rows = [dict(zip(READ_KEY, ("silo", 1, f"0x{n}", m, ""))) for m in "abcd" for n in range(8)]
+    answers = LiveNode(lambda: send, concurrency=1, batch_size=4).fetch(frame(spark, READS, rows))
+    assert_rows(answers.select("result"), [("1",)] * 32)

@@ -123,14 +123,15 @@ class LiveNode:
     def fetch(self, reads: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Give each client an equal run of the reads, newest block first.
 
-        Computing the result calls the node, so store it before using it twice.
+        A contract's calls at a block follow each other, so a request touches little of the node's
+        state. Computing the result calls the node, so store it before using it twice.
         """
         order = [F.desc("block"), "protocol", "contract", "args", "method"]
         schema = ", ".join(f"{name} {kind}" for name, kind in ANSWER_COLUMNS.items())
         return (
             reads.select(*READ_KEY)
             .repartitionByRange(self.concurrency, *order)
-            .sortWithinPartitions(order[0])
+            .sortWithinPartitions(*order)
             .mapInArrow(self._answer_partition, schema)
         )
 
