@@ -279,3 +279,12 @@ def test_second_capture_keeps_untried_blocks_without_broadcasting_its_work(spark
     capture(store, recorded_node(store), [SILO], again)
     assert_rows(withheld_blocks(store).select("block", "bad_reads"), [(1, 8), (2, 8)])
     assert "Broadcast" not in plan_of(writes["silo_blocking_reads"][-1])
+
+
+def test_capture_without_a_complete_block_builds_no_snapshots(spark, tmp_path, writes):
+    store = make_store(
+        spark, tmp_path, markets=SILOS, hourly_blocks=timeline(1), call_results=silo_answers("a", 1)
+    )
+    run = capture(store, recorded_node(store), [SILO])
+    assert_rows(withheld_blocks(store).select("block", "bad_reads"), [(1, 4)])
+    assert run.appended[SILO_RAW].isEmpty() and not writes["silo_raw"]

@@ -4,7 +4,7 @@ import uuid
 from collections import Counter
 
 from tests.building import attempt, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from yieldloom.sources.node import ANSWER_COLUMNS, READ_KEY, LiveNode, RecordedNode
 from yieldloom.sources.schemas import CALL_RESULTS, Table
 
@@ -134,3 +134,9 @@ def test_live_node_sends_the_calls_of_one_contract_together(spark):
     rows = [dict(zip(READ_KEY, ("silo", 1, f"0x{n}", m, ""))) for m in "abcd" for n in range(8)]
     answers = LiveNode(lambda: send, concurrency=1, batch_size=4).fetch(frame(spark, READS, rows))
     assert_rows(answers.select("result"), [("1",)] * 32)
+
+
+def test_recorded_node_shuffles_the_reads_and_the_log_once_each(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    node = RecordedNode(frame(spark, CALL_RESULTS, [attempt("silo", 1, "0xC", "m", "7")]))
+    assert plan_of(node.fetch(reads(spark, ["m", "n"])), "simple").count("Exchange") == 2

@@ -127,7 +127,7 @@ def capture(
             nothing = {table: empty_frame(store.spark, table.columns) for table in tables}
             return CaptureRun(answers, withheld, nothing)
 
-        writes = [partial(_append_blocks, store, p, work, answers, scope) for p in protocols]
+        writes = [partial(_append_blocks, store, p, work, answers) for p in protocols]
         written = side_by_side(store.spark, writes)
     appended = {table: rows for tables in written for table, rows in tables.items()}
     return CaptureRun(answers, withheld, appended)
@@ -157,25 +157,28 @@ def capture_concurrently(
     return dict(zip(protocols, outcomes, strict=True))
 
 
-def blocking_reads(store: Store) -> DataFrame:
-    """The stored reads that hold a block of any protocol back."""
-    return union_all(map(store.read, BLOCKING_READS.values()))
+def blocking_reads(store: Store, blocks: BlockScope | None = None) -> DataFrame:
+    """The stored reads that hold a block of any protocol back, everywhere or only at ``blocks``."""
+    reads = union_all(map(store.read, BLOCKING_READS.values()))
+    return reads if blocks is None else blocks.restrict(reads)
 
 
-def withheld_blocks(store: Store) -> DataFrame:
+def withheld_blocks(store: Store, blocks: BlockScope | None = None) -> DataFrame:
     """The blocks that their latest capture left pending, each with the reason."""
-    return calls.withheld_blocks(blocking_reads(store))
+    return calls.withheld_blocks(blocking_reads(store, blocks))
 
 
 def _append_blocks(
-    store: Store, protocol: Protocol, work: DataFrame, answers: DataFrame, scope: BlockScope
+    store: Store, protocol: Protocol, work: DataFrame, answers: DataFrame
 ) -> dict[SnapshotTable, DataFrame]:
     record, own = BLOCKING_READS[protocol], f"protocol = '{protocol.name}'"
     work, answers = work.where(own), answers.where(own)
     # Millions of work rows or failed reads make so small a file that a join would broadcast them.
     untried = BlockScope(work).exclude(store.read(record))
     blocking = store.replace(record, untried.unionByName(calls.failed_reads(answers)))
-    work, answers = map(BlockScope(blocking).exclude, (work, answers))
+    if not (complete := BlockScope(BlockScope(blocking).exclude(work))):
+        return {table: empty_frame(store.spark, table.columns) for table in protocol.tables}
+    work, answers = map(complete.restrict, (work, answers))
 
     appended = {}
     for table in protocol.tables:
@@ -183,7 +186,7 @@ def _append_blocks(
         # A pending block has no rows in the last table, but a stopped run may have left some in an
         # earlier one.
         if table is not protocol.table:
-            left_behind = store.read(table, scope).selectExpr(*table.key).distinct()
+            left_behind = store.read(table, complete).selectExpr(*table.key).distinct()
             rows = rows.join(left_behind, list(table.key), "left_anti")
         appended[table] = store.append(table, rows)
     return appended

@@ -44,7 +44,7 @@ def with_read_hash(reads: DataFrame) -> DataFrame:
 
     Sorts compare their first key fastest, and no single part of a read tells many reads apart.
     """
-    return reads.selectExpr("*", f"xxhash64({', '.join(READ_KEY)}) AS read_hash")
+    return reads.selectExpr(f"xxhash64({', '.join(READ_KEY)}) AS read_hash", "*")
 
 
 Scope = Callable[[DataFrame], DataFrame]
@@ -75,7 +75,8 @@ class RecordedNode:
             "min(IF(ok AND result IS NOT NULL, struct(attempt, call_id, result), NULL)) AS answer",
             "max(struct(attempt, call_id, error)) AS latest",
         )
-        wanted = with_read_hash(reads).distinct()
+        # distinct() would pick its own order of keys, and have the log shuffled again to match.
+        wanted = aggregate(with_read_hash(reads), HASHED_READ_KEY, "true AS wanted")
         return wanted.join(outcomes, HASHED_READ_KEY, "left").selectExpr(
             *READ_KEY,
             """CASE WHEN answer IS NOT NULL THEN 'answered'

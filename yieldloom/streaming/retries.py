@@ -170,7 +170,7 @@ def _play_rounds(
         capture(store, node_for(due), concerned, _missing(store, due, concerned))
         outcomes = (
             with_stored_rows(store, due, "rows_now")
-            .join(withheld_blocks(store), PROTOCOL_BLOCK, "left")
+            .join(withheld_blocks(store, BlockScope(due)), PROTOCOL_BLOCK, "left")
             .fillna({"verdict": "complete"})
             .selectExpr(
                 "*",
@@ -179,5 +179,6 @@ def _play_rounds(
                 "rows_now - rows_before AS rows_added",
             )
         )
-        store.upsert(ABANDONED_BLOCKS, outcomes.where("verdict != 'complete' AND last"))
-        store.upsert(CAPTURE_LEDGER, outcomes)
+        with staged(outcomes) as played:
+            store.upsert(ABANDONED_BLOCKS, played.where("verdict != 'complete' AND last"))
+            store.upsert(CAPTURE_LEDGER, played)
