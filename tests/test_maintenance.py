@@ -2,7 +2,7 @@
 
 import json
 from tests.building import frame, make_store, opened_buckets, timeline
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from yieldloom.jobs.maintenance import append_new, compact, validate_snapshots
 from yieldloom.quality.snapshots import accrual_index_regressions
 from yieldloom.sources.blocks import BLOCKS_PER_BUCKET, BlockScope
@@ -55,3 +55,22 @@ def test_index_peak_carries_across_block_ranges_to_the_last_digit(spark):
         result.select("block", "index_value", "earlier_peak", "peak_block"),
         [(6 * step, WIDEST - 1, WIDEST, step), (8 * step, 0, WIDEST, step)],
     )
+
+
+def test_compaction_shuffles_the_rows_once(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr("yieldloom.jobs.maintenance.tasks_for", lambda _rows: 3, raising=False)
+    rows = [SOUND | {"silo_address": name, "block": block} for name in "abc" for block in range(9)]
+    store = make_store(spark, tmp_path, silo_raw=rows * 2)
+    compact(store, SILO_RAW)
+    assert_rows(store.read(SILO_RAW), [row.values() for row in rows])
+    assert plan_of(writes["silo_raw"][0], "simple").count("Exchange") == 1
+
+
+def test_new_snapshots_are_found_among_hundreds_of_blocks_of_a_bucket(spark, tmp_path):
+    blocks = [*range(-70, 200), BLOCKS_PER_BUCKET]
+    rows = [SOUND | {"silo_address": name, "block": block} for name in "ab" for block in blocks]
+    stored = [row for number, row in enumerate(rows) if number % 7]
+    offered = [row | {"borrow_apy": 1} for row in rows]
+    store = make_store(spark, tmp_path, silo_raw=stored)
+    append_new(store, SILO_RAW, frame(spark, SILO_RAW, offered * 2))
+    assert_rows(store.read(SILO_RAW), [row.values() for row in stored + offered[::7]])

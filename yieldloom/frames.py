@@ -1,5 +1,6 @@
 """Small DataFrame conveniences shared by every layer."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -36,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def tasks_for(stored: DataFrame, rows_per_task: int = 250_000) -> int:
+    """How many tasks a stored frame needs if each is to sort or hash its share in memory."""
+    return max(1, math.ceil(stored.count() / rows_per_task))
+
+
 def side_by_side[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that no executor idles between them."""
     if len(actions) < 2:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import aggregate, side_by_side, union_all
+from yieldloom.frames import aggregate, side_by_side, tasks_for, union_all
 from yieldloom.quality.snapshots import rule_violations, violation_counts
 from yieldloom.sources.blocks import BUCKET_COLUMN, BlockScope, block_bucket
 from yieldloom.sources.schemas import (
@@ -36,9 +36,13 @@ def validate_snapshots(store: Store) -> DataFrame:
 def compact(store: Store, table: SnapshotTable) -> None:
     """Write the table anew with each distinct row once, partitioned by ``block_bucket``.
 
-    Rows are sorted by block within files, so that scans for a few blocks skip the rest.
+    One shuffle both brings copies together and lays the files out. A file holds a run of one
+    bucket's markets, whose names therefore repeat and compress. Rows are sorted by block within
+    files, so that scans for a few blocks skip the rest.
     """
-    store.replace(table, store.read(table).distinct())
+    rows = store.read(table).selectExpr("*", f"{block_bucket(table.block)} AS {BUCKET_COLUMN}")
+    dealt = rows.repartitionByRange(tasks_for(rows), BUCKET_COLUMN, *table.key)
+    store.replace(table, dealt.distinct(), rebalance=False)
 
 
 def append_new(store: Store, table: SnapshotTable, rows: DataFrame) -> None:
@@ -46,13 +50,38 @@ def append_new(store: Store, table: SnapshotTable, rows: DataFrame) -> None:
 
     Only keys are compared, so offering rows that are stored already never shuffles their values.
     """
+    with (
+        staged(_block_bits(table, rows)) as bits,
+        staged(_new_keys(store, table, rows, bits)) as new_keys,
+    ):
+        if not new_keys.isEmpty():
+            # The file of keys is far smaller than the table that a broadcast would make of it.
+            new = rows.join(new_keys.hint("merge"), list(table.key), "left_semi")
+            store.append(table, new.distinct())
+
+
+def _block_bits(table: SnapshotTable, rows: DataFrame) -> DataFrame:
+    """Give each block of the rows its own ``bit`` in one 64-bit ``word`` of its bucket."""
+    number = f"(row_number() OVER (PARTITION BY {BUCKET_COLUMN} ORDER BY {table.block}) - 1)"
+    return (
+        rows.selectExpr(table.block, f"{block_bucket(table.block)} AS {BUCKET_COLUMN}")
+        .distinct()
+        .selectExpr("*", f"{number} DIV 64 AS word", f"shiftleft(1L, {number} % 64) AS bit")
+    )
+
+
+def _new_keys(store: Store, table: SnapshotTable, rows: DataFrame, bits: DataFrame) -> DataFrame:
+    """The keys that the table lacks. A market's blocks collapse into masks before the shuffle."""
+    scope = BlockScope(bits.selectExpr(f"{table.block} AS block"))
     offered = rows.selectExpr(*table.key, "false AS stored")
-    scope = BlockScope(rows.selectExpr(f"{table.block} AS block"))
     stored = store.read_buckets(table, scope.buckets).selectExpr(*table.key, "true AS stored")
-    keys = aggregate(offered.unionByName(stored), table.key, "bool_or(stored) AS stored")
-    with staged(keys.where("NOT stored")) as new_keys:
-        if not new_keys.isEmpty():
-            store.append(table, rows.join(new_keys, list(table.key), "left_semi").distinct())
+    word = [BUCKET_COLUMN, "word"]
+    masks = aggregate(
+        offered.unionByName(stored).join(bits, table.block),
+        [*(name for name in table.key if name != table.block), *word],
+        "bit_or(bit) & ~bit_or(IF(stored, bit, 0L)) AS lacking",
+    )
+    return masks.where("lacking != 0").join(bits, word).where("lacking & bit != 0")[[*table.key]]
 
 
 def bucket_summary(read: TableReader) -> DataFrame:

@@ -153,13 +153,15 @@ class Store:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as read back.
 
         With ``partition_by``, rows are rebalanced first: a small partition becomes one file and a
-        large one is split across tasks. ``sort_by`` orders the rows within each file.
+        large one is split across tasks. Turn ``rebalance`` off for rows that are already dealt out
+        that way. ``sort_by`` orders the rows within each file.
         """
-        if partition_by:
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
@@ -169,12 +171,12 @@ class Store:
         written = self._parquet(rows.schema, [self.output_path(entry)])
         return written.selectExpr(*rows.columns) if partition_by else written
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make ``rows`` the whole content of a declared table and return them as read back."""
         if table.block is None:
             return self.publish(table.name, rows.selectExpr(*_quoted(table)))
         bucketed = rows.selectExpr(*_quoted(table), _bucket_of(table))
-        written = self.publish(table.name, bucketed, [BUCKET_COLUMN], [table.block])
+        written = self.publish(table.name, bucketed, [BUCKET_COLUMN], [table.block], rebalance)
         return written.drop(BUCKET_COLUMN)
 
     def append(self, table: Table, rows: DataFrame, span: Span | None = None) -> DataFrame:
