@@ -4,6 +4,7 @@ import json
 import random
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -231,3 +232,13 @@ def test_late_reading_withdraws_the_alert_it_precedes(spark, tmp_path, deliver):
     deliver(alerts.stream_utilization_alerts, store, silo_raw=[silo("s", 5, 96)])
     deliver(alerts.stream_utilization_alerts, store, silo_raw=[silo("s", 3, 99)])
     assert_rows(alerts.current_alerts(store), [("s", 3, None, 2, 0.99)])
+
+
+def test_journal_keeps_the_rows_of_a_market_together(spark, tmp_path, deliver):
+    store = make_store(spark, tmp_path, hourly_blocks=timeline(1, 2))
+    rows = [silo(name, block, 1) for block in (1, 2) for name in "cab"]
+    deliver(rates.stream_rate_index, store, silo_raw=rows)
+    (file,) = tmp_path.glob("output/live_rate_index_journal/*/*/*.parquet")
+    assert pq.ParquetFile(file).read(["market"])["market"].to_pylist() == list("aabbcc")
+    index = store.read(rates.LIVE_RATE_INDEX)
+    assert_rows(index.select("hour", "markets"), [(at(0), 3), (at(1), 3)])

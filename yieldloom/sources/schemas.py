@@ -14,7 +14,8 @@ class Table:
 
     In an input table, rows that agree on the key are copies. In a derived one, they are revised
     together. A table that is not ``required`` reads as empty until its first write. A table
-    ``bucketed_by`` a block column of its key is written, skipped and folded by block range.
+    ``bucketed_by`` a block column of its key is written, skipped and folded by block range. Within
+    a range, the rows of an append are sorted by ``clustered_by`` and then by block.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     key: tuple[str, ...]
     required: bool = False
     bucketed_by: str | None = None
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def block(self) -> str | None:

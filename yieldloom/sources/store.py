@@ -293,7 +293,7 @@ class Store:
         layout = [BUCKET_COLUMN] if table.block else []
         if layout:
             rows = rows.selectExpr("*", _bucket_of(table)).sortWithinPartitions(
-                *layout, table.block
+                *layout, *table.clustered_by, table.block
             )
         entry = _new_entry(table.name, kind, number, span)
         self._write(entry, rows, layout)

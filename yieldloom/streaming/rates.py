@@ -87,11 +87,13 @@ def stream_latest_vaults(store: Store, landing: Landing) -> StreamingQuery:
 def journal_of(target: Table, feeds: Sequence[SnapshotTable]) -> SnapshotTable:
     """The table in which the stream behind ``target`` keeps its snapshots, a column to a feed.
 
-    While the stream is stopped it can be compacted like any other snapshot table.
+    A batch's rows of one market lie together, so that their addresses compress however many markets
+    there are. While the stream is stopped it can be compacted like any other snapshot table.
     """
     payloads = {feed.name: f"struct<{feed.ddl}>" for feed in feeds}
     columns = {"feed": "string", "market": "string", "block": "bigint", **payloads}
-    return SnapshotTable(f"{target.name}_journal", columns, key=("market", "block", "feed"))
+    key = ("market", "block", "feed")
+    return SnapshotTable(f"{target.name}_journal", columns, key, clustered_by=("market",))
 
 
 def _maintain_by_block(
