@@ -155,6 +155,14 @@ def test_running_totals_split_a_hot_group(spark, many_tasks):
     assert max(Counter(row.task for row in tasks).values()) < 1500
 
 
+def test_running_totals_take_more_tasks_for_more_rows(spark, settings):
+    settings("spark.sql.shuffle.partitions", "2")
+    rows = spark.range(1_000_000).selectExpr("id DIV 1000 AS key", "id", "1L AS one")
+    totals = running_totals(rows, ["key"], ["id"], ["one"]).where("one_before = id % 1000")
+    tasks = dict(totals.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect())
+    assert sum(tasks.values()) == 1_000_000 and max(tasks.values()) < 320_000
+
+
 @pytest.mark.parametrize("analysis", [comparison.best_markets, robust.supply_concentration])
 def test_top_markets_are_cut_before_the_shuffle(history, analysis):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(analysis(history)))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import aggregate
+from yieldloom.frames import aggregate, shuffle_partitions, tasks_for
 from yieldloom.sources.scratch import stage
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -33,6 +33,9 @@ def running_totals(
         *(f"coalesce(sum({name}) OVER ({earlier_ranges}), 0) AS {name}_offset" for name in amounts),
         *(f"sum({name}) OVER ({whole_group}) AS {name}_total" for name in amounts),
     )
+    # Left to itself, Spark sizes tasks by compressed bytes and makes no more than the session's.
+    if (tasks := tasks_for(ranged)) > 1:
+        ranged = ranged.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *piece)
     # The window needs this very shuffle, so the join adds none.
     return ranged.join(offsets.hint("shuffle_hash"), piece).selectExpr(
         *rows.columns,
