@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from itertools import groupby
 
 from tests.building import attempt, frame
 from tests.comparing import assert_rows, plan_of
@@ -140,3 +141,10 @@ def test_recorded_node_shuffles_the_reads_and_the_log_once_each(spark, settings)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     node = RecordedNode(frame(spark, CALL_RESULTS, [attempt("silo", 1, "0xC", "m", "7")]))
     assert plan_of(node.fetch(reads(spark, ["m", "n"])), "simple").count("Exchange") == 2
+
+
+def test_recorded_answers_to_one_call_lie_together(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    node = RecordedNode(frame(spark, CALL_RESULTS, [attempt("silo", 1, "0xC", "a", "7")]))
+    answers = node.fetch(reads(spark, "abc", blocks=range(50))).collect()
+    assert [len(list(run)) for _, run in groupby(row.method for row in answers)] == [50] * 3

@@ -14,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from yieldloom.frames import aggregate, empty_frame, side_by_side, union_all
+from yieldloom.frames import aggregate, empty_frame, side_by_side, tasks_for, union_all
 from yieldloom.operators import backlog, calls
 from yieldloom.operators.backlog import MARKET_BLOCK, PROTOCOL_BLOCK
 from yieldloom.operators.snapshots import build_snapshots
@@ -26,6 +26,7 @@ from yieldloom.sources.scratch import staged
 from yieldloom.sources.store import Store
 
 _BLOCK_COLUMNS = {"protocol": "string", "block": "bigint"}
+_WORK_ROWS_PER_TASK = 100_000
 
 KNOWN_BLOCKS = {
     protocol: Table(f"{protocol.name}_known_blocks", _BLOCK_COLUMNS, key=tuple(PROTOCOL_BLOCK))
@@ -99,6 +100,10 @@ def fetch_answers(
         answers = node.fetch(reads, lambda log: blocks.restrict(log.where(methods)))
         return store.publish(owners + table, calls.decode_answers(answers, protocols))
 
+    # Stored work is so small that a few tasks would get it all, and spill the reads it turns into.
+    tasks = tasks_for(work, _WORK_ROWS_PER_TASK)
+    if tasks > store.spark.sparkContext.defaultParallelism:
+        work = work.repartition(tasks, "market")
     first_phase = calls.phase_condition(protocols, dependent=False)
     answers = ask(name, calls.plan_calls(work, protocols), first_phase)
     if second_phase := calls.phase_condition(protocols, dependent=True):

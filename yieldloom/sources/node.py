@@ -35,6 +35,8 @@ ANSWER_COLUMNS = {
 }
 ATTEMPTS_PER_RUN = 4
 
+_HASH_BITS = {"protocol": 8, "contract, args": 32, "method": 8, "block": 16}
+
 # Tasks get this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,9 +44,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def with_read_hash(reads: DataFrame) -> DataFrame:
     """Add the lead column of ``HASHED_READ_KEY``.
 
-    Sorts compare their first key fastest, and no single part of a read tells many reads apart.
+    Sorts compare their first key fastest, and no single part of a read tells many reads apart. Each
+    part has its own bits, so that sorted reads of one call lie together and compress on disk.
     """
-    return reads.selectExpr(f"xxhash64({', '.join(READ_KEY)}) AS read_hash", "*")
+    packed = "0L"
+    for columns, bits in _HASH_BITS.items():
+        own = f"shiftrightunsigned(xxhash64({columns}), {64 - bits})"
+        packed = f"shiftleft({packed}, {bits}) | {own}"
+    return reads.selectExpr(f"{packed} AS read_hash", "*")
 
 
 Scope = Callable[[DataFrame], DataFrame]
